@@ -1,0 +1,14 @@
+"""Every query that has a SQL definition returns exactly what that SQL does."""
+
+import pytest
+
+from gaugeway.plans import sql
+from gaugeway.plans.catalog import QUERIES
+from tests.support.tables import assert_same_rows, rows, run_sql
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.names()])
+def test_query_matches_its_sql(spark, data_dir, name):
+    expected = run_sql(data_dir, sql.definition(name))
+    assert expected
+    assert_same_rows(rows(QUERIES[name](spark, data_dir)), expected)
