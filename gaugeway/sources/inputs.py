@@ -23,17 +23,25 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read plain Parquet, or a table that this library wrote, as the input ``table``."""
+    versioned = VersionedTable(spark, path, INPUT_SCHEMAS[table])
+    if versioned.exists():
+        return versioned.read()
+    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one of the input tables from a data folder."""
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return read_input(spark, table_path(data_dir, table), table)
 
 
 def read_checked(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read ``path`` as the input ``table``, and fail if a column is missing or mistyped.
+    """Like ``read_input``, but fail if a column is missing or mistyped.
 
     Spark alone would fill a missing column with nulls, and a job would then write wrong output.
     """
-    declared = spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
+    declared = read_input(spark, path, table)
     stored = dict(spark.read.parquet(path).dtypes)
     for name, expected in declared.dtypes:
         if stored.get(name) != expected:
@@ -56,8 +64,5 @@ def read_stream(spark: SparkSession, path: str, table: str, **options: int) -> D
 
 
 def read_messages(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Read a message log, which is plain Parquet or a log that this library wrote."""
-    if streaming:
-        return read_stream(spark, path, "broker_messages")
-    log = VersionedTable(spark, path, INPUT_SCHEMAS["broker_messages"])
-    return log.read() if log.exists() else read_checked(spark, path, "broker_messages")
+    """Read a message log as a batch or as a stream."""
+    return (read_stream if streaming else read_checked)(spark, path, "broker_messages")

@@ -14,9 +14,9 @@ from gaugeway.operators.quota import GATEWAY_WINDOW, shed_hub_load
 from gaugeway.operators.sessions import SUBSCRIBER, subscriber_sessions
 from gaugeway.session import materialize, together
 from gaugeway.settings import DEFAULTS, RelaySettings
-from gaugeway.sources.inputs import read_checked, read_stream, require_locations
+from gaugeway.sources.inputs import read_checked, read_input, read_stream, require_locations
 from gaugeway.sources.outputs import feeds_table, write_feeds
-from gaugeway.sources.schemas import INPUT_SCHEMAS, READING, REQUEST_HEADER
+from gaugeway.sources.schemas import READING, REQUEST_HEADER
 from gaugeway.sources.versioned import BatchId, VersionedTable
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
 from gaugeway.streaming.state import Aligner, newest_micros, state_table
@@ -70,7 +70,7 @@ class Hub:
         )
 
     def _current_sessions(self) -> DataFrame:
-        log = self._spark.read.schema(INPUT_SCHEMAS["subscriber_actions"]).parquet(self._actions)
+        log = read_input(self._spark, self._actions, "subscriber_actions")
         files = set(log.inputFiles())
         if self._sessions is None or self._sessions[0] != files:
             sessions = subscriber_sessions(log, self._settings.heartbeat_seconds)
