@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeway.functions.json_text import NUMBER
 from gaugeway.functions.timestamps import is_rfc3339, rfc3339_text
 from gaugeway.operators.decode import decode_readings, fill_defaults, receive, split_invalid
-from gaugeway.session import materialize, together
+from gaugeway.session import materialize, spread, together
 from gaugeway.settings import DEFAULTS, RelaySettings
 from gaugeway.sources.outputs import quarantine_table, readings_table, with_arrival_date
 from gaugeway.sources.versioned import VersionedTable
@@ -21,12 +21,16 @@ def archive_readings(messages: DataFrame, output: str, settings: RelaySettings =
     and an interrupted load is resumed by running it again.
     """
     spark = messages.sparkSession
-    valid, rejected = split_invalid(materialize(receive(messages, settings)))
-    readings = with_arrival_date(valid).withColumn("first_error", F.expr("string(NULL)"))
+    readings, quarantine = readings_table(spark, output), quarantine_table(spark, output)
+    fresh = spread(messages, "seq")
+    if readings.exists() or quarantine.exists():
+        stored = readings.read().select("seq").union(quarantine.read().select("seq"))
+        fresh = fresh.join(_in_range_of(messages, stored), "seq", "left_anti")
+    valid, rejected = split_invalid(materialize(receive(fresh, settings)))
     together(
         spark,
-        lambda: _add_missing(readings_table(spark, output), readings),
-        lambda: _add_missing(quarantine_table(spark, output), rejected),
+        lambda: readings.append(with_arrival_date(valid)),
+        lambda: quarantine.append(rejected),
     )
 
 
@@ -36,11 +40,12 @@ def replay_quarantine(spark: SparkSession, *, output: str) -> None:
     They keep their ``first_error`` there. Readings are added before the quarantine shrinks, so an
     interruption loses nothing, and running again adds nothing twice.
     """
-    quarantine = quarantine_table(spark, output)
+    readings, quarantine = readings_table(spark, output), quarantine_table(spark, output)
     held = quarantine.read().withColumnRenamed("error", "first_error")
     retried = materialize(fill_defaults(decode_readings(held, repair_member)))
     recovered, still_rejected = split_invalid(retried)
-    _add_missing(readings_table(spark, output), with_arrival_date(recovered))
+    fresh = recovered.join(_in_range_of(recovered, readings.read()), "seq", "left_anti")
+    readings.append(with_arrival_date(fresh))
     quarantine.replace(still_rejected.withColumn("error", F.col("first_error")))
 
 
@@ -63,10 +68,7 @@ def repair_member(member: Column) -> Column:
     )
 
 
-def _add_missing(table: VersionedTable, rows: DataFrame) -> None:
-    """Append the rows whose ``seq`` is new. Statistics skip stored files outside their range."""
-    if table.exists():
-        first, last = rows.agg(F.min("seq"), F.max("seq")).first()
-        stored = table.read().select("seq").where(F.col("seq").between(first, last))
-        rows = rows.join(stored, "seq", "left_anti")
-    table.append(rows)
+def _in_range_of(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Limit ``stored`` to the range of ``seq`` in ``rows``, so that statistics skip other files."""
+    first, last = rows.agg(F.min("seq"), F.max("seq")).first()
+    return stored.where(F.col("seq").between(first, last))

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeway.functions.topics import topic_matches
 from gaugeway.operators.decode import receive, split_invalid
-from gaugeway.operators.delivery import (
-    count_receivers,
-    deliver,
-    number_passed,
-    plan_deliveries,
-    route_to_gateways,
-)
+from gaugeway.operators.delivery import count_receivers, deliver, plan_deliveries, route_to_gateways
 from gaugeway.operators.encode import encode_frames
 from gaugeway.operators.quota import shed_hub_load, shed_load
 from gaugeway.operators.sessions import subscriber_sessions
@@ -55,7 +49,7 @@ def backfill_relay(
     ingested = materialize(route_to_gateways(shed, fleet))
     is_routed = F.expr("admitted AND gateway_id IS NOT NULL")
     at_hub = materialize(shed_hub_load(ingested.where(is_routed), settings))
-    passed = number_passed(at_hub)
+    passed = at_hub.where("passed")
     plan = materialize(plan_deliveries(passed, sessions, settings))
 
     def fate(rows: DataFrame, outcome: str, deliveries: str = "0L") -> DataFrame:

@@ -58,7 +58,6 @@ def forward_readings(
     outcomes = requests.mapInArrow(send_all, schema).selectExpr(
         "*",
         "if(error IS NULL, 'sent', 'failed') AS status",
-        "timestamp(NULL) AS retry_at",
         f"{batch}L AS batch",
         "error IS NULL AS sent",
     )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.functions.json_text import utf8_text
+from gaugeway.functions.json_text import top_level, utf8_text
 from gaugeway.session import materialize
 
+_DIGITS_OR_ESCAPE = r"\d+(?:\.\d+)?|\\u\p{XDigit}{4}|\\\\"
 _QUOTED = r'"(?:[^"\\]+|\\(?s:.)?)*+'
 _TOKEN = rf'{_QUOTED}(?:"\s*:|")?|[\p{{L}}\p{{N}}_.+-]+|\S'
 _ZONE = r"(?:Z|[+-]9:9)"
@@ -24,7 +25,7 @@ def group_rejected_payloads(decoded: DataFrame) -> DataFrame:
 
     ``decoded`` is the output of ``decode_readings``, with valid and rejected rows.
     """
-    masked = F.regexp_replace(utf8_text(F.col("payload")), r"\d+(?:\.\d+)?", "9")
+    masked = F.regexp_replace(utf8_text(F.col("payload")), _DIGITS_OR_ESCAPE, "9")
     spellings = decoded.groupBy("error", F.coalesce(masked, F.lit("")).alias("masked")).agg(
         F.expr("count(*) AS messages"),
         F.expr("min(seq) AS example_seq"),
@@ -36,8 +37,10 @@ def group_rejected_payloads(decoded: DataFrame) -> DataFrame:
         F.expr("min(first_seen) AS first_seen"),
         F.expr("max(last_seen) AS last_seen"),
     ]
+    # What is normal inside a nested member, which decoding ignores, is not normal at the top.
+    outline = F.coalesce(top_level(F.col("masked")), "masked")
     shapes = materialize(
-        spellings.groupBy("error", _tokens(F.col("masked")).alias("tokens"))
+        spellings.groupBy("error", _tokens(outline).alias("tokens"))
         .agg(F.expr("min(example_seq) AS example_seq"), *totals)
         .withColumn("shape", F.expr("sha2(to_json(struct(error, tokens)), 256)"))
     )
@@ -90,4 +93,6 @@ def _tokens(masked: Column) -> Column:
             .otherwise("<word>")
         )
 
-    return F.array_compact(F.transform(F.regexp_extract_all(masked, F.lit(_TOKEN), 0), generalized))
+    # A string at the very end of a cut container may be a key or a value, so it counts as cut.
+    text = F.when(masked.rlike(r"\A\s*[\[{]"), F.rtrim(masked, F.lit('"'))).otherwise(masked)
+    return F.array_compact(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), generalized))

@@ -62,19 +62,13 @@ def fan_out(frames: DataFrame, sessions: DataFrame, settings: RelaySettings = DE
     )
 
 
-def number_passed(shed: DataFrame) -> DataFrame:
-    """Keep what ``shed_hub_load`` passed, numbered by ``slot`` from 1 within each window."""
-    in_window = Window.partitionBy(GATEWAY_WINDOW).orderBy(arrival_order(shed))
-    return shed.where("passed").drop("passed").withColumn("slot", F.row_number().over(in_window))
-
-
 def plan_deliveries(
     passed: DataFrame,
     sessions: DataFrame,
     settings: RelaySettings = DEFAULTS,
     history: DataFrame | None = None,
 ) -> DataFrame:
-    """Decide, per session and window, which of the ``number_passed`` requests it receives.
+    """Decide, per session and window, which of the requests that the hub ``passed`` it receives.
 
     A session is ``offered`` consecutive slots from ``first_slot`` on, and the first ``delivered``
     of them reach it, after ``frames_before`` earlier frames. ``evicted`` marks the window in which

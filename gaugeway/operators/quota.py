@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import period_start
-from gaugeway.session import parallelism
+from gaugeway.session import salt
 from gaugeway.settings import DEFAULTS, RelaySettings
 
 INGESTOR_WINDOW = ["ingestor_id", "window_start"]
@@ -29,11 +29,10 @@ def take_slots(
     slices. A row beyond the capacity in its own slice cannot be among the first overall and stays
     where it is. Only the rest, at most ``capacity`` rows per slice, are ranked together.
     """
-    salt = F.pmod(F.xxhash64(*order), F.lit(parallelism(df.sparkSession)))
     rank = F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order))
     fits = F.col(name) <= capacity
     return (
-        df.withColumn("_slice", salt)
+        df.withColumn("_slice", salt(df, order))
         .withColumn(name, rank)
         .withColumn("_slice", F.when(~fits, F.col("_slice")))
         .withColumn(name, rank)
@@ -87,7 +86,8 @@ def shed_load(
     A stream passes the slots that earlier batches took as ``used``, per ingestor and window.
     """
     sized = with_capacity(with_window(readings, settings), ingestors, settings)
-    return _admit(sized, INGESTOR_WINDOW, F.col("capacity"), used, "admitted").drop("capacity")
+    slotted = _take_free_slots(sized, INGESTOR_WINDOW, F.col("capacity"), used)
+    return slotted.selectExpr("* EXCEPT (capacity, slot)", "slot IS NOT NULL AS admitted")
 
 
 def shed_hub_load(
@@ -95,17 +95,18 @@ def shed_hub_load(
 ) -> DataFrame:
     """Apply each gateway's quota to its requests, adding ``window_start`` and ``passed``.
 
-    A stream passes the slots that earlier batches took as ``used``, per gateway and window.
+    ``slot`` numbers the passed requests of a window from 1, in arrival order. A stream passes the
+    slots that earlier batches took as ``used``, per gateway and window.
     """
-    capacity = F.lit(settings.hub_capacity)
-    return _admit(with_window(requests, settings), GATEWAY_WINDOW, capacity, used, "passed")
+    windowed, capacity = with_window(requests, settings), F.lit(settings.hub_capacity)
+    slotted = _take_free_slots(windowed, GATEWAY_WINDOW, capacity, used)
+    return slotted.selectExpr("*", "slot IS NOT NULL AS passed")
 
 
-def _admit(
-    df: DataFrame, group: list[str], capacity: Column, used: DataFrame | None, flag: str
+def _take_free_slots(
+    df: DataFrame, group: list[str], capacity: Column, used: DataFrame | None
 ) -> DataFrame:
     if used is not None:
-        df = df.join(used.select(*group, F.col("used").alias("_used")), group, "left")
+        df = df.join(used.selectExpr(*group, "used AS _used"), group, "left")
         capacity = capacity - F.expr("coalesce(_used, 0)")
-    slotted = take_slots(df, group, arrival_order(df), capacity, flag)
-    return slotted.withColumn(flag, F.isnotnull(flag)).drop("_used")
+    return take_slots(df, group, arrival_order(df), capacity).drop("_used")

@@ -47,10 +47,10 @@ def write_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feeds of the recorded requests in one batch, quotas included, and return them."""
     data = DataFolder(spark, data_dir)
     feeds = outputs.feeds_table(spark, scratch_path(spark, "hub"))
-    passed = materialize(delivery.number_passed(quota.shed_hub_load(data.requests())))
+    passed = materialize(quota.shed_hub_load(data.requests()).where("passed"))
     plan = delivery.plan_deliveries(passed, data.sessions())
     outputs.write_feeds(delivery.deliver(encode_frames(passed), plan), feeds)
-    return feeds.read()
+    return feeds.read().drop("source")
 
 
 def evict_slow_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid and rejected messages apart, and return the quarantine."""
     output = scratch_path(spark, "quarantine")
-    archive.archive_readings(DataFolder(spark, data_dir).messages(), output)
+    archive.archive_readings(read_table(spark, data_dir, "broker_messages"), output)
     held = quarantine_table(spark, output).read().withColumn("payload_hex", lower_hex("payload"))
     return held.select("seq", "ingestor_id", "arrived_at", "topic", "error", "payload_hex")
 
@@ -75,7 +75,7 @@ def quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the log, repair what the quarantine holds, and return the recovered readings."""
     output = scratch_path(spark, "recovery")
-    archive.archive_readings(DataFolder(spark, data_dir).messages(), output)
+    archive.archive_readings(read_table(spark, data_dir, "broker_messages"), output)
     archive.replay_quarantine(spark, output=output)
     recovered = readings_table(spark, output).read().where("first_error IS NOT NULL")
     return recovered.select("seq", "first_error", *READING_FIELDS)

@@ -45,7 +45,7 @@ def run_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
         "requests": data.table("gateway_requests"),
         "wire_requests": data.table("wire_requests"),
     }
-    feeds = gateway.gateway_feeds_table(spark, replay(start, logs, "arrived_at", slices=2))
+    feeds = feeds_table(spark, replay(start, logs, "arrived_at", slices=2))
     return feeds.read().select(*FEED_ORDER, "source", "seq", "arrived_at", "frame")
 
 

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeway.series.readings import distinct_measurements
-from gaugeway.session import materialize, parallelism, ship_with_tasks
+from gaugeway.session import materialize, salt, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_MAX_SLICES = 1024
 _OUTCOME = {
     "kept": "int64",
     "rounds": "int32",
@@ -30,7 +29,7 @@ _OUTCOME_DDL = (
 )
 
 
-def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, tail: int = 256) -> DataFrame:
+def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, tail: int = 128) -> DataFrame:
     """Remove values over ``sigmas`` deviations from their sensor's mean until none is left.
 
     Clipping eats into a sensor's values from both ends, so only the extremes are needed one by one.
@@ -69,7 +68,6 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, tail: int = 256)
 
 def _summaries(values: DataFrame, tail: int) -> DataFrame:
     """Per sensor, ``cells`` of moments: one for each extreme value and one for all the others."""
-    slices = min(parallelism(values.sparkSession), _MAX_SLICES)
     in_slice = Window.partitionBy("sensor", "slice").orderBy("value")
     is_extreme = F.lag("value", tail).over(in_slice).isNull()
     is_extreme |= F.lead("value", tail).over(in_slice).isNull()
@@ -77,7 +75,7 @@ def _summaries(values: DataFrame, tail: int) -> DataFrame:
     moments = """struct(count(*) AS n, coalesce(extreme, avg(value)) AS mean,
         var_pop(value) * count(*) AS m2, min(value) AS low, max(value) AS high) AS cell"""
     return (
-        values.withColumn("slice", F.expr(f"pmod(xxhash64(reading_id), {slices})"))
+        values.withColumn("slice", salt(values, ["reading_id"]))
         .withColumn("extreme", F.when(is_extreme, F.col("value")))
         .groupBy(*progress, "extreme")
         .agg(F.expr(moments))

@@ -5,11 +5,14 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+MAX_SALTS = 4096
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -58,11 +61,21 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Return the number of tasks over which a hot group should be split."""
+    """Return the number of tasks that a shuffle can keep busy."""
     shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions")
     return max(spark.sparkContext.defaultParallelism, int(shuffle_partitions))
 
 
+def salt(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A number that cuts any group of ``df`` into at most ``MAX_SALTS`` even slices.
+
+    It is a hash of ``columns`` rather than random, so a task that runs again salts alike. There are
+    several slices per task, since slices are themselves hashed to tasks and some collide.
+    """
+    slices = min(8 * parallelism(df.sparkSession), MAX_SALTS)
+    return F.expr(f"pmod(hash({', '.join(columns)}), {slices})")
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits for the per-row work ahead.
 
@@ -72,12 +85,11 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent actions side by side, so that small ones do not leave the cluster idle."""
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of independent actions, run side by side so that none leaves the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in started:
-        action.result()
+    return [action.result() for action in started]
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -15,9 +15,8 @@ UNASSIGNED_INGESTOR = 0
 FEED_ORDER = ["gateway_id", "subscriber_id", "frame_no"]
 FEED = (
     "gateway_id bigint, subscriber_id bigint, frame_no bigint, "
-    "seq bigint, arrived_at timestamp, frame string"
+    "source string, seq bigint, arrived_at timestamp, frame string"
 )
-_FRAMES_PER_STRETCH = 100_000
 
 
 def message_log(spark: SparkSession, path: str) -> VersionedTable:
@@ -67,13 +66,11 @@ def publish_messages(
 def write_feeds(deliveries: DataFrame, feeds: VersionedTable, batch: BatchId | None = None) -> None:
     """Store frames in feed order. A stream's ``batch`` is appended; a batch job replaces all.
 
-    Connections are too many and too short for a folder each. Sorted files let Parquet statistics
-    find one subscriber instead, and a very long feed is spread over tasks in stretches.
+    Connections are too many and too short for a folder each. Instead, every file is sorted, so that
+    Parquet's page statistics find one subscriber, and the frames need no further shuffle.
     """
-    stretch = F.expr(f"frame_no div {_FRAMES_PER_STRETCH}")
-    ordered = deliveries.repartition("gateway_id", "subscriber_id", stretch)
     store = feeds.append if batch else feeds.replace
-    store(ordered.sortWithinPartitions(*FEED_ORDER), batch)
+    store(deliveries.sortWithinPartitions(*FEED_ORDER), batch)
 
 
 def read_feed(spark: SparkSession, output: str, gateway_id: int, subscriber_id: int) -> DataFrame:

@@ -130,7 +130,10 @@ class VersionedFolder:
 
 
 class VersionedTable(VersionedFolder):
-    """A Parquet table with a ``schema`` in DDL form. Writes drop any further columns."""
+    """A Parquet table with a ``schema`` in DDL form.
+
+    Writes drop the columns that the schema lacks, and fill those that the rows lack with nulls.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()

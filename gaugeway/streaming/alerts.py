@@ -46,16 +46,15 @@ def start_silence_alerts(
         signs = rows.union(table.unsettled(before=batch).select("sensor", "last_seen_at"))
         now = F.timestamp_micros(F.lit(newest_micros(signs, "queued_at")).cast("long"))
         due = shifted("last_seen_at", limit)
+        next_sign = F.lead("first_at").over(Window.partitionBy("sensor").orderBy("first_at"))
+        # Readings without a sensor raise no alert, but their last time is kept for the clock.
+        is_alert = F.isnotnull("sensor") & (F.coalesce("back_at", now) > due)
         # No silence fits inside a period as long as the limit, so its first and last sign suffice.
         silences = (
-            signs.where("sensor IS NOT NULL")
-            .groupBy("sensor", period("queued_at", limit))
+            signs.groupBy("sensor", period("queued_at", limit))
             .agg(F.expr("min(queued_at) AS first_at"), F.expr("max(queued_at) AS last_seen_at"))
-            .withColumn(
-                "back_at", F.lead("first_at").over(Window.partitionBy("sensor").orderBy("first_at"))
-            )
-            .withColumn("alert_at", F.when(F.coalesce("back_at", now) > due, due))
-            .withColumn("settled", F.isnotnull("back_at"))
+            .withColumn("back_at", next_sign)
+            .withColumns({"alert_at": F.when(is_alert, due), "settled": F.isnotnull("back_at")})
         )
         table.upsert(silences.where("alert_at IS NOT NULL OR NOT settled"), batch)
 

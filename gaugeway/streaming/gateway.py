@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import SECOND
 from gaugeway.operators.decode import READING_FIELDS
-from gaugeway.operators.delivery import deliver, number_passed, plan_deliveries
+from gaugeway.operators.delivery import deliver, plan_deliveries
 from gaugeway.operators.encode import decode_protobuf, encode_frames, flatten_requests
 from gaugeway.operators.merge import before_breaks, merge_streams, stream_breaks
 from gaugeway.operators.quota import GATEWAY_WINDOW, shed_hub_load
@@ -22,10 +22,6 @@ from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
 from gaugeway.streaming.state import Aligner, newest_micros, state_table
 
 
-def gateway_feeds_table(spark: SparkSession, output: str) -> VersionedTable:
-    return feeds_table(spark, output, "source string")
-
-
 def ended_streams_table(spark: SparkSession, output: str) -> VersionedTable:
     """The ingest streams that a malformed body ended, and where."""
     schema = "gateway_id bigint, stream_id bigint, broken_at timestamp, broken_seq bigint"
@@ -55,12 +51,15 @@ class Hub:
 
     def process(self, requests: DataFrame, batch: BatchId) -> None:
         used, history = self._usage.read(before=batch), self._history.read(before=batch)
-        passed = materialize(number_passed(shed_hub_load(requests, self._settings, used)))
+        passed, sessions = together(
+            self._spark,
+            lambda: materialize(shed_hub_load(requests, self._settings, used).where("passed")),
+            self._current_sessions,
+        )
         newest = newest_micros(passed, "window_start")
         if newest is None:
             return
         horizon = F.timestamp_micros(F.lit(newest - self._settings.lateness_seconds * SECOND))
-        sessions = self._current_sessions()
         plan = materialize(plan_deliveries(passed, sessions, self._settings, history))
         together(
             self._spark,
@@ -133,7 +132,7 @@ def start_gateway(
     }
     schema = f"source string, {REQUEST_HEADER}, {READING}, error string"
     aligner = Aligner(spark, output, schema, list(streams), max_wait_seconds)
-    hub = Hub(actions, gateway_feeds_table(spark, output), output, settings)
+    hub = Hub(actions, feeds_table(spark, output), output, settings)
     ended = ended_streams_table(spark, output)
 
     def process(rows: DataFrame, batch: BatchId) -> None:
