@@ -80,13 +80,13 @@ def top_level(text: Column) -> Column:
         emptied = F.regexp_replace(before["text"], _STRING_OR_FLAT_CONTAINER, "$1$2$3$4$5")
         return F.when(length == before["earlier_length"], before).otherwise(state(emptied, length))
 
-    def finish(last: Column) -> Column:
-        well_formed = last["text"].rlike(rf"\A(?:{FLAT_CONTAINER}|{LEAF})\z")
-        return F.when(well_formed, last["text"])
+    def if_flat(candidate: Column) -> Column:
+        return F.when(candidate.rlike(rf"\A(?:{FLAT_CONTAINER}|{LEAF})\z"), candidate)
 
     nested = F.regexp_count(text, F.lit(r"[\[{]")) - 1
     steps = F.array_repeat(F.lit(0), F.least(nested, F.lit(MAX_DEPTH - 1)))
-    return F.aggregate(steps, state(F.trim(text, F.lit(" \t\n\r")), F.lit(-1)), step, finish)
+    start = state(F.trim(text, F.lit(" \t\n\r")), F.lit(-1))
+    return F.coalesce(if_flat(text), F.aggregate(steps, start, step, lambda s: if_flat(s["text"])))
 
 
 def json_members(flat_object: Column) -> Column:
@@ -97,12 +97,9 @@ def json_members(flat_object: Column) -> Column:
     """
 
     def member(key: Column, token: Column) -> Column:
-        types = {'"': "string", "{": "object", "[": "array", "n": "null"}
-        types |= dict.fromkeys("tf", "boolean")
-        by_initial = F.map_from_arrays(F.lit(list(types)), F.lit(list(types.values())))
-        json_type = F.coalesce(F.try_element_at(by_initial, token.substr(1, 1)), F.lit("number"))
         content = unescaped(F.substring(token, 2, F.length(token) - 2))
         text = F.when(token.startswith('"'), content).otherwise(token)
+        json_type = _type_by_initial(token.substr(1, 1))
         return F.struct(unescaped(key).alias("name"), json_type.alias("type"), text.alias("text"))
 
     pattern = F.lit(rf'"({STRING_CONTENT})"{COLON}({LEAF})')
@@ -110,6 +107,33 @@ def json_members(flat_object: Column) -> Column:
     return F.zip_with(keys, tokens, member)
 
 
+def member_heads(flat: Column) -> Column:
+    """Each member of a ``top_level`` value up to its value's first character.
+
+    That is cheap to find and the same for very many payloads, which makes it a good grouping key.
+    """
+    return F.regexp_extract_all(
+        flat, F.lit(rf"\G[{{,]{BLANKS}(?=({STRING}{COLON}\S)){STRING}{COLON}{LEAF}{BLANKS}"), 1
+    )
+
+
+def name_and_type(head: Column) -> Column:
+    """The ``name`` and JSON ``type`` that one of the ``member_heads`` shows."""
+    name = unescaped(F.regexp_extract(head, rf'"({STRING_CONTENT})"', 1))
+    return F.struct(name.alias("name"), _type_by_initial(head.substr(-1, 1)).alias("type"))
+
+
+def _type_by_initial(initial: Column) -> Column:
+    return (
+        F.when(initial == '"', "string")
+        .when(initial == "{", "object")
+        .when(initial == "[", "array")
+        .when(initial == "n", "null")
+        .when(initial.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+
+
 def unescaped(content: Column) -> Column:
     """The text that well-formed ``STRING_CONTENT`` stands for; lone surrogates become U+FFFD."""
     paired = F.regexp_replace(content, _NEXT_LONE_SURROGATE, r"$1\\ufffd")

@@ -11,7 +11,6 @@ from gaugeway.operators.decode import decode_readings, fill_defaults, receive, s
 from gaugeway.session import materialize, spread, together
 from gaugeway.settings import DEFAULTS, RelaySettings
 from gaugeway.sources.outputs import quarantine_table, readings_table, with_arrival_date
-from gaugeway.sources.versioned import VersionedTable
 
 
 def archive_readings(messages: DataFrame, output: str, settings: RelaySettings = DEFAULTS) -> None:

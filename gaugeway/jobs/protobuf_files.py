@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark import TaskContext
@@ -36,7 +37,7 @@ def export_protobuf_files(readings: DataFrame, output: str, file_bytes: int = 64
     spark = readings.sparkSession
     records = (
         encode_protobuf(to_requests(readings))
-        .withColumn("queued_date", utc_date("queued_at").cast("string"))
+        .withColumn("queued_date", utc_date("queued_at"))
         .sortWithinPartitions("queued_date", "reading_id")
         .select("queued_date", length_prefixed("body").alias("record"))
     )
@@ -92,26 +93,30 @@ def _write_files(
     """
     storage, root = arrow_fs.FileSystem.from_uri(uri)
     task, written = TaskContext.get(), 0
-    for (day, number), group in groupby(_assign_files(batches, file_bytes), lambda row: row[0]):
+    for (day, number), pieces in groupby(_cut_by_file(batches, file_bytes), lambda piece: piece[0]):
         folder, name = f"{root}/queued_date={day}", f"part-{task.partitionId():05d}-{number:04d}"
         draft = f"{folder}/_{name}.attempt-{task.taskAttemptId()}"
         storage.create_dir(folder)
-        with storage.open_output_stream(draft, buffer_size=1 << 20) as file:
-            for _, record in group:
-                file.write(record)
-                written += 1
+        with storage.open_output_stream(draft) as file:
+            for _, records in pieces:
+                file.write(b"".join(records))
+                written += len(records)
         storage.move(draft, f"{folder}/{name}.bin")
     yield pa.record_batch({"n": [written]})
 
 
-def _assign_files(
+def _cut_by_file(
     batches: Iterable[pa.RecordBatch], file_bytes: int
-) -> Iterator[tuple[tuple[str, int], bytes]]:
+) -> Iterator[tuple[tuple[np.datetime64, int], np.ndarray]]:
+    """Yield the consecutive records that belong in one file, after its date and number."""
     offset = 0
     for batch in batches:
-        for day, record in zip(batch["queued_date"].to_pylist(), batch["record"].to_pylist()):
-            yield (day, offset // file_bytes), record
-            offset += len(record)
+        days, records = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        starts = np.cumsum([offset, *map(len, records)])
+        numbers, offset = starts[:-1] // file_bytes, starts[-1]
+        cuts = np.flatnonzero((days[1:] != days[:-1]) | (numbers[1:] != numbers[:-1])) + 1
+        for first, piece in zip([0, *cuts], np.split(records, cuts)):
+            yield (days[first], numbers[first]), piece
 
 
 def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

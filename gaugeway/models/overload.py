@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeway.functions.timestamps import SECOND, period, shifted
 from gaugeway.models import logistic
 from gaugeway.operators.ordered import BLOCK, neighbours
-from gaugeway.reports.service_logs import LOG_ORDER, parse_entries
+from gaugeway.reports.service_logs import LOG_ORDER, status_lines_and_starts
 from gaugeway.session import materialize
 
 # Each uses only the line itself and the one before it.
@@ -34,7 +34,7 @@ def predict_overload(
     ``overloaded`` is what happened: whether the drop counter was higher within ``horizon``. Lines
     whose horizon reaches the cut-off are not trained on, since their outcome is not known by then.
     """
-    lines = parse_entries(logs).where("used IS NOT NULL")
+    lines = status_lines_and_starts(logs).where("NOT is_start")
     filled = lines.selectExpr("*", "least(try_divide(used, capacity), 1) AS fill")
     cases = materialize(
         neighbours(filled, ["ingestor_id"], LOG_ORDER, ["fill", "processed", "dropped"])

@@ -6,10 +6,15 @@ takes a logarithmic number of passes in practice, even on long chains, and never
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.session import materialize
+from gaugeway.session import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,13 +22,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of node ids. Roots themselves are left out of the result.
     """
-    links = edges.toDF("a", "b").where("a != b")
-    links = materialize(links.selectExpr("greatest(a, b) AS node", "least(a, b) AS peer").distinct())
+    distinct = edges.toDF("a", "b").where("a != b").distinct()
+    links = materialize(distinct.mapInArrow(_local_stars, "node bigint, peer bigint"))
     while not _all_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links.withColumnRenamed("peer", "root")
 
 
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each Arrow batch of edges by stars with the same components, which saves passes."""
+    for batch in batches:
+        parents: dict[int, int] = {}
+        for ends in zip(*batch.to_pydict().values()):
+            smaller, larger = sorted(_root(parents, end) for end in ends)
+            if smaller != larger:
+                parents[larger] = smaller
+        nodes = list(parents)
+        yield pa.record_batch({"node": nodes, "peer": [_root(parents, node) for node in nodes]})
+
+
+def _root(parents: dict[int, int], node: int) -> int:
+    while node in parents:
+        parents[node] = parents.get(parents[node], parents[node])
+        node = parents[node]
+    return node
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, peer, peer, node) AS (node, peer)")
 

@@ -68,10 +68,9 @@ def decode_readings(messages: DataFrame, repair: MemberRepair | None = None) ->
 
     ``repair`` may rewrite each ``json_members`` struct of a faulty payload before it is judged.
     """
-    decoded = messages
     for columns in _decoding_steps(repair):
-        decoded = decoded.select(*messages.columns, *columns)
-    return decoded
+        messages = messages.select("*", *columns)
+    return messages.drop("_captures", "_findings", "_found")
 
 
 def fill_defaults(decoded: DataFrame) -> DataFrame:
@@ -107,24 +106,25 @@ def payload_key(name: Column) -> Column:
 
 
 @cache
-def _decoding_steps(repair: MemberRepair | None) -> tuple[list[Column], ...]:
+def _decoding_steps(repair: MemberRepair | None) -> list[list[Column]]:
     """The successive projections of ``decode_readings``, built once because they are large."""
-    text, plain, flat, members, found = (
-        F.col(name) for name in ("_text", "_plain", "_flat", "_members", "_found")
-    )
+    payload, captures, found = F.col("payload"), F.col("_captures"), F.col("_found")
+    text = F.try_validate_utf8(payload.cast("string"))
     captured = F.regexp_replace(text, rf"{_PLAINLY_VALID}|(?s:.+)", "$1\n$2\n$3\n$4")
-    is_plain = plain.endswith("}")
-    named = F.transform(json_members(flat), lambda m: m.withField("name", payload_key(m["name"])))
-    repaired = F.transform(named, repair) if repair else named
-    return (
-        [utf8_text(F.col("payload")).alias("_text")],
-        [text, captured.alias("_plain")],
-        [plain, F.when(~is_plain, top_level(text)).alias("_flat")],
-        [plain, flat, F.when(flat.startswith("{"), repaired).alias("_members")],
-        [plain, F.when(is_plain, None).otherwise(_judge(flat, members)).alias("_found")],
-        [F.split(plain, "\n").alias("_plain"), found],
+
+    def inspect(flat: Column) -> Column:
+        members = json_members(F.when(flat.startswith("{"), flat))
+        members = F.transform(members, lambda m: m.withField("name", payload_key(m["name"])))
+        return _let(F.transform(members, repair) if repair else members, lambda m: _judge(flat, m))
+
+    is_plain = F.get(captures, 3) == "}"
+    inspected = _let(top_level(utf8_text(payload)), inspect)
+    findings = F.when(is_plain, _captured_fields(captures)).otherwise(inspected)
+    return [
+        [F.split(captured, "\n").alias("_captures")],
+        [findings.alias("_findings")],
         # A generator keeps filters on the result from being pushed down as copies of all the above.
-        [F.explode(F.array(F.coalesce(found, _captured_fields(plain)))).alias("_found")],
+        [F.explode(F.array("_findings")).alias("_found")],
         [
             found["error"].alias("error"),
             found["sensor"].alias("sensor"),
@@ -132,7 +132,12 @@ def _decoding_steps(repair: MemberRepair | None) -> tuple[list[Column], ...]:
             rfc3339_seconds(found["timestamp"]).alias("seconds"),
             rfc3339_nanos(found["timestamp"]).alias("nanos"),
         ],
-    )
+    ]
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _findings(error: Column | None = None, texts: list[Column] | None = None) -> Column:

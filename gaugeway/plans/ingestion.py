@@ -34,7 +34,8 @@ def filter_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_topic_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message once for every subscription whose pattern matches its topic."""
     data, output = DataFolder(spark, data_dir), scratch_path(spark, "routing")
-    message_log.route_topic_filters(data.messages(), data.table("topic_filters"), output)
+    messages, filters = data.table("broker_messages"), data.table("topic_filters")
+    message_log.route_topic_filters(messages, filters, output)
     routed = message_log.routed_messages_table(spark, output).read()
     return routed.select("filter_id", "seq", "consumer", "topic")
 

@@ -72,7 +72,7 @@ def stream_gateway_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gateway's request count, rate and lag over sliding five-minute windows."""
     logs = {"requests": read_table(spark, data_dir, "gateway_requests")}
     output = replay(metrics.start_gateway_metrics, logs, "arrived_at")
-    return metrics.gateway_metrics_table(spark, output).read().drop("window_date")
+    return metrics.gateway_metrics_table(spark, output).read().drop("settled")
 
 
 def stream_subscriber_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

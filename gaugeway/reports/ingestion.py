@@ -39,8 +39,9 @@ def status_report(
     readings: DataFrame, ingestors: DataFrame, settings: RelaySettings = DEFAULTS
 ) -> DataFrame:
     """Per ingestor and busy window, the quota used, both running counters and the status line."""
+    loads = materialize(window_loads(readings, ingestors, settings).drop("readings"))
     counted = running(
-        window_loads(readings, ingestors, settings).withColumn("used", F.col("processed")),
+        loads.withColumn("used", F.col("processed")),
         ["ingestor_id"],
         ["window_start"],
         sums={"processed": F.col("processed"), "dropped": F.col("dropped")},

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeway.functions.json_text import json_members, top_level, utf8_text
+from gaugeway.functions.json_text import member_heads, name_and_type, top_level, utf8_text
 from gaugeway.functions.numbers import lower_hex
 from gaugeway.operators.decode import PAYLOAD_KEYS, payload_key
 from gaugeway.session import materialize
@@ -14,18 +14,15 @@ from gaugeway.sources.outputs import with_arrival_date
 
 def payload_field_census(messages: DataFrame) -> DataFrame:
     """Per day, top-level key and JSON type, the messages that hold it, to reveal schema drift."""
-    flat = F.col("_flat")
-    members = F.transform(json_members(flat), lambda member: member.dropFields("text"))
+    heads = member_heads(top_level(utf8_text(F.col("payload"))))
     member = ["member_name", "json_type"]
     return (
         with_arrival_date(messages)
-        .select("arrival_date", top_level(utf8_text(F.col("payload"))).alias("_flat"))
-        .select(
-            "arrival_date",
-            F.inline(F.when(flat.startswith("{"), F.array_distinct(members))).alias(*member),
-        )
+        .groupBy("arrival_date", heads.alias("heads"))
+        .count()
+        .select("*", F.inline(F.array_distinct(F.transform("heads", name_and_type))).alias(*member))
         .groupBy("arrival_date", *member)
-        .agg(F.expr("count(*) AS messages"))
+        .agg(F.expr("sum(count) AS messages"))
         .withColumn("first_seen", F.min("arrival_date").over(Window.partitionBy(member)))
         .withColumn("known", payload_key(F.col("member_name")).isin(*PAYLOAD_KEYS))
     )

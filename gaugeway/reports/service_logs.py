@@ -13,30 +13,31 @@ from gaugeway.sources.versioned import VersionedTable
 LOG_ORDER = ["logged_at", "log_id"]
 
 # The status line that an ingestor logs, and how its shutdown messages read as outcomes.
-_COUNT = r"(\d{1,12})"
-_STATUS_LINE = rf"\AQUEUE {_COUNT}/{_COUNT} \(\d+\.\d%\) processed={_COUNT} dropped={_COUNT}\z"
-STATUS_FIELDS = ("used", "capacity", "processed", "dropped")
+_STATUS_LINE = r"\AQUEUE \d{1,12}/\d{1,12} \(\d+\.\d%\) processed=\d{1,12} dropped=\d{1,12}\z"
+_STATUS_NUMBERS = ("used", "capacity", "percent", "processed", "dropped")
 _OUTCOMES = {"STOP drained": "drained", "STOP timed out": "timed_out", "STOP requested": "killed"}
+_IS_START = "startswith(entry, 'START') IS TRUE AS is_start"
 
 
-def parse_entries(logs: DataFrame) -> DataFrame:
-    """The distinct log rows, with their text replaced by what it says.
+def status_lines_and_starts(logs: DataFrame) -> DataFrame:
+    """The distinct status lines with their counters, and the entries that start a run.
 
-    ``is_start`` marks the opening of a run and ``outcome`` a shutdown message. The
-    ``STATUS_FIELDS`` are null unless the entry is a whole status line.
+    For the latter, ``is_start`` is true and the counters are null.
     """
+    numbers = F.regexp_extract_all("entry", F.lit(r"[\d.]+"), 0)
+    is_status = F.col("entry").rlike(_STATUS_LINE)
     counters = [
-        F.regexp_extract("entry", _STATUS_LINE, group).try_cast("long").alias(name)
-        for group, name in enumerate(STATUS_FIELDS, start=1)
+        f"bigint(numbers[{index}]) AS {name}"
+        for index, name in enumerate(_STATUS_NUMBERS)
+        if name != "percent"
     ]
-    outcomes = " ".join(f"WHEN '{entry}' THEN '{name}'" for entry, name in _OUTCOMES.items())
-    return logs.select(
-        "ingestor_id",
-        *LOG_ORDER,
-        F.expr("startswith(entry, 'START') IS TRUE AS is_start"),
-        F.expr(f"CASE entry {outcomes} END AS outcome"),
-        *counters,
-    ).distinct()
+    return (
+        logs.selectExpr("*", _IS_START)
+        .where(F.col("is_start") | is_status)
+        .withColumn("numbers", F.when(~F.col("is_start"), numbers))
+        .selectExpr("ingestor_id", *LOG_ORDER, "is_start", *counters)
+        .distinct()
+    )
 
 
 def damaged_status_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -52,7 +53,7 @@ def quarantine_status_lines(logs: DataFrame, output: str) -> None:
 
 def logged_counter_rates(logs: DataFrame) -> DataFrame:
     """Per ingestor and hour, the growth of its logged counters, which restart with every run."""
-    entries = parse_entries(logs).where("is_start OR used IS NOT NULL")
+    entries = status_lines_and_starts(logs)
     lines = neighbours(entries, ["ingestor_id"], LOG_ORDER, ["processed", "dropped"])
     # After a start entry, or no entry at all, the previous counters are null.
     continues = "processed >= previous.processed AND dropped >= previous.dropped"
@@ -72,8 +73,11 @@ def logged_counter_rates(logs: DataFrame) -> DataFrame:
 
 def shutdown_outcomes(logs: DataFrame) -> DataFrame:
     """Each run of an ingestor, how it ended, and how long it took for the next run to start."""
-    entries = parse_entries(logs).selectExpr(
-        "*", "if(is_start, struct(logged_at, log_id), NULL) AS opens"
+    outcomes = " ".join(f"WHEN '{entry}' THEN '{name}'" for entry, name in _OUTCOMES.items())
+    entries = (
+        logs.selectExpr("ingestor_id", *LOG_ORDER, _IS_START, f"CASE entry {outcomes} END AS outcome")
+        .distinct()
+        .selectExpr("*", "if(is_start, struct(logged_at, log_id), NULL) AS opens")
     )
     labelled = running(
         entries, ["ingestor_id"], LOG_ORDER, maxima={"open_run": F.col("opens")}, inclusive=False

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from itertools import combinations
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeway.functions.timestamps import DAY, HOUR, elapsed, period
+from gaugeway.functions.timestamps import DAY, HOUR, MINUTE, elapsed, period
 from gaugeway.operators.ordered import runs
 from gaugeway.series.readings import TAKEN_ORDER, distinct_measurements
 
-_NO_VALUES = "struct(0L AS n, 0D AS mean, 0D AS m2, double(NULL) AS low, double(NULL) AS high)"
+# The most blocks into which one lookback of a busy sensor is cut. It divides a minute evenly.
+_MAX_BLOCKS = 256
 
 
 def stuck_sensors(readings: DataFrame, min_readings: int = 6, min_span: int = HOUR) -> DataFrame:
@@ -31,49 +35,53 @@ def detect_spikes(
     sigmas: float = 4.0,
     min_history: int = 12,
     lookback: int = DAY,
-    block: int = HOUR,
+    block_rows: int = 20_000,
 ) -> DataFrame:
     """The readings over ``sigmas`` standard deviations from their sensor's previous ``lookback``.
 
     A sliding window would put a sensor in one task and rescan a day for every reading. Instead, a
     history is pooled from three parts: the head of the reading's own block of time, the tail of the
-    block ``lookback`` earlier, and summaries of the whole blocks between. Nothing is ever
+    block ``lookback`` earlier, and summaries of the whole blocks between. A block is as long as the
+    lookback, and is halved for a busy sensor until it has about ``block_rows``. Nothing is ever
     subtracted, so an extreme value leaves no rounding error behind once it is out of the history.
     """
-    if lookback % block:
-        raise ValueError("block must divide lookback")
-    blocks_back = lookback // block
-    points = distinct_measurements(readings).withColumns(
-        {"t": F.unix_micros("taken_at"), "block": period("taken_at", block)}
-    )
-    blocks_between = (
-        "OVER (PARTITION BY sensor ORDER BY block "
-        f"RANGE BETWEEN {blocks_back - 1} PRECEDING AND CURRENT ROW)"
+    if lookback % MINUTE:
+        raise ValueError("lookback must be whole minutes")
+    points = (
+        distinct_measurements(readings)
+        .join(_short_blocks(readings, lookback, block_rows), "sensor", "left")
+        .selectExpr("*", "unix_micros(taken_at) AS t")
+        .selectExpr("*", f"t - pmod(t, coalesce(block_length, {lookback})) AS block")
     )
+    between = Window.partitionBy("sensor").orderBy("block").rangeBetween(1 - lookback, -1)
+    merge = f"(a, b) -> struct({', '.join(_pooled('a', 'b'))})"
     middles = (
-        points.groupBy("sensor", "block")
+        points.where("block_length IS NOT NULL")
+        .groupBy("sensor", "block")
         .agg(F.expr(f"{_moments('value')} AS own"))
-        .selectExpr("sensor", "block", f"collect_list(own) {blocks_between} AS parts")
-        .selectExpr("sensor", "block", f"{_pooled('slice(parts, 1, size(parts) - 1)')} AS middle")
+        .withColumn("parts", F.collect_list("own").over(between))
+        .selectExpr("sensor", "block", f"aggregate(parts, if(false, own, NULL), {merge}) AS middle")
     )
+
     # Each reading also appears as an echo, one lookback later, where histories stop including it.
     echoed = f"""stack(2, block, t, value, double(NULL),
-        block + {blocks_back}, t + {lookback}, double(NULL), value) AS (block, t, value, echo)"""
-    in_block = "OVER (PARTITION BY sensor, block ORDER BY t {} RANGE BETWEEN UNBOUNDED PRECEDING AND {})"
-    head = _moments("value", in_block.format("ASC", "1 PRECEDING"))
-    tail = _moments("echo", in_block.format("DESC", "CURRENT ROW"))
+        block + {lookback}, t + {lookback}, double(NULL), value) AS (block, t, value, echo)"""
+    in_block = "PARTITION BY sensor, block ORDER BY t"
+    head = _moments("value", f"OVER ({in_block} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+    tail = _moments("echo", f"OVER ({in_block} DESC)")
     z_score = "try_divide(value - mean, sqrt(try_divide(m2, n - 1)))"
     return (
-        points.selectExpr("reading_id", "sensor", "taken_at", echoed)
-        .join(middles, ["sensor", "block"])
-        .selectExpr("*", f"{head} AS head", f"{tail} AS tail")
+        points.selectExpr("reading_id", "sensor", echoed)
+        .join(middles, ["sensor", "block"], "left")
+        .selectExpr("*", f"{tail} AS tail")
         .where("value IS NOT NULL")
-        .selectExpr("*", f"inline(array({_pooled('array(tail, middle, head)')}))")
+        .selectExpr("*", f"{head} AS head")
+        .selectExpr("*", f"inline(array(struct({', '.join(_pooled('tail', 'middle', 'head'))})))")
         .where(f"n >= {min_history} AND low < high AND abs({z_score}) > {sigmas}")
         .selectExpr(
             "reading_id",
             "sensor",
-            "taken_at",
+            "timestamp_micros(t) AS taken_at",
             "value",
             "n AS history",
             "mean AS history_mean",
@@ -82,6 +90,18 @@ def detect_spikes(
     )
 
 
+def _short_blocks(readings: DataFrame, lookback: int, block_rows: int) -> DataFrame:
+    """The ``block_length`` of each sensor that has over ``block_rows`` readings in a lookback."""
+    blocks = f"least(pow(2, ceil(log2(max(count) / {block_rows}))), {_MAX_BLOCKS})"
+    return (
+        readings.groupBy("sensor", period("taken_at", lookback))
+        .count()
+        .where(f"count > {block_rows}")
+        .groupBy("sensor")
+        .agg(F.expr(f"{lookback} div bigint({blocks}) AS block_length"))
+    )
+
+
 def _moments(column: str, over: str = "") -> str:
     """Count, mean, sum of squared deviations and extremes of a group or of a window's frame."""
     return f"""struct(
@@ -90,10 +110,21 @@ def _moments(column: str, over: str = "") -> str:
         min({column}) {over} AS low, max({column}) {over} AS high)"""
 
 
-def _pooled(parts: str) -> str:
-    """The ``_moments`` of all values behind an array of them, by Chan's pairwise update."""
-    return f"""aggregate({parts}, {_NO_VALUES}, (a, b) -> if(b.n = 0, a, struct(
-        a.n + b.n AS n,
-        a.mean + (b.mean - a.mean) * (b.n / (a.n + b.n)) AS mean,
-        a.m2 + b.m2 + a.n * (b.n / (a.n + b.n)) * (b.mean - a.mean) * (b.mean - a.mean) AS m2,
-        least(a.low, b.low) AS low, greatest(a.high, b.high) AS high)))"""
+def _pooled(*parts: str) -> list[str]:
+    """The fields of the ``_moments`` of all values behind some parts, which may be null or empty."""
+
+    def total(terms: Iterable[str]) -> str:
+        return f"({' + '.join(f'coalesce({term}, 0)' for term in terms)})"
+
+    n = total(f"{part}.n" for part in parts)
+    apart = (
+        f"({a}.mean - {b}.mean) * ({a}.mean - {b}.mean) * {a}.n * {b}.n"
+        for a, b in combinations(parts, 2)
+    )
+    return [
+        f"{n} AS n",
+        f"try_divide({total(f'{part}.mean * {part}.n' for part in parts)}, {n}) AS mean",
+        f"{total(f'{part}.m2' for part in parts)} + try_divide({total(apart)}, {n}) AS m2",
+        f"least({', '.join(f'{part}.low' for part in parts)}) AS low",
+        f"greatest({', '.join(f'{part}.high' for part in parts)}) AS high",
+    ]

@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MAX_SALTS = 4096
 
@@ -22,8 +23,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint in every micro-batch; let Spark clear those files once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The plans of one micro-batch outgrow the default cache and would be compiled over and over.
+    # Keep compiled plans from one micro-batch, and from one start of a stream, to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # No job emits rows on a watermark, so a batch without data would have nothing to write.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -72,6 +72,9 @@ class VersionedFolder:
     def exists(self) -> bool:
         return self.version() >= 0
 
+    def has(self, batch: BatchId) -> bool:
+        return self._manifest().includes(batch)
+
     def folders(self, before: BatchId | None = None) -> list[str]:
         """The current folders, or those from ``before`` a batch that may be running again."""
         manifest = self._manifest()
@@ -96,7 +99,7 @@ class VersionedFolder:
         ``replaces`` gets each current folder and the new partitions, and says if the folder goes.
         Nothing happens if ``batch`` was published before.
         """
-        if batch and self._manifest().includes(batch):
+        if batch and self.has(batch):
             return
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
         write(staged)

@@ -56,11 +56,14 @@ class Hub:
             lambda: materialize(shed_hub_load(requests, self._settings, used).where("passed")),
             self._current_sessions,
         )
-        newest = newest_micros(passed, "window_start")
+        plan, newest = together(
+            self._spark,
+            lambda: materialize(plan_deliveries(passed, sessions, self._settings, history)),
+            lambda: newest_micros(passed, "window_start"),
+        )
         if newest is None:
             return
         horizon = F.timestamp_micros(F.lit(newest - self._settings.lateness_seconds * SECOND))
-        plan = materialize(plan_deliveries(passed, sessions, self._settings, history))
         together(
             self._spark,
             lambda: write_feeds(deliver(encode_frames(passed), plan), self._feeds, batch),
@@ -135,8 +138,7 @@ def start_gateway(
     hub = Hub(actions, feeds_table(spark, output), output, settings)
     ended = ended_streams_table(spark, output)
 
-    def process(rows: DataFrame, batch: BatchId) -> None:
-        ready = aligner.release(rows, batch)
+    def process(ready: DataFrame, batch: BatchId) -> None:
         wire = ready.where("source = 'wire'")
         ended.replace(stream_breaks(wire, ended.read(before=batch)), batch)
         accepted = ready.where("source = 'fields'").unionByName(before_breaks(wire, ended.read()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeway.functions.timestamps import SECOND, shifted
 from gaugeway.operators.decode import receive, split_invalid
 from gaugeway.operators.encode import encode_protobuf
-from gaugeway.operators.quota import INGESTOR_WINDOW, shed_load
+from gaugeway.operators.quota import INGESTOR_WINDOW, shed_load, with_capacity, with_window
 from gaugeway.session import materialize, spread, together
 from gaugeway.settings import DEFAULTS, RelaySettings
 from gaugeway.sources.inputs import read_checked, read_stream, require_locations
@@ -58,20 +58,35 @@ class Intake:
         valid, rejected = split_invalid(received)
         counted = self._counters.read(before=batch)
         used = counted.withColumnRenamed("processed", "used")
-        shed = materialize(shed_load(valid.drop("topic"), self._ingestors, self._settings, used))
+        shed = shed_load(valid.drop("topic"), self._ingestors, self._settings, used)
         together(
             self._spark,
             lambda: self._forward(shed.where("admitted").drop("admitted"), batch),
             lambda: self._quarantine.append(rejected, batch),
-            lambda: self._counters.replace(self._recounted(counted, shed), batch),
+            lambda: self._counters.replace(self._recounted(counted, valid), batch),
         )
 
-    def _recounted(self, counted: DataFrame, shed: DataFrame) -> DataFrame:
-        additions = shed.selectExpr(*INGESTOR_WINDOW, "bigint(admitted)", "bigint(NOT admitted)")
+    def _recounted(self, counted: DataFrame, valid: DataFrame) -> DataFrame:
+        """Add a batch to the counters, and fold up the windows that no late row can reach."""
+        arrivals = with_window(valid, self._settings).select(INGESTOR_WINDOW)
+        windows = (
+            counted.unionByName(arrivals, allowMissingColumns=True)
+            .groupBy(INGESTOR_WINDOW)
+            .agg(
+                F.expr("coalesce(sum(processed), 0) AS used"),
+                F.expr("sum(coalesce(processed + dropped, 1)) AS readings"),
+                F.expr("count_if(processed IS NULL) AS added"),
+            )
+        )
         newest = F.max("window_start").over(Window.partitionBy("ingestor_id"))
         is_recent = shifted("window_start", self._settings.lateness_seconds * SECOND) >= newest
-        windows = _summed(counted.union(additions), INGESTOR_WINDOW)
-        folded = windows.withColumn("window_start", F.when(is_recent, F.col("window_start")))
+        processed = F.expr("used + least(added, greatest(capacity - used, 0))")
+        folded = with_capacity(windows, self._ingestors, self._settings).select(
+            "ingestor_id",
+            F.when(is_recent, F.col("window_start")).alias("window_start"),
+            processed.alias("processed"),
+            (F.col("readings") - processed).alias("dropped"),
+        )
         return _summed(folded, INGESTOR_WINDOW)
 
 

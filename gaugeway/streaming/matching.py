@@ -101,24 +101,20 @@ def start_hop_latency(
     options, max_hop = pacing.source_options(), max_hop_seconds * SECOND
     log = read_stream(spark, messages, "broker_messages", **options)
     streams = {
-        "message": log,
+        "message": valid_readings(log, settings).drop("topic"),
         "request": flatten_requests(read_stream(spark, requests, "gateway_requests", **options)),
     }
     aligner = Aligner(spark, output, _HOP_EVENT, list(streams), max_wait_seconds)
     hops = hops_table(spark, output)
     recent = state_table(spark, output, "recent_messages", _HOP_EVENT)
 
-    def process(rows: DataFrame, batch: BatchId) -> None:
-        is_message = F.col("source") == "message"
-        raw = rows.where(is_message).select("source", *log.columns)
-        decoded = valid_readings(spread(raw, "seq"), settings)
-        events = decoded.unionByName(rows.where(~is_message), allowMissingColumns=True)
-        ready = aligner.release(events, batch).union(recent.read(before=batch))
+    def process(events: DataFrame, batch: BatchId) -> None:
+        ready = events.union(recent.read(before=batch))
         together(
             spark,
             lambda: hops.append(_match_hops(ready, max_hop), batch),
             lambda: recent.replace(
-                _last_moments(ready, "arrived_at", max_hop).where(is_message), batch
+                _last_moments(ready, "arrived_at", max_hop).where("source = 'message'"), batch
             ),
         )
 

@@ -15,6 +15,7 @@ from gaugeway.settings import DEFAULTS, RelaySettings
 from gaugeway.sources.inputs import read_checked, read_stream, require_locations
 from gaugeway.sources.versioned import BatchId, VersionedTable
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
+from gaugeway.streaming.state import SettlingTable, newest_micros
 
 _COUNTERS = ("processed", "dropped", "overloaded_windows")
 _COUNTER_SCHEMA = ", ".join(f"{name} bigint" for name in _COUNTERS)
@@ -32,12 +33,12 @@ def increments_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/increments", schema)
 
 
-def gateway_metrics_table(spark: SparkSession, output: str) -> VersionedTable:
+def gateway_metrics_table(spark: SparkSession, output: str) -> SettlingTable:
     schema = (
         "gateway_id bigint, window_start timestamp, requests bigint, per_second double, "
-        "timed bigint, slow bigint, max_lag_us bigint, window_date date"
+        "timed bigint, slow bigint, max_lag_us bigint"
     )
-    return VersionedTable(spark, f"{output}/gateway_metrics", schema, ["window_date"])
+    return SettlingTable(spark, f"{output}/gateway_metrics", schema)
 
 
 def start_status_counters(
@@ -130,16 +131,21 @@ def start_gateway_metrics(
             F.expr(f"count_if(lag_us > {SECOND}) AS slow"),
             F.expr("max(lag_us) AS max_lag_us"),
         )
-        .withColumn("window_start", F.col("window.start"))
-        .withColumn("window_date", utc_date("window_start"))
-        .drop("window")
+        .selectExpr("gateway_id", "window.start AS window_start", "* EXCEPT (gateway_id, window)")
     )
-
-    def process(rows: DataFrame, batch: BatchId) -> None:
-        changed = materialize(rows)
-        if not changed.isEmpty():
-            stored = table.read_touched(changed, before=batch)
-            unchanged = stored.join(changed, ["gateway_id", "window_start"], "left_anti")
-            table.replace_touched(unchanged.unionByName(changed), batch)
+    key, measures = metrics.columns[:2], metrics.columns[2:]
+    final_at = F.unix_micros("window_start") + (window_seconds + lateness_seconds) * SECOND
+
+    def process(changed: DataFrame, batch: BatchId) -> None:
+        if table.has(batch):
+            # Spark commits its window state only when the batch is consumed.
+            changed.write.format("noop").mode("append").save()
+            return
+        stored = table.unsettled(before=batch).drop("settled")
+        # Every measure only grows, so the greatest is the latest.
+        current = stored.union(changed).groupBy(key).agg(*(F.max(m).alias(m) for m in measures))
+        # Spark judges lateness by what earlier batches held, so settling must not run ahead of that.
+        is_final = final_at <= F.lit(newest_micros(stored, "window_start"))
+        table.upsert(current.withColumn("settled", is_final.eqNullSafe(True)), batch)
 
     return StreamJob(metrics, process, checkpoint, pacing, output_mode="update")

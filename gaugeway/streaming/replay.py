@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.session import scratch_path
+from gaugeway.session import scratch_path, spread, together
 from gaugeway.sources.filesystem import FileSystem
 from gaugeway.streaming.runner import Pacing, StreamJob
 
@@ -29,11 +30,13 @@ def replay(
     shares = [number / slices for number in range(1, slices + 1)]
     ends = leading.agg(F.percentile_approx(F.expr(position), shares, 1000)).first()[0] or []
     slice_no = F.expr(" + ".join(["0", *(f"int({position} > {end})" for end in ends[:-1])]))
-    for name, rows in inputs.items():
-        writer = rows.withColumn("slice", slice_no).write.partitionBy("slice")
-        writer.parquet(f"{root}/sliced/{name}")
+
+    def write_slices(name: str) -> None:
+        sliced = spread(inputs[name], order).withColumn("slice", slice_no)
+        sliced.write.partitionBy("slice").parquet(f"{root}/sliced/{name}")
         storage.make_folder(f"{root}/{name}")
 
+    together(spark, *(partial(write_slices, name) for name in inputs))
     locations = {name: f"{root}/{name}" for name in (*inputs, "output", "checkpoint")}
     for number in range(slices):
         for name in inputs:

@@ -5,12 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import SECOND
 from gaugeway.series.readings import distinct_measurements
-from gaugeway.session import materialize
+from gaugeway.session import materialize, together
 from gaugeway.sources.filesystem import FileSystem
 from gaugeway.sources.versioned import BatchId, VersionedTable
 from gaugeway.streaming.runner import Pacing, StreamJob
@@ -97,7 +97,10 @@ class Aligner:
         checkpoint: str,
         pacing: Pacing,
     ) -> StreamJob:
-        """Start the job. The end of the logs is itself an input row, so that replays see it too."""
+        """Start a job that hands ``process`` the rows that no log can precede any more.
+
+        The end of the logs is itself an input row, so that a batch that runs again sees it too.
+        """
         storage = FileSystem(self._spark, self._end_marks)
         storage.make_folder(self._end_marks)
         marks = self._spark.readStream.text(self._end_marks).toDF("source")
@@ -107,24 +110,28 @@ class Aligner:
             storage.write_text(f"{self._end_marks}/_{name}", _END)
             storage.rename(f"{self._end_marks}/_{name}", f"{self._end_marks}/{name}")
 
+        def release(rows: DataFrame, batch: BatchId) -> None:
+            pending = materialize(rows.to(self._held.schema).union(self._held.read(batch)))
+            is_ready = self._is_ready(pending)
+            together(
+                self._spark,
+                lambda: process(pending.where(is_ready & (F.col("source") != _END)), batch),
+                lambda: self._held.replace(pending.where(~is_ready), batch),
+            )
+
         ends = not pacing.interval and not pacing.more_to_come
         if ends and not pacing.files_per_batch:
             mark_end()
         finale = mark_end if ends and pacing.files_per_batch else None
         marked = stream.unionByName(marks, allowMissingColumns=True)
-        return StreamJob(marked, process, checkpoint, pacing, finale=finale)
+        return StreamJob(marked, release, checkpoint, pacing, finale=finale)
 
-    def release(self, rows: DataFrame, batch: BatchId) -> DataFrame:
-        """The new and held rows that no log can precede any more. The others are held."""
-        pending = materialize(rows.to(self._held.schema).union(self._held.read(batch)))
+    def _is_ready(self, pending: DataFrame) -> Column:
         newest = F.expr("unix_micros(max(arrived_at))")
         progress = dict(pending.groupBy("source").agg(newest).collect())
         if _END in progress:
-            is_ready = F.lit(True)
-        else:
-            frontiers = [min(progress.values())] if self._sources <= set(progress) else []
-            if progress and self._max_wait_seconds is not None:
-                frontiers.append(max(progress.values()) - self._max_wait_seconds * SECOND)
-            is_ready = F.unix_micros("arrived_at") < max(frontiers) if frontiers else F.lit(False)
-        self._held.replace(pending.where(~is_ready), batch)
-        return pending.where(is_ready & (F.col("source") != _END))
+            return F.lit(True)
+        frontiers = [min(progress.values())] if self._sources <= set(progress) else []
+        if progress and self._max_wait_seconds is not None:
+            frontiers.append(max(progress.values()) - self._max_wait_seconds * SECOND)
+        return F.unix_micros("arrived_at") < max(frontiers) if frontiers else F.lit(False)

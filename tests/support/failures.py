@@ -7,16 +7,27 @@ import pytest
 from gaugeway.sources.filesystem import FileSystem
 
 
-@contextmanager
 def failing_writes(table):
     """Expect the enclosed job to fail, because no write to ``table`` gets published."""
+    return _failing(table, publish_first=False)
+
+
+def crash_after_writing(table):
+    """Expect the enclosed job to fail right after a write to ``table`` was published."""
+    return _failing(table, publish_first=True)
+
+
+@contextmanager
+def _failing(table, publish_first):
     rename = FileSystem.rename
 
-    def fail_or_rename(self, source, target):
-        if f"/{table}/version=" in target:
+    def rename_or_fail(self, source, target):
+        fails = f"/{table}/version=" in target
+        if publish_first or not fails:
+            rename(self, source, target)
+        if fails:
             raise OSError("injected failure")
-        rename(self, source, target)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="injected failure"):
-        patch.setattr(FileSystem, "rename", fail_or_rename)
+        patch.setattr(FileSystem, "rename", rename_or_fail)
         yield

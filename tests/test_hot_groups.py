@@ -113,7 +113,7 @@ def test_percentiles_are_exact_however_coarse_the_sketch(events, accuracy):
     assert tuples(exact_median(lags, ["key"], "amount", accuracy)) == medians
 
 
-def test_components_of_long_chains_and_wide_stars(spark):
+def test_components_of_long_chains_and_wide_stars(spark, uncoalesced):
     chain = random.Random(1).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1500)), (5000, 5000)]
     found = dict(tuples(connected_components(spark.createDataFrame(edges, "a long, b long"))))
@@ -125,7 +125,7 @@ def test_components_of_long_chains_and_wide_stars(spark):
     [
         (clipped_baselines, {"tail": 1}),
         (sensor_correlations, {"tile_size": 2}),
-        (detect_spikes, {"block": 300_000_000}),
+        (detect_spikes, {"block_rows": 3}),
     ],
 )
 def test_sensor_analyses_do_not_depend_on_how_work_is_split(

@@ -23,7 +23,7 @@ from gaugeway.sources.inputs import read_stream
 from gaugeway.sources.outputs import quarantine_table
 from gaugeway.sources.versioned import VersionedTable
 from gaugeway.streaming import alerts, gateway, hourly, ingestion, matching, metrics, sessions
-from tests.support.failures import failing_writes
+from tests.support.failures import crash_after_writing, failing_writes
 from tests.support.tables import (
     append_file,
     at,
@@ -205,6 +205,8 @@ def test_gateway_metrics_count_no_request_twice(spark, run, output):
     start = partial(metrics.start_gateway_metrics, window_seconds=120)
     with failing_writes("gateway_metrics"):
         run(start, requests=[request(1, 0)])
+    with crash_after_writing("gateway_metrics"):
+        run(start, requests=[])
     run(start, requests=[request(2, 60)])
     stored = metrics.gateway_metrics_table(spark, output).read()
     expected = [(at(-60), 1, 0), (at(0), 2, 1), (at(60), 1, 1)]
