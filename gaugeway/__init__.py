@@ -1,7 +1,7 @@
 """Ingest, relay and analyse sensor telemetry with Apache Spark.
 
-This module exports the steps of the relay and the jobs that run them. Reports, time series, sketches
-and models have their own subpackages, and ``gaugeway.plans`` has ready-made queries for all of them.
+This module exports the steps of the relay and the jobs that run them. Reports, time series,
+sketches and models have their own subpackages, and ``gaugeway.plans`` has ready-made queries.
 """
 
 from gaugeway.jobs.backfill import backfill_relay

@@ -49,8 +49,11 @@ def listed(item: str) -> str:
 
 _LEAF_MEMBERS = listed(f"{STRING}{COLON}{LEAF}")
 FLAT_CONTAINER = rf"(?:\{{{_LEAF_MEMBERS}\}}|\[{listed(LEAF)}\])"
+# Captures whole what must stay, the outermost bracket and strings, and of a container its brackets.
 _STRING_OR_FLAT_CONTAINER = (
-    rf'(\A{BLANKS}[\[{{]|"(?:[^"\\]+|\\(?s:.))*+"?)|(\{{){_LEAF_MEMBERS}(\}})|(\[){listed(LEAF)}(\])'
+    rf'(\A{BLANKS}[\[{{]|"(?:[^"\\]+|\\(?s:.))*+"?)'
+    rf"|(\{{){_LEAF_MEMBERS}(\}})"
+    rf"|(\[){listed(LEAF)}(\])"
 )
 
 

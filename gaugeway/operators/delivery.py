@@ -49,7 +49,9 @@ def session_windows(sessions: DataFrame, traffic: DataFrame, window: int) -> Dat
     )
 
 
-def fan_out(frames: DataFrame, sessions: DataFrame, settings: RelaySettings = DEFAULTS) -> DataFrame:
+def fan_out(
+    frames: DataFrame, sessions: DataFrame, settings: RelaySettings = DEFAULTS
+) -> DataFrame:
     """Pair each frame with every ``subscriber_id`` connected to its gateway when it arrived."""
     windowed = with_window(frames, settings)
     listeners = session_windows(
@@ -89,9 +91,10 @@ def plan_deliveries(
     skipped = "if(start_at <= window_start, 0, size(filter(_times, t -> t < start_at)))"
     ends_inside = f"unix_micros(end_at) < unix_micros(window_start) + {settings.window}"
     reached = f"size(if({ends_inside}, filter(_times, t -> t < end_at), _times))"
+    room = settings.subscriber_capacity - F.col("_used")
     offers = (
         listeners.join(windows, GATEWAY_WINDOW)
-        .selectExpr("*", f"{skipped} AS _skipped", f"{settings.subscriber_capacity} - _used AS _room")
+        .withColumns({"_skipped": F.expr(skipped), "_room": room})
         .selectExpr("* EXCEPT (_times)", f"bigint({reached} - _skipped) AS offered")
     )
     earlier = (
@@ -143,7 +146,7 @@ def deliver(passed: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def count_receivers(passed: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add ``deliveries``, the number of sessions that receive each request, without pairing them."""
+    """Add ``deliveries``, the number of sessions that receive each request, without any pairs."""
     edges = "stack(2, first_slot, 1L, first_slot + int(delivered), -1L) AS (slot, _change)"
     changes = (
         plan.where("delivered > 0")

@@ -30,7 +30,7 @@ def exact_percentiles(
 def exact_median(
     df: DataFrame, keys: Sequence[str], value: str, accuracy: int = SKETCH_ACCURACY
 ) -> DataFrame:
-    """Per group, the ``median`` of its non-null values; the middle two of an even number average."""
+    """Per group, the ``median`` of its non-null values; two middle values are averaged."""
     lower = "min(_value) FILTER (WHERE _rank * 2 >= _count)"
     upper = "min(_value) FILTER (WHERE _rank * 2 > _count)"
     cells = _ranked_cells(df, keys, value, [0.5], accuracy)

@@ -62,7 +62,8 @@ def resolve_sessions(signs: DataFrame, exits: DataFrame, timeouts: Sequence[int]
     earlier = Window.partitionBy(session).orderBy("first_sign")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     too_late = f"unix_micros(first_pong) >= unix_micros(_beat) + timeout_s * {SECOND}L"
-    last_beat = f"coalesce(min(_beat) FILTER (WHERE {too_late}), greatest(start_at, max(last_pong)))"
+    before_first_gap = f"min(_beat) FILTER (WHERE {too_late})"
+    last_beat = f"coalesce({before_first_gap}, greatest(start_at, max(last_pong)))"
     heartbeats = (
         signs.withColumn("start_at", F.min("registered_at").over(Window.partitionBy(SUBSCRIBER)))
         .where("start_at IS NOT NULL")

@@ -17,7 +17,8 @@ SMALL_GROUP = 100_000
 
 def with_lag(requests: DataFrame) -> DataFrame:
     """Add ``taken_us`` and ``lag_us``, null for requests whose time is absent, unset or unreal."""
-    taken = f"if(seconds BETWEEN 1 AND {MAX_SECONDS}, seconds * {SECOND} + floor(nanos / 1000), NULL)"
+    micros = f"seconds * {SECOND} + floor(nanos / 1000)"
+    taken = f"if(seconds BETWEEN 1 AND {MAX_SECONDS}, {micros}, NULL)"
     return requests.selectExpr(
         "*", f"{taken} AS taken_us", f"unix_micros(arrived_at) - {taken} AS lag_us"
     )
@@ -56,7 +57,9 @@ def reordered_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def clock_offsets(requests: DataFrame, passes: int = 5, small_group: int = SMALL_GROUP) -> DataFrame:
+def clock_offsets(
+    requests: DataFrame, passes: int = 5, small_group: int = SMALL_GROUP
+) -> DataFrame:
     """Split each ingestor and sensor's median lag into link delay, clock offset and residual.
 
     This is Tukey's median polish. The groups stay the same throughout, so their sizes are checked

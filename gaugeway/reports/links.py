@@ -54,8 +54,8 @@ def gateway_groups(requests: DataFrame) -> DataFrame:
     A sensor ties each of its gateways to its smallest one, not to all the others, so a sensor that
     is heard everywhere adds one edge per gateway.
     """
-    heard = materialize(requests.selectExpr("gateway_id", "nullif(sensor, '') AS sensor").distinct())
-    homes = heard.where("sensor IS NOT NULL").groupBy("sensor").agg(F.min("gateway_id").alias("home"))
+    heard = materialize(requests.select("gateway_id", "sensor").distinct())
+    homes = heard.where("sensor != ''").groupBy("sensor").agg(F.expr("min(gateway_id) AS home"))
     roots = connected_components(heard.join(homes, "sensor").select("gateway_id", "home"))
     members = (
         heard.selectExpr("gateway_id", "0 AS sensors")

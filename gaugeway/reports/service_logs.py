@@ -75,7 +75,7 @@ def shutdown_outcomes(logs: DataFrame) -> DataFrame:
     """Each run of an ingestor, how it ended, and how long it took for the next run to start."""
     outcomes = " ".join(f"WHEN '{entry}' THEN '{name}'" for entry, name in _OUTCOMES.items())
     entries = (
-        logs.selectExpr("ingestor_id", *LOG_ORDER, _IS_START, f"CASE entry {outcomes} END AS outcome")
+        logs.selectExpr("* EXCEPT (entry)", _IS_START, f"CASE entry {outcomes} END AS outcome")
         .distinct()
         .selectExpr("*", "if(is_start, struct(logged_at, log_id), NULL) AS opens")
     )
@@ -99,6 +99,9 @@ def shutdown_outcomes(logs: DataFrame) -> DataFrame:
             F.expr(f"unix_micros({next_start}) - unix_micros({last_at}) AS downtime_us"),
         )
         .selectExpr(
-            "run.log_id", "ingestor_id", "run.logged_at AS started_at", "* EXCEPT (ingestor_id, run)"
+            "run.log_id",
+            "ingestor_id",
+            "run.logged_at AS started_at",
+            "* EXCEPT (ingestor_id, run)",
         )
     )

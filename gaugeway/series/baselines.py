@@ -86,7 +86,12 @@ def _summaries(values: DataFrame, tail: int) -> DataFrame:
 
 
 def _clip(
-    n: np.ndarray, mean: np.ndarray, m2: np.ndarray, low: np.ndarray, high: np.ndarray, sigmas: float
+    n: np.ndarray,
+    mean: np.ndarray,
+    m2: np.ndarray,
+    low: np.ndarray,
+    high: np.ndarray,
+    sigmas: float,
 ) -> tuple:
     """Clip whole cells until the values settle, or until a limit falls inside a cell.
 

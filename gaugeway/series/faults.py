@@ -111,7 +111,7 @@ def _moments(column: str, over: str = "") -> str:
 
 
 def _pooled(*parts: str) -> list[str]:
-    """The fields of the ``_moments`` of all values behind some parts, which may be null or empty."""
+    """The fields of the joint ``_moments`` of some parts, which may be null or empty."""
 
     def total(terms: Iterable[str]) -> str:
         return f"({' + '.join(f'coalesce({term}, 0)' for term in terms)})"

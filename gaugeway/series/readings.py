@@ -15,7 +15,7 @@ TAKEN_ORDER = ["taken_at", "reading_id"]
 
 def measurements(readings: DataFrame) -> DataFrame:
     """The readings that have a sensor, a time and a finite value."""
-    return readings.where(F.expr("sensor IS NOT NULL AND taken_at IS NOT NULL") & is_finite("value"))
+    return readings.where("sensor IS NOT NULL AND taken_at IS NOT NULL").where(is_finite("value"))
 
 
 def without_copies(readings: DataFrame) -> DataFrame:

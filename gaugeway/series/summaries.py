@@ -66,7 +66,8 @@ def resample_readings(
     share = "((t - before.t) / (after.t - before.t))"
     between = f"before.value + (after.value - before.value) * {share}"
     return (
-        cells.selectExpr("*", f"lag(last) {in_time} AS before", f"lag(cell) {in_time} AS cell_before")
+        cells.withColumn("before", F.expr(f"lag(last) {in_time}"))
+        .withColumn("cell_before", period("timestamp_micros(before.t)", step))
         .selectExpr("*", f"explode({grid}) AS grid_cell")
         .selectExpr("*", f"grid_cell * {step} AS t")
         .selectExpr(

@@ -48,7 +48,8 @@ def lost_readings(readings: DataFrame, summary: DataFrame) -> DataFrame:
 def _position(words: int) -> dict[str, Column]:
     """The ``word`` and the ``mask`` of bits for each row's content."""
     digest = F.xxhash64("sensor", unsigned_zero("value"), "seconds", "nanos")
-    bits = (f"shiftleft(1L, int((xxhash64(digest) >> {6 * i}) & 63))" for i in range(BITS_PER_REQUEST))
+    places = (f"int((xxhash64(digest) >> {6 * i}) & 63)" for i in range(BITS_PER_REQUEST))
+    bits = (f"shiftleft(1L, {place})" for place in places)
     return {
         "digest": digest,
         "word": F.expr(f"pmod(digest, {words})"),

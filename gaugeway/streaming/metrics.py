@@ -144,7 +144,7 @@ def start_gateway_metrics(
         stored = table.unsettled(before=batch).drop("settled")
         # Every measure only grows, so the greatest is the latest.
         current = stored.union(changed).groupBy(key).agg(*(F.max(m).alias(m) for m in measures))
-        # Spark judges lateness by what earlier batches held, so settling must not run ahead of that.
+        # Spark judges lateness by what earlier batches held, so settling must not run ahead.
         is_final = final_at <= F.lit(newest_micros(stored, "window_start"))
         table.upsert(current.withColumn("settled", is_final.eqNullSafe(True)), batch)
 

@@ -13,8 +13,10 @@ from tests.support.cases import ALL_PAYLOADS, MALFORMED_BODIES, VALID_BODIES
 from tests.support.tables import EPOCH, START, at, payload, write_table
 
 NAMES = ["hot", "hot", "hot", "a", "A", "a ", "", "ü", "\uffee", "\U0001f321", 'q"\\,{"value":']
-TOPICS = ["sensors", "sensors/", "sensors//a/b", "sensors/+", "Sensors/a", "/sensors/a", "$SYS/a", ""]
-PATTERNS = [None, "", "#", "+", "+/+", "+/#", "/+/#", "sensors/#", "sensors/#", "sensors/+", "$SYS/#"]
+TOPICS = ["sensors", "sensors/", "sensors//a/b", "sensors/+"]
+TOPICS += ["Sensors/a", "/sensors/a", "$SYS/a", ""]
+PATTERNS = [None, "", "#", "+", "+/+", "+/#", "/+/#"]
+PATTERNS += ["sensors/#", "sensors/#", "sensors/+", "$SYS/#"]
 PATTERNS += ["sensors/a", "sensors/", "sensors/#/a", "sensors/a#", "sensors/.", "sensors/+/+/b/#"]
 ODD_VALUES = [None, 0.0, -0.0, math.nan, math.inf, -math.inf, 1e21, 2.5e-8]
 
@@ -35,7 +37,7 @@ def write_awkward_tables(folder, seed=1):
             (9, "idle", 3, 0),
         ],
         "topic_filters": [(n, rng.choice([None, "desk"]), p) for n, p in enumerate(PATTERNS)],
-        "events": [(n % 5, None, NAMES[n], value, '{"k": 1}') for n, value in enumerate(ODD_VALUES)],
+        "events": [(n % 5, None, NAMES[n], v, '{"k": 1}') for n, v in enumerate(ODD_VALUES)],
         "broker_messages": _messages(rng),
         "gateway_requests": _requests(rng),
         "wire_requests": _wire_requests(rng),
@@ -129,14 +131,16 @@ def _outages(rng):
     for outage in range(60):
         down = _moment(rng, 30)
         up = at(down + rng.choice([-30, 0, 30, 30, 60, 60, 700 if outage < 3 else 30]))
-        table.append((outage, rng.choice([1, 2, 3, 8]), at(down), up, rng.choice([None, "", "a", "b"])))
+        ingestor, reason = rng.choice([1, 2, 3, 8]), rng.choice([None, "", "a", "b"])
+        table.append((outage, ingestor, at(down), up, reason))
     return table
 
 
 def _logs(rng):
     others = [None, "START workers=4", "STARTLED", "start", "STOP requested", "STOP drained"]
     others += ["STOP timed out", "STOP drained ", "QUEUE 1/2 (50.0%) processed=1"]
-    others += ["QUEUE 1/2 (50.0%) processed=1 dropped=0\n", "QUEUE 0/0 (0.0%) processed=0 dropped=0"]
+    others.append("QUEUE 1/2 (50.0%) processed=1 dropped=0\n")
+    others.append("QUEUE 0/0 (0.0%) processed=0 dropped=0")
     table = []
     for log_id in range(500):
         second = rng.randrange(-1500, 1500, 10)

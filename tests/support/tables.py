@@ -81,7 +81,8 @@ def measurements(data_dir):
     return [
         row | {"hour_start": row["taken_at"].replace(minute=0, second=0, microsecond=0)}
         for row in distinct.values()
-        if None not in (row["sensor"], row["taken_at"], row["value"]) and math.isfinite(row["value"])
+        if None not in (row["sensor"], row["taken_at"], row["value"])
+        and math.isfinite(row["value"])
     ]
 
 

@@ -120,7 +120,10 @@ def test_corrupted_bodies_are_judged_as_the_protobuf_runtime_does(spark):
     [
         ("map('msg', 'hello')", '{"msg":"hello"}'),
         ("map('n', 0, 'a', NULL)", '{"a":null,"n":0}'),
-        ("struct('' AS b, array(struct(1 AS y, int(NULL) AS x)) AS a)", '{"a":[{"x":null,"y":1}],"b":""}'),
+        (
+            "struct('' AS b, array(struct(1 AS y, int(NULL) AS x)) AS a)",
+            '{"a":[{"x":null,"y":1}],"b":""}',
+        ),
         ("struct(map('k', array(1D, double('NaN'))) AS deep)", ""),
         ("CAST(NULL AS map<string, int>)", "null"),
     ],

@@ -60,7 +60,8 @@ def test_running_aggregates(events, inclusive):
 
 def test_neighbours(events):
     found = neighbours(events, ["key"], ORDER, ["id"])
-    expected = {"before": F.lag("id").over(plain_window()), "after": F.lead("id").over(plain_window())}
+    plain = plain_window()
+    expected = {"before": F.lag("id").over(plain), "after": F.lead("id").over(plain)}
     assert tuples(found.selectExpr("id", "previous.id AS before", "next.id AS after")) == tuples(
         events.withColumns(expected), "id", "before", "after"
     )
@@ -117,7 +118,8 @@ def test_components_of_long_chains_and_wide_stars(spark, uncoalesced):
     chain = random.Random(1).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1500)), (5000, 5000)]
     found = dict(tuples(connected_components(spark.createDataFrame(edges, "a long, b long"))))
-    assert found == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1001, 1500), 2000], 1000)
+    star = dict.fromkeys([*range(1001, 1500), 2000], 1000)
+    assert found == dict.fromkeys(range(1, 300), 0) | star
 
 
 @pytest.mark.parametrize(

@@ -40,7 +40,8 @@ def test_forecasts_come_with_the_right_baseline_and_actual(spark, data_dir):
         for hour in (FORECAST_DAY + timedelta(hours=n) for n in range(24) if len(known) >= 48):
             seen = [row["value"] for row in own if row["hour_start"] == hour]
             means = [statistics.fmean(part) if part else None for part in (known, seen)]
-            expected.append(dict(sensor=sensor, hour_start=hour, baseline=means[0], actual=means[1]))
+            row = sensor, hour, *means
+            expected.append(dict(zip(("sensor", "hour_start", "baseline", "actual"), row)))
     found = rows(learning.forecast_readings(spark, data_dir))
     assert all(math.isfinite(row.pop("forecast")) for row in found)
     assert_same_rows(found, expected)
@@ -58,7 +59,8 @@ def test_forecasts_beat_the_mean(spark, sample_dir):
 def test_forecasts_ignore_readings_from_after_the_cutoff(spark, awkward_dir):
     readings = read_table(spark, awkward_dir, "sensor_readings")
     known = readings.where(F.greatest("taken_at", "queued_at") < F.lit(FORECAST_DAY))
-    with_all, with_known = (forecast_readings(r, FORECAST_DAY).drop("actual") for r in (readings, known))
+    with_all = forecast_readings(readings, FORECAST_DAY).drop("actual")
+    with_known = forecast_readings(known, FORECAST_DAY).drop("actual")
     assert_same_rows(rows(with_all), rows(with_known))
 
 
@@ -94,7 +96,7 @@ def overload_outcomes(data_dir):
 def test_overload_is_labelled_for_every_held_out_line(spark, data_dir):
     held_out = [line for line in overload_outcomes(data_dir) if line["held_out"]]
     found = tuples(learning.predict_overload(spark, data_dir))
-    expected = sorted((line["log_id"], line["ingestor_id"], line["overloaded"]) for line in held_out)
+    expected = sorted((row["log_id"], row["ingestor_id"], row["overloaded"]) for row in held_out)
     assert [row[:3] for row in found] == expected
     assert all(0 <= row[3] <= 1 for row in found)
 

@@ -17,7 +17,8 @@ def explain(spark, awkward_dir, capsys):
 
 
 def test_the_subscription_is_pushed_into_the_scan(explain):
-    assert re.search(r"PushedFilters: .*StringStartsWith\(topic,sensors/\)", explain(ingestion.shed_load))
+    pushed = r"PushedFilters: .*StringStartsWith\(topic,sensors/\)"
+    assert re.search(pushed, explain(ingestion.shed_load))
 
 
 def test_a_filter_on_decoded_fields_does_not_repeat_the_decoding(explain):

@@ -20,7 +20,8 @@ def queued_requests(data_dir):
 
 
 def merged_requests(data_dir):
-    return naive.merged_requests(load(data_dir, "gateway_requests"), load(data_dir, "wire_requests"))
+    recorded, captured = load(data_dir, "gateway_requests"), load(data_dir, "wire_requests")
+    return naive.merged_requests(recorded, captured)
 
 
 def ingested(data_dir):

@@ -149,7 +149,8 @@ def test_a_missing_sender_is_recorded_and_a_replay_replaces_that(spark, three_re
     outcomes = forwarding.send_outcomes_table(spark, output)
     forward_readings(three_requests, None, output, batch=1)
     forward_readings(three_requests, lambda: 1 / 0, output, batch=10)
-    assert set(values(outcomes.read(), "error")) == {"no sender", "cannot open sender: division by zero"}
+    errors = set(values(outcomes.read(), "error"))
+    assert errors == {"no sender", "cannot open sender: division by zero"}
     forward_readings(three_requests, lambda: nullcontext(len), output, batch=1)
     assert tuples(outcomes.read(), "batch", "sent") == [(1, True)] * 3 + [(10, False)] * 3
 
@@ -168,7 +169,8 @@ def test_retries_wait_for_the_link_and_leave_sent_rows_alone(spark, three_reques
 
 def test_loading_sets_damaged_lines_aside_and_skips_known_files(spark, tmp_path):
     def line(seq, rest=',"payload":"e30="}'):
-        return f'{{"seq":{seq},"arrived_at":"2024-02-26T00:00:00.000001Z","ingestor_id":1,"topic":""{rest}'
+        header = '"arrived_at":"2024-02-26T00:00:00.000001Z","ingestor_id":1,"topic":""'
+        return f'{{"seq":{seq},{header}{rest}'
 
     # These lines are deliberately damaged for the test.
     damaged = [line(3, ""), line(4) + line(5), line('"x"'), line(6, ',"payload":"*"}'), "{}", ""]
@@ -180,7 +182,8 @@ def test_loading_sets_damaged_lines_aside_and_skips_known_files(spark, tmp_path)
     loaded = tuples(read_messages(spark, locations["log"]), "seq", "arrived_at", "payload")
     assert loaded == [(1, at(0.000001), b"{}"), (2, at(0.000001), None)]
     set_aside = tuples(log_jobs.damaged_lines_table(spark, locations["output"]).read())
-    assert [(os.path.basename(f), text) for f, text in set_aside] == [("a.jsonl", t) for t in sorted(damaged)]
+    assert {os.path.basename(file) for file, _ in set_aside} == {"a.jsonl"}
+    assert [text for _, text in set_aside] == sorted(damaged)
 
 
 @pytest.fixture
@@ -207,7 +210,7 @@ def test_compaction_expires_old_days_and_is_invisible_to_streams(spark, fragment
 
 def test_a_compaction_that_loses_rows_is_not_published(spark, fragmented_log, monkeypatch):
     write_all = VersionedTable.writer
-    monkeypatch.setattr(VersionedTable, "writer", lambda self, df, **_: write_all(self, df.limit(5)))
+    monkeypatch.setattr(VersionedTable, "writer", lambda t, df, **_: write_all(t, df.limit(5)))
     with pytest.raises(RuntimeError, match="row counts"):
         log_jobs.compact_message_log(spark, log=fragmented_log.path)
     assert fragmented_log.read().count() == 10

@@ -139,10 +139,12 @@ def test_published_readings_reach_ingestion_once_despite_a_failed_write(spark, t
     with failing_writes("log"):
         publish().wait()
     publish().wait()
-    assert set(values(read_messages(spark, log), "topic")) == {"sensors/sensor-A", "sensors/test-device"}
+    topics = set(values(read_messages(spark, log), "topic"))
+    assert topics == {"sensors/sensor-A", "sensors/test-device"}
 
     fleet, checkpoint = write_table(tmp_path, "ingestors", []), f"{tmp_path}/b"
-    start_ingestion(spark, messages=log, ingestors=fleet, output=output, checkpoint=checkpoint).wait()
+    ingest = partial(start_ingestion, spark, output=output, checkpoint=checkpoint)
+    ingest(messages=log, ingestors=fleet).wait()
     forwarded = tuples(ingestion.requests_table(spark, output).read(), "sensor", "value")
     assert forwarded == [("sensor-A", 42.0), ("sensor-A", 42.0), ("test-device", 99.9)]
 
@@ -157,7 +159,8 @@ def test_ingestion_gets_no_fresh_quota_from_a_restart(spark, run, tmp_path, outp
     assert values(ingestion.requests_table(spark, output).read(), "seq") == [1, 3, 5, 7]
     assert values(quarantine_table(spark, output).read(), "seq") == [2]
     assert tuples(ingestion.read_counters(spark, output)) == [(1, 4, 2)]
-    assert values(ingestion.counters_table(spark, output).read(), "window_start") == [None, at(5000)]
+    remembered = values(ingestion.counters_table(spark, output).read(), "window_start")
+    assert remembered == [None, at(5000)]
 
 
 def test_the_relay_keeps_quotas_and_evictions_across_a_failure(spark, run, tmp_path, output):
@@ -185,7 +188,8 @@ def test_the_gateway_orders_logs_that_are_cut_differently(spark, run, tmp_path,
     rest = [captured(4, 3.5), captured(5, 3.5, stream=2)]
     run(start, Pacing(files_per_batch=1), requests=[], wire_requests=rest)
     feed = [(row.source, row.seq) for row in read_feed(spark, output, 1, 1).collect()]
-    assert feed == [("fields", 1), ("wire", 1), ("wire", 3), ("wire", 5), ("fields", 2), ("fields", 3)]
+    assert feed[:2] == [("fields", 1), ("wire", 1)]
+    assert feed[2:] == [("wire", 3), ("wire", 5), ("fields", 2), ("fields", 3)]
     ended = gateway.ended_streams_table(spark, output).read()
     assert tuples(ended, "stream_id", "broken_seq") == [(1, 2)]
 
