@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugeway.functions.timestamps import utc_date
 from gaugeway.models import logistic
 from gaugeway.operators.ordered import neighbours
+from gaugeway.operators.skew import even_blocks
 from gaugeway.series.readings import TAKEN_ORDER, distinct_measurements
 from gaugeway.session import materialize
 
@@ -29,7 +30,7 @@ def daily_evidence(readings: DataFrame) -> DataFrame:
     """The ``FEATURES`` of each sensor's UTC day, from that day's readings alone."""
     dated = distinct_measurements(readings).withColumn("inspected_on", utc_date("taken_at"))
     return (
-        neighbours(dated, _SENSOR_DAY, TAKEN_ORDER, ["value"])
+        neighbours(dated, _SENSOR_DAY, TAKEN_ORDER, even_blocks(readings, TAKEN_ORDER), ["value"])
         .selectExpr("*", "abs(value - previous.value / 2 - next.value / 2) AS kink")
         .groupBy(_SENSOR_DAY)
         .agg(*(F.expr(sql).alias(name) for name, sql in FEATURES.items()))

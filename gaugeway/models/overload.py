@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import SECOND, period, shifted
 from gaugeway.models import logistic
-from gaugeway.operators.ordered import BLOCK, neighbours
+from gaugeway.operators.ordered import neighbours
+from gaugeway.operators.skew import even_blocks
 from gaugeway.reports.service_logs import LOG_ORDER, status_lines_and_starts
 from gaugeway.session import materialize
 
@@ -36,8 +37,9 @@ def predict_overload(
     """
     lines = status_lines_and_starts(logs).where("NOT is_start")
     filled = lines.selectExpr("*", "least(try_divide(used, capacity), 1) AS fill")
+    block = even_blocks(logs, LOG_ORDER)
     cases = materialize(
-        neighbours(filled, ["ingestor_id"], LOG_ORDER, ["fill", "processed", "dropped"])
+        neighbours(filled, ["ingestor_id"], LOG_ORDER, block, ["fill", "processed", "dropped"])
         .join(_coming_drops(lines, horizon), ["ingestor_id", "logged_at"])
         .selectExpr(
             "ingestor_id",
@@ -58,7 +60,7 @@ def _coming_drops(lines: DataFrame, horizon: int) -> DataFrame:
 
     Blocks of time overlap by the horizon, so each can look ahead without the next.
     """
-    length = max(BLOCK, horizon)
+    length = 20 * horizon
     own_block = period("logged_at", length)
     ahead = Window.partitionBy("ingestor_id", "block").orderBy(F.unix_micros("logged_at"))
     return (

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeway.operators.skew import split_join
 from gaugeway.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -56,15 +57,15 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node around it."""
     neighbours = _both_ways(links)
     smallest = neighbours.groupBy("node").agg(F.expr("least(node, min(peer)) AS smallest"))
-    larger = neighbours.where("peer > node")
-    return larger.join(smallest, "node").selectExpr("peer AS node", "smallest AS peer").distinct()
+    larger = split_join(neighbours.where("peer > node"), smallest, ["node"])
+    return larger.selectExpr("peer AS node", "smallest AS peer").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of those."""
     smallest = links.groupBy("node").agg(F.expr("min(peer) AS smallest"))
     moved = ["if(peer = smallest, node, peer) AS node", "smallest AS peer"]
-    return links.join(smallest, "node").selectExpr(*moved).distinct()
+    return split_join(links, smallest, ["node"]).selectExpr(*moved).distinct()
 
 
 def _all_stars(links: DataFrame) -> bool:

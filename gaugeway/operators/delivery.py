@@ -13,6 +13,7 @@ from gaugeway.functions.timestamps import END_OF_TIME, period
 from gaugeway.operators.ordered import running
 from gaugeway.operators.quota import GATEWAY_WINDOW, arrival_order, with_window
 from gaugeway.operators.sessions import SUBSCRIBER
+from gaugeway.operators.skew import even_blocks, split_join
 from gaugeway.session import materialize
 from gaugeway.settings import DEFAULTS, RelaySettings
 
@@ -40,7 +41,7 @@ def session_windows(sessions: DataFrame, traffic: DataFrame, window: int) -> Dat
     chunks = f"explode(sequence(_first, _last, {_WINDOWS_PER_CHUNK}))"
     windows = f"explode(sequence(_chunk, least(_chunk + {_WINDOWS_PER_CHUNK - 1}, _last)))"
     return (
-        sessions.join(spans, "gateway_id")
+        split_join(sessions, spans, ["gateway_id"])
         .withColumns(bounds)
         .where("_first <= _last")
         .selectExpr("*", f"{chunks} AS _chunk")
@@ -93,7 +94,7 @@ def plan_deliveries(
     reached = f"size(if({ends_inside}, filter(_times, t -> t < end_at), _times))"
     room = settings.subscriber_capacity - F.col("_used")
     offers = (
-        listeners.join(windows, GATEWAY_WINDOW)
+        split_join(listeners, windows, GATEWAY_WINDOW)
         .withColumns({"_skipped": F.expr(skipped), "_room": room})
         .selectExpr("* EXCEPT (_times)", f"bigint({reached} - _skipped) AS offered")
     )
@@ -174,6 +175,7 @@ def locate(requests: DataFrame, moments: DataFrame) -> DataFrame:
         requests.unionByName(moments, allowMissingColumns=True),
         ["gateway_id"],
         arrival_order(requests),
+        even_blocks(requests, arrival_order(requests)),
         sums={"position": F.expr("int(seq IS NOT NULL)")},
     )
 

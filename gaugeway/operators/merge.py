@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeway.operators.decode import READING_FIELDS
 from gaugeway.operators.encode import decode_protobuf, flatten_requests
+from gaugeway.operators.skew import split_join
 from gaugeway.session import materialize
 
 STREAM = ["gateway_id", "stream_id"]
@@ -42,7 +43,7 @@ def stream_breaks(decoded: DataFrame, known: DataFrame | None = None) -> DataFra
 
 def before_breaks(decoded: DataFrame, breaks: DataFrame) -> DataFrame:
     """The requests that each stream delivered before it broke."""
-    return decoded.join(breaks, STREAM, "left").where(_BEFORE_BREAK).select(decoded.columns)
+    return split_join(decoded, breaks, STREAM, "left").where(_BEFORE_BREAK).select(decoded.columns)
 
 
 def merged_requests(recorded: DataFrame, captured: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def stream_endings(captured: DataFrame) -> DataFrame:
     """Per captured stream, where it broke and how many requests it delivered and lost."""
     judged = materialize(decode_protobuf(captured).select(*STREAM, "arrived_at", "seq", "error"))
     return (
-        judged.join(stream_breaks(judged), STREAM, "left")
+        split_join(judged, stream_breaks(judged), STREAM, "left")
         .groupBy(STREAM)
         .agg(
             F.expr("min(arrived_at) AS opened_at"),

@@ -1,8 +1,9 @@
 """Running aggregates, neighbours and runs over a key's rows, without one task per key.
 
-A plain window sends all rows of a key to one task. Here each key is cut into blocks of time. Rows
-are ordered within their block only, and the blocks exchange one or two summary rows each. In every
-function ``order`` starts with a timestamp column, and keys are never null.
+A plain window sends all rows of a key to one task. Here they are cut by ``block``, a number that
+never falls along ``order`` and usually comes from ``even_blocks``. Rows are ordered within their
+block only, and the blocks exchange one or two summary rows each. Keys and the first of the order
+columns are never null.
 """
 
 from __future__ import annotations
@@ -12,20 +13,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeway.functions.timestamps import MINUTE, period
-
-BLOCK = 10 * MINUTE
-
 
 def running(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    block: Column,
     *,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     inclusive: bool = True,
-    block: int = BLOCK,
 ) -> DataFrame:
     """Add the named running ``sums`` and ``maxima`` over each key's rows, skipping nulls.
 
@@ -35,7 +32,7 @@ def running(
     """
     sums, maxima = dict(sums or {}), dict(maxima or {})
     functions = dict.fromkeys(sums, "sum") | dict.fromkeys(maxima, "max")
-    rows = df.withColumns({"_block": period(order[0], block), **sums, **maxima})
+    rows = df.withColumns({"_block": block, **sums, **maxima})
 
     def frame(partition: Sequence[str], by: Sequence[str], last: str) -> str:
         return (
@@ -59,11 +56,7 @@ def running(
 
 
 def neighbours(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    block: int = BLOCK,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous`` and ``next``: the ``columns`` of the key's adjacent rows, as structs.
 
@@ -76,7 +69,7 @@ def neighbours(
         return {"previous": f"lag({own}) {over}", "next": f"lead({own}) {over}"}
 
     return (
-        df.withColumn("_block", period(order[0], block))
+        df.withColumn("_block", block)
         .withColumns({name: F.expr(sql) for name, sql in adjacent("_block").items()})
         .withColumn("_lane", F.expr("if(previous IS NULL OR next IS NULL, NULL, _block)"))
         .withColumns({n: F.expr(f"coalesce({n}, {sql})") for n, sql in adjacent("_lane").items()})
@@ -85,7 +78,7 @@ def neighbours(
 
 
 def runs(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], label: str, block: int = BLOCK
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, label: str
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive rows that have an equal ``label``.
 
@@ -96,7 +89,7 @@ def runs(
     in_block = Window.partitionBy(block_keys).orderBy(*order)
     changes = ~F.col(label).eqNullSafe(F.lag(label).over(in_block))
     pieces = (
-        df.select(*keys, *order, label, period(order[0], block).alias("_block"))
+        df.select(*keys, *order, label, block.alias("_block"))
         .withColumns(
             {
                 "_changes": changes,

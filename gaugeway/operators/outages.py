@@ -6,22 +6,24 @@ are first made disjoint, so that finding a reading's outage is an as-of lookup a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import END_OF_TIME
 from gaugeway.operators.ordered import running
+from gaugeway.operators.skew import even_blocks
 
 _ORDER = ["down_at", "outage_id"]
 
 
-def _with_earlier_end(outages: DataFrame) -> DataFrame:
+def _with_earlier_end(outages: DataFrame, block: Column) -> DataFrame:
     """Distinct, non-empty outages with their ``end`` and the latest end among those before."""
     spans = outages.distinct().withColumn("end", F.expr(f"coalesce(up_at, {END_OF_TIME})"))
     return running(
         spans.where("down_at < end"),
         ["ingestor_id"],
         _ORDER,
+        block,
         maxima={"earlier_end": F.col("end")},
         inclusive=False,
     )
@@ -30,8 +32,10 @@ def _with_earlier_end(outages: DataFrame) -> DataFrame:
 def merge_outages(outages: DataFrame) -> DataFrame:
     """Join each ingestor's overlapping or touching outages into incidents, counting ``outages``."""
     opening = F.expr("if(down_at <= earlier_end, NULL, down_at)")
+    block = even_blocks(outages, _ORDER)
+    spans = _with_earlier_end(outages, block)
     return (
-        running(_with_earlier_end(outages), ["ingestor_id"], _ORDER, maxima={"opened_at": opening})
+        running(spans, ["ingestor_id"], _ORDER, block, maxima={"opened_at": opening})
         .groupBy("ingestor_id", F.col("opened_at").alias("down_at"))
         .agg(F.expr(f"nullif(max(end), {END_OF_TIME}) AS up_at"), F.expr("count(*) AS outages"))
     )
@@ -40,7 +44,7 @@ def merge_outages(outages: DataFrame) -> DataFrame:
 def leading_outages(outages: DataFrame) -> DataFrame:
     """Cut each outage down to the part for which it is the earliest covering one."""
     return (
-        _with_earlier_end(outages)
+        _with_earlier_end(outages, even_blocks(outages, _ORDER))
         .where("earlier_end IS NULL OR earlier_end < end")
         .selectExpr("ingestor_id", "greatest(down_at, earlier_end) AS down_at", "up_at", "reason")
     )
@@ -49,7 +53,7 @@ def leading_outages(outages: DataFrame) -> DataFrame:
 def with_outage(rows: DataFrame, disjoint: DataFrame) -> DataFrame:
     """Add ``outage``: the row of ``disjoint`` that covers ``arrived_at``, as a struct, or null.
 
-    ``rows`` is evaluated twice.
+    ``rows`` have a ``seq``, and are evaluated several times.
     """
     details = [name for name in disjoint.columns if name not in ("ingestor_id", "down_at")]
     starts = disjoint.select(
@@ -57,12 +61,14 @@ def with_outage(rows: DataFrame, disjoint: DataFrame) -> DataFrame:
         F.col("down_at").alias("arrived_at"),
         F.struct("down_at", *details).alias("outage"),
     )
-    timeline = rows.unionByName(starts, allowMissingColumns=True)
+    # An outage has no seq, so it comes before the rows of its first instant.
+    order = ["arrived_at", "seq"]
     looked_up = running(
-        timeline.withColumn("_is_row", F.isnull("outage")),
+        rows.unionByName(starts, allowMissingColumns=True),
         ["ingestor_id"],
-        ["arrived_at", "_is_row"],
+        order,
+        even_blocks(rows, order),
         maxima={"outage": F.col("outage")},
     )
     covering = F.expr("if(outage.up_at <= arrived_at, NULL, outage)")
-    return looked_up.where("_is_row").withColumn("outage", covering).drop("_is_row")
+    return looked_up.where("seq IS NOT NULL").withColumn("outage", covering)

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeway.operators.skew import split_join
+
 SKETCH_ACCURACY = 10_000
 
 
@@ -59,7 +61,7 @@ def _ranked_cells(
 
     group = f"PARTITION BY {', '.join(keys)}"
     return (
-        values.join(brackets, list(keys))
+        split_join(values, brackets, keys)
         .selectExpr("*", f"{count_bounds('>=', 0)} AS _entered", f"{count_bounds('>', 1)} AS _left")
         .groupBy(*keys, "_entered", F.expr("if(_entered > _left, _value, NULL) AS _inside"))
         .agg(F.expr("min(_value) AS _value"), F.expr("count(*) AS _rows"))

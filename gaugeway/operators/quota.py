@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import period_start
-from gaugeway.session import salt
+from gaugeway.operators.skew import salt
 from gaugeway.settings import DEFAULTS, RelaySettings
 
 INGESTOR_WINDOW = ["ingestor_id", "window_start"]

@@ -52,8 +52,9 @@ def signs_of_life(actions: DataFrame, timeouts: Sequence[int]) -> DataFrame:
 
 
 def unregisters(actions: DataFrame) -> DataFrame:
-    """The times, as ``left_at``, at which subscribers unregistered."""
-    return actions.where("action = 'unregister'").selectExpr(*SUBSCRIBER, "action_at AS left_at")
+    """The distinct times, as ``left_at``, at which subscribers unregistered."""
+    exits = actions.where("action = 'unregister'")
+    return exits.selectExpr(*SUBSCRIBER, "action_at AS left_at").distinct()
 
 
 def resolve_sessions(signs: DataFrame, exits: DataFrame, timeouts: Sequence[int]) -> DataFrame:

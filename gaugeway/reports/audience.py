@@ -12,6 +12,7 @@ from gaugeway.operators.delivery import locate, plan_deliveries, session_edges
 from gaugeway.operators.ordered import running, runs
 from gaugeway.operators.quota import GATEWAY_WINDOW, shed_hub_load
 from gaugeway.operators.sessions import SUBSCRIBER, sessions_by_timeout
+from gaugeway.operators.skew import even_blocks
 from gaugeway.session import materialize
 from gaugeway.settings import DEFAULTS, RelaySettings
 
@@ -48,15 +49,17 @@ def unheard_spans(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     """The runs of a gateway's consecutive requests that arrived while nobody was subscribed."""
     edges = session_edges(sessions.select("gateway_id", "start_at", "end_at"))
     order = ["arrived_at", "seq"]
+    block = even_blocks(requests, order)
     timeline = running(
         requests.select(_ARRIVAL).unionByName(edges, allowMissingColumns=True),
         ["gateway_id"],
         order,
+        block,
         sums={"listeners": F.col("change")},
     )
     judged = timeline.where("seq IS NOT NULL").selectExpr(*_ARRIVAL, "listeners = 0 AS unheard")
     return (
-        runs(judged, ["gateway_id"], order, "unheard")
+        runs(judged, ["gateway_id"], order, block, "unheard")
         .where("unheard")
         .selectExpr(
             "gateway_id",
@@ -85,10 +88,12 @@ def peak_subscribers(sessions: DataFrame) -> DataFrame:
     sweep = Window.partitionBy("gateway_id", "slice").orderBy("instant")
     return (
         pieces.selectExpr("gateway_id", "slice", edges)
+        .groupBy("gateway_id", "slice", "instant")
+        .agg(F.expr("sum(change) AS change"), F.expr("count_if(enters_hour) AS entering"))
         .withColumn("connected", F.sum("change").over(sweep))
         .groupBy("gateway_id", period_start("timestamp_micros(slice)", HOUR).alias("hour_start"))
         .agg(
-            F.expr("count_if(enters_hour) AS sessions"),
+            F.expr("sum(entering) AS sessions"),
             F.expr("max(connected) AS peak"),
             F.expr("timestamp_micros(max_by(instant, struct(connected, -instant))) AS peak_at"),
             F.expr("sum(change * (slice - instant)) AS connected_us"),

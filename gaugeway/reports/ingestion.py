@@ -16,6 +16,7 @@ from gaugeway.operators.quota import (
     window_loads,
     with_window,
 )
+from gaugeway.operators.skew import split_join
 from gaugeway.session import materialize
 from gaugeway.settings import DEFAULTS, RelaySettings
 
@@ -44,8 +45,8 @@ def status_report(
         loads.withColumn("used", F.col("processed")),
         ["ingestor_id"],
         ["window_start"],
+        period("window_start", 1000 * settings.window),
         sums={"processed": F.col("processed"), "dropped": F.col("dropped")},
-        block=1000 * settings.window,
     )
     # format_number rounds ties to even, as the services' own logs do; "%.1f" would round them up.
     line = """format_string('QUEUE %s/%s (%s%%) processed=%s dropped=%s',
@@ -100,7 +101,8 @@ def overload_episodes(
 ) -> DataFrame:
     """Each unbroken spell of windows with drops, with its losses and its busiest sensor."""
     windowed = materialize(with_window(readings, settings).select(*INGESTOR_WINDOW, "sensor"))
-    # Along adjacent windows, the window's number and its rank rise together.
+    # Along adjacent windows, the window's number and its rank rise together. This orders one row
+    # per overloaded window, however many readings an ingestor has.
     rank = F.row_number().over(Window.partitionBy("ingestor_id").orderBy("window_start"))
     episode = "OVER (PARTITION BY ingestor_id, _episode)"
     episodes = (
@@ -117,7 +119,7 @@ def overload_episodes(
     )
     columns = ["ingestor_id", "start_at", "end_at", "processed", "dropped"]
     return (
-        windowed.join(episodes, INGESTOR_WINDOW)
+        split_join(windowed, episodes, INGESTOR_WINDOW)
         .groupBy(*columns, "sensor")
         .agg(F.expr("count(*) AS readings"))
         .groupBy(columns)
@@ -178,7 +180,7 @@ def fair_share_quota(
         with_window(readings, settings).select(*INGESTOR_WINDOW, "sensor", *order)
     )
     overloaded = _overloaded_windows(windowed, ingestors, settings)
-    ranked = windowed.join(overloaded.select(*INGESTOR_WINDOW, "capacity"), INGESTOR_WINDOW)
+    ranked = split_join(windowed, overloaded.select(*INGESTOR_WINDOW, "capacity"), INGESTOR_WINDOW)
     ranked = take_slots(ranked, INGESTOR_WINDOW, order, capacity, "first_slot")
     ranked = take_slots(ranked, [*INGESTOR_WINDOW, "sensor"], order, capacity, "turn")
     ranked = ranked.withColumn("turn", F.expr("coalesce(turn, capacity + 1)"))

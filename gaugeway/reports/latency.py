@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugeway.functions.timestamps import DAY, MAX_SECONDS, SECOND
 from gaugeway.operators.ordered import running
 from gaugeway.operators.quantiles import exact_percentiles
+from gaugeway.operators.skew import even_blocks, split_join
 from gaugeway.session import materialize
 from gaugeway.sources.outputs import with_arrival_date
 
@@ -43,10 +44,12 @@ def reordered_requests(requests: DataFrame) -> DataFrame:
 
     Readings dated over a day ahead are left out: one would make all that follow look reordered.
     """
+    order = ["arrived_at", "seq"]
     ordered = running(
         with_lag(requests).where(f"lag_us >= {-DAY}"),
         ["sensor"],
-        ["arrived_at", "seq"],
+        order,
+        even_blocks(requests, order),
         maxima={"newest_us": F.col("taken_us")},
         inclusive=False,
     )
@@ -81,7 +84,7 @@ def clock_offsets(
             pairs = _replace_by_median(pairs, key, effect)
         else:
             median = exact_percentiles(pairs, [key], effect, {effect: 50})
-            pairs = materialize(pairs.drop(effect).join(median, key))
+            pairs = materialize(split_join(pairs.drop(effect), median, [key]))
     return pairs.selectExpr(*columns, "lag_us - delay_us - offset_us AS residual_us")
 
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from gaugeway.operators.components import connected_components
 from gaugeway.operators.decode import READING_FIELDS
 from gaugeway.operators.outages import merge_outages, with_outage
+from gaugeway.operators.skew import split_join
 from gaugeway.session import materialize
 
 
 def outage_impact(outages: DataFrame, readings: DataFrame) -> DataFrame:
     """Per incident of merged outages, the readings and distinct sensors that it cut off."""
     incidents = materialize(merge_outages(outages))
-    arrivals = materialize(readings.select("ingestor_id", "arrived_at", "sensor"))
+    arrivals = materialize(readings.select("ingestor_id", "arrived_at", "seq", "sensor"))
     impact = (
         with_outage(arrivals, incidents.drop("outages"))
         .where("outage IS NOT NULL")
@@ -56,7 +57,7 @@ def gateway_groups(requests: DataFrame) -> DataFrame:
     """
     heard = materialize(requests.select("gateway_id", "sensor").distinct())
     homes = heard.where("sensor != ''").groupBy("sensor").agg(F.expr("min(gateway_id) AS home"))
-    roots = connected_components(heard.join(homes, "sensor").select("gateway_id", "home"))
+    roots = connected_components(split_join(heard, homes, ["sensor"]).select("gateway_id", "home"))
     members = (
         heard.selectExpr("gateway_id", "0 AS sensors")
         .union(homes.selectExpr("home", "1"))
@@ -68,4 +69,5 @@ def gateway_groups(requests: DataFrame) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.expr("count(*) AS gateways"), F.expr("sum(sensors) AS sensors")
     )
-    return members.drop("sensors").join(groups, "group_id").select("gateway_id", *groups.columns)
+    sized = split_join(members.drop("sensors"), groups, ["group_id"])
+    return sized.select("gateway_id", *groups.columns)

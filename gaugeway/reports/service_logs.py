@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import HOUR, period_start
 from gaugeway.operators.ordered import neighbours, running
+from gaugeway.operators.skew import even_blocks
 from gaugeway.sources.schemas import INPUT_SCHEMAS
 from gaugeway.sources.versioned import VersionedTable
 
@@ -53,8 +54,8 @@ def quarantine_status_lines(logs: DataFrame, output: str) -> None:
 
 def logged_counter_rates(logs: DataFrame) -> DataFrame:
     """Per ingestor and hour, the growth of its logged counters, which restart with every run."""
-    entries = status_lines_and_starts(logs)
-    lines = neighbours(entries, ["ingestor_id"], LOG_ORDER, ["processed", "dropped"])
+    entries, block = status_lines_and_starts(logs), even_blocks(logs, LOG_ORDER)
+    lines = neighbours(entries, ["ingestor_id"], LOG_ORDER, block, ["processed", "dropped"])
     # After a start entry, or no entry at all, the previous counters are null.
     continues = "processed >= previous.processed AND dropped >= previous.dropped"
     return (
@@ -80,7 +81,12 @@ def shutdown_outcomes(logs: DataFrame) -> DataFrame:
         .selectExpr("*", "if(is_start, struct(logged_at, log_id), NULL) AS opens")
     )
     labelled = running(
-        entries, ["ingestor_id"], LOG_ORDER, maxima={"open_run": F.col("opens")}, inclusive=False
+        entries,
+        ["ingestor_id"],
+        LOG_ORDER,
+        even_blocks(logs, LOG_ORDER),
+        maxima={"open_run": F.col("opens")},
+        inclusive=False,
     )
     # A start entry belongs to the run that it opens, and also tells the run before when it came.
     roles = """stack(2, coalesce(opens, open_run), true,

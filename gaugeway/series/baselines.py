@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeway.operators.skew import salt, split_join
 from gaugeway.series.readings import distinct_measurements
-from gaugeway.session import materialize, salt, ship_with_tasks
+from gaugeway.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -59,7 +60,8 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, tail: int = 128)
             break
         limits = ["low_value", "high_value"]
         progress = unsettled.selectExpr("sensor", "readings", "rounds AS earlier_rounds", *limits)
-        remaining = values.join(progress, "sensor").where("value BETWEEN low_value AND high_value")
+        remaining = split_join(values, progress, ["sensor"])
+        remaining = remaining.where("value BETWEEN low_value AND high_value")
 
     statistics = ["rounds", "baseline", "spread", "low_value", "high_value"]
     settled = reduce(DataFrame.union, passes)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import DAY, HOUR, MINUTE, elapsed, period
 from gaugeway.operators.ordered import runs
+from gaugeway.operators.skew import even_blocks, split_join
 from gaugeway.series.readings import TAKEN_ORDER, distinct_measurements
 
 # The most blocks into which one lookback of a busy sensor is cut. It divides a minute evenly.
@@ -18,7 +19,8 @@ _MAX_BLOCKS = 256
 
 def stuck_sensors(readings: DataFrame, min_readings: int = 6, min_span: int = HOUR) -> DataFrame:
     """The runs in which a sensor repeated one value often enough and for long enough."""
-    repeats = runs(distinct_measurements(readings), ["sensor"], TAKEN_ORDER, "value")
+    block = even_blocks(readings, TAKEN_ORDER)
+    repeats = runs(distinct_measurements(readings), ["sensor"], TAKEN_ORDER, block, "value")
     return repeats.selectExpr(
         "sensor",
         "first.reading_id AS first_reading_id",
@@ -47,9 +49,9 @@ def detect_spikes(
     """
     if lookback % MINUTE:
         raise ValueError("lookback must be whole minutes")
+    short_blocks = _short_blocks(readings, lookback, block_rows)
     points = (
-        distinct_measurements(readings)
-        .join(_short_blocks(readings, lookback, block_rows), "sensor", "left")
+        split_join(distinct_measurements(readings), short_blocks, ["sensor"], "left")
         .selectExpr("*", "unix_micros(taken_at) AS t")
         .selectExpr("*", f"t - pmod(t, coalesce(block_length, {lookback})) AS block")
     )

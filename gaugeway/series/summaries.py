@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugeway.functions.timestamps import DAY, HOUR, MINUTE, period, utc_date
 from gaugeway.operators.ordered import neighbours
 from gaugeway.operators.quantiles import exact_median
+from gaugeway.operators.skew import even_blocks
 from gaugeway.series.readings import TAKEN_ORDER, distinct_measurements, measurements
 
 
@@ -21,7 +22,7 @@ def sensor_daily_summary(readings: DataFrame) -> DataFrame:
     until = f"coalesce(unix_micros(next.taken_at), (unix_date(taken_date) + 1L) * {DAY})"
     stddev = "if(count(*) > 1 AND min(value) = max(value), 0D, stddev_samp(value))"
     statistics = (
-        neighbours(dated, day, TAKEN_ORDER, ["taken_at"])
+        neighbours(dated, day, TAKEN_ORDER, even_blocks(readings, TAKEN_ORDER), ["taken_at"])
         .selectExpr("*", f"{until} - unix_micros(taken_at) AS weight")
         .groupBy(day)
         .agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import SECOND, period, shifted
 from gaugeway.operators.ordered import running
+from gaugeway.operators.skew import even_blocks
 from gaugeway.session import together
 from gaugeway.sources.inputs import read_stream, require_locations
 from gaugeway.sources.versioned import BatchId
@@ -105,6 +106,7 @@ def _range_alerts(judged: DataFrame) -> DataFrame:
         judged,
         ["sensor"],
         _QUEUE_ORDER,
+        even_blocks(judged, _QUEUE_ORDER),
         sums={"earlier": F.col("weight"), "stretch": F.expr("int(side = 'clear')")},
         inclusive=False,
     )

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeway.functions.numbers import unsigned_zero
-from gaugeway.functions.timestamps import SECOND, elapsed, period, shifted
+from gaugeway.functions.timestamps import SECOND, elapsed, period
 from gaugeway.operators.decode import READING_FIELDS, valid_readings
 from gaugeway.operators.encode import flatten_requests
 from gaugeway.operators.merge import merge_streams
+from gaugeway.operators.ordered import running
+from gaugeway.operators.skew import even_blocks
 from gaugeway.session import materialize, spread, together
 from gaugeway.settings import DEFAULTS, RelaySettings
 from gaugeway.sources.inputs import read_stream, require_locations
@@ -122,18 +124,16 @@ def start_hop_latency(
 
 
 def _match_hops(events: DataFrame, max_hop: int) -> DataFrame:
-    """Look up each request's message within short blocks of time that overlap by ``max_hop``."""
-    length = 6 * max(max_hop, SECOND)
-    is_message = F.col("source") == "message"
-    reach = F.when(is_message, shifted("arrived_at", max_hop)).otherwise(F.col("arrived_at"))
-    blocks = F.sequence(period("arrived_at", length), period("reach", length))
-    so_far = Window.partitionBy("ingestor_id", *READING_FIELDS, "block").orderBy("arrived_at")
-    latest = F.max(F.when(is_message, F.struct("arrived_at", "seq"))).over(so_far)
+    """Look up each request's message. At one instant, messages come before requests."""
+    is_message, order = F.col("source") == "message", ["arrived_at", "turn"]
+    content = F.struct("ingestor_id", "sensor", unsigned_zero("value"), "seconds", "nanos")
+    # Any order will do among the messages, or among the requests, of one instant.
+    turn = F.hash("seq") + F.when(is_message, 0).otherwise(1 << 32)
+    timeline = events.withColumns({"content": content, "turn": turn})
+    latest = {"message": F.when(is_message, F.struct("arrived_at", "seq"))}
     hop = elapsed("message.arrived_at", "arrived_at")
     return (
-        events.withColumns({"reach": reach, "value": unsigned_zero("value")})
-        .withColumn("block", F.explode(blocks))
-        .withColumn("message", latest)
+        running(timeline, ["content"], order, even_blocks(timeline, order), maxima=latest)
         .where(~is_message)
         .withColumn("message", F.when(hop <= max_hop, F.col("message")))
         .select(

@@ -24,6 +24,20 @@ def spark():
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change a session setting for one test."""
+    earlier = {}
+
+    def set_for_test(key, value):
+        earlier.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield set_for_test
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -13,6 +13,7 @@ from gaugeway.operators.components import connected_components
 from gaugeway.operators.ordered import neighbours, running, runs
 from gaugeway.operators.quantiles import exact_median, exact_percentiles
 from gaugeway.operators.quota import take_slots
+from gaugeway.operators.skew import even_blocks, split_join
 from gaugeway.plans.folder import DataFolder
 from gaugeway.reports.latency import clock_offsets
 from gaugeway.series.baselines import clipped_baselines
@@ -23,6 +24,10 @@ from tests.support.tables import assert_same_rows, grouped, rows, tuples
 ORDER = ["time", "id"]
 
 
+def in_blocks(df):
+    return df, ["key"], ORDER, even_blocks(df, ORDER)
+
+
 def plain_window():
     return Window.partitionBy("key").orderBy(ORDER)
 
@@ -40,10 +45,8 @@ def events(spark):
 
 
 @pytest.fixture
-def uncoalesced(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def uncoalesced(configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
@@ -51,15 +54,13 @@ def test_running_aggregates(events, inclusive):
     so_far = plain_window().rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     total, peak = F.sum("amount").over(so_far), F.max("amount").over(so_far)
     expected = events.select("id", F.coalesce(total, F.lit(0)).alias("total"), peak.alias("peak"))
-    amount = F.col("amount")
-    found = running(
-        events, ["key"], ORDER, sums={"total": amount}, maxima={"peak": amount}, inclusive=inclusive
-    )
+    wanted = {"sums": {"total": F.col("amount")}, "maxima": {"peak": F.col("amount")}}
+    found = running(*in_blocks(events), **wanted, inclusive=inclusive)
     assert tuples(found, *expected.columns) == tuples(expected)
 
 
 def test_neighbours(events):
-    found = neighbours(events, ["key"], ORDER, ["id"])
+    found = neighbours(*in_blocks(events), ["id"])
     plain = plain_window()
     expected = {"before": F.lag("id").over(plain), "after": F.lead("id").over(plain)}
     assert tuples(found.selectExpr("id", "previous.id AS before", "next.id AS after")) == tuples(
@@ -73,7 +74,7 @@ def test_runs(events):
         pieces = [(label, [row[2] for row in run]) for label, run in groupby(own, lambda r: r[3])]
         for label, ids in pieces:
             expected.append((ids[0], ids[-1], key, label, len(ids), ids is pieces[-1][1]))
-    found = runs(events, ["key"], ORDER, "label").selectExpr(
+    found = runs(*in_blocks(events), "label").selectExpr(
         "first.id AS first", "last.id AS last", "key", "label", "size", "is_latest"
     )
     assert tuples(found) == sorted(expected)
@@ -89,16 +90,30 @@ def test_slots(events):
     "operator",
     [
         lambda df: take_slots(df, ["key"], ORDER, F.lit(10)),
-        lambda df: running(df, ["key"], ORDER, sums={"total": F.col("amount")}),
-        lambda df: neighbours(df, ["key"], ORDER, ["id"]),
+        lambda df: running(*in_blocks(df), sums={"total": F.col("amount")}),
+        lambda df: neighbours(*in_blocks(df), ["id"]),
     ],
 )
-def test_no_task_gets_a_whole_hot_key(events, uncoalesced, operator):
-    result = operator(events.where("key = 0")).checkpoint()
+def test_no_task_gets_a_whole_burst_of_one_key_and_instant(events, uncoalesced, operator):
+    burst = events.where("key = 0").withColumn("time", F.timestamp_seconds("key"))
+    result = operator(burst).checkpoint()
     task_sizes = tuples(result.groupBy(F.spark_partition_id()).count(), "count")
     assert max(task_sizes)[0] < result.count() / 3
 
 
+def test_a_join_between_aggregations_splits_its_hot_key(events, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 2000)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 2000)
+    skewed = events.withColumn("key", F.expr("if(id % 10 = 1, key, 0)"))
+    joined = split_join(skewed, skewed.groupBy("key").agg(F.avg("id").alias("mean")), ["key"])
+    result = joined.groupBy("key").agg(F.expr("count_if(id > mean)"))
+    result.collect()
+    result.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("accuracy", [20, 10_000])
 def test_percentiles_are_exact_however_coarse_the_sketch(events, accuracy):
     # Longs this large collapse into few doubles inside the sketch.
