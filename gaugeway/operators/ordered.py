@@ -49,7 +49,8 @@ def running(
     totals = {n: f"coalesce(_carried_{n}, 0) + coalesce(sum({n}) {in_block}, 0)" for n in sums}
     peaks = {n: f"greatest(_carried_{n}, max({n}) {in_block})" for n in maxima}
     return (
-        rows.join(carried, block_keys)
+        rows.repartition(*block_keys)
+        .join(carried, block_keys)
         .withColumns({name: F.expr(sql) for name, sql in (totals | peaks).items()})
         .drop("_block", *(f"_carried_{name}" for name in functions))
     )
@@ -70,6 +71,7 @@ def neighbours(
 
     return (
         df.withColumn("_block", block)
+        .repartition(*keys, "_block")
         .withColumns({name: F.expr(sql) for name, sql in adjacent("_block").items()})
         .withColumn("_lane", F.expr("if(previous IS NULL OR next IS NULL, NULL, _block)"))
         .withColumns({n: F.expr(f"coalesce({n}, {sql})") for n, sql in adjacent("_lane").items()})
@@ -90,6 +92,7 @@ def runs(
     changes = ~F.col(label).eqNullSafe(F.lag(label).over(in_block))
     pieces = (
         df.select(*keys, *order, label, block.alias("_block"))
+        .repartition(*block_keys)
         .withColumns(
             {
                 "_changes": changes,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import period_start
-from gaugeway.operators.skew import salt
+from gaugeway.operators.skew import salted, split_join
 from gaugeway.settings import DEFAULTS, RelaySettings
 
 INGESTOR_WINDOW = ["ingestor_id", "window_start"]
@@ -32,7 +32,7 @@ def take_slots(
     rank = F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order))
     fits = F.col(name) <= capacity
     return (
-        df.withColumn("_slice", salt(df, order))
+        salted(df, group, by=order)
         .withColumn(name, rank)
         .withColumn("_slice", F.when(~fits, F.col("_slice")))
         .withColumn(name, rank)
@@ -52,7 +52,8 @@ def with_capacity(
     """Add ``capacity``: the ingestor's queue size if it has a positive one, else the default."""
     sizes = ingestors.where("queue_size > 0").select("ingestor_id", "queue_size")
     capacity = F.expr(f"coalesce(queue_size, {settings.queue_capacity}L)")
-    return df.join(sizes, "ingestor_id", "left").withColumn("capacity", capacity).drop("queue_size")
+    sized = split_join(df, sizes, ["ingestor_id"], "left")
+    return sized.withColumn("capacity", capacity).drop("queue_size")
 
 
 def window_loads(

@@ -1,4 +1,8 @@
-"""Three ways to keep a hot group out of any single task: salts, ordered blocks and split joins."""
+"""Three ways to keep a hot group out of any single task: salts, ordered blocks and split joins.
+
+A window over a group and its slice does not by itself spread the group. If the rows happen to be
+partitioned by the group already, Spark sees no need to shuffle. Hence the explicit repartitioning.
+"""
 
 from __future__ import annotations
 
@@ -13,12 +17,13 @@ MAX_SLICES = 4096
 _SAMPLES_PER_BLOCK = 8
 
 
-def salt(df: DataFrame, columns: Sequence[str]) -> Column:
-    """A number that cuts any group of ``df`` into even slices.
+def salted(df: DataFrame, group: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Cut each group into even slices, numbered in ``_slice``, and spread those over the tasks.
 
-    It is a hash of ``columns`` rather than random, so that a task that runs again salts alike.
+    The salt is a hash of ``by`` rather than random, so that a task that runs again salts alike.
     """
-    return F.expr(f"pmod(hash({', '.join(columns)}), {_slices(df)})")
+    salt = F.expr(f"pmod(hash({', '.join(by)}), {_slices(df)})")
+    return df.withColumn("_slice", salt).repartition(*group, "_slice")
 
 
 def even_blocks(df: DataFrame, order: Sequence[str]) -> Column:
@@ -53,7 +58,7 @@ def split_join(
     the next step does not rely on their partitioning. An aggregation by the same keys on either end
     spoils that. Joining on one further, derived column gives the join shuffles of its own.
     """
-    route = F.expr(f"hash({', '.join(keys)}) AS _route")
+    route = F.expr(f"hash(string({keys[0]})) AS _route")
     joined = rows.select("*", route).join(per_key.select("*", route), [*keys, "_route"], how)
     return joined.drop("_route")
 

@@ -26,10 +26,13 @@ def ingest_counters(
 ) -> DataFrame:
     """The processed and dropped totals of every ingestor, and of the fleet under a null id."""
     loads = window_loads(valid_readings(messages, settings), ingestors, settings)
-    everyone = messages.select("ingestor_id").union(ingestors.select("ingestor_id"))
+    known = messages.select("ingestor_id").union(ingestors.select("ingestor_id"))
+    # A rollup of no rows has no total, but the fleet's row must always be there.
+    everyone = known.union(messages.sparkSession.sql("SELECT bigint(NULL)"))
     totals = (
         loads.unionByName(everyone, allowMissingColumns=True)
-        .rollup("ingestor_id")
+        .withColumn("ingestor_id", F.expr("explode(array(ingestor_id, NULL))"))
+        .groupBy("ingestor_id")
         .agg(F.expr("sum(processed) AS processed"), F.expr("sum(dropped) AS dropped"))
         .fillna(0, ["processed", "dropped"])
     )

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeway.operators.skew import salt, split_join
+from gaugeway.operators.skew import salted, split_join
 from gaugeway.series.readings import distinct_measurements
 from gaugeway.session import materialize, ship_with_tasks
 
@@ -70,14 +70,14 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, tail: int = 128)
 
 def _summaries(values: DataFrame, tail: int) -> DataFrame:
     """Per sensor, ``cells`` of moments: one for each extreme value and one for all the others."""
-    in_slice = Window.partitionBy("sensor", "slice").orderBy("value")
+    in_slice = Window.partitionBy("sensor", "_slice").orderBy("value")
     is_extreme = F.lag("value", tail).over(in_slice).isNull()
     is_extreme |= F.lead("value", tail).over(in_slice).isNull()
     progress = ["sensor", "readings", "earlier_rounds"]
     moments = """struct(count(*) AS n, coalesce(extreme, avg(value)) AS mean,
         var_pop(value) * count(*) AS m2, min(value) AS low, max(value) AS high) AS cell"""
     return (
-        values.withColumn("slice", salt(values, ["reading_id"]))
+        salted(values, ["sensor"], by=["reading_id"])
         .withColumn("extreme", F.when(is_extreme, F.col("value")))
         .groupBy(*progress, "extreme")
         .agg(F.expr(moments))

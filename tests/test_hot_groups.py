@@ -95,8 +95,8 @@ def test_slots(events):
     ],
 )
 def test_no_task_gets_a_whole_burst_of_one_key_and_instant(events, uncoalesced, operator):
-    burst = events.where("key = 0").withColumn("time", F.timestamp_seconds("key"))
-    result = operator(burst).checkpoint()
+    burst = events.where("key < 1").withColumn("time", F.timestamp_seconds("key"))
+    result = operator(burst.repartition("key")).checkpoint()
     task_sizes = tuples(result.groupBy(F.spark_partition_id()).count(), "count")
     assert max(task_sizes)[0] < result.count() / 3
 
