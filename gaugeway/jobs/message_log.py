@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,28 +115,16 @@ def compact_message_log(
 ) -> list[str]:
     """Expire all but the log's last ``keep_days`` dates, and rewrite those as few, sorted files.
 
-    The new files replace the old ones in one step, and only if each date has kept its row count.
     Returns the folders that are no longer part of the log and can be removed.
     """
     if keep_days < 1:
         raise ValueError(f"keep_days must be at least 1, got {keep_days}")
     table = message_log(spark, log)
-    dates = {folder: date.fromisoformat(folder.rpartition("=")[2]) for folder in table.folders()}
-    if not dates:
-        return []
-    first_kept = max(dates.values()) - timedelta(days=keep_days - 1)
-    kept = table.read_folders([folder for folder, day in dates.items() if day >= first_kept])
-    packed = kept.hint("rebalance", "arrival_date").sortWithinPartitions("arrival_date", "seq")
-
-    def write_checked(folder: str) -> None:
-        table.writer(packed, maxRecordsPerFile=rows_per_file)(folder)
-        written = spark.read.schema(table.schema).parquet(folder)
-        if _daily_counts(written) != _daily_counts(kept):
-            raise RuntimeError(f"compaction changed the row counts of {log}; the log is untouched")
-
-    table.publish(write_checked, lambda old, new: old in dates, rewrite=True)
+    newest = max(map(_date_of, table.folders()), default=None)
+    if newest is not None:
+        table.compact(["seq"], rows_per_file, lambda f: (newest - _date_of(f)).days < keep_days)
     return table.unused_folders()
 
 
-def _daily_counts(messages: DataFrame) -> dict[date, int]:
-    return dict(messages.groupBy("arrival_date").count().collect())
+def _date_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])

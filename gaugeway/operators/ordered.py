@@ -2,8 +2,8 @@
 
 A plain window sends all rows of a key to one task. Here they are cut by ``block``, a number that
 never falls along ``order`` and usually comes from ``even_blocks``. Rows are ordered within their
-block only, and the blocks exchange one or two summary rows each. Keys and the first of the order
-columns are never null.
+block only, and the blocks exchange one or two summary rows each. The first of the order columns is
+never null, and ``running`` carries nothing from block to block for a null key.
 """
 
 from __future__ import annotations
@@ -46,13 +46,14 @@ def running(
     carried = rows.groupBy(block_keys).agg(
         *(F.expr(f"{f}({f}({n})) {earlier_blocks} AS _carried_{n}") for n, f in functions.items())
     )
+    carried_names = [f"_carried_{name}" for name in functions]
     totals = {n: f"coalesce(_carried_{n}, 0) + coalesce(sum({n}) {in_block}, 0)" for n in sums}
     peaks = {n: f"greatest(_carried_{n}, max({n}) {in_block})" for n in maxima}
     return (
         rows.repartition(*block_keys)
-        .join(carried, block_keys)
+        .join(carried.dropna("all", subset=carried_names), block_keys, "left")
         .withColumns({name: F.expr(sql) for name, sql in (totals | peaks).items()})
-        .drop("_block", *(f"_carried_{name}" for name in functions))
+        .drop("_block", *carried_names)
     )
 
 

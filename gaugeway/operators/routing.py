@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeway.functions.topics import is_well_formed
+from gaugeway.operators.skew import lookup_join
 
 
 def split_filters(filters: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -50,4 +51,4 @@ def match_topics(topics: DataFrame, filters: DataFrame) -> DataFrame:
 def route_messages(messages: DataFrame, filters: DataFrame) -> DataFrame:
     """Repeat each message for every matching subscription, with its ``filter_id`` and owner."""
     matches = match_topics(messages, split_filters(filters)[0])
-    return messages.join(matches.drop("topic_filter"), "topic")
+    return lookup_join(messages, matches.drop("topic_filter"), ["topic"])

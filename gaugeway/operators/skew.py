@@ -1,4 +1,4 @@
-"""Three ways to keep a hot group out of any single task: salts, ordered blocks and split joins.
+"""Ways to keep a hot group out of any single task: salts, ordered blocks and split joins.
 
 A window over a group and its slice does not by itself spread the group. If the rows happen to be
 partitioned by the group already, Spark sees no need to shuffle. Hence the explicit repartitioning.
@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.session import parallelism
+from gaugeway.session import materialize, parallelism
 
+MAX_BROADCAST_BYTES = 32 << 20
 MAX_SLICES = 4096
 _SAMPLES_PER_BLOCK = 8
 
@@ -44,9 +45,9 @@ def even_blocks(df: DataFrame, order: Sequence[str]) -> Column:
     # A binary search for the number of limits at or before each row.
     steps = ", ".join(str(1 << bit) for bit in reversed(range(limits.count("[").bit_length())))
     limit = f"get(from_json('{limits}', 'array<array<bigint>>'), n + step - 1)"
-    return F.expr(
-        f"aggregate(array({steps}), 0, (n, step) -> if({limit} <= {position}, n + step, n))"
-    )
+    search = f"aggregate(array({steps}), 0, (n, step) -> if({limit} <= {position}, n + step, n))"
+    # Were the result nullable, a join on it would search a second time just to filter out nulls.
+    return F.expr(f"coalesce({search}, 0)")
 
 
 def split_join(
@@ -63,6 +64,21 @@ def split_join(
     return joined.drop("_route")
 
 
+def lookup_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with a result that is usually small, without shuffling them if it really is.
+
+    Left to itself, Spark learns that size only once it has shuffled both sides. So ``per_key`` is
+    computed and measured first, and broadcast only if it is within ``MAX_BROADCAST_BYTES``.
+    """
+    stored = materialize(per_key)
+    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return split_join(rows, stored, keys, how)
+
+
 def _slices(df: DataFrame) -> int:
     """Several per task, because slices are themselves hashed to tasks and some collide."""
     return min(8 * parallelism(df.sparkSession), MAX_SLICES)

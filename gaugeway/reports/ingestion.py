@@ -43,17 +43,21 @@ def status_report(
     readings: DataFrame, ingestors: DataFrame, settings: RelaySettings = DEFAULTS
 ) -> DataFrame:
     """Per ingestor and busy window, the quota used, both running counters and the status line."""
-    loads = materialize(window_loads(readings, ingestors, settings).drop("readings"))
+    return status_lines(materialize(window_loads(readings, ingestors, settings).drop("readings")))
+
+
+def status_lines(loads: DataFrame) -> DataFrame:
+    """The ``status_report`` for stored ``window_loads``. An hour has few enough for one task."""
     counted = running(
         loads.withColumn("used", F.col("processed")),
         ["ingestor_id"],
         ["window_start"],
-        period("window_start", 1000 * settings.window),
+        period("window_start", HOUR),
         sums={"processed": F.col("processed"), "dropped": F.col("dropped")},
     )
     # format_number rounds ties to even, as the services' own logs do; "%.1f" would round them up.
-    line = """format_string('QUEUE %s/%s (%s%%) processed=%s dropped=%s',
-        used, capacity, format_number(percent, 1), processed, dropped)"""
+    line = """concat('QUEUE ', used, '/', capacity, ' (', format_number(percent, 1), '%)',
+        ' processed=', processed, ' dropped=', dropped)"""
     return counted.selectExpr(
         *INGESTOR_WINDOW,
         "used",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import DAY, HOUR, MINUTE, elapsed, period
 from gaugeway.operators.ordered import runs
-from gaugeway.operators.skew import even_blocks, split_join
+from gaugeway.operators.skew import even_blocks, lookup_join
 from gaugeway.series.readings import TAKEN_ORDER, distinct_measurements
 
 # The most blocks into which one lookback of a busy sensor is cut. It divides a minute evenly.
@@ -51,7 +51,7 @@ def detect_spikes(
         raise ValueError("lookback must be whole minutes")
     short_blocks = _short_blocks(readings, lookback, block_rows)
     points = (
-        split_join(distinct_measurements(readings), short_blocks, ["sensor"], "left")
+        lookup_join(distinct_measurements(readings), short_blocks, ["sensor"], "left")
         .selectExpr("*", "unix_micros(taken_at) AS t")
         .selectExpr("*", f"t - pmod(t, coalesce(block_length, {lookback})) AS block")
     )

@@ -14,7 +14,7 @@ class FileSystem:
 
     def uri(self, path: str) -> str:
         """``path`` with its scheme and authority spelled out."""
-        return self._fs.makeQualified(self._path(path)).toString()
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))

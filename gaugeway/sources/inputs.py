@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from gaugeway.sources.filesystem import FileSystem
 from gaugeway.sources.schemas import INPUT_SCHEMAS
@@ -42,17 +43,15 @@ def read_checked(spark: SparkSession, path: str, table: str) -> DataFrame:
     Spark alone would fill a missing column with nulls, and a job would then write wrong output.
     """
     declared = read_input(spark, path, table)
-    stored = dict(spark.read.parquet(path).dtypes)
-    for name, expected in declared.dtypes:
-        if stored.get(name) != expected:
-            raise ValueError(f"{path}: column {name} must be {expected}, found {stored.get(name)}")
+    _check_columns(declared, spark.read, path)
     return declared
 
 
 def read_stream(spark: SparkSession, path: str, table: str, **options: int) -> DataFrame:
     """Follow the files that appear under ``path``, oldest first, as the input ``table``.
 
-    Files that a compaction wrote hold no new rows and are passed over.
+    Files that are there already are checked as in ``read_checked``. Those that a compaction wrote
+    hold no new rows and are passed over.
     """
     if FileSystem(spark, path).is_file(path):
         # A file stream wants a folder or a glob, so spell the one file as a glob.
@@ -60,9 +59,24 @@ def read_stream(spark: SparkSession, path: str, table: str, **options: int) -> D
         path = posixpath.join(folder, f"{{{name}}}")
     reader = spark.readStream.schema(INPUT_SCHEMAS[table])
     files = reader.options(recursiveFileLookup=True, **options).parquet(path)
+    _check_columns(files, spark.read.option("recursiveFileLookup", True), path)
     return files.where(f"_metadata.file_path NOT RLIKE '/version=[0-9]+{REWRITE_SUFFIX}/'")
 
 
 def read_messages(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Read a message log as a batch or as a stream."""
     return (read_stream if streaming else read_checked)(spark, path, "broker_messages")
+
+
+def _check_columns(declared: DataFrame, reader: DataFrameReader, path: str) -> None:
+    try:
+        stored = dict(reader.parquet(path).dtypes)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    for name, expected in declared.dtypes:
+        # Times that were stored without a zone are read as UTC.
+        found = stored.get(name, "nothing").replace("timestamp_ntz", "timestamp")
+        if found != expected:
+            raise ValueError(f"{path}: column {name} must be {expected}, found {found}")

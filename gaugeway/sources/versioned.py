@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -180,6 +180,32 @@ class VersionedTable(VersionedFolder):
         write = self.writer(df.hint("rebalance", *self.partition_by))
         self.publish(write, lambda old, new: old.partition("/")[2] in new, batch)
 
+    def compact(
+        self,
+        order: Sequence[str] = (),
+        rows_per_file: int = 2_000_000,
+        keep: Callable[[str], bool] = lambda folder: True,
+    ) -> None:
+        """Rewrite the folders to ``keep`` as few files, sorted by ``order``, and drop the others.
+
+        The new files take over in one step, and only if each partition has kept its row count.
+        """
+        folders = set(self.folders())
+        kept = self.read_folders([folder for folder in folders if keep(folder)])
+        packed = kept.hint("rebalance", *self.partition_by)
+        if order:
+            packed = packed.sortWithinPartitions(*self.partition_by, *order)
+
+        def counts(df: DataFrame) -> set[Row]:
+            return set(df.groupBy(self.partition_by).count().collect())
+
+        def write_checked(folder: str) -> None:
+            self.writer(packed, maxRecordsPerFile=rows_per_file)(folder)
+            if counts(self.spark.read.schema(self._ddl).parquet(folder)) != counts(kept):
+                raise RuntimeError(f"compaction changed the row counts; {self.path} is untouched")
+
+        self.publish(write_checked, lambda old, new: old in folders, rewrite=True)
+
     def writer(self, df: DataFrame, **options: int | str) -> Callable[[str], None]:
         """A function that writes ``df`` to a new folder in this table's schema and layout."""
         writer = df.to(self.schema).write.options(**options)

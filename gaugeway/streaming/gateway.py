@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +13,16 @@ from gaugeway.operators.delivery import deliver, plan_deliveries
 from gaugeway.operators.encode import decode_protobuf, encode_frames, flatten_requests
 from gaugeway.operators.merge import before_breaks, merge_streams, stream_breaks
 from gaugeway.operators.quota import GATEWAY_WINDOW, shed_hub_load
-from gaugeway.operators.sessions import SUBSCRIBER, subscriber_sessions
+from gaugeway.operators.sessions import SUBSCRIBER
 from gaugeway.session import materialize, together
 from gaugeway.settings import DEFAULTS, RelaySettings
-from gaugeway.sources.inputs import read_checked, read_input, read_stream, require_locations
+from gaugeway.sources.inputs import read_stream, require_locations
 from gaugeway.sources.outputs import feeds_table, write_feeds
 from gaugeway.sources.schemas import READING, REQUEST_HEADER
 from gaugeway.sources.versioned import BatchId, VersionedTable
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
-from gaugeway.streaming.state import Aligner, newest_micros, state_table
+from gaugeway.streaming.sessions import follow_sessions
+from gaugeway.streaming.state import Aligner, StateTable, newest_micros
 
 
 def ended_streams_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -31,60 +34,60 @@ def ended_streams_table(spark: SparkSession, output: str) -> VersionedTable:
 class Hub:
     """The second half of the relay: shed, fan out, evict, and write the feeds.
 
-    The connection log at ``actions`` must be at least as far along as the requests. It is read
-    again whenever its files change.
+    ``sessions`` gives the sessions as they stand, which must be as far along as the requests.
     """
 
     def __init__(
-        self, actions: str, feeds: VersionedTable, output: str, settings: RelaySettings
+        self,
+        sessions: Callable[[], DataFrame],
+        feeds: VersionedTable,
+        output: str,
+        settings: RelaySettings,
     ) -> None:
         self._spark = feeds.spark
-        self._actions = actions
+        self._sessions = sessions
         self._feeds = feeds
         self._settings = settings
-        self._sessions: tuple[set[str], DataFrame] | None = None
         window = "gateway_id bigint, window_start timestamp"
         history = f"{window}, subscriber_id bigint, delivered bigint, evicted boolean"
-        self._usage = state_table(self._spark, output, "hub_usage", f"{window}, used bigint")
-        self._history = state_table(self._spark, output, "subscribers", history)
-        read_checked(self._spark, actions, "subscriber_actions")
+        self._usage = StateTable(self._spark, output, "hub_usage", f"{window}, used bigint")
+        self._history = StateTable(self._spark, output, "subscribers", history)
 
     def process(self, requests: DataFrame, batch: BatchId) -> None:
         used, history = self._usage.read(before=batch), self._history.read(before=batch)
+        # A session whose history has been forgotten is long gone, and gets no late frames.
         passed, sessions = together(
             self._spark,
             lambda: materialize(shed_hub_load(requests, self._settings, used).where("passed")),
-            self._current_sessions,
+            lambda: _alive_since(self._horizon(used), self._sessions()),
         )
-        plan, newest = together(
+        usage = used.union(passed.selectExpr(*GATEWAY_WINDOW, "1L"))
+        plan, horizon = together(
             self._spark,
             lambda: materialize(plan_deliveries(passed, sessions, self._settings, history)),
-            lambda: newest_micros(passed, "window_start"),
+            lambda: self._horizon(usage),
         )
-        if newest is None:
-            return
-        horizon = F.timestamp_micros(F.lit(newest - self._settings.lateness_seconds * SECOND))
         together(
             self._spark,
             lambda: write_feeds(deliver(encode_frames(passed), plan), self._feeds, batch),
-            lambda: self._usage.replace(_usage_since(horizon, used, passed), batch),
+            lambda: self._usage.replace(_usage_since(horizon, usage), batch),
             lambda: self._history.replace(_history_since(horizon, history, plan, sessions), batch),
         )
 
-    def _current_sessions(self) -> DataFrame:
-        log = read_input(self._spark, self._actions, "subscriber_actions")
-        files = set(log.inputFiles())
-        if self._sessions is None or self._sessions[0] != files:
-            sessions = subscriber_sessions(log, self._settings.heartbeat_seconds)
-            self._sessions = files, materialize(sessions)
-        return self._sessions[1]
+    def _horizon(self, usage: DataFrame) -> Column:
+        """The time before which windows and sessions are forgotten; null before any request."""
+        newest = F.lit(newest_micros(usage, "window_start")).cast("long")
+        return F.timestamp_micros(newest - self._settings.lateness_seconds * SECOND)
+
+
+def _alive_since(horizon: Column, sessions: DataFrame) -> DataFrame:
+    return sessions.where(F.isnull("end_at") | horizon.isNull() | (F.col("end_at") >= horizon))
 
 
-def _usage_since(horizon: Column, used: DataFrame, passed: DataFrame) -> DataFrame:
+def _usage_since(horizon: Column, usage: DataFrame) -> DataFrame:
     """The slots taken in the windows that late requests may still fall into."""
     return (
-        used.union(passed.selectExpr(*GATEWAY_WINDOW, "1L"))
-        .where(F.col("window_start") >= horizon)
+        usage.where(F.col("window_start") >= horizon)
         .groupBy(GATEWAY_WINDOW)
         .agg(F.expr("sum(used) AS used"))
     )
@@ -94,13 +97,12 @@ def _history_since(
     horizon: Column, history: DataFrame, plan: DataFrame, sessions: DataFrame
 ) -> DataFrame:
     """What each session that is still alive has received; old windows fold into a null one."""
-    alive = sessions.where(F.isnull("end_at") | (F.col("end_at") >= horizon))
     recent_window = F.when(F.col("window_start") >= horizon, F.col("window_start"))
     return (
         history.unionByName(plan.select(history.columns))
         .groupBy(*SUBSCRIBER, recent_window.alias("window_start"))
         .agg(F.expr("sum(delivered) AS delivered"), F.expr("bool_or(evicted) AS evicted"))
-        .join(alive, SUBSCRIBER, "left_semi")
+        .join(_alive_since(horizon, sessions), SUBSCRIBER, "left_semi")
     )
 
 
@@ -109,9 +111,10 @@ def start_gateway(
     *,
     requests: str,
     wire_requests: str,
-    actions: str,
     output: str,
     checkpoint: str,
+    actions: str | None = None,
+    sessions: str | None = None,
     settings: RelaySettings = DEFAULTS,
     pacing: Pacing = BACKLOG,
     max_wait_seconds: int | None = None,
@@ -119,15 +122,13 @@ def start_gateway(
     """Merge both request logs, shed overload, and write each connected subscriber's feed.
 
     Writes the tables feeds and ended_streams under ``output``. Requests wait for the slower log,
-    for at most ``max_wait_seconds`` of arrival time if that is given.
+    for at most ``max_wait_seconds`` of arrival time if that is given. Subscribers come from the
+    connection log at ``actions``, or from the output of the sessions job at ``sessions``.
     """
     require_locations(
-        requests=requests,
-        wire_requests=wire_requests,
-        actions=actions,
-        output=output,
-        checkpoint=checkpoint,
+        requests=requests, wire_requests=wire_requests, output=output, checkpoint=checkpoint
     )
+    subscribers = follow_sessions(spark, actions, sessions, settings.heartbeat_seconds)
     options = pacing.source_options()
     streams = {
         "fields": flatten_requests(read_stream(spark, requests, "gateway_requests", **options)),
@@ -135,7 +136,7 @@ def start_gateway(
     }
     schema = f"source string, {REQUEST_HEADER}, {READING}, error string"
     aligner = Aligner(spark, output, schema, list(streams), max_wait_seconds)
-    hub = Hub(actions, feeds_table(spark, output), output, settings)
+    hub = Hub(subscribers, feeds_table(spark, output), output, settings)
     ended = ended_streams_table(spark, output)
 
     def process(ready: DataFrame, batch: BatchId) -> None:

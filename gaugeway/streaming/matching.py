@@ -18,7 +18,7 @@ from gaugeway.sources.inputs import read_stream, require_locations
 from gaugeway.sources.schemas import READING
 from gaugeway.sources.versioned import BatchId, VersionedTable
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
-from gaugeway.streaming.state import Aligner, newest_micros, state_table
+from gaugeway.streaming.state import Aligner, StateTable, newest_micros
 
 _HOP_EVENT = (
     "source string, seq bigint, arrived_at timestamp, gateway_id bigint, ingestor_id bigint, "
@@ -54,7 +54,7 @@ def start_dedup(
     """
     require_locations(messages=messages, output=output, checkpoint=checkpoint)
     kept = unique_readings_table(spark, output)
-    recent = state_table(spark, output, "recent_readings", f"{READING}, last_at timestamp")
+    recent = StateTable(spark, output, "recent_readings", f"{READING}, last_at timestamp")
     pause = pause_seconds * SECOND
 
     def process(rows: DataFrame, batch: BatchId) -> None:
@@ -108,7 +108,7 @@ def start_hop_latency(
     }
     aligner = Aligner(spark, output, _HOP_EVENT, list(streams), max_wait_seconds)
     hops = hops_table(spark, output)
-    recent = state_table(spark, output, "recent_messages", _HOP_EVENT)
+    recent = StateTable(spark, output, "recent_messages", _HOP_EVENT)
 
     def process(events: DataFrame, batch: BatchId) -> None:
         ready = events.union(recent.read(before=batch))
@@ -126,14 +126,14 @@ def start_hop_latency(
 def _match_hops(events: DataFrame, max_hop: int) -> DataFrame:
     """Look up each request's message. At one instant, messages come before requests."""
     is_message, order = F.col("source") == "message", ["arrived_at", "turn"]
-    content = F.struct("ingestor_id", "sensor", unsigned_zero("value"), "seconds", "nanos")
+    content = ["sensor", "seconds", "nanos", "value", "ingestor_id"]
     # Any order will do among the messages, or among the requests, of one instant.
     turn = F.hash("seq") + F.when(is_message, 0).otherwise(1 << 32)
-    timeline = events.withColumns({"content": content, "turn": turn})
+    timeline = events.withColumns({"value": unsigned_zero("value"), "turn": turn})
     latest = {"message": F.when(is_message, F.struct("arrived_at", "seq"))}
     hop = elapsed("message.arrived_at", "arrived_at")
     return (
-        running(timeline, ["content"], order, even_blocks(timeline, order), maxima=latest)
+        running(timeline, content, order, even_blocks(timeline, order), maxima=latest)
         .where(~is_message)
         .withColumn("message", F.when(hop <= max_hop, F.col("message")))
         .select(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gaugeway.functions.timestamps import SECOND, utc_date
 from gaugeway.operators.decode import valid_readings
 from gaugeway.operators.encode import flatten_requests
-from gaugeway.operators.quota import INGESTOR_WINDOW, with_capacity, with_window
+from gaugeway.operators.quota import INGESTOR_WINDOW, split_load, with_capacity, with_window
+from gaugeway.reports.ingestion import status_lines
 from gaugeway.reports.latency import with_lag
 from gaugeway.session import materialize, spread, together
 from gaugeway.settings import DEFAULTS, RelaySettings
@@ -41,6 +42,14 @@ def gateway_metrics_table(spark: SparkSession, output: str) -> SettlingTable:
     return SettlingTable(spark, f"{output}/gateway_metrics", schema)
 
 
+def read_status_report(
+    ingestors: DataFrame, output: str, settings: RelaySettings = DEFAULTS
+) -> DataFrame:
+    """The status lines of all windows that the status job has counted so far."""
+    counts = _window_counts_table(ingestors.sparkSession, output).read()
+    return status_lines(split_load(counts, ingestors, settings))
+
+
 def start_status_counters(
     spark: SparkSession,
     *,
@@ -58,8 +67,7 @@ def start_status_counters(
     require_locations(messages=messages, ingestors=ingestors, output=output, checkpoint=checkpoint)
     fleet = read_checked(spark, ingestors, "ingestors")
     status, increments = status_table(spark, output), increments_table(spark, output)
-    schema = "ingestor_id bigint, window_start timestamp, readings bigint, window_date date"
-    counts = VersionedTable(spark, f"{output}/state/window_counts", schema, ["window_date"])
+    counts = _window_counts_table(spark, output)
 
     def process(rows: DataFrame, batch: BatchId) -> None:
         added = materialize(
@@ -93,6 +101,11 @@ def start_status_counters(
     return StreamJob(stream, process, checkpoint, pacing)
 
 
+def _window_counts_table(spark: SparkSession, output: str) -> VersionedTable:
+    schema = "ingestor_id bigint, window_start timestamp, readings bigint, window_date date"
+    return VersionedTable(spark, f"{output}/window_counts", schema, ["window_date"])
+
+
 def _per_ingestor(changes: DataFrame) -> DataFrame:
     return changes.groupBy("ingestor_id").agg(
         F.expr("max(window_start) AS window_start"),

@@ -13,6 +13,7 @@ from gaugeway.sources.versioned import BatchId
 from gaugeway.streaming.gateway import Hub
 from gaugeway.streaming.ingestion import Intake
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
+from gaugeway.streaming.sessions import follow_sessions
 
 
 def start_relay(
@@ -20,26 +21,23 @@ def start_relay(
     *,
     messages: str,
     ingestors: str,
-    actions: str,
     output: str,
     checkpoint: str,
+    actions: str | None = None,
+    sessions: str | None = None,
     settings: RelaySettings = DEFAULTS,
     pacing: Pacing = BACKLOG,
 ) -> StreamJob:
     """Ingest the message log and deliver the admitted readings to their gateways' subscribers.
 
     Writes the tables feeds, quarantine and counters under ``output``. Readings of an ingestor
-    without a gateway are counted as processed, and then lost.
+    without a gateway are counted as processed, and then lost. Subscribers come from the connection
+    log at ``actions``, or from the output of the sessions job at ``sessions``.
     """
-    require_locations(
-        messages=messages,
-        ingestors=ingestors,
-        actions=actions,
-        output=output,
-        checkpoint=checkpoint,
-    )
+    require_locations(messages=messages, ingestors=ingestors, output=output, checkpoint=checkpoint)
+    subscribers = follow_sessions(spark, actions, sessions, settings.heartbeat_seconds)
     fleet = read_checked(spark, ingestors, "ingestors")
-    hub = Hub(actions, feeds_table(spark, output, READING), output, settings)
+    hub = Hub(subscribers, feeds_table(spark, output, READING), output, settings)
 
     def forward(admitted: DataFrame, batch: BatchId) -> None:
         routed = route_to_gateways(admitted, fleet).where("gateway_id IS NOT NULL")

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeway.operators.sessions import SUBSCRIBER, resolve_sessions, signs_of_life, unregisters
+from gaugeway.operators.sessions import (
+    SUBSCRIBER,
+    resolve_sessions,
+    signs_of_life,
+    subscriber_sessions,
+    unregisters,
+)
+from gaugeway.session import materialize
 from gaugeway.settings import DEFAULTS
-from gaugeway.sources.inputs import read_stream, require_locations
+from gaugeway.sources.inputs import read_checked, read_input, read_stream, require_locations
 from gaugeway.sources.versioned import BatchId
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
 from gaugeway.streaming.state import SettlingTable, newest_micros
@@ -19,6 +29,30 @@ def read_sessions(spark: SparkSession, output: str) -> DataFrame:
     return stored.where("start_at IS NOT NULL").drop("last_beat", "settled")
 
 
+def follow_sessions(
+    spark: SparkSession, actions: str | None, sessions: str | None, heartbeat_seconds: int
+) -> Callable[[], DataFrame]:
+    """A function that gives the sessions as they stand, from one of two locations.
+
+    The connection log at ``actions`` is reduced afresh whenever its files change. For a long log
+    that keeps growing, run ``start_subscriber_sessions`` and name its output as ``sessions``.
+    """
+    if bool(actions) == bool(sessions):
+        raise ValueError("exactly one of the locations actions and sessions is needed")
+    if sessions:
+        if not _sessions_table(spark, sessions).exists():
+            raise FileNotFoundError(f"no sessions have been written under {sessions}")
+        return partial(read_sessions, spark, sessions)
+
+    @lru_cache(maxsize=1)
+    def reduced(files: frozenset[str]) -> DataFrame:
+        log = read_input(spark, actions, "subscriber_actions")
+        return materialize(subscriber_sessions(log, heartbeat_seconds))
+
+    read_checked(spark, actions, "subscriber_actions")
+    return lambda: reduced(frozenset(read_input(spark, actions, "subscriber_actions").inputFiles()))
+
+
 def start_subscriber_sessions(
     spark: SparkSession,
     *,

@@ -18,16 +18,22 @@ from gaugeway.streaming.runner import Pacing, StreamJob
 _END = "end"
 
 
-def state_table(spark: SparkSession, output: str, name: str, schema: str) -> VersionedTable:
-    """A table that each batch reads as it was before, and then replaces."""
-    return VersionedTable(spark, f"{output}/state/{name}", schema)
-
-
 def newest_micros(df: DataFrame, time: str) -> int | None:
     """The greatest value of the column ``time`` in epoch microseconds, None without rows."""
     return df.agg(F.expr(f"unix_micros(max({time}))")).first()[0]
 
 
+class StateTable(VersionedTable):
+    """A job's own table, which each batch reads as it was before, and then replaces."""
+
+    def __init__(self, spark: SparkSession, output: str, name: str, schema: str) -> None:
+        super().__init__(spark, f"{output}/state/{name}", schema)
+
+    def replace(self, df: DataFrame, batch: BatchId | None = None) -> None:
+        """State is a small remainder of a batch, so gather it into few files."""
+        super().replace(df.hint("rebalance"), batch)
+
+
 class SettlingTable(VersionedTable):
     """A result table whose rows may change until they are ``settled``.
 
@@ -52,7 +58,7 @@ class ReadingCursor:
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self._last = state_table(spark, output, "cursor", "reading_id bigint, queued_at timestamp")
+        self._last = StateTable(spark, output, "cursor", "reading_id bigint, queued_at timestamp")
 
     def position(self, before: BatchId) -> int | None:
         """The instant that the stream had reached before a batch, in epoch microseconds."""
@@ -87,7 +93,7 @@ class Aligner:
         self._spark = spark
         self._sources = set(sources)
         self._max_wait_seconds = max_wait_seconds
-        self._held = state_table(spark, output, "held_rows", schema)
+        self._held = StateTable(spark, output, "held_rows", schema)
         self._end_marks = f"{output}/state/end_marks"
 
     def start(

@@ -42,6 +42,15 @@ def test_a_failed_replace_leaves_the_table_readable(spark, output):
     assert values(table.read(), "id") == [0, 1]
 
 
+def test_compacting_keeps_the_rows_and_the_memory_of_batches(spark, output):
+    table = VersionedTable(spark, output, "id bigint")
+    table.append(spark.range(20), BatchId("a", 0))
+    table.compact(rows_per_file=10)
+    table.append(spark.range(20), BatchId("a", 0))
+    assert values(table.read(), "id") == list(range(20))
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_a_table_deletes_only_what_it_wrote_itself(spark, output, monkeypatch):
     monkeypatch.setattr(versioned, "GRACE_VERSIONS", 1)
     VersionedTable(spark, output, "id bigint").replace(spark.range(1))
@@ -53,11 +62,12 @@ def test_a_table_deletes_only_what_it_wrote_itself(spark, output, monkeypatch):
 
 
 @pytest.mark.parametrize("payload_column", ["'text' AS payload", "1 AS other"])
-def test_a_missing_or_mistyped_column_is_refused(spark, output, payload_column):
+@pytest.mark.parametrize("streaming", [False, True])
+def test_a_missing_or_mistyped_column_is_refused(spark, output, payload_column, streaming):
     log = frame(spark, "broker_messages", [message(1, 0)])
     log.selectExpr("* EXCEPT (payload)", payload_column).write.parquet(output)
     with pytest.raises(ValueError, match="payload must be binary"):
-        read_messages(spark, output)
+        read_messages(spark, output, streaming)
 
 
 def test_a_backfill_replaces_its_outputs_even_after_a_failure(spark, tmp_path, output):

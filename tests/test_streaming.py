@@ -178,6 +178,28 @@ def test_the_relay_keeps_quotas_and_evictions_across_a_failure(spark, run, tmp_p
     assert tuples(read_feed(spark, output, 1, 2), "frame_no", "seq") == [(1, 2), (2, 3), (3, 5)]
 
 
+def test_the_relay_follows_live_sessions_and_sends_gone_ones_no_late_frames(
+    spark, run, tmp_path, output
+):
+    actions = [(1, 1, at(0), "register"), (2, 1, at(5000), "register")]
+    run(sessions.start_subscriber_sessions, actions=actions)
+    fleet = write_table(tmp_path, "ingestors", [(1, "routed", 1, None)])
+    relay = {name: f"{tmp_path}/relay-{name}" for name in ("messages", "output", "checkpoint")}
+    for batch in ([message(1, 1), message(2, 5001)], [message(3, 2), message(4, 5000)]):
+        append_file(relay["messages"], "broker_messages", batch)
+        start_relay(spark, **relay, ingestors=fleet, sessions=output).wait()
+    assert tuples(read_feed(spark, relay["output"], 1, 1), "frame_no", "seq") == [(1, 1)]
+    assert tuples(read_feed(spark, relay["output"], 1, 2), "frame_no", "seq") == [(1, 2), (2, 4)]
+
+
+def test_a_growing_connection_log_is_read_again(spark, tmp_path):
+    current = sessions.follow_sessions(spark, str(tmp_path), None, 60)
+    assert current() is current()
+    assert current().isEmpty()
+    append_file(tmp_path, "subscriber_actions", [(7, 1, at(0), "register")])
+    assert values(current(), "subscriber_id") == [7]
+
+
 def test_the_gateway_orders_logs_that_are_cut_differently(spark, run, tmp_path, output):
     start = partial(start_gateway, actions=subscribed(tmp_path, 0))
     ahead = [request(1, 1), request(2, 4), request(3, 9)]
@@ -203,6 +225,10 @@ def test_status_counters_are_corrected_by_very_late_rows(spark, run, tmp_path, o
     assert tuples(metrics.status_table(spark, output).read()) == [(1, at(900 * HOUR), 1, 3, 1, 1)]
     increments = metrics.increments_table(spark, output).read()
     assert tuples(increments, "batch", "processed", "dropped") == [(0, 2, 0), (1, 1, 1)]
+    assert values(metrics.read_status_report(spark.read.parquet(fleet), output), "line") == [
+        "QUEUE 1/2 (50.0%) processed=3 dropped=1",
+        "QUEUE 2/2 (100.0%) processed=2 dropped=1",
+    ]
 
 
 def test_gateway_metrics_count_no_request_twice(spark, run, output):
