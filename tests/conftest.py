@@ -5,7 +5,10 @@ import pytest
 from gaugeway.session import get_session
 from tests.support.awkward import write_awkward_tables
 
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages "
+    "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+)
 
 
 @pytest.fixture(scope="session")

@@ -207,12 +207,12 @@ def serve(requests, actions, settings=DEFAULTS):
     return served
 
 
-def feeds(served, columns):
-    """The ``columns`` of one row per served request and receiver."""
+def feeds(served, details):
+    """Per served request and receiver: the gateway, the subscriber, ``details`` and the frame."""
     found = []
     for row in served:
         for subscriber, frame_no in (row["receivers"] or {}).items():
-            whole = row | dict(zip(FIELDS, row["fields"]), frame=frame_members(*row["fields"]))
-            whole |= {"subscriber_id": subscriber, "frame_no": frame_no}
-            found.append({name: whole[name] for name in columns})
+            known = row | dict(zip(FIELDS, row["fields"]), frame_no=frame_no)
+            frame = frame_members(*row["fields"])
+            found.append((row["gateway_id"], subscriber, *(known[name] for name in details), frame))
     return found

@@ -1,4 +1,4 @@
-"""Queries that SQL cannot state well return what a row-at-a-time implementation does."""
+"""The rows, as tuples, of the queries that SQL cannot state well. JSON text is given parsed."""
 
 import math
 import statistics
@@ -7,81 +7,71 @@ from datetime import timedelta
 from fractions import Fraction
 
 import numpy as np
-import pytest
 
-from gaugeway.plans import fleet, formats, gateways, sensors, streams
 from gaugeway.settings import RelaySettings
 from tests.support import naive
-from tests.support.tables import assert_same_rows, grouped, load, measurements, parsed_rows, rows
+from tests.support.tables import grouped, load, measurements
 
 
-def queued_requests(data_dir):
+def _queued_requests(data_dir):
     return [(row, naive.to_request(row)) for row in load(data_dir, "sensor_readings")]
 
 
-def merged_requests(data_dir):
+def _merged_requests(data_dir):
     recorded, captured = load(data_dir, "gateway_requests"), load(data_dir, "wire_requests")
     return naive.merged_requests(recorded, captured)
 
 
-def ingested(data_dir):
+def _ingested(data_dir):
     return naive.ingest(load(data_dir, "broker_messages"), load(data_dir, "ingestors"))
 
 
-def relayed(data_dir):
-    routed = [row for row in ingested(data_dir) if row["outcome"] == "routed"]
+def _relayed(data_dir):
+    routed = [row for row in _ingested(data_dir) if row["outcome"] == "routed"]
     return naive.serve(routed, load(data_dir, "subscriber_actions"))
 
 
-def assert_rows(result, expected_tuples):
-    expected = [dict(zip(result.columns, row, strict=True)) for row in expected_tuples]
-    assert expected
-    assert_same_rows(parsed_rows(result), expected)
-
-
-def assert_feeds(result, served):
-    assert_rows(result, [row.values() for row in naive.feeds(served, result.columns)])
+def _served(data_dir, settings):
+    requests = naive.recorded_requests(load(data_dir, "gateway_requests"))
+    return naive.serve(requests, load(data_dir, "subscriber_actions"), settings)
 
 
-def test_encode_readings(spark, data_dir):
-    expected = [(r["reading_id"], naive.payload_members(*f)) for r, f in queued_requests(data_dir)]
-    assert_rows(formats.encode_readings(spark, data_dir), expected)
+def encode_readings(data_dir):
+    return [(r["reading_id"], naive.payload_members(*f)) for r, f in _queued_requests(data_dir)]
 
 
-def test_publish_messages(spark, data_dir):
-    expected = [
+def publish_messages(data_dir):
+    return [
         (r["reading_id"], r["queued_at"], f"sensors/{r['publisher_id']}", naive.payload_members(*f))
-        for r, f in queued_requests(data_dir)
+        for r, f in _queued_requests(data_dir)
     ]
-    assert_rows(formats.publish_messages(spark, data_dir), expected)
 
 
-def test_publish_readings(spark, data_dir):
+def publish_readings(data_dir):
     expected = []
-    for row, fields in queued_requests(data_dir):
+    for row, fields in _queued_requests(data_dir):
         members = naive.payload_members(*fields)
         read_back = dict(members).values() or [None] * 3
         header = row["reading_id"], row["queued_at"], "sensors/temperature"
         expected.append((*header, members, *read_back))
-    assert_rows(formats.publish_readings(spark, data_dir), expected)
+    return expected
 
 
-def test_encode_protobuf(spark, data_dir):
-    bodies = [(r["reading_id"], naive.encode_body(*f)) for r, f in queued_requests(data_dir)]
-    expected = [(reading_id, body.hex(), len(body)) for reading_id, body in bodies]
-    assert_rows(formats.encode_protobuf(spark, data_dir), expected)
+def encode_protobuf(data_dir):
+    bodies = [(r["reading_id"], naive.encode_body(*f)) for r, f in _queued_requests(data_dir)]
+    return [(reading_id, body.hex(), len(body)) for reading_id, body in bodies]
 
 
-def test_decode_protobuf(spark, data_dir):
+def decode_protobuf(data_dir):
     expected = []
     for row in load(data_dir, "wire_requests"):
         fields = naive.decode_body(row["body"])
         verdict = (None, *fields) if fields else ("malformed_protobuf", *[None] * 4)
         expected.append((row["seq"], *verdict))
-    assert_rows(formats.decode_protobuf(spark, data_dir), expected)
+    return expected
 
 
-def test_protobuf_to_json(spark, data_dir):
+def protobuf_to_json(data_dir):
     def converted(fields):
         if fields is None:
             return "malformed_protobuf", *[None] * 4
@@ -94,13 +84,12 @@ def test_protobuf_to_json(spark, data_dir):
         return None, *dict(members).values(), members
 
     captured = load(data_dir, "wire_requests")
-    expected = [(row["seq"], *converted(naive.decode_body(row["body"]))) for row in captured]
-    assert_rows(formats.protobuf_to_json(spark, data_dir), expected)
+    return [(row["seq"], *converted(naive.decode_body(row["body"]))) for row in captured]
 
 
-def test_export_protobuf_files(spark, data_dir):
+def export_protobuf_files(data_dir):
     groups = defaultdict(list)
-    for row, fields in queued_requests(data_dir):
+    for row, fields in _queued_requests(data_dir):
         groups[row["queued_at"].date(), fields[0]].append(fields)
     expected = []
     for key, requests in groups.items():
@@ -108,34 +97,33 @@ def test_export_protobuf_files(spark, data_dir):
         total = sum(size + math.ceil(size.bit_length() / 7) for size in sizes)
         seconds = [fields[2] for fields in requests]
         expected.append((*key, len(requests), total, min(seconds), max(seconds)))
-    assert_rows(formats.export_protobuf_files(spark, data_dir), expected)
+    return expected
 
 
-def test_encode_frames(spark, data_dir):
+def encode_frames(data_dir):
     expected = []
     for row in naive.recorded_requests(load(data_dir, "gateway_requests")):
         frame = naive.frame_members(*row["fields"])
         names = [*dict(frame), *dict(dict(frame).get("timestamp", ()))]
         expected.append((row["seq"], frame, None if frame == "" else ",".join(names)))
-    assert_rows(formats.encode_frames(spark, data_dir), expected)
+    return expected
 
 
-def test_encode_event_frames(spark, data_dir):
+def encode_event_frames(data_dir):
     keys, expected = ("event_id", "event_type", "props", "user_id", "value"), []
     for row in load(data_dir, "events"):
         encoded = math.isfinite(row["value"] or 0)
         frame = tuple((key, row[key]) for key in keys) if encoded else ""
         expected.append((row["event_id"], frame, encoded))
-    assert_rows(formats.encode_event_frames(spark, data_dir), expected)
+    return expected
 
 
-def test_merge_streams(spark, data_dir):
+def merge_streams(data_dir):
     header = ("source", "seq", "arrived_at", "gateway_id", "stream_id", "ingestor_id")
-    expected = [(*map(row.get, header), *row["fields"]) for row in merged_requests(data_dir)]
-    assert_rows(gateways.merge_streams(spark, data_dir), expected)
+    return [(*map(row.get, header), *row["fields"]) for row in _merged_requests(data_dir)]
 
 
-def test_wire_stream_endings(spark, data_dir):
+def wire_stream_endings(data_dir):
     captured, expected = naive.in_arrival_order(load(data_dir, "wire_requests")), []
     for stream, sent in grouped(captured, "gateway_id", "stream_id").items():
         bad = [row for row in sent if naive.decode_body(row["body"]) is None]
@@ -143,62 +131,56 @@ def test_wire_stream_endings(spark, data_dir):
         broken = (bad[0]["seq"], bad[0]["arrived_at"]) if bad else (None, None)
         counts = accepted, len(sent) - accepted - len(bad), len(bad)
         expected.append((*stream, sent[0]["arrived_at"], *broken, *counts))
-    assert_rows(gateways.wire_stream_endings(spark, data_dir), expected)
+    return expected
 
 
-@pytest.mark.parametrize(
-    ("query", "settings"),
-    [
-        (gateways.fan_out, RelaySettings(hub_capacity=10**9, subscriber_capacity=10**9)),
-        (gateways.write_feeds, RelaySettings()),
-    ],
-)
-def test_feeds_of_recorded_requests(spark, data_dir, query, settings):
-    requests = naive.recorded_requests(load(data_dir, "gateway_requests"))
-    served = naive.serve(requests, load(data_dir, "subscriber_actions"), settings)
-    assert_feeds(query(spark, data_dir), served)
+def fan_out(data_dir):
+    unlimited = RelaySettings(hub_capacity=10**9, subscriber_capacity=10**9)
+    return naive.feeds(_served(data_dir, unlimited), ["seq", "arrived_at"])
 
 
-def test_run_ingestion(spark, data_dir):
-    expected = [
+def write_feeds(data_dir):
+    return naive.feeds(_served(data_dir, RelaySettings()), ["frame_no", "seq", "arrived_at"])
+
+
+def run_ingestion(data_dir):
+    return [
         (r["seq"], r["ingestor_id"], r["arrived_at"], *f, naive.encode_body(*f).hex())
-        for r in ingested(data_dir)
+        for r in _ingested(data_dir)
         if (f := r.get("fields")) and r["outcome"] != "dropped"
     ]
-    assert_rows(streams.run_ingestion(spark, data_dir), expected)
 
 
-def test_run_gateway(spark, data_dir):
-    served = naive.serve(merged_requests(data_dir), load(data_dir, "subscriber_actions"))
-    assert_feeds(streams.run_gateway(spark, data_dir), served)
+def run_gateway(data_dir):
+    served = naive.serve(_merged_requests(data_dir), load(data_dir, "subscriber_actions"))
+    return naive.feeds(served, ["frame_no", "source", "seq", "arrived_at"])
 
 
-def test_run_relay(spark, data_dir):
-    assert_feeds(streams.run_relay(spark, data_dir), relayed(data_dir))
+def run_relay(data_dir):
+    return naive.feeds(_relayed(data_dir), ["seq", "arrived_at", *naive.FIELDS])
 
 
-def test_backfill_relay(spark, data_dir):
-    fates = {row["seq"]: (row["ingestor_id"], row["outcome"], 0) for row in ingested(data_dir)}
-    for row in relayed(data_dir):
+def backfill_relay(data_dir):
+    fates = {row["seq"]: (row["ingestor_id"], row["outcome"], 0) for row in _ingested(data_dir)}
+    for row in _relayed(data_dir):
         receivers = row["receivers"]
         outcome = "hub_dropped" if receivers is None else "delivered" if receivers else "unheard"
         fates[row["seq"]] = row["ingestor_id"], outcome, len(receivers or ())
     assert len({outcome for _, outcome, _ in fates.values()}) == 7
-    assert_rows(gateways.backfill_relay(spark, data_dir), [(seq, *f) for seq, f in fates.items()])
+    return [(seq, *f) for seq, f in fates.items()]
 
 
-def test_reconcile_hops(spark, data_dir):
-    sent = Counter((r["ingestor_id"], *r["fields"]) for r in ingested(data_dir) if "fields" in r)
-    received = Counter((r["ingestor_id"], *r["fields"]) for r in merged_requests(data_dir))
+def reconcile_hops(data_dir):
+    sent = Counter((r["ingestor_id"], *r["fields"]) for r in _ingested(data_dir) if "fields" in r)
+    received = Counter((r["ingestor_id"], *r["fields"]) for r in _merged_requests(data_dir))
     totals = defaultdict(lambda: np.zeros(5, int))
     for content in sent | received:
         m, r = sent[content], received[content]
         totals[content[:2]] += m, r, min(m, r), max(m - r, 0), max(r - m, 0)
-    expected = [(*key, *counts.tolist()) for key, counts in totals.items()]
-    assert_rows(fleet.reconcile_hops(spark, data_dir), expected)
+    return [(*key, *counts.tolist()) for key, counts in totals.items()]
 
 
-def test_clipped_baselines(spark, data_dir):
+def clipped_baselines(data_dir):
     expected = []
     for (sensor,), own in grouped(measurements(data_dir), "sensor").items():
         kept, clippings = [row["value"] for row in own], 0
@@ -211,10 +193,10 @@ def test_clipped_baselines(spark, data_dir):
             kept, clippings = inside, clippings + 1
         counts = len(kept), len(own) - len(kept), clippings
         expected.append((sensor, *counts, mean, spread, min(kept), max(kept)))
-    assert_rows(sensors.clipped_baselines(spark, data_dir), expected)
+    return expected
 
 
-def test_level_shifts(spark, data_dir):
+def level_shifts(data_dir):
     def squared_deviation(side):
         return statistics.pvariance(side) * len(side)
 
@@ -234,14 +216,13 @@ def test_level_shifts(spark, data_dir):
         hourly = sorted(grouped(own, "hour_start").items())
         means = [Fraction(statistics.fmean(r["value"] for r in inside)) for _, inside in hourly]
         expected += [(sensor, *cut) for cut in cuts([hour for (hour,), _ in hourly], means, 1)]
-    assert_rows(sensors.level_shifts(spark, data_dir), expected)
+    return expected
 
 
-def test_sensor_drift(spark, data_dir):
-    found = {row.pop("sensor"): row for row in rows(sensors.sensor_drift(spark, data_dir))}
+def sensor_drift(data_dir):
     week = timedelta(days=7)
     timely = [r for r in measurements(data_dir) if abs(r["taken_at"] - r["queued_at"]) <= week]
-    expected = {}
+    expected = []
     for (sensor,), own in grouped(timely, "sensor").items():
         times, y = [row["taken_at"] for row in own], np.array([row["value"] for row in own])
         if len({time.date() for time in times}) >= 3 and len({time.hour for time in times}) >= 12:
@@ -250,6 +231,5 @@ def test_sensor_drift(spark, data_dir):
             x = np.column_stack([t**0, t, np.sin(math.tau * t), np.cos(math.tau * t)])
             a, b, c, d = fit = np.linalg.lstsq(x, y)[0]
             rmse = np.sqrt(np.mean((y - x @ fit) ** 2))
-            expected[sensor] = pytest.approx([len(own), a, b, math.hypot(c, d), rmse], 1e-7, 1e-7)
-    assert expected
-    assert {sensor: list(row.values()) for sensor, row in found.items()} == expected
+            expected.append((sensor, len(own), a, b, math.hypot(c, d), rmse))
+    return expected
