@@ -48,6 +48,9 @@ def export_protobuf_files(readings: DataFrame, output: str, file_bytes: int = 64
         uri = storage.uri(folder)
         counts = records.mapInArrow(lambda rows: _write_files(rows, uri, file_bytes), "n bigint")
         written = counts.agg(F.expr("coalesce(sum(n), 0)")).first()[0]
+        # Task attempts that failed during this write have left their drafts behind.
+        for draft in storage.glob(folder, "queued_date=*/_part-*.attempt-*"):
+            storage.delete(f"{folder}/{draft}")
         if read_bodies(spark, folder).count() != written:
             raise RuntimeError(f"the files in {folder} do not hold the {written} records written")
 

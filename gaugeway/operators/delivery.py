@@ -13,7 +13,7 @@ from gaugeway.functions.timestamps import END_OF_TIME, period
 from gaugeway.operators.ordered import running
 from gaugeway.operators.quota import GATEWAY_WINDOW, arrival_order, with_window
 from gaugeway.operators.sessions import SUBSCRIBER
-from gaugeway.operators.skew import even_blocks, split_join
+from gaugeway.operators.skew import even_blocks, lookup_join, split_join
 from gaugeway.session import materialize
 from gaugeway.settings import DEFAULTS, RelaySettings
 
@@ -53,7 +53,10 @@ def session_windows(sessions: DataFrame, traffic: DataFrame, window: int) -> Dat
 def fan_out(
     frames: DataFrame, sessions: DataFrame, settings: RelaySettings = DEFAULTS
 ) -> DataFrame:
-    """Pair each frame with every ``subscriber_id`` connected to its gateway when it arrived."""
+    """Pair each frame with every ``subscriber_id`` connected to its gateway when it arrived.
+
+    No quota applies. On a stream, call this for each micro-batch.
+    """
     windowed = with_window(frames, settings)
     listeners = session_windows(
         sessions.select(*SUBSCRIBER, "start_at", "end_at"), windowed, settings.window
@@ -98,6 +101,7 @@ def plan_deliveries(
         .withColumns({"_skipped": F.expr(skipped), "_room": room})
         .selectExpr("* EXCEPT (_times)", f"bigint({reached} - _skipped) AS offered")
     )
+    # This orders one row per window of a session, however many frames it is offered.
     earlier = (
         "OVER (PARTITION BY gateway_id, subscriber_id ORDER BY window_start "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -214,15 +218,14 @@ def evict_slow_subscribers(
         .agg(F.expr("min(position) AS burst_start"), F.expr("max(position) AS burst_end"))
         .where(f"burst_start + {capacity} <= burst_end")
     )
-    evictions = (
-        session_windows(ranges, bursts, settings.window)
-        .join(bursts, GATEWAY_WINDOW)
+    overflows = (
+        split_join(session_windows(ranges, bursts, settings.window), bursts, GATEWAY_WINDOW)
         .selectExpr("*", f"greatest(first_offer, burst_start) + {capacity} AS position")
         .where("position <= least(last_offer, burst_end)")
         .groupBy(SUBSCRIBER)
         .agg(F.expr("min(position) AS position"))
-        .join(arrivals.drop("subscriber_id"), ["gateway_id", "position"])
     )
+    evictions = lookup_join(arrivals.drop("subscriber_id"), overflows, ["gateway_id", "position"])
     return ranges.join(evictions, SUBSCRIBER, "left").selectExpr(
         *SUBSCRIBER,
         "last_offer + 1 - first_offer AS offered",

@@ -49,6 +49,6 @@ def match_topics(topics: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def route_messages(messages: DataFrame, filters: DataFrame) -> DataFrame:
-    """Repeat each message for every matching subscription, with its ``filter_id`` and owner."""
+    """Repeat each message for every matching subscription, with its id and ``consumer``."""
     matches = match_topics(messages, split_filters(filters)[0])
     return lookup_join(messages, matches.drop("topic_filter"), ["topic"])

@@ -71,7 +71,9 @@ def stream_status_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gateway_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gateway's request count, rate and lag over sliding five-minute windows."""
     logs = {"requests": read_table(spark, data_dir, "gateway_requests")}
-    output = replay(metrics.start_gateway_metrics, logs, "arrived_at")
+    cores = spark.sparkContext.defaultParallelism
+    start = partial(metrics.start_gateway_metrics, state_partitions=cores)
+    output = replay(start, logs, "arrived_at")
     return metrics.gateway_metrics_table(spark, output).read().drop("settled")
 
 

@@ -123,13 +123,19 @@ def start_gateway_metrics(
     window_seconds: int = 300,
     slide_seconds: int = 60,
     lateness_seconds: int = DEFAULTS.lateness_seconds,
+    state_partitions: int | None = None,
     pacing: Pacing = BACKLOG,
 ) -> StreamJob:
     """Keep each gateway's request count, rate and lag current over sliding windows of arrival.
 
-    Windows are stored as they grow. Spark forgets one ``lateness_seconds`` after its end.
+    Windows are stored as they grow. Spark forgets one ``lateness_seconds`` after its end, and
+    ignores requests that come later still. The first start fixes the number of state stores, each
+    of which is saved in every batch: ``state_partitions``, or else the shuffle partitions.
     """
     require_locations(requests=requests, output=output, checkpoint=checkpoint)
+    if state_partitions:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
     table = gateway_metrics_table(spark, output)
     window = F.window("arrived_at", f"{window_seconds} seconds", f"{slide_seconds} seconds")
     stream = read_stream(spark, requests, "gateway_requests", **pacing.source_options())
