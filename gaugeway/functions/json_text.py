@@ -14,10 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gaugeway.functions.binding import let
 from gaugeway.functions.numbers import is_finite
 
-MAX_DEPTH = 1000
-
 # The tokens of RFC 8259.
 BLANKS = r"[ \t\n\r]*"
 UNESCAPED = r'[^"\\\x00-\x1f]*'
@@ -28,12 +27,12 @@ COLON = rf"{BLANKS}:{BLANKS}"
 LEAF = rf"(?:{STRING}|{NUMBER}|true|false|null|\{{{BLANKS}\}}|\[{BLANKS}\])"
 
 # The well-formed UTF-8 sequences of RFC 3629, with one character standing for each byte.
-_UTF8_SEQUENCE = (
+UTF8_SEQUENCE = (
     r"[\x00-\x7f]|[\xc2-\xdf][\x80-\xbf]"
     r"|(?:\xe0[\xa0-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]|\xed[\x80-\x9f])[\x80-\xbf]"
     r"|(?:\xf0[\x90-\xbf]|[\xf1-\xf3][\x80-\xbf]|\xf4[\x80-\x8f])[\x80-\xbf]{2}"
 )
-_NEXT_STRAY_BYTE = rf"\G((?:{_UTF8_SEQUENCE})*+)[\x80-\xff]"
+_NEXT_STRAY_BYTE = rf"\G((?:{UTF8_SEQUENCE})*+)[\x80-\xff]"
 
 _HIGH_HALF = r"u[dD][89abAB].."
 _LOW_HALF = r"u[dD][c-fC-F].."
@@ -49,12 +48,16 @@ def listed(item: str) -> str:
 
 _LEAF_MEMBERS = listed(f"{STRING}{COLON}{LEAF}")
 FLAT_CONTAINER = rf"(?:\{{{_LEAF_MEMBERS}\}}|\[{listed(LEAF)}\])"
-# Captures whole what must stay, the outermost bracket and strings, and of a container its brackets.
-_STRING_OR_FLAT_CONTAINER = (
-    rf'(\A{BLANKS}[\[{{]|"(?:[^"\\]+|\\(?s:.))*+"?)'
-    rf"|(\{{){_LEAF_MEMBERS}(\}})"
-    rf"|(\[){listed(LEAF)}(\])"
+
+# The grammar of a container, but for the rule that brackets match: leaves between commas, each
+# after any number of opening brackets and before any number of closing ones.
+_KEY = f"{STRING}{COLON}"
+_BRACKETED_LEAF = (
+    rf"(?:\[{BLANKS}+(?!\])|\{{{BLANKS}{_KEY})*+{LEAF}{BLANKS}(?:[\]}}]{BLANKS})*+"
 )
+_LEAF_SEQUENCE = rf"\A(?=[\[{{]){_BRACKETED_LEAF}(?:,{BLANKS}(?:{_KEY})?+{_BRACKETED_LEAF})*+\z"
+# A bracket or comma, with all that follows up to the next one.
+_PIECE = rf'[\[\]{{}},](?:{STRING}|[^"\[\]{{}},]+)*+'
 
 
 def utf8_text(payload: Column) -> Column:
@@ -71,25 +74,66 @@ def utf8_text(payload: Column) -> Column:
 def top_level(text: Column) -> Column:
     """``text`` without surrounding blanks and with its nested objects and arrays emptied.
 
-    Null unless ``text`` is exactly one well-formed JSON value, nested at most ``MAX_DEPTH`` deep.
-    Each step empties the innermost containers that are well-formed, until none is left.
+    Null unless ``text`` is exactly one well-formed JSON value. Depth is neither limited nor costly.
     """
 
-    def state(current: Column, earlier_length: Column) -> Column:
-        return F.struct(current.alias("text"), earlier_length.alias("earlier_length"))
+    def flattened(trimmed: Column) -> Column:
+        pieces = F.regexp_extract_all(trimmed, F.lit(_PIECE), 0)
+        nested = let(F.flatten(F.transform(pieces, _brackets)), _outermost)
+        is_flat = trimmed.rlike(rf"\A(?:{FLAT_CONTAINER}|{LEAF})\z")
+        return F.when(is_flat, trimmed).when(trimmed.rlike(_LEAF_SEQUENCE), nested)
+
+    return let(F.trim(text, F.lit(" \t\n\r")), flattened)
+
+
+def _brackets(piece: Column) -> Column:
+    """The brackets that a ``_PIECE`` stands for, with their text at the top level and just below.
+
+    A comma counts as closing and reopening an object if a key follows, and else an array. Whether
+    it stands in the right kind of container then shows in whether all brackets match.
+    """
+
+    def bracket(opens: bool, keyed: Column, top: Column, below: Column) -> Column:
+        fields = {"opens": F.lit(opens), "keyed": keyed, "top": top, "below": below}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    mark, nothing, has_key = piece.substr(1, 1), F.lit(""), piece.rlike(rf"\A,{BLANKS}{_KEY}")
+    comma = F.array(bracket(False, has_key, nothing, nothing), bracket(True, has_key, piece, nothing))
+    return (
+        F.when(mark == ",", comma)
+        .when(mark.isin("{", "["), F.array(bracket(True, mark == "{", piece, mark)))
+        .otherwise(F.array(bracket(False, mark == "}", piece, piece)))
+    )
+
+
+def _outermost(brackets: Column) -> Column:
+    """The text of the top level, if all ``brackets`` match.
+
+    A bracket's depth follows from its position and its number among those that face the same way.
+    Sorted by depth, the n-th opening bracket is the partner of the n-th closing one.
+    """
+    placed = F.transform(brackets, lambda own, at: F.struct(at.alias("at"), own.alias("own")))
+
+    def by_depth(opens: bool) -> Column:
+        def with_depth(entry: Column, nth: Column) -> Column:
+            depth = 2 * nth - entry.at + 1 if opens else entry.at - 2 * nth
+            return F.struct(depth.alias("depth"), entry.at.alias("at"), entry.own.alias("own"))
+
+        return F.sort_array(F.transform(F.filter(placed, lambda e: e.own.opens == opens), with_depth))
 
-    def step(before: Column, _: Column) -> Column:
-        length = F.octet_length(before["text"])
-        emptied = F.regexp_replace(before["text"], _STRING_OR_FLAT_CONTAINER, "$1$2$3$4$5")
-        return F.when(length == before["earlier_length"], before).otherwise(state(emptied, length))
+    def shown(entry: Column) -> Column:
+        text = F.when(entry.depth == 1, entry.own.top).when(entry.depth == 2, entry.own.below)
+        return F.struct(entry.at.alias("at"), text.alias("text"))
 
-    def if_flat(candidate: Column) -> Column:
-        return F.when(candidate.rlike(rf"\A(?:{FLAT_CONTAINER}|{LEAF})\z"), candidate)
+    def joined(sides: Column) -> Column:
+        opening, closing = sides[0], sides[1]
+        matched = (opening["own"]["keyed"] == closing["own"]["keyed"]) & (
+            F.array_min(closing["depth"]) > 0
+        )
+        texts = F.sort_array(F.transform(F.concat(opening, closing), shown))["text"]
+        return F.when(matched, F.array_join(texts, ""))
 
-    nested = F.regexp_count(text, F.lit(r"[\[{]")) - 1
-    steps = F.array_repeat(F.lit(0), F.least(nested, F.lit(MAX_DEPTH - 1)))
-    start = state(F.trim(text, F.lit(" \t\n\r")), F.lit(-1))
-    return F.coalesce(if_flat(text), F.aggregate(steps, start, step, lambda s: if_flat(s["text"])))
+    return let(F.array(by_depth(True), by_depth(False)), joined)
 
 
 def json_members(flat_object: Column) -> Column:

@@ -9,6 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeway.functions.binding import let
 from gaugeway.functions.json_text import (
     BLANKS,
     COLON,
@@ -115,10 +116,10 @@ def _decoding_steps(repair: MemberRepair | None) -> list[list[Column]]:
     def inspect(flat: Column) -> Column:
         members = json_members(F.when(flat.startswith("{"), flat))
         members = F.transform(members, lambda m: m.withField("name", payload_key(m["name"])))
-        return _let(F.transform(members, repair) if repair else members, lambda m: _judge(flat, m))
+        return let(F.transform(members, repair) if repair else members, lambda m: _judge(flat, m))
 
     is_plain = F.get(captures, 3) == "}"
-    inspected = _let(top_level(utf8_text(payload)), inspect)
+    inspected = let(top_level(utf8_text(payload)), inspect)
     findings = F.when(is_plain, _captured_fields(captures)).otherwise(inspected)
     return [
         [F.split(captured, "\n").alias("_captures")],
@@ -135,11 +136,6 @@ def _decoding_steps(repair: MemberRepair | None) -> list[list[Column]]:
     ]
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def _findings(error: Column | None = None, texts: list[Column] | None = None) -> Column:
     """A struct of a payload's error and the text of each of its ``PAYLOAD_KEYS``."""
     values = [error, *(texts or [None] * len(PAYLOAD_KEYS))]

@@ -1,11 +1,12 @@
 import math
 import random
+import time
 
 import pytest
 
 from gaugeway import RelaySettings, decode_readings, fill_defaults, filter_topic, split_invalid
-from gaugeway.functions.json_text import MAX_DEPTH
 from gaugeway.operators.routing import route_messages
+from gaugeway.reports.payloads import payload_field_census
 from tests.support import naive
 from tests.support.cases import ALL_PAYLOADS, INVALID_PAYLOADS, VALID_PAYLOADS
 from tests.support.tables import frame, message, payload, tuples, values
@@ -115,9 +116,47 @@ def test_huge_payloads_are_read_whole(spark):
     assert found[1:] == ["malformed_json", ("", 2.0, naive.UNSET, 0), "malformed_json"]
 
 
-def test_nesting_is_accepted_up_to_the_limit(spark):
-    nested = [b'{"x":' + b"[" * n + b"1" + b"]" * n + b"}" for n in (MAX_DEPTH - 1, MAX_DEPTH)]
-    assert decode(spark, nested) == [("", 0.0, naive.UNSET, 0), "malformed_json"]
+def nested(depth):
+    return b'{"value":2,"x":' + b'[0,{"k":' * depth + b"1" + b"}]" * depth + b"}"
+
+
+def test_nesting_has_no_limit(spark):
+    deep = [nested(1001), nested(10_000)]
+    broken = [nested(5000)[:-2] + b"}", nested(5000).replace(b"1}]", b"1]}")]
+    assert decode(spark, deep + broken) == [("", 2.0, naive.UNSET, 0)] * 2 + ["malformed_json"] * 2
+    census = payload_field_census(log_of(spark, deep + broken))
+    expected = [("value", "number", 2), ("x", "array", 2)]
+    assert tuples(census, "member_name", "json_type", "messages") == expected
+
+
+def test_time_does_not_grow_with_the_square_of_the_depth(spark):
+    def seconds(payloads):
+        started = time.perf_counter()
+        decode(spark, payloads)
+        return time.perf_counter() - started
+
+    shallow = b"[" + b",".join([nested(10)] * 3000) + b"]"
+    assert 10 * seconds([shallow]) > seconds([nested(30_000)])
+
+
+def test_any_arrangement_of_brackets_is_judged_like_a_parser_does(spark):
+    rng, pieces = random.Random(5), [b"[", b"]", b"{", b"}", b",", b'"k":', b"1", b'"],"', b" "]
+
+    def value(depth):
+        kind = rng.randrange(3) if depth else 0
+        items = [[b'"k":'] * (kind - 1) + value(depth - 1) for _ in range(kind and rng.randrange(4))]
+        inside = [token for item in items for token in (b",", *item)][1:]
+        return [[rng.choice([b"1", b'"],"'])], [b"[", *inside, b"]"], [b"{", *inside, b"}"]][kind]
+
+    payloads = []
+    for _ in range(20_000):
+        tokens = [b"{", b'"x":', *value(4), b",", b'"value":', b"3", b"}"]
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(tokens) + 1)
+            tokens[at : at + rng.randrange(2)] = rng.sample(pieces, rng.randrange(2))
+        payloads.append(b"".join(tokens))
+    found = zip(payloads, decode(spark, payloads), strict=True)
+    assert [(body, got) for body, got in found if got != naive.decode_payload(body)] == []
 
 
 def test_each_message_is_either_valid_or_rejected_with_its_bytes(spark):
