@@ -39,8 +39,20 @@ def _field(tag: int, content: str, omitted_if: str = "false") -> str:
 
 
 def double_bits(value: str) -> Column:
-    """The IEEE 754 bits of the double column ``value``, with one canonical NaN."""
-    return F.expr(f"bigint(reflect('java.lang.Double', 'doubleToLongBits', {value}))")
+    """The IEEE 754 bits of the double column ``value``, with one canonical NaN.
+
+    Scaling by a power of two is exact, and gives the significand. The logarithm only estimates that
+    power, from below; a significand that comes out a bit too long is halved.
+    """
+    power = f"greatest(floor(log2(abs({value})) - 1e-9), -1022)"
+    scaled = f"bigint(abs({value}) / pow(2, {power}) * {1 << 52}D)"
+    significand = f"least({scaled}, shiftright({scaled}, 1) + {1 << 52})"
+    magnitude = f"""CASE WHEN {value} = 0 THEN 0
+        WHEN abs({value}) = double('inf') THEN {0x7FF << 52}
+        ELSE shiftleft({power} + 1022, 52) + {significand} END"""
+    is_negative = f"{value} < 0 OR {value} = 0 AND pow({value}, -1) < 0"
+    sign = f"shiftleft(bigint({is_negative}), 63)"
+    return F.expr(f"if(isnan({value}), {0x7FF8 << 48}, {sign} | {magnitude})")
 
 
 def time_message(seconds: str, nanos: str) -> Column:

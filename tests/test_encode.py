@@ -2,6 +2,8 @@ import math
 import random
 import struct
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from gaugeway import (
@@ -12,6 +14,7 @@ from gaugeway import (
     encode_protobuf,
     encode_readings,
 )
+from gaugeway.functions.protobuf import double_bits
 from gaugeway.jobs.frame_files import read_frame_files, write_frame_files
 from gaugeway.sources.schemas import READING
 from tests.support import naive
@@ -131,3 +134,12 @@ def test_corrupted_bodies_are_judged_as_the_protobuf_runtime_does(spark):
 def test_any_record_or_map_becomes_a_frame(spark, event, frame):
     events = spark.sql(f"SELECT {event} AS event")
     assert values(encode_frames(events, column="event"), "frame") == [frame]
+
+
+def test_the_bits_of_any_double_are_exact(spark):
+    rng = random.Random(1)
+    edges = [(power << 52) + step for power in range(2047) for step in (0, 1, 2**52 - 1)]
+    magnitudes = [*edges, 0x7FF << 52, *(rng.randrange(0x7FF << 52) for _ in range(20_000))]
+    bits = np.array([*magnitudes, *(number - 2**63 for number in magnitudes), 0x7FF8 << 48])
+    doubles = spark.createDataFrame(pa.table({"bits": bits, "value": bits.view(np.float64)}))
+    assert doubles.where(double_bits("value") != doubles.bits).isEmpty()
