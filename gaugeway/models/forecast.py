@@ -11,7 +11,6 @@ from gaugeway.functions.timestamps import HOUR, period
 from gaugeway.series.readings import distinct_measurements
 from gaugeway.session import materialize
 
-_MEMORY_HOURS = 28 * 24
 _LEVEL_HOURS = 24
 
 
@@ -19,8 +18,9 @@ def forecast_readings(readings: DataFrame, cutoff: datetime, min_readings: int =
     """The 24 hours from ``cutoff``: ``forecast``, the plain mean as ``baseline``, and ``actual``.
 
     The forecast is the sensor's recent level, moved along its daily trend, plus its usual offset at
-    that hour of the day. All three are medians, so spikes and stuck spells do not bend them. Only
-    readings both taken and queued before the cut-off, which is a whole hour, are learned from.
+    that hour of the day. All three are medians, so spikes and stuck spells do not bend them. Trend
+    and offsets are learned from all readings that were both taken and queued before the cut-off,
+    which is a whole hour, and the level from the last 24 hours of those.
     """
     first_hour, rest = divmod(int(cutoff.timestamp()), 3600)
     if rest or cutoff.tzinfo is None:
@@ -66,7 +66,6 @@ def _daily_patterns(hourly: DataFrame) -> DataFrame:
             "pmod(hour, 24) AS hour_of_day",
             "row_number() OVER (PARTITION BY sensor ORDER BY hour DESC) AS age",
         )
-        .withColumn("typical", F.expr(f"if(age <= {_MEMORY_HOURS}, typical, NULL)"))
         .selectExpr("*", f"median(typical) {same_day} AS day_level")
         .selectExpr(
             "*",

@@ -12,7 +12,8 @@ from gaugeway.operators.quantiles import exact_median
 from gaugeway.series.readings import distinct_measurements
 from gaugeway.session import materialize
 
-_ATTEMPTS = 10
+MAX_STARTS = 10
+MAX_STEPS = 10_000
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
@@ -52,14 +53,18 @@ def cluster_daily_profiles(readings: DataFrame, clusters: int = 4) -> DataFrame:
 
 
 def _label(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Run k-means to its fixed point, starting afresh whenever a cluster ends up empty."""
+    """Run k-means to its fixed point, starting afresh whenever a cluster ends up empty.
+
+    If ``MAX_STARTS`` of ``MAX_STEPS`` each do not get there, that is an error.
+    """
     k = profiles.select("profile").distinct().limit(clusters).count()
     if k < 2:
         return profiles.withColumn("label", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(predictionCol="label", k=k, tol=0.0, maxIter=300)
-    for attempt in range(_ATTEMPTS):
+    k_means = KMeans(predictionCol="label", k=k, tol=0.0, maxIter=MAX_STEPS)
+    for attempt in range(MAX_STARTS):
         model = k_means.setSeed(attempt).setInitSteps(2 + attempt).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            break
-    return model.transform(points)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if filled == k and model.summary.numIter < MAX_STEPS:
+            return model.transform(points)
+    raise RuntimeError(f"k-means did not converge on {k} clusters in {MAX_STARTS} starts")

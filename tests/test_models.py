@@ -16,6 +16,7 @@ from gaugeway.models.profiles import cluster_daily_profiles
 from gaugeway.plans import learning, sql
 from tests.support.tables import (
     assert_same_rows,
+    at,
     frame,
     grouped,
     load,
@@ -64,6 +65,23 @@ def test_forecasts_ignore_readings_from_after_the_cutoff(spark, awkward_dir):
     assert_same_rows(rows(with_all), rows(with_known))
 
 
+def test_the_oldest_of_sixty_days_shape_the_forecast(spark):
+    def at_noon(old_peak):
+        levels = [old_peak if hour % 24 == 12 and hour < 31 * 24 else 0.0 for hour in range(60 * 24)]
+        queued = [reading(hour, hour * 3600, level) for hour, level in enumerate(levels)]
+        found = forecast_readings(frame(spark, "sensor_readings", queued), at(60 * 86_400))
+        return tuples(found, "hour_start", "forecast")[12][1]
+
+    assert (at_noon(0.0), at_noon(8.0)) == (0, 8)
+
+
+def test_k_means_never_returns_an_unconverged_model(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("gaugeway.models.profiles.MAX_STEPS", 1)
+    monkeypatch.setattr("gaugeway.models.profiles.MAX_STARTS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        cluster_daily_profiles(read_table(spark, sample_dir, "sensor_readings"))
+
+
 def test_fault_scores_rank_held_out_verdicts(spark, large_sample_dir):
     scored = rows(learning.classify_faulty_sensors(spark, large_sample_dir))
     faulty, sound = ([r["score"] for r in scored if r["faulty"] is v] for v in (True, False))
