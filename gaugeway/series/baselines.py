@@ -6,7 +6,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeway.operators.skew import salted, split_join
@@ -34,9 +34,9 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, tail: int = 128)
     """Remove values over ``sigmas`` deviations from their sensor's mean until none is left.
 
     Clipping eats into a sensor's values from both ends, so only the extremes are needed one by one.
-    A pass keeps the ``tail`` lowest and highest values of each salted slice of a sensor, condenses
-    the rest to their moments, and clips that bounded summary as often as it can. Only a sensor
-    whose limits move into the condensed part needs a further pass, over what is left of it.
+    A pass keeps a sensor's ``tail`` lowest and highest values, condenses the rest to their moments,
+    and clips that bounded summary as often as it can. Only a sensor whose limits move into the
+    condensed part needs a further pass, over what is left of it.
     """
 
     @F.arrow_udf(_OUTCOME_DDL)
@@ -45,45 +45,66 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, tail: int = 128)
         return pa.array([_clip(*cells, sigmas) for cells in columns], pa.struct(_OUTCOME))
 
     values = distinct_measurements(readings).select("sensor", "reading_id", "value")
-    remaining = values.selectExpr("*", "bigint(NULL) AS readings", "0 AS earlier_rounds")
-    passes = []
+    remaining, passes = values, []
     while True:
-        outcome = materialize(
-            _summaries(remaining, tail)
-            .select("sensor", "readings", "earlier_rounds", clip("cells").alias("outcome"))
-            .select("sensor", "readings", "earlier_rounds", "outcome.*")
-            .withColumn("rounds", F.expr("earlier_rounds + rounds"))
-        )
-        passes.append(outcome.where("settled"))
-        unsettled = outcome.where("NOT settled")
+        summaries = summarize_tails(remaining, tail).withColumn("outcome", clip("cells"))
+        passes.append(materialize(summaries.select("sensor", "readings", "outcome.*")))
+        unsettled = passes[-1].where("NOT settled").select("sensor", "low_value", "high_value")
         if unsettled.isEmpty():
             break
-        limits = ["low_value", "high_value"]
-        progress = unsettled.selectExpr("sensor", "readings", "rounds AS earlier_rounds", *limits)
-        remaining = split_join(values, progress, ["sensor"])
+        remaining = split_join(values, unsettled, ["sensor"])
         remaining = remaining.where("value BETWEEN low_value AND high_value")
 
-    statistics = ["rounds", "baseline", "spread", "low_value", "high_value"]
-    settled = reduce(DataFrame.union, passes)
-    return settled.selectExpr("sensor", "kept", "readings - kept AS removed", *statistics)
-
+    def final(name: str) -> Column:
+        return F.expr(f"max({name}) FILTER (WHERE settled)").alias(name)
 
-def _summaries(values: DataFrame, tail: int) -> DataFrame:
-    """Per sensor, ``cells`` of moments: one for each extreme value and one for all the others."""
-    in_slice = Window.partitionBy("sensor", "_slice").orderBy("value")
-    is_extreme = F.lag("value", tail).over(in_slice).isNull()
-    is_extreme |= F.lead("value", tail).over(in_slice).isNull()
-    progress = ["sensor", "readings", "earlier_rounds"]
-    moments = """struct(count(*) AS n, coalesce(extreme, avg(value)) AS mean,
-        var_pop(value) * count(*) AS m2, min(value) AS low, max(value) AS high) AS cell"""
     return (
+        reduce(DataFrame.union, passes)
+        .groupBy("sensor")
+        .agg(
+            final("kept"),
+            F.expr("max(readings) - max(kept) AS removed"),
+            F.expr("int(sum(rounds)) AS rounds"),
+            *map(final, ["baseline", "spread", "low_value", "high_value"]),
+        )
+    )
+
+
+def summarize_tails(values: DataFrame, tail: int) -> DataFrame:
+    """Per sensor, at most ``2 * tail + 1`` ``cells`` of moments: each extreme value, and the rest.
+
+    The extremes of salted slices are found first, and then the extremes among those.
+    """
+
+    def if_extreme(value: str, *partition: str | Column) -> Column:
+        ordered = Window.partitionBy(*partition).orderBy(value)
+        at_edge = F.lag(value, tail).over(ordered).isNull() | F.lead(value, tail).over(ordered).isNull()
+        return F.when(at_edge, F.col(value))
+
+    candidates = (
         salted(values, ["sensor"], by=["reading_id"])
-        .withColumn("extreme", F.when(is_extreme, F.col("value")))
-        .groupBy(*progress, "extreme")
-        .agg(F.expr(moments))
-        .groupBy(progress)
-        .agg(F.expr("collect_list(cell) AS cells"), F.expr("sum(cell.n) AS n"))
-        .withColumn("readings", F.expr("coalesce(readings, n)"))
+        .withColumn("extreme", if_extreme("value", "sensor", "_slice"))
+        .groupBy("sensor", "extreme")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("avg(value) AS mean"),
+            F.expr("var_pop(value) * count(*) AS m2"),
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
+        )
+    )
+    in_cell = "OVER (PARTITION BY sensor, extreme)"
+    pooled = """struct(sum(n) AS n, coalesce(extreme, max(pooled)) AS mean,
+        nvl2(extreme, 0, sum(m2 + n * (mean - pooled) * (mean - pooled))) AS m2,
+        min(low) AS low, max(high) AS high) AS cell"""
+    return (
+        candidates.repartition("sensor")
+        .withColumn("extreme", if_extreme("extreme", "sensor", F.isnull("extreme")))
+        .selectExpr("*", f"sum(n * mean) {in_cell} / sum(n) {in_cell} AS pooled")
+        .groupBy("sensor", "extreme")
+        .agg(F.expr(pooled))
+        .groupBy("sensor")
+        .agg(F.expr("collect_list(cell) AS cells"), F.expr("sum(cell.n) AS readings"))
     )
 
 

@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.functions.timestamps import DAY, HOUR, MINUTE, elapsed, period
+from gaugeway.functions.timestamps import DAY, HOUR, elapsed, period
 from gaugeway.operators.ordered import runs
 from gaugeway.operators.skew import even_blocks, lookup_join
-from gaugeway.series.readings import TAKEN_ORDER, distinct_measurements
+from gaugeway.series.readings import TAKEN_ORDER, distinct_measurements, measurements
 
-# The most blocks into which one lookback of a busy sensor is cut. It divides a minute evenly.
-_MAX_BLOCKS = 256
+_LOOKBACK = ["sensor", "lookback"]
+_TIMELINE = ["phase", "turn"]
 
 
 def stuck_sensors(readings: DataFrame, min_readings: int = 6, min_span: int = HOUR) -> DataFrame:
@@ -41,49 +41,38 @@ def detect_spikes(
 ) -> DataFrame:
     """The readings over ``sigmas`` standard deviations from their sensor's previous ``lookback``.
 
-    A sliding window would put a sensor in one task and rescan a day for every reading. Instead, a
-    history is pooled from three parts: the head of the reading's own block of time, the tail of the
-    block ``lookback`` earlier, and summaries of the whole blocks between. A block is as long as the
-    lookback, and is halved for a busy sensor until it has about ``block_rows``. Nothing is ever
-    subtracted, so an extreme value leaves no rounding error behind once it is out of the history.
+    A sliding window would put a sensor in one task and rescan a day for every reading. Instead, time
+    is cut into periods as long as the lookback, and a history is pooled from the head of its own
+    period and the tail of the one before. The periods of a sensor that ever has over ``block_rows``
+    readings in one are cut into blocks of equal row counts, which exchange their moments. Nothing
+    is ever subtracted, so an extreme value leaves no rounding error once it is out of the history.
     """
-    if lookback % MINUTE:
-        raise ValueError("lookback must be whole minutes")
-    short_blocks = _short_blocks(readings, lookback, block_rows)
-    points = (
-        lookup_join(distinct_measurements(readings), short_blocks, ["sensor"], "left")
-        .selectExpr("*", "unix_micros(taken_at) AS t")
-        .selectExpr("*", f"t - pmod(t, coalesce(block_length, {lookback})) AS block")
-    )
-    between = Window.partitionBy("sensor").orderBy("block").rangeBetween(1 - lookback, -1)
-    merge = f"(a, b) -> struct({', '.join(_pooled('a', 'b'))})"
-    middles = (
-        points.where("block_length IS NOT NULL")
-        .groupBy("sensor", "block")
-        .agg(F.expr(f"{_moments('value')} AS own"))
-        .withColumn("parts", F.collect_list("own").over(between))
-        .selectExpr("sensor", "block", f"aggregate(parts, if(false, own, NULL), {merge}) AS middle")
-    )
-
-    # Each reading also appears as an echo, one lookback later, where histories stop including it.
-    echoed = f"""stack(2, block, t, value, double(NULL),
-        block + {lookback}, t + {lookback}, double(NULL), value) AS (block, t, value, echo)"""
-    in_block = "PARTITION BY sensor, block ORDER BY t"
-    head = _moments("value", f"OVER ({in_block} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
-    tail = _moments("echo", f"OVER ({in_block} DESC)")
+    crowded = readings.groupBy("sensor", period("taken_at", lookback)).count()
+    busy = crowded.where(f"count > {block_rows}").selectExpr("sensor", "true AS busy").distinct()
+    marked = lookup_join(measurements(readings), busy, ["sensor"], "left")
+    block = even_blocks(_timeline(marked.where("busy"), lookback), _TIMELINE)
+    timeline = _timeline(distinct_measurements(marked, "busy"), lookback)
+    blocked = timeline.withColumn("block", F.when(F.col("busy"), block).otherwise(0))
+
+    def frame(direction: str) -> str:
+        order = ", ".join(f"{column} {direction}" for column in _TIMELINE)
+        return f"OVER (PARTITION BY sensor, lookback, block ORDER BY {order})"
+
+    history = _pooled("earlier_blocks", "head", "tail", "later_blocks")
     z_score = "try_divide(value - mean, sqrt(try_divide(m2, n - 1)))"
     return (
-        points.selectExpr("reading_id", "sensor", echoed)
-        .join(middles, ["sensor", "block"], "left")
-        .selectExpr("*", f"{tail} AS tail")
-        .where("value IS NOT NULL")
-        .selectExpr("*", f"{head} AS head")
-        .selectExpr("*", f"inline(array(struct({', '.join(_pooled('tail', 'middle', 'head'))})))")
+        blocked.repartition(*_LOOKBACK, "block")
+        .join(_other_blocks(blocked.where("busy")), [*_LOOKBACK, "block"], "left")
+        .selectExpr("*", f"{_moments('leaving', frame('DESC'))} AS tail")
+        .where("leaving IS NULL")
+        .selectExpr("*", f"{_moments('entering', frame('ASC'))} AS head")
+        .where("entering IS NULL")
+        .selectExpr("*", f"inline(array(struct({', '.join(history)})))")
         .where(f"n >= {min_history} AND low < high AND abs({z_score}) > {sigmas}")
         .selectExpr(
             "reading_id",
             "sensor",
-            "timestamp_micros(t) AS taken_at",
+            "taken_at",
             "value",
             "n AS history",
             "mean AS history_mean",
@@ -92,16 +81,45 @@ def detect_spikes(
     )
 
 
-def _short_blocks(readings: DataFrame, lookback: int, block_rows: int) -> DataFrame:
-    """The ``block_length`` of each sensor that has over ``block_rows`` readings in a lookback."""
-    blocks = f"least(pow(2, ceil(log2(max(count) / {block_rows}))), {_MAX_BLOCKS})"
-    return (
-        readings.groupBy("sensor", period("taken_at", lookback))
-        .count()
-        .where(f"count > {block_rows}")
-        .groupBy("sensor")
-        .agg(F.expr(f"{lookback} div bigint({blocks}) AS block_length"))
+def _timeline(points: DataFrame, lookback: int) -> DataFrame:
+    """Three rows per reading: it is judged, then ``entering`` histories, and later ``leaving`` them.
+
+    At one instant, all are judged before any enters or leaves, so even an instant can be cut.
+    """
+    moments = "stack(3, 0, 0L, NULL, NULL, 0, 1L, value, NULL, 1, 1L, NULL, value)"
+    return points.selectExpr("*", f"{moments} AS (later, turn, entering, leaving)").withColumns(
+        {
+            "lookback": period("taken_at", lookback) + F.col("later"),
+            "phase": F.expr(f"timestamp_micros(pmod(unix_micros(taken_at), {lookback}))"),
+            "turn": F.expr("shiftleft(turn, 32) + hash(reading_id)"),
+        }
+    )
+
+
+def _other_blocks(blocked: DataFrame) -> DataFrame:
+    """Per block, the moments of what enters in ``earlier_blocks`` and leaves in ``later_blocks``."""
+
+    def pool_others(blocks: DataFrame, own: str, direction: str) -> DataFrame:
+        over = (
+            f"OVER (PARTITION BY sensor, lookback ORDER BY block {direction} "
+            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        )
+        # What a block adds to the squared deviations of all that come before it.
+        gain = f"{own}.m2 + coalesce(pow({own}.mean - mean, 2) * {own}.n * try_divide(n, {own}.n + n), 0)"
+        others = f"""struct(n, mean, sum({gain}) {over} AS m2,
+            min({own}.low) {over} AS low, max({own}.high) {over} AS high)"""
+        return (
+            blocks.withColumn("n", F.expr(f"sum({own}.n) {over}"))
+            .withColumn("mean", F.expr(f"try_divide(sum({own}.mean * {own}.n) {over}, n)"))
+            .withColumn(own, F.expr(others))
+            .drop("n", "mean")
+        )
+
+    blocks = blocked.groupBy(*_LOOKBACK, "block").agg(
+        F.expr(f"{_moments('entering')} AS earlier_blocks"),
+        F.expr(f"{_moments('leaving')} AS later_blocks"),
     )
+    return pool_others(pool_others(blocks, "earlier_blocks", "ASC"), "later_blocks", "DESC")
 
 
 def _moments(column: str, over: str = "") -> str:

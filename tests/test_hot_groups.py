@@ -16,7 +16,7 @@ from gaugeway.operators.quota import take_slots
 from gaugeway.operators.skew import even_blocks, lookup_join, split_join
 from gaugeway.plans.folder import DataFolder
 from gaugeway.reports.latency import clock_offsets
-from gaugeway.series.baselines import clipped_baselines
+from gaugeway.series.baselines import clipped_baselines, summarize_tails
 from gaugeway.series.correlations import sensor_correlations
 from gaugeway.series.faults import detect_spikes
 from tests.support.tables import assert_same_rows, grouped, rows, tuples
@@ -165,6 +165,29 @@ def test_sensor_analyses_do_not_depend_on_how_work_is_split(
     assert_same_rows(rows(analysis(readings, **finely_split)), rows(analysis(readings)))
 
 
+@pytest.fixture
+def hot_sensor(spark):
+    """One sensor whose readings all fall into two instants."""
+    return spark.range(20_000).selectExpr(
+        "id AS reading_id",
+        "'hot' AS sensor",
+        "timestamp_micros(id % 2) AS taken_at",
+        "id % 2 * 1000 + id / 20000 AS value",
+    )
+
+
+def test_a_hot_sensor_is_clipped_from_a_summary_of_bounded_size(hot_sensor):
+    summary = summarize_tails(hot_sensor, tail=16).selectExpr("size(cells)", "readings")
+    assert tuple(summary.first()) == (2 * 16 + 1, 20_000)
+
+
+def test_no_task_judges_a_whole_burst_of_one_sensor(hot_sensor, uncoalesced, configure):
+    configure("spark.sql.shuffle.partitions", 32)
+    spikes = detect_spikes(hot_sensor, block_rows=100).checkpoint()
+    assert tuples(spikes.groupBy("history").count()) == [(10_000, 10_000)]
+    assert max(tuples(spikes.groupBy(F.spark_partition_id()).count(), "count"))[0] < 10_000 / 3
+
+
 def test_clock_offsets_are_the_same_for_large_groups(spark, awkward_dir):
     requests = DataFolder(spark, awkward_dir).requests()
     bracketed = clock_offsets(requests, passes=2, small_group=0)
