@@ -1,8 +1,8 @@
 """Readings that never reached a gateway, found with a Bloom filter of those that did.
 
-Spark's own Bloom filter is one object that must fit in one process. This one is a table of 64-bit
-words, built by an aggregation and probed by a join, so it grows with the cluster. All bits of a
-reading lie in one word, which makes a probe a single lookup.
+Spark's own Bloom filter is one object that must fit in one process. This one is a table of 4 KiB
+shards, built by an aggregation, so it grows with the cluster. All bits of a reading lie in one
+shard, which makes a probe a single lookup.
 """
 
 from __future__ import annotations
@@ -11,47 +11,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.functions.numbers import unsigned_zero
+from gaugeway.operators.skew import lookup_join
 from gaugeway.sources.versioned import VersionedTable
 
-# Four bytes per request, for about two false matches in ten thousand.
-REQUESTS_PER_WORD = 2
-BITS_PER_REQUEST = 8
+# These give about three false matches in a thousand.
+BITS_PER_REQUEST = 12
+PROBES = 8
+_SHARD_BITS = 32_768
 
 
 def received_filter_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, "word bigint, bits bigint, words bigint")
+    return VersionedTable(spark, path, "shard bigint, bits binary, shards bigint")
 
 
 def summarize_received(requests: DataFrame, expected: int) -> DataFrame:
-    """The non-empty words of a filter that is sized for ``expected`` requests."""
-    words = expected // REQUESTS_PER_WORD + 1
+    """The non-empty shards of a filter that is sized for ``expected`` requests."""
+    shards = expected * BITS_PER_REQUEST // _SHARD_BITS + 1
+    # Eight bytes per request are shuffled, rather than a nearly empty shard per task.
+    digests = _located(requests.where("seconds IS NOT NULL"), shards).select("shard", "digest")
     return (
-        requests.where("seconds IS NOT NULL")
-        .withColumns(_position(words))
-        .groupBy("word")
-        .agg(F.expr("bit_or(mask) AS bits"))
-        .withColumn("words", F.lit(words))
+        digests.distinct()
+        .repartition("shard")
+        .select("shard", F.explode(F.array(*_places())).alias("place"))
+        .groupBy("shard")
+        .agg(F.bitmap_construct_agg("place").alias("bits"))
+        .withColumn("shards", F.lit(shards))
     )
 
 
 def lost_readings(readings: DataFrame, summary: DataFrame) -> DataFrame:
-    """The readings that ``summary`` proves were never received. It may miss a few lost ones."""
+    """The readings that ``summary`` proves were never received. It may miss a few lost ones.
+
+    Up to some 16 million requests, the summary is broadcast and the readings are not shuffled.
+    """
+
+    def is_set(place: Column) -> Column:
+        byte = F.substring("bits", F.shiftright(place, 3).cast("int") + 1, 1)
+        return F.getbit(F.ascii(F.decode(byte, "ISO-8859-1")), (place % 8).cast("int"))
+
     sample = summary.first()
-    return (
-        readings.withColumns(_position(sample["words"] if sample else 1))
-        .join(summary, "word", "left")
-        .where("coalesce(bits, 0) & mask != mask")
-        .select(readings.columns)
-    )
+    probed = lookup_join(_located(readings, sample.shards if sample else 1), summary, ["shard"], "left")
+    return probed.where(~F.least(*map(is_set, _places())).eqNullSafe(1)).select(readings.columns)
 
 
-def _position(words: int) -> dict[str, Column]:
-    """The ``word`` and the ``mask`` of bits for each row's content."""
+def _located(rows: DataFrame, shards: int) -> DataFrame:
     digest = F.xxhash64("sensor", unsigned_zero("value"), "seconds", "nanos")
-    places = (f"int((xxhash64(digest) >> {6 * i}) & 63)" for i in range(BITS_PER_REQUEST))
-    bits = (f"shiftleft(1L, {place})" for place in places)
-    return {
-        "digest": digest,
-        "word": F.expr(f"pmod(digest, {words})"),
-        "mask": F.expr(" | ".join(bits)),
-    }
+    return rows.withColumn("digest", digest).withColumn("shard", F.pmod("digest", F.lit(shards)))
+
+
+def _places() -> list[Column]:
+    return [F.expr(f"pmod(xxhash64(digest, {probe}), {_SHARD_BITS})") for probe in range(PROBES)]

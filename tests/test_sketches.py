@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 from gaugeway.plans import fleet, sql, streams
-from gaugeway.sketches import heavy_topics
+from gaugeway.sketches import heavy_topics, lost_readings
 from tests.support import naive
 from tests.support.tables import load, run_sql, tuples
 
@@ -54,6 +54,15 @@ def test_lost_readings(spark, data_dir):
     assert set(found) <= lost
 
 
+def test_the_summary_of_received_requests_takes_under_two_bytes_for_each(spark):
+    readings = spark.range(400_000).selectExpr("'s' sensor", "0D value", "id seconds", "0 nanos")
+    summary = lost_readings.summarize_received(readings.where("seconds % 2 = 0"), 200_000)
+    assert summary.selectExpr("sum(length(bits))").first()[0] < 1.6 * 200_000
+    lost = lost_readings.lost_readings(readings, summary).selectExpr("seconds % 2 AS is_odd")
+    ((is_odd, count),) = tuples(lost.groupBy("is_odd").count())
+    assert is_odd and count > 0.99 * 200_000
+
+
 def test_heavy_topics(spark, data_dir):
     exact = Counter(row["topic"] for row in load(data_dir, "broker_messages"))
     found = tuples(streams.approx_heavy_topics(spark, data_dir))
