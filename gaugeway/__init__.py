@@ -30,6 +30,8 @@ from gaugeway.session import get_session
 from gaugeway.settings import RelaySettings
 from gaugeway.sources.inputs import read_messages, read_table
 from gaugeway.sources.outputs import publish_messages, read_feed, write_feeds
+from gaugeway.streaming.broadcast import as_events, start_broadcast, start_hub
+from gaugeway.streaming.forwarder import start_forwarder
 from gaugeway.streaming.gateway import start_gateway
 from gaugeway.streaming.ingestion import start_ingestion
 from gaugeway.streaming.publisher import start_publisher
@@ -40,6 +42,7 @@ __all__ = [
     "Pacing",
     "RelaySettings",
     "StreamJob",
+    "as_events",
     "backfill_relay",
     "decode_frames",
     "decode_protobuf",
@@ -62,7 +65,10 @@ __all__ = [
     "shed_hub_load",
     "shed_load",
     "split_invalid",
+    "start_broadcast",
+    "start_forwarder",
     "start_gateway",
+    "start_hub",
     "start_ingestion",
     "start_publisher",
     "start_relay",

@@ -13,13 +13,24 @@ from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeway.jobs import archive, backfill, forwarding, message_log, protobuf_files, rollups
+from gaugeway.jobs import (
+    archive,
+    backfill,
+    compression,
+    forwarding,
+    message_log,
+    protobuf_files,
+    retraction,
+    rollups,
+    route_history,
+)
 from gaugeway.plans.catalog import QUERIES
 from gaugeway.session import get_session
 from gaugeway.sketches.heavy_topics import start_heavy_topics
 from gaugeway.sources.inputs import read_checked
 from gaugeway.streaming.alerts import start_range_alerts, start_silence_alerts
-from gaugeway.streaming.gateway import start_gateway
+from gaugeway.streaming.broadcast import start_broadcast
+from gaugeway.streaming.gateway import Logs, start_gateway
 from gaugeway.streaming.hourly import start_close_hours
 from gaugeway.streaming.ingestion import start_ingestion
 from gaugeway.streaming.matching import start_dedup, start_hop_latency
@@ -34,6 +45,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "ingest": start_ingestion,
     "gateway": start_gateway,
     "relay": start_relay,
+    "broadcast": start_broadcast,
     "backfill": backfill.backfill_relay,
     "load-files": message_log.load_message_files,
     "route": message_log.route_topic_filters,
@@ -45,6 +57,10 @@ JOBS: dict[str, Callable[..., Any]] = {
     "retry-sends": forwarding.retry_failed_sends,
     "upsert-latest": rollups.upsert_latest_readings,
     "merge-rollup": rollups.merge_hourly_rollup,
+    "store-readings": retraction.store_readings,
+    "apply-verdicts": retraction.apply_verdicts,
+    "route-history": route_history.merge_route_history,
+    "compress": compression.compress_readings,
     "status-counters": start_status_counters,
     "gateway-metrics": start_gateway_metrics,
     "sessions": start_subscriber_sessions,
@@ -61,6 +77,8 @@ _INPUT_TABLES = {
     "messages": "broker_messages",
     "wire_requests": "wire_requests",
     "readings": "sensor_readings",
+    "requests": "gateway_requests",
+    "inspections": "sensor_inspections",
     "filters": "topic_filters",
     "outages": "link_outages",
 }
@@ -132,6 +150,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable[..., Any])
         flag, kind = f"--{name.replace('_', '-')}", (*get_args(hints[name]), hints[name])[0]
         if is_dataclass(kind):
             _add_options(parser, kind)
+        elif hints[name] == Logs:
+            parser.add_argument(flag, type=_logs, metavar="PATH | NAME=PATH,...")
         elif kind is bool:
             parser.add_argument(flag, action="store_true")
         elif parameter.default is not parameter.empty:
@@ -141,6 +161,12 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable[..., Any])
             parser.add_argument(flag, required=True, metavar="PATH")
 
 
+def _logs(option: str) -> Logs:
+    if not option.partition("=")[0].isidentifier() or "=" not in option:
+        return option
+    return dict(entry.split("=", 1) for entry in option.split(","))
+
+
 def _call(function: Callable[..., Any], spark: SparkSession, options: argparse.Namespace) -> Any:
     def argument(name: str, kind: Any) -> Any:
         if kind is SparkSession:

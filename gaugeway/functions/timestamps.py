@@ -46,6 +46,11 @@ def utc_date(time: str) -> Column:
     return F.expr(f"date_from_unix_date(int({_floor_sql(time, DAY)} div {DAY}))")
 
 
+def day_slot(date: Column) -> Column:
+    """One of 512 partitions for a ``date``, however far devices' clocks are off."""
+    return F.pmod(F.unix_date(date), F.lit(512))
+
+
 def utc_hour(time: str) -> Column:
     """The UTC hour of the day, 0 to 23, of the column ``time``."""
     return F.expr(f"int(pmod(unix_micros({time}), {DAY}) div {HOUR})")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -15,20 +17,24 @@ from gaugeway.functions.timestamps import elapsed
 from gaugeway.operators.outages import merge_outages, with_outage
 from gaugeway.session import materialize, ship_with_tasks
 from gaugeway.sources.schemas import READING
-from gaugeway.sources.versioned import VersionedTable
+from gaugeway.sources.versioned import MergedTable, VersionedTable
 
 ship_with_tasks(__name__)
 
 Send = Callable[[dict[str, Any]], None]
-OpenSender = Callable[[], AbstractContextManager[Send]]
+OpenSender = Callable[..., AbstractContextManager[Send]]
 
 _ATTEMPT = f"seq bigint, ingestor_id bigint, arrived_at timestamp, {READING}, error string"
+_RESULT = ("outcome", "error", "close_error")
 
 
-def send_outcomes_table(spark: SparkSession, output: str) -> VersionedTable:
+def send_outcomes_table(spark: SparkSession, output: str) -> MergedTable:
     """Every send, with the ``status`` sent, failed, resent or dead."""
-    schema = f"{_ATTEMPT}, status string, retry_at timestamp, batch bigint, sent boolean"
-    return VersionedTable(spark, f"{output}/send_outcomes", schema, ["batch", "sent"])
+    schema = (
+        f"{_ATTEMPT}, close_error string, status string, retry_at timestamp, "
+        "batch bigint, sent boolean"
+    )
+    return MergedTable(spark, f"{output}/send_outcomes", schema, ["batch", "sent"])
 
 
 def dead_letters_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -36,32 +42,43 @@ def dead_letters_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/dead_letters", _ATTEMPT)
 
 
+def send_requests(
+    requests: DataFrame, open_sender: OpenSender | None, per: Sequence[str] = ()
+) -> DataFrame:
+    """Send the rows whenever the result is computed, adding ``outcome``, ``error``, ``close_error``.
+
+    A task enters ``open_sender`` once for each value of the columns ``per``, with these as
+    arguments, and calls the result with every row as a dict. The outcome is open_failed,
+    send_failed or sent. A failure to close changes no outcome, and is noted on the connection's last
+    row. None of these stops the job. A task that Spark runs again sends its rows again, so a
+    receiver should be ready to see a ``seq`` twice.
+    """
+
+    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for rows in batches for piece in _cut(rows, per))
+        for key, own in groupby(pieces, itemgetter(0)):
+            yield from _over_one_connection(open_sender, key, (rows for _, rows in own))
+
+    added = [T.StructField(name, T.StringType()) for name in _RESULT]
+    grouped = requests.sortWithinPartitions(*per, "arrived_at", "seq") if per else requests
+    return grouped.mapInArrow(send_all, T.StructType([*requests.schema, *added]))
+
+
 def forward_readings(
     requests: DataFrame, open_sender: OpenSender | None, output: str, batch: int = 0
 ) -> None:
-    """Send each request downstream and store the outcomes, replacing those of the same ``batch``.
+    """Send the requests, as ``send_requests`` does, and store the outcomes once.
 
-    Each task enters ``open_sender()`` once and calls the result with every row as a dict. Whatever
-    that raises becomes the row's ``error``, and the job goes on. A task that Spark runs again sends
-    its rows again, so a receiver should be ready to see a ``seq`` twice. On a stream, call this
-    from ``foreachBatch`` with the batch's id.
+    They replace any earlier ones of the same ``batch``. For a stream, see ``start_forwarder``.
     """
-
-    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ExitStack() as connection:
-            send = _connect(open_sender, connection)
-            for rows in batches:
-                errors = [_error_of(send, row) for row in rows.to_pylist()]
-                yield rows.append_column("error", pa.array(errors, pa.string()))
-
-    schema = T.StructType([*requests.schema, T.StructField("error", T.StringType())])
-    outcomes = requests.mapInArrow(send_all, schema).selectExpr(
+    outcomes = send_requests(requests, open_sender).selectExpr(
         "*",
         "if(error IS NULL, 'sent', 'failed') AS status",
         f"{batch}L AS batch",
         "error IS NULL AS sent",
     )
-    send_outcomes_table(requests.sparkSession, output).replace_partition(outcomes, f"batch={batch}")
+    earlier = [f"batch={batch}/sent={sent}" for sent in ("true", "false")]
+    send_outcomes_table(requests.sparkSession, output).replace_touched(outcomes, earlier)
 
 
 def retry_failed_sends(outages: DataFrame, output: str) -> None:
@@ -71,12 +88,11 @@ def retry_failed_sends(outages: DataFrame, output: str) -> None:
     """
     spark = outages.sparkSession
     outcomes = send_outcomes_table(spark, output)
-    scheduled = (
+    outcomes.replace_touched(
         with_outage(outcomes.read().where("NOT sent"), materialize(merge_outages(outages)))
         .withColumn("retry_at", F.expr("if(outage IS NULL, arrived_at, outage.up_at)"))
         .withColumn("status", F.expr("if(retry_at IS NULL, 'dead', 'resent')"))
     )
-    outcomes.replace_partition(scheduled, "sent=false")
     dead_letters_table(spark, output).replace(outcomes.read().where("NOT sent AND status = 'dead'"))
 
 
@@ -87,24 +103,45 @@ def read_retries(spark: SparkSession, output: str) -> DataFrame:
     return failed.select("seq", "ingestor_id", "retry_at", wait, "status")
 
 
-def _connect(open_sender: OpenSender | None, connection: ExitStack) -> Send:
-    """The opened sender, or one that fails every row with the reason why there is none."""
-    reason = "no sender"
-    if open_sender is not None:
-        try:
-            return connection.enter_context(open_sender())
-        except Exception as failure:
-            reason = f"cannot open sender: {failure}"
+def _cut(rows: pa.RecordBatch, per: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The runs of rows that agree in the columns ``per``, each after those values."""
+    keys = zip(*(rows[name].to_pylist() for name in per)) if per else [()] * len(rows)
+    start = 0
+    for key, run in groupby(keys):
+        size = len(list(run))
+        yield key, rows.slice(start, size)
+        start += size
 
-    def refuse(request: dict[str, Any]) -> None:
-        raise ConnectionError(reason)
 
-    return refuse
+def _over_one_connection(
+    open_sender: OpenSender | None, key: tuple, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Open, send and close. The last rows are held back until it is known how closing went."""
+
+    def reported(close_error: str | None = None) -> pa.RecordBatch:
+        failed = "send_failed" if send else "open_failed"
+        outcomes = ["sent" if error is None else failed for error in errors]
+        closings = [None] * (len(errors) - 1) + [close_error]
+        added = [pa.array(column, pa.string()) for column in (outcomes, errors, closings)]
+        return pa.record_batch([*held.columns, *added], [*held.schema.names, *_RESULT])
+
+    send, refusal, held, errors = None, "no sender", None, []
+    with ExitStack() as connection:
+        try:
+            send = open_sender and connection.enter_context(open_sender(*key))
+        except Exception as failure:
+            refusal = f"cannot open sender: {failure}"
+        for rows in batches:
+            if held is not None:
+                yield reported()
+            held = rows
+            errors = [_error_of(send, row) if send else refusal for row in rows.to_pylist()]
+        yield reported(_error_of(connection.close))
 
 
-def _error_of(send: Send, request: dict[str, Any]) -> str | None:
+def _error_of(action: Callable[..., None], *arguments: Any) -> str | None:
     try:
-        send(request)
+        action(*arguments)
     except Exception as failure:
         return str(failure)
     return None

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from gaugeway.operators.encode import protobuf_to_payloads
 from gaugeway.operators.routing import route_messages, split_filters
 from gaugeway.session import materialize, together
 from gaugeway.sources.inputs import require_locations
-from gaugeway.sources.outputs import DEFAULT_TOPIC, message_log, publish_messages
+from gaugeway.sources.outputs import DEFAULT_TOPIC, message_log, publish_messages, with_arrival_date
 from gaugeway.sources.schemas import INPUT_SCHEMAS, MESSAGE
 from gaugeway.sources.versioned import BatchId, VersionedTable
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
@@ -57,7 +55,7 @@ def load_message_files(
         good = parsed.where("line IS NULL").select("message.*")
         together(
             spark,
-            lambda: publish_messages(good, messages, F.col("topic"), batch),
+            lambda: messages.append(with_arrival_date(good), batch),
             lambda: damaged.append(parsed.where("line IS NOT NULL"), batch),
         )
 
@@ -115,16 +113,13 @@ def compact_message_log(
 ) -> list[str]:
     """Expire all but the log's last ``keep_days`` dates, and rewrite those as few, sorted files.
 
-    Returns the folders that are no longer part of the log and can be removed.
+    Returns the folders that are no longer part of the log. They can be removed once the streams
+    that are running now have got past them.
     """
     if keep_days < 1:
         raise ValueError(f"keep_days must be at least 1, got {keep_days}")
     table = message_log(spark, log)
-    newest = max(map(_date_of, table.folders()), default=None)
+    newest = table.read().agg(F.max("arrival_date")).first()[0]
     if newest is not None:
-        table.compact(["seq"], rows_per_file, lambda f: (newest - _date_of(f)).days < keep_days)
+        table.compact(["seq"], rows_per_file, f"arrival_date > DATE '{newest}' - {keep_days}")
     return table.unused_folders()
-
-
-def _date_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])

@@ -22,7 +22,7 @@ from gaugeway.functions.wire import read_varint
 from gaugeway.operators.encode import decode_protobuf, encode_protobuf, to_requests
 from gaugeway.session import ship_with_tasks
 from gaugeway.sources.filesystem import FileSystem
-from gaugeway.sources.versioned import VersionedFolder
+from gaugeway.sources.versioned import latest_version, publish_version
 
 ship_with_tasks(__name__)
 
@@ -54,7 +54,7 @@ def export_protobuf_files(readings: DataFrame, output: str, file_bytes: int = 64
         if read_bodies(spark, folder).count() != written:
             raise RuntimeError(f"the files in {folder} do not hold the {written} records written")
 
-    _export(spark, output).publish(write_checked, lambda old, new: True)
+    publish_version(spark, f"{output}/protobuf_export", write_checked)
 
 
 def read_bodies(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,10 +68,8 @@ def read_bodies(spark: SparkSession, folder: str) -> DataFrame:
 
 def summarize_export(spark: SparkSession, output: str) -> DataFrame:
     """Decode the current export, and total its records, bytes and times per date and sensor."""
-    export = _export(spark, output)
-    (folder,) = export.folders()
     return (
-        decode_protobuf(read_bodies(spark, f"{export.path}/{folder}"))
+        decode_protobuf(read_bodies(spark, latest_version(spark, f"{output}/protobuf_export")))
         .groupBy("queued_date", "sensor")
         .agg(
             F.expr("count(*) AS records"),
@@ -82,10 +80,6 @@ def summarize_export(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _export(spark: SparkSession, output: str) -> VersionedFolder:
-    return VersionedFolder(spark, f"{output}/protobuf_export")
-
-
 def _write_files(
     batches: Iterable[pa.RecordBatch], uri: str, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:

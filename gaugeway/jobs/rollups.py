@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeway.functions.timestamps import HOUR, period_start, utc_date
+from gaugeway.functions.timestamps import HOUR, day_slot, period_start, utc_date
 from gaugeway.series.readings import distinct_measurements, measurements
 from gaugeway.session import materialize
-from gaugeway.sources.versioned import VersionedTable
+from gaugeway.sources.versioned import MergedTable, VersionedTable
 
 
 def latest_readings_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -54,7 +54,7 @@ def merge_hourly_rollup(readings: DataFrame, output: str) -> None:
         (F.col("merge_no") < merge_no) & F.col("reading_id").between(first, last)
     )
     fresh = materialize(batch.join(known, "reading_id", "left_anti"))
-    ledger.replace_partition(fresh.withColumn("merge_no", F.lit(merge_no)), f"merge_no={merge_no}")
+    ledger.replace_touched(fresh.withColumn("merge_no", F.lit(merge_no)), [f"merge_no={merge_no}"])
 
     additions = fresh.select(
         "sensor",
@@ -62,11 +62,11 @@ def merge_hourly_rollup(readings: DataFrame, output: str) -> None:
         F.expr("1L AS readings"),
         *(F.col("value").alias(name) for name in ("min_value", "max_value", "total")),
         F.col("queued_at").alias("last_queued_at"),
-        utc_date("taken_at").alias("taken_date"),
+        day_slot(utc_date("taken_at")).alias("day_slot"),
     )
     rollup.replace_touched(
         additions.unionByName(rollup.read_touched(additions))
-        .groupBy("sensor", "hour_start", "taken_date")
+        .groupBy("sensor", "hour_start", "day_slot")
         .agg(
             F.expr("sum(readings) AS readings"),
             F.expr("min(min_value) AS min_value"),
@@ -74,6 +74,7 @@ def merge_hourly_rollup(readings: DataFrame, output: str) -> None:
             F.expr("sum(total) AS total"),
             F.expr("max(last_queued_at) AS last_queued_at"),
         )
+        .hint("rebalance", "day_slot")
     )
 
 
@@ -84,14 +85,14 @@ def read_hourly_rollup(spark: SparkSession, output: str) -> DataFrame:
     return stored.selectExpr(*columns, "total / readings AS mean_value", "last_queued_at")
 
 
-def _rollup_table(spark: SparkSession, output: str) -> VersionedTable:
+def _rollup_table(spark: SparkSession, output: str) -> MergedTable:
     schema = (
         "sensor string, hour_start timestamp, readings bigint, min_value double, "
-        "max_value double, total double, last_queued_at timestamp, taken_date date"
+        "max_value double, total double, last_queued_at timestamp, day_slot int"
     )
-    return VersionedTable(spark, f"{output}/hourly_rollup", schema, ["taken_date"])
+    return MergedTable(spark, f"{output}/hourly_rollup", schema, ["day_slot"])
 
 
-def _merged_ids_table(spark: SparkSession, output: str) -> VersionedTable:
+def _merged_ids_table(spark: SparkSession, output: str) -> MergedTable:
     schema = "reading_id bigint, merge_no int"
-    return VersionedTable(spark, f"{output}/state/merged_ids", schema, ["merge_no"])
+    return MergedTable(spark, f"{output}/state/merged_ids", schema, ["merge_no"])

@@ -9,7 +9,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.sources.versioned import VersionedFolder
+from gaugeway.sources.versioned import latest_version, publish_version
+
+MAX_STEPS = 10_000
 
 
 def train(examples: DataFrame, features: Collection[str], label: str, path: str) -> None:
@@ -22,17 +24,16 @@ def train(examples: DataFrame, features: Collection[str], label: str, path: str)
     prior = spark.range(2, numPartitions=1).selectExpr(f"id = 1 AS {label}")
     rows = examples.select(label, *features).unionByName(prior, allowMissingColumns=True)
     labelled = rows.select(F.col(label).cast("double").alias("label"), _vector(features))
-    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(labelled)
-    VersionedFolder(spark, path).publish(model.save, lambda old, new: True)
+    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=MAX_STEPS).fit(labelled)
+    if model.summary.totalIterations >= MAX_STEPS:
+        raise RuntimeError(f"the fit did not converge within {MAX_STEPS} steps")
+    publish_version(spark, path, model.save)
 
 
 def score(rows: DataFrame, features: Collection[str], path: str, name: str) -> DataFrame:
     """Add the probability that the model saved at ``path`` gives each row, as column ``name``."""
-    folders = VersionedFolder(rows.sparkSession, path).folders()
-    if not folders:
-        raise FileNotFoundError(f"no model has been saved at {path}")
-    model = LogisticRegressionModel.load(f"{path}/{folders[0]}").setProbabilityCol("_chances")
-    scored = model.transform(rows.select("*", _vector(features)))
+    model = LogisticRegressionModel.load(latest_version(rows.sparkSession, path))
+    scored = model.setProbabilityCol("_chances").transform(rows.select("*", _vector(features)))
     return scored.select(*rows.columns, vector_to_array("_chances")[1].alias(name))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeway.functions.timestamps import END_OF_TIME, period
+from gaugeway.functions.timestamps import END_OF_TIME, MINUTE, period, period_start
 from gaugeway.operators.ordered import running
 from gaugeway.operators.quota import GATEWAY_WINDOW, arrival_order, with_window
 from gaugeway.operators.sessions import SUBSCRIBER
@@ -50,17 +50,15 @@ def session_windows(sessions: DataFrame, traffic: DataFrame, window: int) -> Dat
     )
 
 
-def fan_out(
-    frames: DataFrame, sessions: DataFrame, settings: RelaySettings = DEFAULTS
-) -> DataFrame:
+def fan_out(frames: DataFrame, sessions: DataFrame, bucket: int = MINUTE) -> DataFrame:
     """Pair each frame with every ``subscriber_id`` connected to its gateway when it arrived.
 
-    No quota applies. On a stream, call this for each micro-batch.
+    No quota applies, so the join can use a ``bucket`` of time that is longer than a quota window.
+    On a stream, call this for each micro-batch.
     """
-    windowed = with_window(frames, settings)
-    listeners = session_windows(
-        sessions.select(*SUBSCRIBER, "start_at", "end_at"), windowed, settings.window
-    )
+    windowed = frames.withColumn("window_start", period_start("arrived_at", bucket))
+    spans = sessions.select(*SUBSCRIBER, "start_at", "end_at")
+    listeners = session_windows(spans, windowed, bucket)
     return (
         windowed.join(listeners, GATEWAY_WINDOW)
         .where("start_at <= arrived_at AND (end_at IS NULL OR arrived_at < end_at)")
@@ -72,7 +70,7 @@ def plan_deliveries(
     passed: DataFrame,
     sessions: DataFrame,
     settings: RelaySettings = DEFAULTS,
-    history: DataFrame | None = None,
+    history: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Decide, per session and window, which of the requests that the hub ``passed`` it receives.
 
@@ -81,7 +79,8 @@ def plan_deliveries(
     it overflows. No request is paired with a session here, and the gateway's quota bounds the list
     of a window's arrival times.
 
-    A stream passes the ``delivered`` and ``evicted`` of earlier batches as ``history``.
+    A stream passes the ``delivered`` and ``evicted`` of earlier batches as ``history``: once per
+    session, and once per session and window.
     """
     windows = passed.groupBy(GATEWAY_WINDOW).agg(F.expr("collect_list(arrived_at) AS _times"))
     listeners = session_windows(
@@ -90,7 +89,7 @@ def plan_deliveries(
     if history is None:
         listeners = listeners.selectExpr("*", "0L AS _received", "0L AS _used")
     else:
-        listeners = _resume(listeners, history)
+        listeners = _resume(listeners, *history)
 
     skipped = "if(start_at <= window_start, 0, size(filter(_times, t -> t < start_at)))"
     ends_inside = f"unix_micros(end_at) < unix_micros(window_start) + {settings.window}"
@@ -121,14 +120,12 @@ def plan_deliveries(
     )
 
 
-def _resume(listeners: DataFrame, history: DataFrame) -> DataFrame:
+def _resume(listeners: DataFrame, totals: DataFrame, windows: DataFrame) -> DataFrame:
     """Drop evicted sessions, and add what the others received in all and in each window."""
-    totals = history.groupBy(SUBSCRIBER).agg(
-        F.expr("sum(delivered) AS _received"), F.expr("bool_or(evicted) AS _gone")
-    )
-    per_window = history.selectExpr(*SUBSCRIBER, "window_start", "delivered AS _used")
+    in_all = totals.selectExpr(*SUBSCRIBER, "delivered AS _received", "evicted AS _gone")
+    per_window = windows.selectExpr(*SUBSCRIBER, "window_start", "delivered AS _used")
     return (
-        listeners.join(totals, SUBSCRIBER, "left")
+        listeners.join(in_all, SUBSCRIBER, "left")
         .where("_gone IS NOT TRUE")
         .join(per_window, [*SUBSCRIBER, "window_start"], "left")
         .fillna(0, ["_received", "_used"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeway.operators.decode import READING_FIELDS
 from gaugeway.operators.encode import decode_protobuf, flatten_requests
-from gaugeway.operators.skew import split_join
+from gaugeway.operators.skew import lookup_join, split_join
 from gaugeway.session import materialize
 
 STREAM = ["gateway_id", "stream_id"]
@@ -27,23 +27,27 @@ def merge_streams(streams: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
 
-def stream_breaks(decoded: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def stream_breaks(
+    decoded: DataFrame, known: DataFrame | None = None, stream: Sequence[str] = STREAM
+) -> DataFrame:
     """``broken_at`` and ``broken_seq`` of each stream's first malformed body.
 
     ``known`` holds the breaks found in earlier batches.
     """
     breaks = decoded.where("error IS NOT NULL").selectExpr(
-        *STREAM, "arrived_at AS broken_at", "seq AS broken_seq"
+        *stream, "arrived_at AS broken_at", "seq AS broken_seq"
     )
     if known is not None:
         breaks = breaks.unionByName(known)
     first = F.expr("min(struct(broken_at, broken_seq)) AS first")
-    return breaks.groupBy(STREAM).agg(first).select(*STREAM, "first.*")
+    return breaks.groupBy(*stream).agg(first).select(*stream, "first.*")
 
 
-def before_breaks(decoded: DataFrame, breaks: DataFrame) -> DataFrame:
+def before_breaks(
+    decoded: DataFrame, breaks: DataFrame, stream: Sequence[str] = STREAM
+) -> DataFrame:
     """The requests that each stream delivered before it broke."""
-    return split_join(decoded, breaks, STREAM, "left").where(_BEFORE_BREAK).select(decoded.columns)
+    return lookup_join(decoded, breaks, stream, "left").where(_BEFORE_BREAK).select(decoded.columns)
 
 
 def merged_requests(recorded: DataFrame, captured: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Link outages: which readings they cover, and when the link comes back.
 
 An outage covers ``down_at <= t < up_at``, and never ends if ``up_at`` is null. Overlapping outages
-are first made disjoint, so that finding a reading's outage is an as-of lookup and no range join.
+are first made disjoint, so that a reading has at most one, which an equi-join finds.
 """
 
 from __future__ import annotations
@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.functions.timestamps import END_OF_TIME
+from gaugeway.functions.timestamps import DAY, END_OF_TIME, HOUR, elapsed, period
 from gaugeway.operators.ordered import running
-from gaugeway.operators.skew import even_blocks
+from gaugeway.operators.skew import even_blocks, lookup_join
 
 _ORDER = ["down_at", "outage_id"]
+_LONG = 2 * DAY
 
 
 def _with_earlier_end(outages: DataFrame, block: Column) -> DataFrame:
@@ -53,22 +54,24 @@ def leading_outages(outages: DataFrame) -> DataFrame:
 def with_outage(rows: DataFrame, disjoint: DataFrame) -> DataFrame:
     """Add ``outage``: the row of ``disjoint`` that covers ``arrived_at``, as a struct, or null.
 
-    ``rows`` have a ``seq``, and are evaluated several times.
+    Rows are neither sorted nor, unless the outages are too many to broadcast, shuffled. Each looks
+    through the outages that touch its ingestor's hour. The few that last over ``_LONG``, or never
+    end, are listed per ingestor instead of once for every hour.
     """
-    details = [name for name in disjoint.columns if name not in ("ingestor_id", "down_at")]
-    starts = disjoint.select(
-        "ingestor_id",
-        F.col("down_at").alias("arrived_at"),
-        F.struct("down_at", *details).alias("outage"),
-    )
-    # An outage has no seq, so it comes before the rows of its first instant.
-    order = ["arrived_at", "seq"]
-    looked_up = running(
-        rows.unionByName(starts, allowMissingColumns=True),
-        ["ingestor_id"],
-        order,
-        even_blocks(rows, order),
-        maxima={"outage": F.col("outage")},
+    details = [name for name in disjoint.columns if name != "ingestor_id"]
+    listed = F.collect_list(F.struct(*details))
+    is_short = (elapsed("down_at", "up_at") <= _LONG).eqNullSafe(True)
+    hours = F.sequence(period("down_at", HOUR), period("up_at", HOUR))
+    short = disjoint.where(is_short).withColumn("_hour", F.explode(hours))
+    by_hour = short.groupBy("ingestor_id", "_hour").agg(listed.alias("_short"))
+    by_ingestor = disjoint.where(~is_short).groupBy("ingestor_id").agg(listed.alias("_long"))
+
+    def covering(outages: str) -> str:
+        covers = f"o.down_at <= arrived_at AND arrived_at < coalesce(o.up_at, {END_OF_TIME})"
+        return f"get(filter({outages}, o -> {covers}), 0)"
+
+    timed = rows.withColumn("_hour", period("arrived_at", HOUR))
+    near = lookup_join(timed, by_hour, ["ingestor_id", "_hour"], "left")
+    return lookup_join(near, by_ingestor, ["ingestor_id"], "left").selectExpr(
+        *rows.columns, f"coalesce({covering('_short')}, {covering('_long')}) AS outage"
     )
-    covering = F.expr("if(outage.up_at <= arrived_at, NULL, outage)")
-    return looked_up.where("seq IS NOT NULL").withColumn("outage", covering)

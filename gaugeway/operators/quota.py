@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import period_start
-from gaugeway.operators.skew import salted, split_join
+from gaugeway.operators.skew import lookup_join, salted, split_join
 from gaugeway.settings import DEFAULTS, RelaySettings
 
 INGESTOR_WINDOW = ["ingestor_id", "window_start"]
@@ -84,30 +84,54 @@ def shed_load(
 ) -> DataFrame:
     """Apply each ingestor's quota to valid readings, adding ``window_start`` and ``admitted``.
 
-    A stream passes the slots that earlier batches took as ``used``, per ingestor and window.
+    Only the rows of overloaded windows are shuffled and ranked. To find those, ``readings`` is
+    evaluated three times, so materialize it first if it is costly. A stream passes the slots that
+    earlier batches took as ``used``, per ingestor and window.
     """
-    sized = with_capacity(with_window(readings, settings), ingestors, settings)
-    slotted = _take_free_slots(sized, INGESTOR_WINDOW, F.col("capacity"), used)
-    return slotted.selectExpr("* EXCEPT (capacity, slot)", "slot IS NOT NULL AS admitted")
+    windowed = with_window(readings, settings)
+    loads = with_capacity(windowed.groupBy(INGESTOR_WINDOW).count(), ingestors, settings)
+    ordinary, ranked = _rank_overload(windowed, loads, INGESTOR_WINDOW, used)
+    return ordinary.withColumn("admitted", F.lit(True)).unionByName(
+        ranked.selectExpr("* EXCEPT (slot)", "slot IS NOT NULL AS admitted")
+    )
 
 
 def shed_hub_load(
-    requests: DataFrame, settings: RelaySettings = DEFAULTS, used: DataFrame | None = None
+    requests: DataFrame,
+    settings: RelaySettings = DEFAULTS,
+    used: DataFrame | None = None,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Apply each gateway's quota to its requests, adding ``window_start`` and ``passed``.
 
-    ``slot`` numbers the passed requests of a window from 1, in arrival order. A stream passes the
-    slots that earlier batches took as ``used``, per gateway and window.
+    ``slot`` numbers the passed requests of a window from 1, in arrival or the given ``order``. For
+    that an ordinary window, which the quota bounds, is ranked once, and not at all if ``slot`` goes
+    unused. ``requests`` is evaluated three times. A stream passes the slots that earlier batches
+    took as ``used``, per gateway and window.
     """
-    windowed, capacity = with_window(requests, settings), F.lit(settings.hub_capacity)
-    slotted = _take_free_slots(windowed, GATEWAY_WINDOW, capacity, used)
-    return slotted.selectExpr("*", "slot IS NOT NULL AS passed")
-
-
-def _take_free_slots(
-    df: DataFrame, group: list[str], capacity: Column, used: DataFrame | None
-) -> DataFrame:
+    windowed = with_window(requests, settings)
+    counts = windowed.groupBy(GATEWAY_WINDOW).count()
+    loads = counts.withColumn("capacity", F.lit(settings.hub_capacity))
+    ordinary, ranked = _rank_overload(windowed, loads, GATEWAY_WINDOW, used, order)
+    in_window = Window.partitionBy(GATEWAY_WINDOW).orderBy(*order or arrival_order(requests))
+    numbered = ordinary.withColumns({"slot": F.row_number().over(in_window), "passed": F.lit(True)})
+    return numbered.unionByName(ranked.selectExpr("*", "slot IS NOT NULL AS passed"))
+
+
+def _rank_overload(
+    rows: DataFrame,
+    loads: DataFrame,
+    window: list[str],
+    used: DataFrame | None,
+    order: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of windows whose ``count`` fits their free ``capacity``, and the others in slots."""
+    room = F.col("capacity")
     if used is not None:
-        df = df.join(used.selectExpr(*group, "used AS _used"), group, "left")
-        capacity = capacity - F.expr("coalesce(_used, 0)")
-    return take_slots(df, group, arrival_order(df), capacity).drop("_used")
+        loads = loads.join(used.select(*window, "used"), window, "left")
+        room -= F.expr("coalesce(used, 0)")
+    overloaded = loads.where(F.col("count") > room).select(*window, room.alias("_room"))
+    marked = lookup_join(rows, overloaded, window, "left")
+    crowded = marked.where("_room IS NOT NULL")
+    ranked = take_slots(crowded, window, order or arrival_order(rows), F.col("_room"))
+    return marked.where("_room IS NULL").select(rows.columns), ranked.select(*rows.columns, "slot")

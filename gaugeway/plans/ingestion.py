@@ -11,7 +11,7 @@ from gaugeway.operators import decode, quota
 from gaugeway.operators.decode import READING_FIELDS
 from gaugeway.plans.folder import DataFolder
 from gaugeway.reports import ingestion, payloads, topics
-from gaugeway.session import scratch_path
+from gaugeway.session import materialize, scratch_path
 from gaugeway.sources import inputs
 from gaugeway.sources.inputs import read_table, table_path
 from gaugeway.sources.outputs import quarantine_table, readings_table
@@ -102,7 +102,8 @@ def defaulted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def shed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether its ingestor's quota admits each valid reading."""
     data = DataFolder(spark, data_dir)
-    shed = quota.shed_load(data.valid_readings(), data.table("ingestors"))
+    arrivals = materialize(data.valid_readings().select("seq", "arrived_at", "ingestor_id"))
+    shed = quota.shed_load(arrivals, data.table("ingestors"))
     return shed.select("seq", "ingestor_id", "window_start", "admitted")
 
 

@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeway.functions.numbers import lower_hex
 from gaugeway.operators.decode import READING_FIELDS
+from gaugeway.operators.merge import STREAM
 from gaugeway.operators.sessions import SUBSCRIBER
 from gaugeway.plans.folder import DataFolder
 from gaugeway.session import scratch_path
 from gaugeway.sketches import heavy_topics
+from gaugeway.sources.filesystem import FileSystem
 from gaugeway.sources.inputs import read_table, table_path
 from gaugeway.sources.outputs import FEED_ORDER, feeds_table
 from gaugeway.sources.schemas import READING
 from gaugeway.streaming import (
     alerts,
+    broadcast,
     gateway,
     hourly,
     ingestion,
@@ -26,6 +29,7 @@ from gaugeway.streaming import (
     sessions,
 )
 from gaugeway.streaming.replay import replay
+from gaugeway.streaming.runner import Pacing, StreamJob
 
 
 def run_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +38,7 @@ def run_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     start = partial(ingestion.start_ingestion, ingestors=data.path("ingestors"))
     output = replay(start, {"messages": data.table("broker_messages")}, "arrived_at", slices=2)
     requests = ingestion.requests_table(spark, output).read()
-    return requests.withColumn("body_hex", lower_hex("body")).drop("body")
+    return requests.withColumn("body_hex", lower_hex("body")).drop("body", *STREAM)
 
 
 def run_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +64,54 @@ def run_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.select(*SUBSCRIBER, "seq", "arrived_at", *READING_FIELDS, "frame")
 
 
+def run_service_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feeds of a gateway that follows the ingestion job, both request logs and an idle log."""
+    data, root = DataFolder(spark, data_dir), scratch_path(spark, "chain")
+    ingested, idle = ingestion.requests_table(spark, root).path, f"{root}/idle"
+    for log in (ingested, idle):
+        FileSystem(spark, root).make_folder(log)
+    ingest = partial(
+        ingestion.start_ingestion,
+        ingestors=data.path("ingestors"),
+        output=root,
+        checkpoint=f"{root}/checkpoint",
+    )
+
+    def start(
+        spark: SparkSession, messages: str, wire_requests: str, pacing: Pacing, **locations: str
+    ) -> StreamJob:
+        ingest(spark, messages=messages, pacing=pacing).wait()
+        return gateway.start_gateway(
+            spark,
+            wire_requests={"ingestion": ingested, "wire": wire_requests, "idle": idle},
+            actions=data.path("subscriber_actions"),
+            pacing=pacing,
+            **locations,
+        )
+
+    logs = {
+        "messages": data.table("broker_messages"),
+        "requests": data.table("gateway_requests"),
+        "wire_requests": data.table("wire_requests"),
+    }
+    feeds = gateway.gateway_feeds_table(spark, replay(start, logs, "arrived_at", slices=2))
+    return feeds.read().select(*FEED_ORDER, "source", "stream_id", "seq", "arrived_at", "frame")
+
+
+def broadcast_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feeds of a hub that sends requests, their counts and outage notices."""
+    data = DataFolder(spark, data_dir)
+    start = partial(
+        broadcast.start_broadcast,
+        ingestors=data.path("ingestors"),
+        actions=data.path("subscriber_actions"),
+    )
+    logs = {"requests": data.table("gateway_requests"), "outages": data.table("link_outages")}
+    output = replay(start, logs, {"requests": "arrived_at", "outages": "down_at"})
+    events = ["source AS kind", "seq AS event_id", "arrived_at AS event_at", "frame"]
+    return feeds_table(spark, output).read().selectExpr(*FEED_ORDER, *events)
+
+
 def stream_status_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ingestor's live status after the log has come in ``seq`` order, late rows and all."""
     data = DataFolder(spark, data_dir)
@@ -71,10 +123,8 @@ def stream_status_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gateway_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gateway's request count, rate and lag over sliding five-minute windows."""
     logs = {"requests": read_table(spark, data_dir, "gateway_requests")}
-    cores = spark.sparkContext.defaultParallelism
-    start = partial(metrics.start_gateway_metrics, state_partitions=cores)
-    output = replay(start, logs, "arrived_at")
-    return metrics.gateway_metrics_table(spark, output).read().drop("settled")
+    output = replay(metrics.start_gateway_metrics, logs, "arrived_at")
+    return metrics.gateway_metrics_table(spark, output).read()
 
 
 def stream_subscriber_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ class RelaySettings:
         hub_capacity: Requests per window that a gateway passes on to its subscribers.
         subscriber_capacity: Frames per window that a subscriber takes before it is evicted.
         heartbeat_seconds: The silence that ends a subscriber's session; 0 turns the timeout off.
-        lateness_seconds: How long a stream remembers a window's quota for rows that come late.
     """
 
     topic_pattern: str = "sensors/#"
@@ -31,16 +30,14 @@ class RelaySettings:
     hub_capacity: int = 1024
     subscriber_capacity: int = 256
     heartbeat_seconds: int = 60
-    lateness_seconds: int = 900
 
     def __post_init__(self) -> None:
         check_pattern(self.topic_pattern)
         for name in ("window_seconds", "queue_capacity", "hub_capacity", "subscriber_capacity"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1, got {getattr(self, name)}")
-        for name in ("heartbeat_seconds", "lateness_seconds"):
-            if getattr(self, name) < 0:
-                raise ValueError(f"{name} must not be negative, got {getattr(self, name)}")
+        if self.heartbeat_seconds < 0:
+            raise ValueError("heartbeat_seconds must not be negative")
 
     @property
     def window(self) -> int:

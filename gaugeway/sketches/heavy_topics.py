@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from gaugeway.session import materialize
 from gaugeway.sources.inputs import read_stream, require_locations
-from gaugeway.sources.versioned import BatchId, VersionedTable
+from gaugeway.sources.versioned import BatchId
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
+from gaugeway.streaming.state import StateTable
 
 COUNTERS = 4000
 
 
-def topic_summary_table(spark: SparkSession, output: str) -> VersionedTable:
+def topic_summary_table(spark: SparkSession, output: str) -> StateTable:
     """At most ``COUNTERS`` topics, plus a row with a null topic that counts all messages."""
-    return VersionedTable(spark, f"{output}/topic_summary", "topic string, messages bigint")
+    return StateTable(spark, f"{output}/topic_summary", "topic string, messages bigint")
 
 
 def merge_topic_summary(
@@ -51,7 +52,7 @@ def start_heavy_topics(
     summary = topic_summary_table(spark, output)
 
     def process(rows: DataFrame, batch: BatchId) -> None:
-        summary.replace(merge_topic_summary(summary.read(before=batch), rows), batch)
+        summary.replace(merge_topic_summary(summary.read_before(batch), rows), batch)
 
-    stream = read_stream(spark, messages, "broker_messages", **pacing.source_options())
+    stream = read_stream(spark, messages, "broker_messages", checkpoint, **pacing.source_options())
     return StreamJob(stream.select("topic"), process, checkpoint, pacing)

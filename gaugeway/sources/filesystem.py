@@ -24,42 +24,26 @@ class FileSystem:
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths that match ``pattern``, relative to ``folder``."""
-        return [self._relative(status, pattern) for status in self._matches(folder, pattern)]
-
-    def last_match(self, folder: str, pattern: str) -> str | None:
-        """The last path that ``glob`` would return."""
-        matches = self._matches(folder, pattern)
-        return self._relative(matches[-1], pattern) if matches else None
+        depth = pattern.count("/") + 1
+        matches = self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
     def rename(self, source: str, target: str) -> None:
         """Move ``source`` to ``target``, which must not exist yet."""
+        if not self.exists(parent := target.rpartition("/")[0]):
+            self.make_folder(parent)
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
     def delete(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
 
-    def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
     def write_text(self, path: str, text: str) -> None:
         stream = self._fs.create(self._path(path), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-
-    def _matches(self, folder: str, pattern: str):
-        return self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []
-
-    @staticmethod
-    def _relative(status, pattern: str) -> str:
-        depth = pattern.count("/") + 1
-        return "/".join(status.getPath().toString().split("/")[-depth:])

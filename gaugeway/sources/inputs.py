@@ -6,10 +6,11 @@ import posixpath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeway.sources.filesystem import FileSystem
 from gaugeway.sources.schemas import INPUT_SCHEMAS
-from gaugeway.sources.versioned import REWRITE_SUFFIX, VersionedTable
+from gaugeway.sources.versioned import BASE, FILE_IN_TABLE, VersionedTable
 
 
 def require_locations(**locations: str | None) -> None:
@@ -47,25 +48,59 @@ def read_checked(spark: SparkSession, path: str, table: str) -> DataFrame:
     return declared
 
 
-def read_stream(spark: SparkSession, path: str, table: str, **options: int) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, table: str, checkpoint: str | None = None, **options: int
+) -> DataFrame:
     """Follow the files that appear under ``path``, oldest first, as the input ``table``.
 
-    Files that are there already are checked as in ``read_checked``. Those that a compaction wrote
-    hold no new rows and are passed over.
+    Files that are there already are checked as in ``read_checked``. Of a compacted table, a new
+    stream gets the rows that a batch reads. A stream that resumes gets just those that it has not
+    read, and needs its ``checkpoint`` to tell these once replaced folders have been removed.
     """
     if FileSystem(spark, path).is_file(path):
         # A file stream wants a folder or a glob, so spell the one file as a glob.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table])
+    reader = spark.readStream.schema(f"{INPUT_SCHEMAS[table]}, copied_from array<string>")
     files = reader.options(recursiveFileLookup=True, **options).parquet(path)
-    _check_columns(files, spark.read.option("recursiveFileLookup", True), path)
-    return files.where(f"_metadata.file_path NOT RLIKE '/version=[0-9]+{REWRITE_SUFFIX}/'")
+    rows = files.where(_is_first_copy(spark, path, checkpoint)).drop("copied_from")
+    _check_columns(rows, spark.read.option("recursiveFileLookup", True), path)
+    return rows
 
 
-def read_messages(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Read a message log as a batch or as a stream."""
-    return (read_stream if streaming else read_checked)(spark, path, "broker_messages")
+def read_messages(
+    spark: SparkSession, path: str, streaming: bool = False, checkpoint: str | None = None
+) -> DataFrame:
+    """Read a message log as a batch, or as the stream that has the given ``checkpoint``."""
+    if streaming:
+        return read_stream(spark, path, "broker_messages", checkpoint)
+    return read_checked(spark, path, "broker_messages")
+
+
+def _is_first_copy(spark: SparkSession, path: str, checkpoint: str | None) -> str:
+    """The condition that picks one copy of each row that compaction has kept, and no expired row.
+
+    A rewritten row counts only if none of the files that it was copied from is there to be read, or
+    has been read. That rules out all that is rewritten while the stream runs.
+    """
+    storage = FileSystem(spark, path)
+    base = max(storage.glob(path, f"version=*/{BASE}"), default=None)
+    if base is None:
+        return "copied_from IS NULL"
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path")
+    if checkpoint and FileSystem(spark, checkpoint).glob(checkpoint, "sources/*/[0-9]*"):
+        listed = listed.union(spark.read.text(f"{checkpoint}/sources/*/[0-9]*"))
+    names = listed.select(F.regexp_extract("path", FILE_IN_TABLE, 1)).distinct()
+    known = [row[0] for row in names.collect()]
+    kept = {posixpath.dirname(name).removeprefix(base) for name in known if name.startswith(base)}
+
+    file = f"regexp_extract(_metadata.file_path, '{FILE_IN_TABLE}')"
+    version, newest = f"split_part({file}, '/', 1)", repr(base.partition("/")[0])
+    partition = f"regexp_extract({file}, 'write=[^/]*(.*)/')"
+    return f"""
+        ({version} >= {newest} OR {partition} IN ({", ".join(map(repr, ["/", *kept]))}))
+        AND (copied_from IS NULL OR {version} <= {newest}
+             AND NOT exists(copied_from, f -> f IN ({", ".join(map(repr, ["", *known]))})))"""
 
 
 def _check_columns(declared: DataFrame, reader: DataFrameReader, path: str) -> None:

@@ -52,13 +52,16 @@ def publish_messages(
 ) -> None:
     """Append rows of ``seq``, ``arrived_at`` and ``payload`` to a message log under ``topic``.
 
-    Without an ``ingestor_id`` column, the messages go to ``UNASSIGNED_INGESTOR``.
+    Without an ``ingestor_id`` column, the messages go to ``UNASSIGNED_INGESTOR``. A topic that is
+    null, empty or has a wildcard is refused, and then nothing is published.
     """
     if isinstance(topic, str) and (not topic or {"+", "#"} & set(topic)):
         raise ValueError(f"cannot publish to topic {topic!r}")
     receiver = F.col("ingestor_id") if "ingestor_id" in payloads.columns else F.lit(None)
+    refusal = F.raise_error(F.concat_ws(" ", F.lit("cannot publish to topic"), F.lit(topic)))
+    checked = F.when(F.lit(topic).rlike(r"\A[^+#]+\z"), F.lit(topic)).otherwise(refusal)
     messages = payloads.withColumns(
-        {"topic": F.lit(topic), "ingestor_id": F.coalesce(receiver, F.lit(UNASSIGNED_INGESTOR))}
+        {"topic": checked, "ingestor_id": F.coalesce(receiver, F.lit(UNASSIGNED_INGESTOR))}
     )
     log.append(with_arrival_date(messages), batch)
 
@@ -69,8 +72,11 @@ def write_feeds(deliveries: DataFrame, feeds: VersionedTable, batch: BatchId | N
     Connections are too many and too short for a folder each. Instead, every file is sorted, so that
     Parquet's page statistics find one subscriber, and the frames need no further shuffle.
     """
-    store = feeds.append if batch else feeds.replace
-    store(deliveries.sortWithinPartitions(*FEED_ORDER), batch)
+    ordered = deliveries.sortWithinPartitions(*FEED_ORDER)
+    if batch:
+        feeds.append(ordered, batch)
+    else:
+        feeds.replace(ordered)
 
 
 def read_feed(spark: SparkSession, output: str, gateway_id: int, subscriber_id: int) -> DataFrame:

@@ -1,19 +1,16 @@
-"""Stored outputs whose writes are all-or-nothing and safe to repeat.
+"""Parquet outputs whose writes are all-or-nothing and safe to repeat.
 
 Spark's overwrite mode deletes the old data before the new data exists, and its append mode adds a
-repeated batch twice. Here each write goes to a hidden folder, and one rename publishes it as
-``version=N`` together with a list of the folders that are now current. That needs a single writer
-at a time and an atomic folder rename, as streaming checkpoints do. All jobs write through this
-module, so it is the one place to change for a table format such as Delta or Iceberg.
+repeated batch twice. Here each write fills a hidden folder, and one rename publishes it. Folder
+names say all there is to know. That needs one writer at a time and an atomic folder rename, as
+streaming checkpoints do. This is the one place to change for a format such as Delta or Iceberg.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections import deque
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
@@ -23,13 +20,12 @@ from pyspark.sql.types import StructType
 
 from gaugeway.sources.filesystem import FileSystem
 
-_MANIFEST = "_manifest.json"
+# The write that holds everything that remains of earlier versions.
+BASE = "write=base"
+# Finds a file's path within its table.
+FILE_IN_TABLE = "(version=[0-9]+/write=[^\"]*[.]parquet)"
 
-# Ends the name of a version that only rewrites earlier rows, so that streams can pass over it.
-REWRITE_SUFFIX = "-rewrite"
-
-# Readers that are still scanning a replaced folder get this many further writes to finish.
-GRACE_VERSIONS = 100
+Write = Callable[[str], None]
 
 
 class BatchId(NamedTuple):
@@ -38,102 +34,37 @@ class BatchId(NamedTuple):
     stream: str
     number: int
 
+    @property
+    def name(self) -> str:
+        return f"{self.number:09d}_{self.stream}"
 
-@dataclass(frozen=True)
-class _Manifest:
-    version: int = -1
-    folders: list[str] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
+    def plus(self, batches: int) -> BatchId:
+        return BatchId(self.stream, self.number + batches)
 
-    def includes(self, batch: BatchId | None) -> bool:
-        return batch is not None and self.last_batches.get(batch.stream, -1) >= batch.number
 
+def staged(path: str, write: Write) -> str:
+    """Let ``write`` fill a new folder under ``path`` that no reader looks into, and return it."""
+    folder = f"{path}/_staging/{uuid.uuid4().hex}"
+    write(folder)
+    return folder
 
-class VersionedFolder:
-    """Files of any format at ``path``, in ``column=value`` subfolders for all ``partition_by``.
 
-    Replaced folders are deleted only if this very object wrote them. ``unused_folders`` lists all
-    the others, for the owner of the storage to remove.
-    """
+def publish_version(spark: SparkSession, path: str, write: Write) -> None:
+    """Let ``write`` fill a new folder and, unless it raises, make that the newest version."""
+    storage = FileSystem(spark, path)
+    storage.rename(staged(path, write), f"{path}/{_version(_newest(storage, path) + 1)}")
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
-        self.spark = spark
-        self.path = path
-        self.partition_by = list(partition_by)
-        self._partition_glob = "/".join(f"{column}=*" for column in partition_by)
-        self._fs = FileSystem(spark, path)
-        self._own_folders: set[str] = set()
-        self._retired: deque[set[str]] = deque()
 
-    def version(self) -> int:
-        """The number of the latest write, counting from 0; -1 before the first."""
-        return self._manifest().version
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The folder that ``publish_version`` published last."""
+    number = _newest(FileSystem(spark, path), path)
+    if number < 0:
+        raise FileNotFoundError(f"nothing has been saved at {path}")
+    return f"{path}/{_version(number)}"
 
-    def exists(self) -> bool:
-        return self.version() >= 0
 
-    def has(self, batch: BatchId) -> bool:
-        return self._manifest().includes(batch)
-
-    def folders(self, before: BatchId | None = None) -> list[str]:
-        """The current folders, or those from ``before`` a batch that may be running again."""
-        manifest = self._manifest()
-        while manifest.includes(before):
-            manifest = self._manifest(f"{manifest.version - 1:09d}")
-        return manifest.folders
-
-    def unused_folders(self) -> list[str]:
-        """The paths of replaced data."""
-        stored = self._fs.glob(self.path, f"version=*/{self._partition_glob}".rstrip("/"))
-        return [f"{self.path}/{folder}" for folder in sorted(set(stored) - set(self.folders()))]
-
-    def publish(
-        self,
-        write: Callable[[str], None],
-        replaces: Callable[[str, Collection[str]], bool],
-        batch: BatchId | None = None,
-        rewrite: bool = False,
-    ) -> None:
-        """Let ``write`` fill a new folder and, unless it raises, make that the next version.
-
-        ``replaces`` gets each current folder and the new partitions, and says if the folder goes.
-        Nothing happens if ``batch`` was published before.
-        """
-        if batch and self.has(batch):
-            return
-        staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        write(staged)
-
-        current = self._manifest()
-        version = f"version={current.version + 1:09d}{REWRITE_SUFFIX if rewrite else ''}"
-        partitions = set(self._fs.glob(staged, self._partition_glob) if self.partition_by else [""])
-        added = sorted(f"{version}/{partition}".rstrip("/") for partition in partitions)
-        kept = [folder for folder in current.folders if not replaces(folder, partitions)]
-        last_batches = current.last_batches | dict([batch] if batch else [])
-        manifest = _Manifest(current.version + 1, kept + added, last_batches)
-        self._fs.write_text(f"{staged}/{_MANIFEST}", json.dumps(asdict(manifest)))
-        self._fs.rename(staged, f"{self.path}/{version}")
-
-        self._own_folders.update(added)
-        self._retire(self._own_folders - set(manifest.folders))
-
-    def _retire(self, own_folders: set[str]) -> None:
-        """Delete, after a grace period, folders that this object wrote and has since replaced."""
-        self._own_folders -= own_folders
-        self._retired.append(own_folders)
-        if len(self._retired) > GRACE_VERSIONS:
-            for folder in self._retired.popleft():
-                self._fs.delete(f"{self.path}/{folder}")
-
-    def _manifest(self, version: str = "") -> _Manifest:
-        folder = self._fs.last_match(self.path, f"version={version}*")
-        if folder is None:
-            return _Manifest()
-        return _Manifest(**json.loads(self._fs.read_text(f"{self.path}/{folder}/{_MANIFEST}")))
-
-
-class VersionedTable(VersionedFolder):
-    """A Parquet table with a ``schema`` in DDL form.
+class ParquetTable(ABC):
+    """Folders of Parquet under ``path``, with a ``schema`` in DDL form.
 
     Writes drop the columns that the schema lacks, and fill those that the rows lack with nulls.
     """
@@ -141,16 +72,25 @@ class VersionedTable(VersionedFolder):
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
     ) -> None:
-        super().__init__(spark, path, partition_by)
+        self.spark = spark
+        self.path = path
+        self.partition_by = list(partition_by)
         self._ddl = schema
+        self._fs = FileSystem(spark, path)
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self._ddl)
 
-    def read(self, before: BatchId | None = None) -> DataFrame:
-        """The table as it is now, or as it was ``before`` a batch that may be running again."""
-        return self.read_folders(self.folders(before))
+    @abstractmethod
+    def folders(self) -> list[str]:
+        """The folders, relative to ``path``, that make up the table now."""
+
+    def exists(self) -> bool:
+        return bool(self.folders())
+
+    def read(self) -> DataFrame:
+        return self.read_folders(self.folders())
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -159,54 +99,113 @@ class VersionedTable(VersionedFolder):
         reader = self.spark.read.schema(self._ddl).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).to(self.schema)
 
-    def read_touched(self, changes: DataFrame, before: BatchId | None = None) -> DataFrame:
-        """The stored rows of just those partitions that ``changes`` has rows for."""
-        (column,) = self.partition_by
-        touched = [row[0] for row in changes.selectExpr(f"string({column})").distinct().collect()]
-        return self.read(before).where(F.col(column).cast("string").isin(touched))
+    def writer(self, df: DataFrame, **options: int | str) -> Write:
+        """A function that writes ``df`` to a new folder in this table's schema and layout."""
+        writer = df.to(self.schema).write.options(**options)
+        return lambda folder: writer.parquet(folder, partitionBy=self.partition_by or None)
 
-    def append(self, df: DataFrame, batch: BatchId | None = None) -> None:
-        self.publish(self.writer(df), lambda old, new: False, batch)
 
-    def replace(self, df: DataFrame, batch: BatchId | None = None) -> None:
-        self.publish(self.writer(df), lambda old, new: True, batch)
+class VersionedTable(ParquetTable):
+    """A table with a folder ``version=N/write=NAME`` per append. Replacing it starts a version."""
+
+    def folders(self) -> list[str]:
+        base = max(self._fs.glob(self.path, f"version=*/{BASE}"), default="").partition("/")[0]
+        return [version for version in self._fs.glob(self.path, "version=*") if version >= base]
+
+    def unused_folders(self) -> list[str]:
+        """The paths of replaced data, which the owner of the storage may remove."""
+        replaced = set(self._fs.glob(self.path, "version=*")) - set(self.folders())
+        return [f"{self.path}/{version}" for version in sorted(replaced)]
 
-    def replace_partition(self, df: DataFrame, name: str, batch: BatchId | None = None) -> None:
-        """Add ``df`` and drop the earlier rows of the partition ``name``, given as column=value."""
-        self.publish(self.writer(df), lambda old, new: name in old.split("/"), batch)
+    def has(self, batch: BatchId) -> bool:
+        return bool(self._fs.glob(self.path, f"version=*/write={batch.name}"))
+
+    def append(self, df: DataFrame, batch: BatchId | None = None) -> None:
+        """Add ``df``, unless it is a stream's ``batch`` that has been added before."""
+        if batch and self.has(batch):
+            return
+        folder = staged(self.path, self.writer(df))
+        version = _version(max(_newest(self._fs, self.path), 0))
+        name = batch.name if batch else f"load-{uuid.uuid4()}"
+        self._fs.rename(folder, f"{self.path}/{version}/write={name}")
 
-    def replace_touched(self, df: DataFrame, batch: BatchId | None = None) -> None:
-        """Replace the partitions that ``df`` has rows for, and keep all others."""
-        write = self.writer(df.hint("rebalance", *self.partition_by))
-        self.publish(write, lambda old, new: old.partition("/")[2] in new, batch)
+    def replace(self, df: DataFrame) -> None:
+        publish_version(self.spark, self.path, lambda folder: self.writer(df)(f"{folder}/{BASE}"))
 
     def compact(
-        self,
-        order: Sequence[str] = (),
-        rows_per_file: int = 2_000_000,
-        keep: Callable[[str], bool] = lambda folder: True,
+        self, order: Sequence[str] = (), rows_per_file: int = 2_000_000, keep: str = "true"
     ) -> None:
-        """Rewrite the folders to ``keep`` as few files, sorted by ``order``, and drop the others.
+        """Rewrite the rows that meet the condition ``keep`` as few files, sorted by ``order``.
 
         The new files take over in one step, and only if each partition has kept its row count.
+        Appends may go on meanwhile. Each row notes the files that it was ``copied_from``, by which
+        a stream tells whether it has read the row already.
         """
-        folders = set(self.folders())
-        kept = self.read_folders([folder for folder in folders if keep(folder)])
-        packed = kept.hint("rebalance", *self.partition_by)
+        replaced, version = self.folders(), _version(_newest(self._fs, self.path) + 1)
+        self._fs.make_folder(f"{self.path}/{version}")
+        # An empty folder keeps each stream's last batch, which may yet run again, from being added.
+        batches = sorted(path.split("/")[1] for path in self._fs.glob(self.path, "*/write=*_*"))
+        for last in {name.partition("_")[2]: name for name in batches}.values():
+            self._fs.make_folder(f"{self.path}/{version}/{last}")
+
+        schema = f"{self._ddl}, copied_from array<string>"
+        traced = VersionedTable(self.spark, self.path, schema, self.partition_by)
+        file = F.regexp_extract(F.input_file_name(), FILE_IN_TABLE, 1)
+        kept = traced.read_folders(replaced).where(keep)
+        packed = kept.withColumn(
+            "copied_from", F.array_append(F.coalesce("copied_from", F.array()), file)
+        ).hint("rebalance", *self.partition_by)
         if order:
             packed = packed.sortWithinPartitions(*self.partition_by, *order)
 
         def counts(df: DataFrame) -> set[Row]:
             return set(df.groupBy(self.partition_by).count().collect())
 
-        def write_checked(folder: str) -> None:
-            self.writer(packed, maxRecordsPerFile=rows_per_file)(folder)
-            if counts(self.spark.read.schema(self._ddl).parquet(folder)) != counts(kept):
-                raise RuntimeError(f"compaction changed the row counts; {self.path} is untouched")
+        folder = staged(self.path, traced.writer(packed, maxRecordsPerFile=rows_per_file))
+        if counts(self.spark.read.schema(self._ddl).parquet(folder)) != counts(kept):
+            raise RuntimeError(f"compaction changed the row counts; {self.path} is untouched")
+        self._fs.rename(folder, f"{self.path}/{version}/{BASE}")
 
-        self.publish(write_checked, lambda old, new: old in folders, rewrite=True)
 
-    def writer(self, df: DataFrame, **options: int | str) -> Callable[[str], None]:
-        """A function that writes ``df`` to a new folder in this table's schema and layout."""
-        writer = df.to(self.schema).write.options(**options)
-        return lambda folder: writer.parquet(folder, partitionBy=self.partition_by or None)
+class MergedTable(ParquetTable):
+    """A table of which each merge rewrites a few partitions. The newest copy of each one counts."""
+
+    def version(self) -> int:
+        """The number of the latest merge, counting from 0; -1 before the first."""
+        return _newest(self._fs, self.path)
+
+    def folders(self) -> list[str]:
+        return sorted({folder.partition("/")[2]: folder for folder in self._stored()}.values())
+
+    def unused_folders(self) -> list[str]:
+        """The paths of replaced data, which the owner of the storage may remove."""
+        replaced = set(self._stored()) - set(self.folders())
+        return [f"{self.path}/{folder}" for folder in sorted(replaced)]
+
+    def read_touched(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of just those partitions that ``changes`` has rows for."""
+        (column,) = self.partition_by
+        touched = [row[0] for row in changes.select(column).distinct().collect()]
+        return self.read().where(F.col(column).isin(touched))
+
+    def replace_touched(self, df: DataFrame, emptied: Collection[str] = ()) -> None:
+        """Replace the partitions that ``df`` has rows for, and in any case those named ``emptied``."""
+
+        def write(folder: str) -> None:
+            self.writer(df)(folder)
+            for partition in emptied:
+                self._fs.make_folder(f"{folder}/{partition}")
+
+        publish_version(self.spark, self.path, write)
+
+    def _stored(self) -> list[str]:
+        return self._fs.glob(self.path, "/".join(f"{c}=*" for c in ("version", *self.partition_by)))
+
+
+def _version(number: int) -> str:
+    return f"version={number:09d}"
+
+
+def _newest(storage: FileSystem, path: str) -> int:
+    versions = storage.glob(path, "version=*")
+    return int(versions[-1].removeprefix("version=")) if versions else -1

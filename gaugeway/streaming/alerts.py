@@ -57,9 +57,9 @@ def start_silence_alerts(
             .withColumn("back_at", next_sign)
             .withColumns({"alert_at": F.when(is_alert, due), "settled": F.isnotnull("back_at")})
         )
-        table.upsert(silences.where("alert_at IS NOT NULL OR NOT settled"), batch)
+        table.replace(silences.where("alert_at IS NOT NULL OR NOT settled"), batch)
 
-    stream = read_stream(spark, readings, "sensor_readings", **pacing.source_options())
+    stream = read_stream(spark, readings, "sensor_readings", checkpoint, **pacing.source_options())
     return StreamJob(stream.select("sensor", "queued_at"), process, checkpoint, pacing)
 
 
@@ -92,11 +92,11 @@ def start_range_alerts(
         judged = fresh.selectExpr("sensor", *_QUEUE_ORDER, side, "1L AS weight").union(carried)
         together(
             spark,
-            lambda: table.upsert(_range_alerts(judged), batch),
+            lambda: table.replace(_range_alerts(judged), batch),
             lambda: cursor.advance(fresh, batch),
         )
 
-    stream = read_stream(spark, readings, "sensor_readings", **pacing.source_options())
+    stream = read_stream(spark, readings, "sensor_readings", checkpoint, **pacing.source_options())
     return StreamJob(stream, process, checkpoint, pacing)
 
 

@@ -2,148 +2,103 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeway.functions.timestamps import SECOND
 from gaugeway.operators.decode import READING_FIELDS
-from gaugeway.operators.delivery import deliver, plan_deliveries
-from gaugeway.operators.encode import decode_protobuf, encode_frames, flatten_requests
-from gaugeway.operators.merge import before_breaks, merge_streams, stream_breaks
-from gaugeway.operators.quota import GATEWAY_WINDOW, shed_hub_load
-from gaugeway.operators.sessions import SUBSCRIBER
-from gaugeway.session import materialize, together
+from gaugeway.operators.encode import decode_protobuf, flatten_requests
+from gaugeway.operators.merge import STREAM, before_breaks, stream_breaks
+from gaugeway.session import together
 from gaugeway.settings import DEFAULTS, RelaySettings
 from gaugeway.sources.inputs import read_stream, require_locations
-from gaugeway.sources.outputs import feeds_table, write_feeds
-from gaugeway.sources.schemas import READING, REQUEST_HEADER
+from gaugeway.sources.outputs import feeds_table
 from gaugeway.sources.versioned import BatchId, VersionedTable
+from gaugeway.streaming.hub import Hub
+from gaugeway.streaming.merging import start_merged
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
 from gaugeway.streaming.sessions import follow_sessions
-from gaugeway.streaming.state import Aligner, StateTable, newest_micros
+from gaugeway.streaming.state import BucketedState, id_bucket
 
+Logs = str | Mapping[str, str] | None
+"""The location of one log, or of several by their names."""
 
-def ended_streams_table(spark: SparkSession, output: str) -> VersionedTable:
-    """The ingest streams that a malformed body ended, and where."""
-    schema = "gateway_id bigint, stream_id bigint, broken_at timestamp, broken_seq bigint"
-    return VersionedTable(spark, f"{output}/ended_streams", schema)
-
-
-class Hub:
-    """The second half of the relay: shed, fan out, evict, and write the feeds.
+_LOGGED_STREAM = [*STREAM, "source"]
 
-    ``sessions`` gives the sessions as they stand, which must be as far along as the requests.
-    """
 
-    def __init__(
-        self,
-        sessions: Callable[[], DataFrame],
-        feeds: VersionedTable,
-        output: str,
-        settings: RelaySettings,
-    ) -> None:
-        self._spark = feeds.spark
-        self._sessions = sessions
-        self._feeds = feeds
-        self._settings = settings
-        window = "gateway_id bigint, window_start timestamp"
-        history = f"{window}, subscriber_id bigint, delivered bigint, evicted boolean"
-        self._usage = StateTable(self._spark, output, "hub_usage", f"{window}, used bigint")
-        self._history = StateTable(self._spark, output, "subscribers", history)
-
-    def process(self, requests: DataFrame, batch: BatchId) -> None:
-        used, history = self._usage.read(before=batch), self._history.read(before=batch)
-        # A session whose history has been forgotten is long gone, and gets no late frames.
-        passed, sessions = together(
-            self._spark,
-            lambda: materialize(shed_hub_load(requests, self._settings, used).where("passed")),
-            lambda: _alive_since(self._horizon(used), self._sessions()),
-        )
-        usage = used.union(passed.selectExpr(*GATEWAY_WINDOW, "1L"))
-        plan, horizon = together(
-            self._spark,
-            lambda: materialize(plan_deliveries(passed, sessions, self._settings, history)),
-            lambda: self._horizon(usage),
-        )
-        together(
-            self._spark,
-            lambda: write_feeds(deliver(encode_frames(passed), plan), self._feeds, batch),
-            lambda: self._usage.replace(_usage_since(horizon, usage), batch),
-            lambda: self._history.replace(_history_since(horizon, history, plan, sessions), batch),
-        )
-
-    def _horizon(self, usage: DataFrame) -> Column:
-        """The time before which windows and sessions are forgotten; null before any request."""
-        newest = F.lit(newest_micros(usage, "window_start")).cast("long")
-        return F.timestamp_micros(newest - self._settings.lateness_seconds * SECOND)
-
-
-def _alive_since(horizon: Column, sessions: DataFrame) -> DataFrame:
-    return sessions.where(F.isnull("end_at") | horizon.isNull() | (F.col("end_at") >= horizon))
-
-
-def _usage_since(horizon: Column, usage: DataFrame) -> DataFrame:
-    """The slots taken in the windows that late requests may still fall into."""
-    return (
-        usage.where(F.col("window_start") >= horizon)
-        .groupBy(GATEWAY_WINDOW)
-        .agg(F.expr("sum(used) AS used"))
-    )
+def gateway_feeds_table(spark: SparkSession, output: str) -> VersionedTable:
+    return feeds_table(spark, output, "stream_id bigint")
 
 
-def _history_since(
-    horizon: Column, history: DataFrame, plan: DataFrame, sessions: DataFrame
-) -> DataFrame:
-    """What each session that is still alive has received; old windows fold into a null one."""
-    recent_window = F.when(F.col("window_start") >= horizon, F.col("window_start"))
-    return (
-        history.unionByName(plan.select(history.columns))
-        .groupBy(*SUBSCRIBER, recent_window.alias("window_start"))
-        .agg(F.expr("sum(delivered) AS delivered"), F.expr("bool_or(evicted) AS evicted"))
-        .join(_alive_since(horizon, sessions), SUBSCRIBER, "left_semi")
+def ended_streams_table(spark: SparkSession, output: str) -> BucketedState:
+    """The ingest streams that a malformed body ended, and where."""
+    schema = (
+        "gateway_id bigint, stream_id bigint, source string, broken_at timestamp, broken_seq bigint"
     )
+    return BucketedState(spark, f"{output}/ended_streams", schema, id_bucket("stream_id"))
 
 
 def start_gateway(
     spark: SparkSession,
     *,
-    requests: str,
-    wire_requests: str,
     output: str,
     checkpoint: str,
+    requests: Logs = None,
+    wire_requests: Logs = None,
     actions: str | None = None,
     sessions: str | None = None,
     settings: RelaySettings = DEFAULTS,
     pacing: Pacing = BACKLOG,
-    max_wait_seconds: int | None = None,
 ) -> StreamJob:
-    """Merge both request logs, shed overload, and write each connected subscriber's feed.
+    """Merge any number of request logs, shed overload, and write each connected subscriber's feed.
 
-    Writes the tables feeds and ended_streams under ``output``. Requests wait for the slower log,
-    for at most ``max_wait_seconds`` of arrival time if that is given. Subscribers come from the
-    connection log at ``actions``, or from the output of the sessions job at ``sessions``.
+    ``requests`` are logs of fields, and ``wire_requests`` logs of protobuf bodies, such as the one
+    that the ingestion job writes. Their names become the feeds' ``source``; a lone location is
+    named fields or wire. An idle log holds up no other. Subscribers come from the connection log at
+    ``actions``, or from the output of the sessions job at ``sessions``.
+
+    Writes the tables feeds and ended_streams under ``output``.
     """
-    require_locations(
-        requests=requests, wire_requests=wire_requests, output=output, checkpoint=checkpoint
+    recorded, captured = _named(requests, "fields"), _named(wire_requests, "wire")
+    if recorded.keys() & captured.keys():
+        raise ValueError("every request log needs a name of its own")
+    require_locations(output=output, checkpoint=checkpoint)
+    require_locations(**recorded | captured or {"requests": None})
+
+    def follow(path: str, table: str) -> DataFrame:
+        log = read_stream(spark, path, table, checkpoint, **pacing.source_options())
+        log = log.where("gateway_id IS NOT NULL")
+        if table == "wire_requests":
+            log = decode_protobuf(log)
+        else:
+            log = flatten_requests(log).withColumn("error", F.lit(None).cast("string"))
+        return log.select("seq", "arrived_at", *STREAM, *READING_FIELDS, "error")
+
+    streams = {name: follow(path, "gateway_requests") for name, path in recorded.items()}
+    streams |= {name: follow(path, "wire_requests") for name, path in captured.items()}
+    subscribers = follow_sessions(
+        spark, actions, sessions, output, checkpoint, settings.heartbeat_seconds, pacing
     )
-    subscribers = follow_sessions(spark, actions, sessions, settings.heartbeat_seconds)
-    options = pacing.source_options()
-    streams = {
-        "fields": flatten_requests(read_stream(spark, requests, "gateway_requests", **options)),
-        "wire": decode_protobuf(read_stream(spark, wire_requests, "wire_requests", **options)),
-    }
-    schema = f"source string, {REQUEST_HEADER}, {READING}, error string"
-    aligner = Aligner(spark, output, schema, list(streams), max_wait_seconds)
-    hub = Hub(subscribers, feeds_table(spark, output), output, settings)
+    hub = Hub(subscribers, gateway_feeds_table(spark, output), output, settings, pacing)
     ended = ended_streams_table(spark, output)
 
-    def process(ready: DataFrame, batch: BatchId) -> None:
-        wire = ready.where("source = 'wire'")
-        ended.replace(stream_breaks(wire, ended.read(before=batch)), batch)
-        accepted = ready.where("source = 'fields'").unionByName(before_breaks(wire, ended.read()))
-        needed = accepted.select("source", "seq", "arrived_at", "gateway_id", *READING_FIELDS)
-        hub.process(needed, batch)
+    def process(due: DataFrame, batch: BatchId) -> None:
+        is_wire = F.col("source").isin(*captured)
+        wire = due.where(is_wire)
+        known = ended.read_buckets(ended.touched(wire), batch)
+        breaks = stream_breaks(wire, known, _LOGGED_STREAM)
+        accepted = due.where(~is_wire).unionByName(before_breaks(wire, breaks, _LOGGED_STREAM))
+
+        def record_breaks() -> None:
+            if buckets := ended.touched(wire.where("error IS NOT NULL")):
+                earlier = ended.read_buckets(buckets, batch)
+                ended.replace(stream_breaks(wire, earlier, _LOGGED_STREAM), batch)
+
+        together(spark, record_breaks, lambda: hub.process(accepted.drop("error"), batch))
+
+    return start_merged(streams, process, output, checkpoint, pacing)
+
 
-    return aligner.start(merge_streams(streams).drop("body"), process, checkpoint, pacing)
+def _named(logs: Logs, lone_name: str) -> dict[str, str]:
+    return {lone_name: logs} if isinstance(logs, str) else dict(logs or {})

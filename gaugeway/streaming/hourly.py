@@ -90,10 +90,10 @@ def start_close_hours(
         )
         together(
             spark,
-            lambda: hours.upsert(updated.withColumn("settled", closes <= now), batch),
+            lambda: hours.replace(updated.withColumn("settled", closes <= now), batch),
             lambda: late.append(hourly.where(is_late), batch),
             lambda: cursor.advance(fresh, batch),
         )
 
-    stream = read_stream(spark, readings, "sensor_readings", **pacing.source_options())
+    stream = read_stream(spark, readings, "sensor_readings", checkpoint, **pacing.source_options())
     return StreamJob(stream, process, checkpoint, pacing)

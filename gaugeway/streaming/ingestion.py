@@ -4,40 +4,46 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeway.functions.timestamps import SECOND, shifted
 from gaugeway.operators.decode import receive, split_invalid
+from gaugeway.operators.delivery import route_to_gateways
 from gaugeway.operators.encode import encode_protobuf
 from gaugeway.operators.quota import INGESTOR_WINDOW, shed_load, with_capacity, with_window
 from gaugeway.session import materialize, spread, together
 from gaugeway.settings import DEFAULTS, RelaySettings
 from gaugeway.sources.inputs import read_checked, read_stream, require_locations
 from gaugeway.sources.outputs import quarantine_table
-from gaugeway.sources.schemas import READING
+from gaugeway.sources.schemas import READING, REQUEST_HEADER
 from gaugeway.sources.versioned import BatchId, VersionedTable
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
+from gaugeway.streaming.state import PeriodState
 
 
 def requests_table(spark: SparkSession, output: str) -> VersionedTable:
-    schema = f"seq bigint, ingestor_id bigint, arrived_at timestamp, {READING}, body binary"
-    return VersionedTable(spark, f"{output}/requests", schema)
+    """The admitted requests. A gateway follows this as a protobuf log with a stream per ingestor."""
+    return VersionedTable(spark, f"{output}/requests", f"{REQUEST_HEADER}, {READING}, body binary")
 
 
-def counters_table(spark: SparkSession, output: str) -> VersionedTable:
-    """Each ingestor's counters per recent window, and for all older ones under a null window."""
+def counters_table(spark: SparkSession, output: str, pacing: Pacing = BACKLOG) -> PeriodState:
+    """Each ingestor's counters per window."""
     schema = "ingestor_id bigint, window_start timestamp, processed bigint, dropped bigint"
-    return VersionedTable(spark, f"{output}/counters", schema)
+    return PeriodState(spark, f"{output}/counters", schema, "window_start", pacing.state_minutes)
 
 
 def read_counters(spark: SparkSession, output: str) -> DataFrame:
     """Each ingestor's ``processed`` and ``dropped`` totals so far."""
-    return _summed(counters_table(spark, output).read(), ["ingestor_id"])
+    totals = [F.sum(name).alias(name) for name in ("processed", "dropped")]
+    return counters_table(spark, output).read().groupBy("ingestor_id").agg(*totals)
 
 
 class Intake:
-    """The first half of the relay: decode, quarantine, shed, count, and ``forward`` the rest."""
+    """The first half of the relay: decode, quarantine, shed, count, and ``forward`` the rest.
+
+    Counters are kept per window for good, so a message that comes however late gets only what is
+    left of its window's quota. Forwarded readings have their ingestor's ``gateway_id``, or null.
+    """
 
     def __init__(
         self,
@@ -45,30 +51,35 @@ class Intake:
         forward: Callable[[DataFrame, BatchId], None],
         output: str,
         settings: RelaySettings,
+        pacing: Pacing,
     ) -> None:
         self._spark = ingestors.sparkSession
         self._ingestors = ingestors
         self._forward = forward
         self._settings = settings
         self._quarantine = quarantine_table(self._spark, output)
-        self._counters = counters_table(self._spark, output)
+        self._counters = counters_table(self._spark, output, pacing)
 
     def process(self, messages: DataFrame, batch: BatchId) -> None:
         received = materialize(receive(spread(messages, "seq"), self._settings))
         valid, rejected = split_invalid(received)
-        counted = self._counters.read(before=batch)
-        used = counted.withColumnRenamed("processed", "used")
-        shed = shed_load(valid.drop("topic"), self._ingestors, self._settings, used)
+        arrivals = with_window(valid, self._settings).select(INGESTOR_WINDOW)
+        counted = self._counters.read_buckets(self._counters.touched(arrivals), batch)
+
+        def forward() -> None:
+            used = counted.withColumnRenamed("processed", "used")
+            shed = shed_load(valid.drop("topic"), self._ingestors, self._settings, used)
+            admitted = shed.where("admitted").drop("admitted", "window_start")
+            self._forward(route_to_gateways(admitted, self._ingestors), batch)
+
         together(
             self._spark,
-            lambda: self._forward(shed.where("admitted").drop("admitted"), batch),
+            forward,
             lambda: self._quarantine.append(rejected, batch),
-            lambda: self._counters.replace(self._recounted(counted, valid), batch),
+            lambda: self._counters.replace(self._recounted(counted, arrivals), batch),
         )
 
-    def _recounted(self, counted: DataFrame, valid: DataFrame) -> DataFrame:
-        """Add a batch to the counters, and fold up the windows that no late row can reach."""
-        arrivals = with_window(valid, self._settings).select(INGESTOR_WINDOW)
+    def _recounted(self, counted: DataFrame, arrivals: DataFrame) -> DataFrame:
         windows = (
             counted.unionByName(arrivals, allowMissingColumns=True)
             .groupBy(INGESTOR_WINDOW)
@@ -78,16 +89,10 @@ class Intake:
                 F.expr("count_if(processed IS NULL) AS added"),
             )
         )
-        newest = F.max("window_start").over(Window.partitionBy("ingestor_id"))
-        is_recent = shifted("window_start", self._settings.lateness_seconds * SECOND) >= newest
         processed = F.expr("used + least(added, greatest(capacity - used, 0))")
-        folded = with_capacity(windows, self._ingestors, self._settings).select(
-            "ingestor_id",
-            F.when(is_recent, F.col("window_start")).alias("window_start"),
-            processed.alias("processed"),
-            (F.col("readings") - processed).alias("dropped"),
+        return with_capacity(windows, self._ingestors, self._settings).withColumns(
+            {"processed": processed, "dropped": F.col("readings") - processed}
         )
-        return _summed(folded, INGESTOR_WINDOW)
 
 
 def start_ingestion(
@@ -108,14 +113,9 @@ def start_ingestion(
     requests = requests_table(spark, output)
 
     def forward(admitted: DataFrame, batch: BatchId) -> None:
-        requests.append(encode_protobuf(admitted), batch)
+        streamed = admitted.withColumn("stream_id", F.col("ingestor_id"))
+        requests.append(encode_protobuf(streamed), batch)
 
-    intake = Intake(read_checked(spark, ingestors, "ingestors"), forward, output, settings)
-    stream = read_stream(spark, messages, "broker_messages", **pacing.source_options())
+    intake = Intake(read_checked(spark, ingestors, "ingestors"), forward, output, settings, pacing)
+    stream = read_stream(spark, messages, "broker_messages", checkpoint, **pacing.source_options())
     return StreamJob(stream, intake.process, checkpoint, pacing)
-
-
-def _summed(counters: DataFrame, keys: list[str]) -> DataFrame:
-    return counters.groupBy(keys).agg(
-        F.expr("sum(processed) AS processed"), F.expr("sum(dropped) AS dropped")
-    )

@@ -9,7 +9,6 @@ from gaugeway.functions.numbers import unsigned_zero
 from gaugeway.functions.timestamps import SECOND, elapsed, period
 from gaugeway.operators.decode import READING_FIELDS, valid_readings
 from gaugeway.operators.encode import flatten_requests
-from gaugeway.operators.merge import merge_streams
 from gaugeway.operators.ordered import running
 from gaugeway.operators.skew import even_blocks
 from gaugeway.session import materialize, spread, together
@@ -17,8 +16,9 @@ from gaugeway.settings import DEFAULTS, RelaySettings
 from gaugeway.sources.inputs import read_stream, require_locations
 from gaugeway.sources.schemas import READING
 from gaugeway.sources.versioned import BatchId, VersionedTable
+from gaugeway.streaming.merging import start_merged
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
-from gaugeway.streaming.state import Aligner, StateTable, newest_micros
+from gaugeway.streaming.state import StateTable, newest_micros
 
 _HOP_EVENT = (
     "source string, seq bigint, arrived_at timestamp, gateway_id bigint, ingestor_id bigint, "
@@ -54,7 +54,7 @@ def start_dedup(
     """
     require_locations(messages=messages, output=output, checkpoint=checkpoint)
     kept = unique_readings_table(spark, output)
-    recent = StateTable(spark, output, "recent_readings", f"{READING}, last_at timestamp")
+    recent = StateTable(spark, f"{output}/state/recent_readings", f"{READING}, last_at timestamp")
     pause = pause_seconds * SECOND
 
     def process(rows: DataFrame, batch: BatchId) -> None:
@@ -65,7 +65,7 @@ def start_dedup(
                 F.expr("min(struct(arrived_at, seq, value)) AS first"),
                 F.expr("max(arrived_at) AS last_at"),
             )
-            .unionByName(recent.read(before=batch), allowMissingColumns=True)
+            .unionByName(recent.read_before(batch), allowMissingColumns=True)
         )
         in_time = Window.partitionBy(*READING_FIELDS).orderBy("period", "last_at")
         firsts = (
@@ -79,7 +79,7 @@ def start_dedup(
             lambda: recent.replace(_last_moments(copies, "last_at", pause), batch),
         )
 
-    stream = read_stream(spark, messages, "broker_messages", **pacing.source_options())
+    stream = read_stream(spark, messages, "broker_messages", checkpoint, **pacing.source_options())
     return StreamJob(stream, process, checkpoint, pacing)
 
 
@@ -93,7 +93,6 @@ def start_hop_latency(
     max_hop_seconds: int = 10,
     settings: RelaySettings = DEFAULTS,
     pacing: Pacing = BACKLOG,
-    max_wait_seconds: int | None = None,
 ) -> StreamJob:
     """Time each request's hop from the latest equal message at most ``max_hop_seconds`` before it.
 
@@ -101,17 +100,17 @@ def start_hop_latency(
     """
     require_locations(messages=messages, requests=requests, output=output, checkpoint=checkpoint)
     options, max_hop = pacing.source_options(), max_hop_seconds * SECOND
-    log = read_stream(spark, messages, "broker_messages", **options)
+    log = read_stream(spark, messages, "broker_messages", checkpoint, **options)
+    recorded = read_stream(spark, requests, "gateway_requests", checkpoint, **options)
     streams = {
         "message": valid_readings(log, settings).drop("topic"),
-        "request": flatten_requests(read_stream(spark, requests, "gateway_requests", **options)),
+        "request": flatten_requests(recorded).drop("stream_id"),
     }
-    aligner = Aligner(spark, output, _HOP_EVENT, list(streams), max_wait_seconds)
     hops = hops_table(spark, output)
-    recent = StateTable(spark, output, "recent_messages", _HOP_EVENT)
+    recent = StateTable(spark, f"{output}/state/recent_messages", _HOP_EVENT)
 
     def process(events: DataFrame, batch: BatchId) -> None:
-        ready = events.union(recent.read(before=batch))
+        ready = events.to(recent.schema).union(recent.read_before(batch))
         together(
             spark,
             lambda: hops.append(_match_hops(ready, max_hop), batch),
@@ -120,7 +119,7 @@ def start_hop_latency(
             ),
         )
 
-    return aligner.start(merge_streams(streams), process, checkpoint, pacing)
+    return start_merged(streams, process, output, checkpoint, pacing)
 
 
 def _match_hops(events: DataFrame, max_hop: int) -> DataFrame:

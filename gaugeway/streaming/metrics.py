@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeway.functions.timestamps import SECOND, utc_date
+from gaugeway.functions.timestamps import SECOND
 from gaugeway.operators.decode import valid_readings
 from gaugeway.operators.encode import flatten_requests
 from gaugeway.operators.quota import INGESTOR_WINDOW, split_load, with_capacity, with_window
@@ -16,16 +16,16 @@ from gaugeway.settings import DEFAULTS, RelaySettings
 from gaugeway.sources.inputs import read_checked, read_stream, require_locations
 from gaugeway.sources.versioned import BatchId, VersionedTable
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
-from gaugeway.streaming.state import SettlingTable, newest_micros
+from gaugeway.streaming.state import PeriodState, StateTable
 
 _COUNTERS = ("processed", "dropped", "overloaded_windows")
 _COUNTER_SCHEMA = ", ".join(f"{name} bigint" for name in _COUNTERS)
 
 
-def status_table(spark: SparkSession, output: str) -> VersionedTable:
+def status_table(spark: SparkSession, output: str) -> StateTable:
     """Each ingestor's latest window, what that ``used``, and its counters over all windows."""
     schema = f"ingestor_id bigint, window_start timestamp, used bigint, {_COUNTER_SCHEMA}"
-    return VersionedTable(spark, f"{output}/status", schema)
+    return StateTable(spark, f"{output}/status", schema)
 
 
 def increments_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -34,12 +34,15 @@ def increments_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/increments", schema)
 
 
-def gateway_metrics_table(spark: SparkSession, output: str) -> SettlingTable:
+def gateway_metrics_table(
+    spark: SparkSession, output: str, pacing: Pacing = BACKLOG
+) -> PeriodState:
     schema = (
         "gateway_id bigint, window_start timestamp, requests bigint, per_second double, "
         "timed bigint, slow bigint, max_lag_us bigint"
     )
-    return SettlingTable(spark, f"{output}/gateway_metrics", schema)
+    path = f"{output}/gateway_metrics"
+    return PeriodState(spark, path, schema, "window_start", pacing.state_minutes)
 
 
 def read_status_report(
@@ -62,23 +65,23 @@ def start_status_counters(
 ) -> StreamJob:
     """Keep each ingestor's status current, and correct it for messages that come however late.
 
-    The count of every window is stored by day, and a batch reads only the days that it touches.
+    The count of every window is stored by period, and a batch rewrites only those that it touches.
     """
     require_locations(messages=messages, ingestors=ingestors, output=output, checkpoint=checkpoint)
     fleet = read_checked(spark, ingestors, "ingestors")
     status, increments = status_table(spark, output), increments_table(spark, output)
-    counts = _window_counts_table(spark, output)
+    counts = _window_counts_table(spark, output, pacing)
 
     def process(rows: DataFrame, batch: BatchId) -> None:
         added = materialize(
             with_window(valid_readings(spread(rows, "seq"), settings), settings)
             .groupBy(INGESTOR_WINDOW)
             .agg(F.expr("count(*) AS added"))
-            .withColumn("window_date", utc_date("window_start"))
         )
         windows = (
-            added.unionByName(counts.read_touched(added, before=batch), allowMissingColumns=True)
-            .groupBy(*INGESTOR_WINDOW, "window_date")
+            counts.read_buckets(counts.touched(added), batch)
+            .unionByName(added, allowMissingColumns=True)
+            .groupBy(INGESTOR_WINDOW)
             .agg(F.expr("sum(added) AS added"), F.expr("coalesce(sum(readings), 0) AS earlier"))
             .selectExpr("*", "earlier + coalesce(added, 0) AS readings")
         )
@@ -92,18 +95,20 @@ def start_status_counters(
         numbered = _per_ingestor(changes).withColumn("batch", F.lit(batch.number))
         together(
             spark,
-            lambda: counts.replace_touched(windows, batch),
+            lambda: counts.replace(windows, batch),
             lambda: increments.append(numbered, batch),
-            lambda: status.replace(_per_ingestor(changes.union(status.read(before=batch))), batch),
+            lambda: status.replace(_per_ingestor(changes.union(status.read_before(batch))), batch),
         )
 
-    stream = read_stream(spark, messages, "broker_messages", **pacing.source_options())
+    stream = read_stream(spark, messages, "broker_messages", checkpoint, **pacing.source_options())
     return StreamJob(stream, process, checkpoint, pacing)
 
 
-def _window_counts_table(spark: SparkSession, output: str) -> VersionedTable:
-    schema = "ingestor_id bigint, window_start timestamp, readings bigint, window_date date"
-    return VersionedTable(spark, f"{output}/window_counts", schema, ["window_date"])
+def _window_counts_table(spark: SparkSession, output: str, pacing: Pacing = BACKLOG) -> PeriodState:
+    path, schema = f"{output}/window_counts", "ingestor_id bigint, window_start timestamp"
+    return PeriodState(
+        spark, path, f"{schema}, readings bigint", "window_start", pacing.state_minutes
+    )
 
 
 def _per_ingestor(changes: DataFrame) -> DataFrame:
@@ -122,49 +127,38 @@ def start_gateway_metrics(
     checkpoint: str,
     window_seconds: int = 300,
     slide_seconds: int = 60,
-    lateness_seconds: int = DEFAULTS.lateness_seconds,
-    state_partitions: int | None = None,
     pacing: Pacing = BACKLOG,
 ) -> StreamJob:
     """Keep each gateway's request count, rate and lag current over sliding windows of arrival.
 
-    Windows are stored as they grow. Spark forgets one ``lateness_seconds`` after its end, and
-    ignores requests that come later still. The first start fixes the number of state stores, each
-    of which is saved in every batch: ``state_partitions``, or else the shuffle partitions.
+    A batch is merged into the stored windows of the periods that it touches. There is no watermark,
+    so a request counts however late it comes.
     """
     require_locations(requests=requests, output=output, checkpoint=checkpoint)
-    if state_partitions:
-        spark = spark.newSession()
-        spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
-    table = gateway_metrics_table(spark, output)
+    table = gateway_metrics_table(spark, output, pacing)
     window = F.window("arrived_at", f"{window_seconds} seconds", f"{slide_seconds} seconds")
-    stream = read_stream(spark, requests, "gateway_requests", **pacing.source_options())
-    metrics = (
-        with_lag(flatten_requests(stream))
-        .withWatermark("arrived_at", f"{lateness_seconds} seconds")
-        .groupBy("gateway_id", window)
-        .agg(
-            F.expr("count(*) AS requests"),
-            F.expr(f"count(*) / {window_seconds} AS per_second"),
-            F.expr("count(lag_us) AS timed"),
-            F.expr(f"count_if(lag_us > {SECOND}) AS slow"),
-            F.expr("max(lag_us) AS max_lag_us"),
+
+    def process(rows: DataFrame, batch: BatchId) -> None:
+        added = materialize(
+            rows.groupBy("gateway_id", window["start"].alias("window_start")).agg(
+                F.expr("count(*) AS requests"),
+                F.expr("count(lag_us) AS timed"),
+                F.expr(f"count_if(lag_us > {SECOND}) AS slow"),
+                F.expr("max(lag_us) AS max_lag_us"),
+            )
         )
-        .selectExpr("gateway_id", "window.start AS window_start", "* EXCEPT (gateway_id, window)")
-    )
-    key, measures = metrics.columns[:2], metrics.columns[2:]
-    final_at = F.unix_micros("window_start") + (window_seconds + lateness_seconds) * SECOND
-
-    def process(changed: DataFrame, batch: BatchId) -> None:
-        if table.has(batch):
-            # Spark commits its window state only when the batch is consumed.
-            changed.write.format("noop").mode("append").save()
-            return
-        stored = table.unsettled(before=batch).drop("settled")
-        # Every measure only grows, so the greatest is the latest.
-        current = stored.union(changed).groupBy(key).agg(*(F.max(m).alias(m) for m in measures))
-        # Spark judges lateness by what earlier batches held, so settling must not run ahead.
-        is_final = final_at <= F.lit(newest_micros(stored, "window_start"))
-        table.upsert(current.withColumn("settled", is_final.eqNullSafe(True)), batch)
-
-    return StreamJob(metrics, process, checkpoint, pacing, output_mode="update")
+        merged = (
+            table.read_buckets(table.touched(added), batch)
+            .unionByName(added, allowMissingColumns=True)
+            .groupBy("gateway_id", "window_start")
+            .agg(
+                *(F.sum(name).alias(name) for name in ("requests", "timed", "slow")),
+                F.expr(f"sum(requests) / {window_seconds} AS per_second"),
+                F.expr("max(max_lag_us) AS max_lag_us"),
+            )
+        )
+        table.replace(merged, batch)
+
+    stream = read_stream(spark, requests, "gateway_requests", checkpoint, **pacing.source_options())
+    lags = with_lag(flatten_requests(stream)).select("gateway_id", "arrived_at", "lag_us")
+    return StreamJob(lags, process, checkpoint, pacing)

@@ -37,5 +37,5 @@ def start_publisher(
     def process(rows: DataFrame, batch: BatchId) -> None:
         publish_messages(to_messages(spread(rows, "reading_id")), table, topic, batch)
 
-    stream = read_stream(spark, readings, "sensor_readings", **pacing.source_options())
+    stream = read_stream(spark, readings, "sensor_readings", checkpoint, **pacing.source_options())
     return StreamJob(stream, process, checkpoint, pacing)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeway.operators.delivery import route_to_gateways
+from gaugeway.session import materialize
 from gaugeway.settings import DEFAULTS, RelaySettings
 from gaugeway.sources.inputs import read_checked, read_stream, require_locations
 from gaugeway.sources.outputs import feeds_table
 from gaugeway.sources.schemas import READING
 from gaugeway.sources.versioned import BatchId
-from gaugeway.streaming.gateway import Hub
+from gaugeway.streaming.hub import Hub
 from gaugeway.streaming.ingestion import Intake
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
 from gaugeway.streaming.sessions import follow_sessions
@@ -35,13 +35,15 @@ def start_relay(
     log at ``actions``, or from the output of the sessions job at ``sessions``.
     """
     require_locations(messages=messages, ingestors=ingestors, output=output, checkpoint=checkpoint)
-    subscribers = follow_sessions(spark, actions, sessions, settings.heartbeat_seconds)
-    fleet = read_checked(spark, ingestors, "ingestors")
-    hub = Hub(subscribers, feeds_table(spark, output, READING), output, settings)
+    subscribers = follow_sessions(
+        spark, actions, sessions, output, checkpoint, settings.heartbeat_seconds, pacing
+    )
+    hub = Hub(subscribers, feeds_table(spark, output, READING), output, settings, pacing)
 
     def forward(admitted: DataFrame, batch: BatchId) -> None:
-        routed = route_to_gateways(admitted, fleet).where("gateway_id IS NOT NULL")
-        hub.process(routed.drop("ingestor_id"), batch)
+        routed = admitted.where("gateway_id IS NOT NULL").drop("ingestor_id")
+        hub.process(materialize(routed), batch)
 
-    stream = read_stream(spark, messages, "broker_messages", **pacing.source_options())
-    return StreamJob(stream, Intake(fleet, forward, output, settings).process, checkpoint, pacing)
+    intake = Intake(read_checked(spark, ingestors, "ingestors"), forward, output, settings, pacing)
+    stream = read_stream(spark, messages, "broker_messages", checkpoint, **pacing.source_options())
+    return StreamJob(stream, intake.process, checkpoint, pacing)

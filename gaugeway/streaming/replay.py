@@ -12,27 +12,36 @@ from gaugeway.session import scratch_path, spread, together
 from gaugeway.sources.filesystem import FileSystem
 from gaugeway.streaming.runner import Pacing, StreamJob
 
+ROWS_PER_SLICE = 500_000_000
+_DAY_MINUTES = 24 * 60
+
 
 def replay(
-    start: Callable[..., StreamJob], inputs: Mapping[str, DataFrame], order: str, slices: int = 3
+    start: Callable[..., StreamJob],
+    inputs: Mapping[str, DataFrame],
+    order: str | Mapping[str, str],
+    slices: int = 3,
 ) -> str:
     """Feed ``inputs`` to the job that ``start`` starts, and return the job's output location.
 
-    A stored table has no order, so all inputs are cut at the same values of the column ``order``
-    into about equal ``slices``. These appear one by one in the folders that the job follows, under
-    the inputs' names, and the job is restarted from its checkpoint for each.
+    A stored table has no order, so all inputs are cut at the same values of their column ``order``
+    into about equal ``slices``, or into more if these would exceed ``ROWS_PER_SLICE``. The slices
+    appear one by one in the folders that the job follows, under the inputs' names, and the job is
+    restarted from its checkpoint for each.
     """
-    leading = next(iter(inputs.values()))
+    orders = dict.fromkeys(inputs, order) if isinstance(order, str) else order
+    first, leading = next(iter(inputs.items()))
     spark = leading.sparkSession
     root = scratch_path(spark, "replay")
     storage = FileSystem(spark, root)
-    position = f"bigint({order})"
+    slices = max(slices, leading.count() // ROWS_PER_SLICE + 1)
     shares = [number / slices for number in range(1, slices + 1)]
-    ends = leading.agg(F.percentile_approx(F.expr(position), shares, 1000)).first()[0] or []
-    slice_no = F.expr(" + ".join(["0", *(f"int({position} > {end})" for end in ends[:-1])]))
+    quantiles = F.percentile_approx(F.col(orders[first]).cast("long"), shares, 300 * slices)
+    ends = (leading.agg(quantiles).first()[0] or [])[:-1]
 
     def write_slices(name: str) -> None:
-        sliced = spread(inputs[name], order).withColumn("slice", slice_no)
+        number = " + ".join(["0", *(f"int(bigint({orders[name]}) > {end})" for end in ends)])
+        sliced = spread(inputs[name], orders[name]).withColumn("slice", F.expr(number))
         sliced.write.partitionBy("slice").parquet(f"{root}/sliced/{name}")
         storage.make_folder(f"{root}/{name}")
 
@@ -42,5 +51,8 @@ def replay(
         for name in inputs:
             if storage.exists(sliced := f"{root}/sliced/{name}/slice={number}"):
                 storage.rename(sliced, f"{root}/{name}/{number}")
-        start(spark, **locations, pacing=Pacing(more_to_come=number < slices - 1)).wait()
+        # A slice spans far more time than a live batch, and its files are in no order.
+        more = number < slices - 1
+        pacing = Pacing(bytes_per_batch=0, more_to_come=more, state_minutes=_DAY_MINUTES)
+        start(spark, **locations, pacing=pacing).wait()
     return locations["output"]

@@ -27,16 +27,27 @@ class Pacing:
         interval: Run until stopped, with a batch this often, such as "5 seconds". Without one, the
             job works off the files that are there and then ends.
         files_per_batch: The most files that one batch takes from each input.
+        bytes_per_batch: Otherwise, about the most bytes, so that a failure in a long backlog costs
+            only one batch. 0 takes all files at once, which suits files that are in no order.
         more_to_come: The inputs of a job without an interval will grow, so a job that merges
             several logs must not take their present end for the real one.
+        max_wait_seconds: How far, in arrival time, a log that is still delivering may fall behind
+            the others before a job that merges them stops waiting for it.
+        state_minutes: The span of time whose state is stored, and rewritten, together. It should
+            cover a few batches. A job keeps the value of its first run.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    bytes_per_batch: int = 16 << 30
     more_to_come: bool = False
+    max_wait_seconds: int | None = None
+    state_minutes: int = 10
 
     def source_options(self) -> dict[str, int]:
-        return {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        if self.files_per_batch:
+            return {"maxFilesPerTrigger": self.files_per_batch}
+        return {"maxBytesPerTrigger": self.bytes_per_batch} if self.bytes_per_batch else {}
 
 
 BACKLOG = Pacing()
@@ -58,17 +69,16 @@ class StreamJob:
         process: Callable[[DataFrame, BatchId], None],
         checkpoint: str,
         pacing: Pacing = BACKLOG,
-        output_mode: str = "append",
         finale: Callable[[], None] | None = None,
     ) -> None:
         self._process = process
         self._finale = finale
+        self.last_batch: BatchId | None = None
         self._in_flight = threading.Lock()
         self._stopping = threading.Event()
         trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
         self._writer = (
             stream.writeStream.foreachBatch(self._run_batch)
-            .outputMode(output_mode)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
         )
@@ -80,8 +90,12 @@ class StreamJob:
         if self._finale and not self._stopping.is_set():
             self._finale()
             self._finale = None
-            self.query = self._writer.start()
-            self.query.awaitTermination()
+            self.run_again()
+
+    def run_again(self) -> None:
+        """Let a job that has ended work off what has arrived since."""
+        self.query = self._writer.start()
+        self.query.awaitTermination()
 
     def stop(self, deadline: float = DRAIN_SECONDS) -> None:
         """End intake and let the batch in flight finish.
@@ -105,3 +119,4 @@ class StreamJob:
                 raise IntakeClosed
             stream = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self._process(rows, BatchId(stream, number))
+            self.last_batch = BatchId(stream, number)

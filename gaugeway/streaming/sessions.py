@@ -3,54 +3,82 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import lru_cache, partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeway.operators.sessions import (
-    SUBSCRIBER,
-    resolve_sessions,
-    signs_of_life,
-    subscriber_sessions,
-    unregisters,
-)
-from gaugeway.session import materialize
+from gaugeway.functions.timestamps import SECOND, shifted
+from gaugeway.operators.sessions import SUBSCRIBER, resolve_sessions, signs_of_life, unregisters
+from gaugeway.session import materialize, together
 from gaugeway.settings import DEFAULTS
-from gaugeway.sources.inputs import read_checked, read_input, read_stream, require_locations
+from gaugeway.sources.inputs import read_checked, read_stream, require_locations
 from gaugeway.sources.versioned import BatchId
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
-from gaugeway.streaming.state import SettlingTable, newest_micros
+from gaugeway.streaming.state import (
+    BucketedState,
+    PeriodState,
+    StateTable,
+    id_bucket,
+    newest_micros,
+)
+
+_SUBSCRIBER = "gateway_id bigint, subscriber_id bigint"
+_SESSION = f"{_SUBSCRIBER}, start_at timestamp, end_at timestamp, state string, last_beat timestamp"
+
+Sessions = Callable[[int], DataFrame]
+"""Gives at least the sessions that had not ended by an instant, in epoch microseconds."""
 
 
 def read_sessions(spark: SparkSession, output: str) -> DataFrame:
     """Every session so far. Its ``state`` is open, or the reason for which it ended."""
-    stored = _sessions_table(spark, output).read()
-    return stored.where("start_at IS NOT NULL").drop("last_beat", "settled")
+    return _stored_sessions(spark, output).drop("last_beat")
 
 
 def follow_sessions(
-    spark: SparkSession, actions: str | None, sessions: str | None, heartbeat_seconds: int
-) -> Callable[[], DataFrame]:
-    """A function that gives the sessions as they stand, from one of two locations.
+    spark: SparkSession,
+    actions: str | None,
+    sessions: str | None,
+    output: str,
+    checkpoint: str,
+    heartbeat_seconds: int,
+    pacing: Pacing,
+) -> Sessions:
+    """The sessions for the job at ``output`` and ``checkpoint``, from one of two locations.
 
-    The connection log at ``actions`` is reduced afresh whenever its files change. For a long log
-    that keeps growing, run ``start_subscriber_sessions`` and name its output as ``sessions``.
+    ``sessions`` is the output of a running ``start_subscriber_sessions``. Given the connection log
+    at ``actions`` instead, that job is run over the log's new files before each use.
     """
     if bool(actions) == bool(sessions):
         raise ValueError("exactly one of the locations actions and sessions is needed")
     if sessions:
-        if not _sessions_table(spark, sessions).exists():
+        if not _open_table(spark, sessions).exists():
             raise FileNotFoundError(f"no sessions have been written under {sessions}")
-        return partial(read_sessions, spark, sessions)
-
-    @lru_cache(maxsize=1)
-    def reduced(files: frozenset[str]) -> DataFrame:
-        log = read_input(spark, actions, "subscriber_actions")
-        return materialize(subscriber_sessions(log, heartbeat_seconds))
+        return lambda since: _stored_sessions(spark, sessions, since)
+
+    job: StreamJob | None = None
+
+    def caught_up(since: int) -> DataFrame:
+        nonlocal job
+        if job is None:
+            job = start_subscriber_sessions(
+                spark,
+                actions=actions,
+                output=f"{output}/state",
+                checkpoint=f"{checkpoint}/sessions",
+                heartbeat_seconds=heartbeat_seconds,
+                pacing=replace(pacing, interval=None),
+            )
+            job.wait()
+        elif pacing.interval:
+            job.run_again()
+        # Traffic may have got further than the log, and silence ends a session all the same.
+        deadline = shifted("last_beat", heartbeat_seconds * SECOND) if heartbeat_seconds else None
+        stored = _stored_sessions(spark, f"{output}/state", since, job.last_batch)
+        return stored.withColumn("end_at", F.coalesce("end_at", F.lit(deadline)))
 
     read_checked(spark, actions, "subscriber_actions")
-    return lambda: reduced(frozenset(read_input(spark, actions, "subscriber_actions").inputFiles()))
+    return caught_up
 
 
 def start_subscriber_sessions(
@@ -64,22 +92,56 @@ def start_subscriber_sessions(
 ) -> StreamJob:
     """Open and close sessions as the connection log, in ``action_at`` order, tells.
 
-    Time is the log's own, so anyone's action times out the subscribers that have gone silent.
+    Time is the log's own, so anyone's action times out the subscribers that have gone silent. Ended
+    sessions are stored by the time of their end, and their subscribers, who cannot return, by id.
     """
     require_locations(actions=actions, output=output, checkpoint=checkpoint)
-    table = _sessions_table(spark, output)
+    live, ended = _open_table(spark, output), _ended_table(spark, output, pacing)
+    gone = BucketedState(spark, f"{output}/sessions/gone", _SUBSCRIBER, id_bucket("subscriber_id"))
 
     def process(rows: DataFrame, batch: BatchId) -> None:
-        newest = newest_micros(rows, "action_at")
-        if newest is not None:
-            current = _advance(table.unsettled(before=batch), rows, newest, heartbeat_seconds)
-            ended = table.read(before=batch).where("settled")
-            table.upsert(current.join(ended, SUBSCRIBER, "left_anti"), batch)
-
-    stream = read_stream(spark, actions, "subscriber_actions", **pacing.source_options())
+        carried = live.read_before(batch)
+        times = rows.select("action_at").union(carried.select("last_beat"))
+        subscribers = rows.select(SUBSCRIBER).union(carried.select(SUBSCRIBER))
+        newest, buckets = together(
+            spark, lambda: newest_micros(times, "action_at"), lambda: gone.touched(subscribers)
+        )
+        if newest is None:
+            return
+        known = gone.read_buckets(buckets, batch)
+        advanced = _advance(carried, rows, newest, heartbeat_seconds)
+        current = materialize(advanced.join(known, SUBSCRIBER, "left_anti"))
+        settled = current.where("settled").to(ended.schema)
+
+        def store_ended() -> None:
+            ended.replace(settled.union(ended.read_buckets(ended.touched(settled), batch)), batch)
+            # Readers go by the open sessions, so these come last. One extra row keeps the time.
+            clock = spark.range(1, numPartitions=1).selectExpr(f"timestamp_micros({newest}) last_beat")
+            live.replace(current.where("NOT settled").unionByName(clock, True), batch)
+
+        together(
+            spark, store_ended, lambda: gone.replace(known.union(settled.select(SUBSCRIBER)), batch)
+        )
+
+    stream = read_stream(spark, actions, "subscriber_actions", checkpoint, **pacing.source_options())
     return StreamJob(stream, process, checkpoint, pacing)
 
 
+def _stored_sessions(
+    spark: SparkSession, output: str, since: int | None = None, last: BatchId | None = None
+) -> DataFrame:
+    live, ended = _open_table(spark, output), _ended_table(spark, output)
+    last = last or live.last_batch()
+    if last is None:
+        return live.read()
+    current = live.read_before(last.plus(1))
+    if since is None:
+        buckets = ended.buckets()
+    else:
+        buckets = ended.spanning(since, newest_micros(current, "last_beat"))
+    return current.where("start_at IS NOT NULL").union(ended.read_buckets(buckets, last.plus(1)))
+
+
 def _advance(carried: DataFrame, actions: DataFrame, newest: int, timeout: int) -> DataFrame:
     """Apply new actions to the unsettled sessions.
 
@@ -108,9 +170,9 @@ def _advance(carried: DataFrame, actions: DataFrame, newest: int, timeout: int)
     return sessions.unionByName(waiting, allowMissingColumns=True)
 
 
-def _sessions_table(spark: SparkSession, output: str) -> SettlingTable:
-    schema = (
-        "gateway_id bigint, subscriber_id bigint, start_at timestamp, end_at timestamp, "
-        "state string, last_beat timestamp"
-    )
-    return SettlingTable(spark, f"{output}/sessions", schema)
+def _open_table(spark: SparkSession, output: str) -> StateTable:
+    return StateTable(spark, f"{output}/sessions/open", _SESSION)
+
+
+def _ended_table(spark: SparkSession, output: str, pacing: Pacing = BACKLOG) -> PeriodState:
+    return PeriodState(spark, f"{output}/sessions/ended", _SESSION, "end_at", pacing.state_minutes)

@@ -1,21 +1,27 @@
-"""The kinds of state that streaming jobs carry from one micro-batch to the next."""
+"""The tables in which streaming jobs carry their state from one micro-batch to the next.
+
+A batch writes a folder with its own name and reads those of the batches before it. So it can run
+again after a failure, and what it lists, reads and writes does not grow with the job's history.
+"""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections import deque
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeway.functions.timestamps import SECOND
+from gaugeway.functions.timestamps import MINUTE, period
 from gaugeway.series.readings import distinct_measurements
-from gaugeway.session import materialize, together
+from gaugeway.session import materialize
 from gaugeway.sources.filesystem import FileSystem
-from gaugeway.sources.versioned import BatchId, VersionedTable
-from gaugeway.streaming.runner import Pacing, StreamJob
+from gaugeway.sources.versioned import BatchId, ParquetTable, staged
+from gaugeway.streaming.runner import BACKLOG
 
-_END = "end"
+# Readers that are still scanning a replaced folder get this many further batches to finish.
+GRACE_BATCHES = 100
+_PROBED_PERIODS = 64
 
 
 def newest_micros(df: DataFrame, time: str) -> int | None:
@@ -23,32 +29,131 @@ def newest_micros(df: DataFrame, time: str) -> int | None:
     return df.agg(F.expr(f"unix_micros(max({time}))")).first()[0]
 
 
-class StateTable(VersionedTable):
-    """A job's own table, which each batch reads as it was before, and then replaces."""
-
-    def __init__(self, spark: SparkSession, output: str, name: str, schema: str) -> None:
-        super().__init__(spark, f"{output}/state/{name}", schema)
-
-    def replace(self, df: DataFrame, batch: BatchId | None = None) -> None:
-        """State is a small remainder of a batch, so gather it into few files."""
-        super().replace(df.hint("rebalance"), batch)
+class StateTable(ParquetTable):
+    """A small table that batches replace as a whole."""
 
+    _REPLACED_PART = ""
 
-class SettlingTable(VersionedTable):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ) -> None:
+        super().__init__(spark, path, schema, partition_by)
+        self._written: dict[str, str] = {}
+        self._replaced: deque[tuple[int, str]] = deque()
+
+    def folders(self) -> list[str]:
+        return self._latest()
+
+    def last_batch(self) -> BatchId | None:
+        for folder in self._latest():
+            number, _, stream = folder.removeprefix("version=").partition("_")
+            return BatchId(stream, int(number))
+        return None
+
+    def read_before(self, batch: BatchId) -> DataFrame:
+        return self.read_folders(self._latest(before=batch))
+
+    def replace(self, df: DataFrame, batch: BatchId) -> None:
+        rows = df.hint("rebalance", *self.partition_by)
+        self._publish(staged(self.path, self.writer(rows)), batch)
+
+    def _latest(self, within: str = "", before: BatchId | None = None) -> list[str]:
+        """The newest version in a subfolder, if there is one, as a list."""
+        prefix = f"{within}version="
+        if before and self._fs.exists(f"{self.path}/{prefix}{before.plus(-1).name}"):
+            return [prefix + before.plus(-1).name]
+        found = self._fs.glob(self.path, f"{prefix}*")
+        if before and not all(name.endswith(before.stream) for name in found):
+            raise ValueError(f"{self.path} belongs to a stream with another checkpoint")
+        return [name for name in found if not before or name < prefix + before.name][-1:]
+
+    def _publish(self, folder: str, batch: BatchId, within: str = "") -> None:
+        """Make ``folder`` the newest version, and in time delete those that this object wrote."""
+        target = f"{self.path}/{within}version={batch.name}"
+        if self._fs.exists(target):
+            self._fs.delete(folder)
+            return
+        self._fs.rename(folder, target)
+        if within in self._written:
+            self._replaced.append((batch.number, self._written[within] + self._REPLACED_PART))
+        self._written[within] = target
+        while self._replaced and self._replaced[0][0] + GRACE_BATCHES <= batch.number:
+            self._fs.delete(self._replaced.popleft()[1])
+
+
+class SettlingTable(StateTable):
     """A result table whose rows may change until they are ``settled``.
 
-    The unsettled rows double as the job's state. One write appends the newly settled rows and
-    replaces the unsettled ones, so its cost does not grow with the table's history.
+    The unsettled rows double as the job's state. A batch replaces them, and adds the newly settled.
     """
 
+    _REPLACED_PART = "/settled=false"
+
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         super().__init__(spark, path, f"{schema}, settled boolean", ["settled"])
 
+    def folders(self) -> list[str]:
+        latest = self._latest()
+        settled = self._fs.glob(self.path, "version=*/settled=true")
+        return [folder for folder in settled if [folder] < latest] + latest
+
     def unsettled(self, before: BatchId) -> DataFrame:
-        return self.read_folders([f for f in self.folders(before) if f.endswith("settled=false")])
+        return self.read_before(before).where("NOT settled")
+
+
+class BucketedState(StateTable):
+    """State that is never forgotten, in buckets of which a batch touches only a few."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucket: Column) -> None:
+        super().__init__(spark, path, schema)
+        self._bucket = bucket.alias("bucket")
 
-    def upsert(self, rows: DataFrame, batch: BatchId) -> None:
-        self.replace_partition(rows, "settled=false", batch)
+    def folders(self) -> list[str]:
+        versions = self._fs.glob(self.path, "bucket=*/version=*")
+        return list({folder.partition("/")[0]: folder for folder in versions}.values())
+
+    def buckets(self) -> list[int]:
+        return [int(name.removeprefix("bucket=")) for name in self._fs.glob(self.path, "bucket=*")]
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        return rows.agg(F.sort_array(F.collect_set(self._bucket))).first()[0]
+
+    def read_buckets(self, buckets: Iterable[int], before: BatchId) -> DataFrame:
+        return self.read_folders([f for n in buckets for f in self._latest(f"bucket={n}/", before)])
+
+    def replace(self, df: DataFrame, batch: BatchId) -> None:
+        """Replace the buckets that ``df`` has rows for."""
+        rows = df.to(self.schema).select("*", self._bucket).hint("rebalance", "bucket")
+        folder = staged(self.path, rows.write.partitionBy("bucket").parquet)
+        for bucket in self._fs.glob(folder, "bucket=*"):
+            self._publish(f"{folder}/{bucket}", batch, f"{bucket}/")
+        self._fs.delete(folder)
+
+
+class PeriodState(BucketedState):
+    """State in buckets of ``minutes`` of the column ``time``. The first write fixes that length."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        time: str,
+        minutes: int = BACKLOG.state_minutes,
+    ) -> None:
+        layout = min(FileSystem(spark, path).glob(path, "minutes=*"), default=f"minutes={minutes}")
+        self.length = int(layout.removeprefix("minutes=")) * MINUTE
+        super().__init__(spark, f"{path}/{layout}", schema, period(time, self.length))
+
+    def spanning(self, first: int, last: int) -> Sequence[int]:
+        """The buckets that can hold times from ``first`` to ``last``, in epoch microseconds."""
+        span = range(first // self.length, last // self.length + 1)
+        return span if len(span) <= _PROBED_PERIODS else [n for n in self.buckets() if n in span]
+
+
+def id_bucket(column: str) -> Column:
+    """One of 256 buckets. Ids that were handed out one after another share theirs."""
+    return F.expr(f"pmod(shiftright({column}, 16), 256)")
 
 
 class ReadingCursor:
@@ -58,86 +163,18 @@ class ReadingCursor:
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self._last = StateTable(spark, output, "cursor", "reading_id bigint, queued_at timestamp")
+        schema = "reading_id bigint, queued_at timestamp"
+        self._last = StateTable(spark, f"{output}/state/cursor", schema)
 
     def position(self, before: BatchId) -> int | None:
         """The instant that the stream had reached before a batch, in epoch microseconds."""
-        return newest_micros(self._last.read(before), "queued_at")
+        return newest_micros(self._last.read_before(before), "queued_at")
 
     def new_measurements(self, readings: DataFrame, batch: BatchId) -> DataFrame:
         distinct = distinct_measurements(readings, "queued_at")
-        return materialize(distinct.join(self._last.read(batch), "reading_id", "left_anti"))
+        return materialize(distinct.join(self._last.read_before(batch), "reading_id", "left_anti"))
 
     def advance(self, fresh: DataFrame, batch: BatchId) -> None:
-        seen = fresh.select("reading_id", "queued_at").union(self._last.read(batch))
+        seen = fresh.select("reading_id", "queued_at").union(self._last.read_before(batch))
         now = newest_micros(seen, "queued_at")
         self._last.replace(seen.where(F.unix_micros("queued_at") == now), batch)
-
-
-class Aligner:
-    """Runs a job on several logs as if they were one, in arrival order.
-
-    Each log is in order, but their batches may cover different times. Rows are held back until all
-    ``sources`` have moved past them, or until the logs are known to have ended. With
-    ``max_wait_seconds``, a log that falls further behind than that is no longer waited for.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        schema: str,
-        sources: Sequence[str],
-        max_wait_seconds: int | None = None,
-    ) -> None:
-        self._spark = spark
-        self._sources = set(sources)
-        self._max_wait_seconds = max_wait_seconds
-        self._held = StateTable(spark, output, "held_rows", schema)
-        self._end_marks = f"{output}/state/end_marks"
-
-    def start(
-        self,
-        stream: DataFrame,
-        process: Callable[[DataFrame, BatchId], None],
-        checkpoint: str,
-        pacing: Pacing,
-    ) -> StreamJob:
-        """Start a job that hands ``process`` the rows that no log can precede any more.
-
-        The end of the logs is itself an input row, so that a batch that runs again sees it too.
-        """
-        storage = FileSystem(self._spark, self._end_marks)
-        storage.make_folder(self._end_marks)
-        marks = self._spark.readStream.text(self._end_marks).toDF("source")
-
-        def mark_end() -> None:
-            name = uuid.uuid4().hex
-            storage.write_text(f"{self._end_marks}/_{name}", _END)
-            storage.rename(f"{self._end_marks}/_{name}", f"{self._end_marks}/{name}")
-
-        def release(rows: DataFrame, batch: BatchId) -> None:
-            pending = materialize(rows.to(self._held.schema).union(self._held.read(batch)))
-            is_ready = self._is_ready(pending)
-            together(
-                self._spark,
-                lambda: process(pending.where(is_ready & (F.col("source") != _END)), batch),
-                lambda: self._held.replace(pending.where(~is_ready), batch),
-            )
-
-        ends = not pacing.interval and not pacing.more_to_come
-        if ends and not pacing.files_per_batch:
-            mark_end()
-        finale = mark_end if ends and pacing.files_per_batch else None
-        marked = stream.unionByName(marks, allowMissingColumns=True)
-        return StreamJob(marked, release, checkpoint, pacing, finale=finale)
-
-    def _is_ready(self, pending: DataFrame) -> Column:
-        newest = F.expr("unix_micros(max(arrived_at))")
-        progress = dict(pending.groupBy("source").agg(newest).collect())
-        if _END in progress:
-            return F.lit(True)
-        frontiers = [min(progress.values())] if self._sources <= set(progress) else []
-        if progress and self._max_wait_seconds is not None:
-            frontiers.append(max(progress.values()) - self._max_wait_seconds * SECOND)
-        return F.unix_micros("arrived_at") < max(frontiers) if frontiers else F.lit(False)

@@ -1,5 +1,6 @@
 """Injection of storage failures."""
 
+import re
 from contextlib import contextmanager
 
 import pytest
@@ -22,7 +23,7 @@ def _failing(table, publish_first):
     rename = FileSystem.rename
 
     def rename_or_fail(self, source, target):
-        fails = f"/{table}/version=" in target
+        fails = re.search(f"/{table}/(version|minutes|bucket)=", target)
         if publish_first or not fails:
             rename(self, source, target)
         if fails:

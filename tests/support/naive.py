@@ -185,10 +185,10 @@ def ingest(messages, ingestors, settings=DEFAULTS):
     return judged
 
 
-def serve(requests, actions, settings=DEFAULTS):
+def serve(requests, actions, settings=DEFAULTS, ordered=in_arrival_order):
     """Every request with its ``receivers`` and their frame numbers; None if the hub drops it."""
     spans, taken, received, evicted, served = sessions(actions), Counter(), Counter(), set(), []
-    for row in in_arrival_order(requests):
+    for row in ordered(requests):
         gateway, window = row["gateway_id"], micros(row["arrived_at"]) // settings.window
         taken[gateway, window] += 1
         if taken[gateway, window] > settings.hub_capacity:

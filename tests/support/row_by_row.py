@@ -5,6 +5,7 @@ import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
 from fractions import Fraction
+from operator import itemgetter
 
 import numpy as np
 
@@ -160,6 +161,46 @@ def run_relay(data_dir):
     return naive.feeds(_relayed(data_dir), ["seq", "arrived_at", *naive.FIELDS])
 
 
+def run_service_chain(data_dir):
+    routed = [row for row in _ingested(data_dir) if row["outcome"] == "routed"]
+    ingested = [row | {"source": "ingestion", "stream_id": row["ingestor_id"]} for row in routed]
+    served = naive.serve(ingested + _merged_requests(data_dir), load(data_dir, "subscriber_actions"))
+    return naive.feeds(served, ["frame_no", "source", "stream_id", "seq", "arrived_at"])
+
+
+def broadcast_events(data_dir):
+    gateways = {row["ingestor_id"]: row["gateway_id"] for row in load(data_dir, "ingestors")}
+    events, counts = {}, Counter()
+    for row in naive.recorded_requests(load(data_dir, "gateway_requests")):
+        at = row["arrived_at"]
+        events[at, "request", row["seq"], row["gateway_id"]] = naive.frame_members(*row["fields"])
+        window_end = at.replace(microsecond=0) + timedelta(seconds=5 - at.second % 5)
+        counts[window_end, "metrics", 0, row["gateway_id"]] += 1
+    events |= {key: (("requests", count),) for key, count in counts.items()}
+    for row in load(data_dir, "link_outages"):
+        if (gateway := gateways.get(row["ingestor_id"])) is not None:
+            notice = ("ingestor_id", row["ingestor_id"]), ("reason", row["reason"])
+            events[row["down_at"], "outage", row["outage_id"], gateway] = notice
+    in_order = [{"arrived_at": key[0], "gateway_id": key[3], "key": key} for key in sorted(events)]
+    return [
+        (row["gateway_id"], *receiver, *row["key"][1:3], row["arrived_at"], events[row["key"]])
+        for row in naive.serve(in_order, load(data_dir, "subscriber_actions"), ordered=list)
+        for receiver in (row["receivers"] or {}).items()
+    ]
+
+
+def compress_readings(data_dir):
+    kept = []
+    for row in sorted(measurements(data_dir), key=itemgetter("sensor", "taken_at", "reading_id")):
+        sensor, at, value = row["sensor"], row["taken_at"], row["value"]
+        same_day = kept and (kept[-1][1], kept[-1][2].date()) == (sensor, at.date())
+        if same_day and (error := abs(value - kept[-1][3])) <= 0.5:
+            kept[-1][4:] = kept[-1][4] + 1, at, max(kept[-1][6], error)
+        else:
+            kept.append([row["reading_id"], sensor, at, value, 1, at, 0.0])
+    return kept
+
+
 def backfill_relay(data_dir):
     fates = {row["seq"]: (row["ingestor_id"], row["outcome"], 0) for row in _ingested(data_dir)}
     for row in _relayed(data_dir):

@@ -18,7 +18,7 @@ def explain(spark, awkward_dir, capsys):
 
 def test_the_subscription_is_pushed_into_the_scan(explain):
     pushed = r"PushedFilters: .*StringStartsWith\(topic,sensors/\)"
-    assert re.search(pushed, explain(ingestion.shed_load))
+    assert re.search(pushed, explain(ingestion.split_invalid))
 
 
 def test_a_filter_on_decoded_fields_does_not_repeat_the_decoding(explain):
@@ -30,6 +30,14 @@ def test_the_hub_quota_reads_only_the_columns_that_it_needs(explain):
     assert needed in explain(gateways.shed_hub_load)
 
 
+@pytest.mark.parametrize("query", [ingestion.shed_load, gateways.shed_hub_load])
+def test_the_rows_of_ordinary_windows_are_neither_sorted_nor_shuffled(explain, query):
+    tree = explain(query).partition("\n\n")[0]
+    ordinary = "\n".join(re.findall(r"^ {3}:.*", tree, re.MULTILINE))
+    assert "BroadcastHashJoin" in ordinary
+    assert not re.search("Sort|Window| Exchange", ordinary)
+
+
 @pytest.mark.parametrize(
     "query",
     [ingestion.status_report, formats.encode_readings, formats.encode_protobuf, gateways.fan_out],

@@ -1,21 +1,42 @@
 """Stored tables, and the batch jobs that maintain them, under repeats and failures."""
 
 import os
+import shutil
 from contextlib import contextmanager, nullcontext
 from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from gaugeway import backfill_relay, forward_readings, read_feed, read_messages, valid_readings
-from gaugeway.jobs import archive, forwarding, protobuf_files, rollups
+from gaugeway.jobs import (
+    archive,
+    compression,
+    forwarding,
+    protobuf_files,
+    retraction,
+    rollups,
+    route_history,
+)
 from gaugeway.jobs import message_log as log_jobs
 from gaugeway.jobs.backfill import message_outcomes_table
 from gaugeway.reports import service_logs
-from gaugeway.sources import outputs, versioned
+from gaugeway.sources import outputs
 from gaugeway.sources.versioned import BatchId, VersionedTable
+from gaugeway.streaming import state
 from tests.support.failures import failing_writes
-from tests.support.tables import at, frame, message, payload, reading, tuples, values, write_table
+from tests.support.tables import (
+    at,
+    frame,
+    message,
+    payload,
+    reading,
+    request,
+    tuples,
+    values,
+    write_table,
+)
 
 DAY = 86_400
 
@@ -25,13 +46,20 @@ def output(tmp_path):
     return f"{tmp_path}/output"
 
 
-def test_a_repeated_batch_is_written_once_and_can_see_the_table_as_it_was(spark, output):
+def test_a_repeated_batch_is_appended_once(spark, output):
     table = VersionedTable(spark, output, "id bigint")
     for stream, number, first in [("a", 0, 0), ("a", 1, 1), ("a", 1, 9), ("b", 0, 2)]:
         table.append(spark.range(first, first + 1), BatchId(stream, number))
-    assert values(table.read(), "id") == [0, 1, 2]
-    assert values(table.read(before=BatchId("a", 1)), "id") == [0]
-    assert values(table.read(before=BatchId("a", 0)), "id") == []
+    assert values(table.read(), "id") == values(spark.read.parquet(output), "id") == [0, 1, 2]
+
+
+def test_a_repeated_batch_sees_its_state_as_it_was(spark, output):
+    table = state.StateTable(spark, output, "id bigint")
+    for number, size in [(0, 1), (5, 2), (5, 9)]:
+        table.replace(spark.range(size), BatchId("a", number))
+    assert [table.read_before(BatchId("a", n)).count() for n in (0, 1, 5, 6)] == [0, 1, 1, 2]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.read_before(BatchId("b", 0))
 
 
 def test_a_failed_replace_leaves_the_table_readable(spark, output):
@@ -52,13 +80,13 @@ def test_compacting_keeps_the_rows_and_the_memory_of_batches(spark, output):
 
 
 def test_a_table_deletes_only_what_it_wrote_itself(spark, output, monkeypatch):
-    monkeypatch.setattr(versioned, "GRACE_VERSIONS", 1)
-    VersionedTable(spark, output, "id bigint").replace(spark.range(1))
-    table = VersionedTable(spark, output, "id bigint")
-    for size in (2, 3, 4):
-        table.replace(spark.range(size))
-    assert [int(path.rpartition("=")[2]) for path in table.unused_folders()] == [0, 2]
-    assert table.read().count() == 4
+    monkeypatch.setattr(state, "GRACE_BATCHES", 1)
+    state.StateTable(spark, output, "id bigint").replace(spark.range(1), BatchId("a", 0))
+    table = state.StateTable(spark, output, "id bigint")
+    for number in (1, 2, 3):
+        table.replace(spark.range(number), BatchId("a", number))
+    assert [name[-3] for name in sorted(os.listdir(output)) if "=" in name] == ["0", "2", "3"]
+    assert table.read().count() == 3
 
 
 @pytest.mark.parametrize("payload_column", ["'text' AS payload", "1 AS other"])
@@ -130,6 +158,64 @@ def test_the_rollup_counts_each_reading_once_across_overlaps_and_failures(spark,
     assert tuples(stored, "hour_start", "readings", "mean_value") == expected
 
 
+def test_wild_clocks_do_not_multiply_the_partitions_of_the_rollup(spark, output):
+    wild = [reading(n, n * 512 * DAY, 1.0) for n in range(40)]
+    rollups.merge_hourly_rollup(frame(spark, "sensor_readings", wild), output)
+    stored = rollups.read_hourly_rollup(spark, output)
+    assert (stored.count(), len(stored.inputFiles())) == (40, 1)
+
+
+def test_a_reversed_verdict_restores_its_readings(spark, output):
+    def apply(*verdicts):
+        batch = [(number, "s", date(2024, 2, 26), faulty) for number, faulty in verdicts]
+        retraction.apply_verdicts(frame(spark, "sensor_inspections", batch), output)
+        return tuples(retraction.read_daily_statistics(spark, output), "withdrawn", "mean_value")
+
+    queued = [reading(1, 0, 9.0), reading(2, 0, 1.0, "other"), reading(3, DAY, 4.0)]
+    for _ in range(2):
+        retraction.store_readings(frame(spark, "sensor_readings", queued), output)
+    with failing_writes("daily_statistics"):
+        apply((5, True))
+    assert apply((5, True), (6, None)) == [(0, 4.0), (1, 1.0)]
+    assert values(retraction.read_kept(spark, output), "reading_id") == [2, 3]
+    assert tuples(retraction.read_withdrawn(spark, output), "reading_id", "inspection_id") == [(1, 5)]
+    assert apply((7, False)) == apply((5, True)) == [(0, 4.0), (0, 5.0)]
+
+
+def test_a_late_request_splits_a_stored_route(spark, output):
+    def merge(*requests):
+        route_history.merge_route_history(frame(spark, "gateway_requests", requests), output)
+        history = route_history.read_route_history(spark, output)
+        return tuples(history, "valid_from", "gateway_id", "valid_to", "requests")
+
+    heard = [request(1, 0), request(2, 10), request(3, 30), request(4, 2 * DAY, gateway=2)]
+    before = [(at(0), 1, at(2 * DAY), 3), (at(2 * DAY), 2, None, 1)]
+    assert merge(*heard) == before
+    with failing_writes("route_history"):
+        merge(request(5, 20, gateway=3))
+    assert merge(heard[1]) == before
+    assert merge(request(5, 20, gateway=3), request(6, DAY, gateway=2)) == [
+        (at(0), 1, at(20), 2),
+        (at(20), 3, at(30), 1),
+        (at(30), 1, at(DAY), 1),
+        (at(DAY), 2, None, 2),
+    ]
+
+
+@pytest.mark.parametrize("busy_day", [1, 100])
+def test_compression_keeps_changes_beyond_the_band_and_replaces_its_output(spark, output, busy_day):
+    levels = [1.0, 1.5, 0.5, 1.75, 1.25, 9.0, 9.25]
+    queued = [reading(n, n, level) for n, level in enumerate(levels)] + [reading(9, DAY, 9.0)]
+    readings = frame(spark, "sensor_readings", queued)
+    for _ in range(2):
+        compression.compress_readings(readings, output, busy_day=busy_day)
+    kept = compression.compressed_readings_table(spark, output).read()
+    expected = [(0, 3, 0.5), (3, 2, 0.5), (5, 2, 0.25), (9, 1, 0.0)]
+    assert tuples(kept, "reading_id", "readings", "max_error") == expected
+    with pytest.raises(ValueError, match="dead_band"):
+        compression.compress_readings(readings, output, dead_band=-1)
+
+
 @pytest.fixture
 def three_requests(spark):
     return valid_readings(frame(spark, "broker_messages", [message(t, t) for t in (10, 20, 30)]))
@@ -165,6 +251,17 @@ def test_a_missing_sender_is_recorded_and_a_replay_replaces_that(spark, three_re
     assert tuples(outcomes.read(), "batch", "sent") == [(1, True)] * 3 + [(10, False)] * 3
 
 
+def test_a_sender_that_fails_on_close_changes_no_outcome(spark, three_requests, output):
+    @contextmanager
+    def open_sender():
+        yield len
+        raise ConnectionError("reset")
+
+    forward_readings(three_requests.coalesce(1), open_sender, output)
+    outcomes = forwarding.send_outcomes_table(spark, output).read()
+    assert tuples(outcomes, "sent", "close_error") == [(True, None), (True, None), (True, "reset")]
+
+
 def test_retries_wait_for_the_link_and_leave_sent_rows_alone(spark, three_requests, output):
     forward_readings(three_requests.where("seq = 10"), lambda: nullcontext(len), output, batch=0)
     forward_readings(three_requests.where("seq > 10"), None, output, batch=1)
@@ -205,17 +302,43 @@ def fragmented_log(spark, output):
     return log
 
 
-def test_compaction_expires_old_days_and_is_invisible_to_streams(spark, fragmented_log, tmp_path):
+def followed(log, folder):
+    """Start or resume a stream over ``log``, and return all that it has read so far."""
+    checkpoint = f"{folder}/checkpoint"
+    writer = read_messages(log.spark, log.path, streaming=True, checkpoint=checkpoint).writeStream
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint)
+    writer.start(f"{folder}/followed").awaitTermination()
+    return values(log.spark.read.parquet(f"{folder}/followed"), "seq")
+
+
+def test_compaction_expires_old_days_for_batches_and_new_streams(spark, fragmented_log, tmp_path):
     for _ in range(2):
         unused = log_jobs.compact_message_log(spark, log=fragmented_log.path)
-    assert values(fragmented_log.read(), "seq") == [2, 3, 4, 12, 13, 14]
+    kept = [2, 3, 4, 12, 13, 14]
+    assert values(fragmented_log.read(), "seq") == followed(fragmented_log, tmp_path / "a") == kept
     assert len(fragmented_log.read().inputFiles()) == 3
-    assert len(unused) == 10 + 3
-
-    writer = read_messages(spark, fragmented_log.path, streaming=True).writeStream
-    writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/position")
-    writer.start(f"{tmp_path}/followed").awaitTermination()
-    assert spark.read.parquet(f"{tmp_path}/followed").count() == 10
+    for folder in unused:
+        shutil.rmtree(folder)
+        assert followed(fragmented_log, tmp_path / folder[-1]) == kept
+    assert values(spark.read.parquet(fragmented_log.path), "seq") == kept
+
+
+@pytest.mark.parametrize("remove", [False, True])
+def test_a_stream_resumed_across_compactions_loses_and_repeats_nothing(
+    spark, fragmented_log, tmp_path, remove
+):
+    def publish(seq):
+        published.append(seq)
+        late = frame(spark, "broker_messages", [message(seq, 4 * DAY)])
+        outputs.publish_messages(late, fragmented_log)
+
+    published = followed(fragmented_log, tmp_path)
+    for seq in (20, 30):
+        publish(seq)
+        for folder in log_jobs.compact_message_log(spark, log=fragmented_log.path) * remove:
+            shutil.rmtree(folder)
+        publish(seq + 1)
+        assert followed(fragmented_log, tmp_path) == published
 
 
 def test_a_compaction_that_loses_rows_is_not_published(spark, fragmented_log, monkeypatch):
@@ -226,17 +349,21 @@ def test_a_compaction_that_loses_rows_is_not_published(spark, fragmented_log, mo
     assert fragmented_log.read().count() == 10
 
 
-def test_wildcards_cannot_be_published_to(spark, output):
-    messages = frame(spark, "broker_messages", [])
+def test_wildcards_and_null_cannot_be_published_to(spark, output):
+    messages, log = frame(spark, "broker_messages", [message(1, 0)]), outputs.message_log(spark, output)
     with pytest.raises(ValueError, match="cannot publish"):
-        outputs.publish_messages(messages, outputs.message_log(spark, output), "sensors/#")
+        outputs.publish_messages(messages, log, "sensors/#")
+    for topic in ("concat(topic, '/#')", "nullif(topic, topic)", "left(topic, 0)"):
+        with pytest.raises(PySparkException, match="cannot publish"):
+            outputs.publish_messages(messages, log, F.expr(topic))
+    assert not log.exists()
 
 
 def test_routing_stores_a_folder_per_filter_and_lists_ill_formed_ones(spark, output):
     filters = frame(spark, "topic_filters", [(1, "a", "#"), (2, "b", "a#"), (3, "c", None)])
     log_jobs.route_topic_filters(frame(spark, "broker_messages", [message(1, 0)]), filters, output)
-    (folder,) = log_jobs.routed_messages_table(spark, output).folders()
-    assert folder.endswith("/filter_id=1")
+    (file,) = log_jobs.routed_messages_table(spark, output).read().inputFiles()
+    assert "/filter_id=1/" in file
     assert values(log_jobs.ill_formed_filters_table(spark, output).read(), "filter_id") == [2, 3]
 
 

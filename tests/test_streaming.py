@@ -1,6 +1,8 @@
 """Streaming jobs across batch cuts in awkward places, stops, failures and restarts."""
 
 import threading
+import time
+from contextlib import contextmanager
 from functools import partial
 
 import pytest
@@ -11,9 +13,12 @@ from gaugeway import (
     Pacing,
     RelaySettings,
     StreamJob,
+    as_events,
     read_feed,
     read_messages,
+    start_forwarder,
     start_gateway,
+    start_hub,
     start_ingestion,
     start_publisher,
     start_relay,
@@ -21,8 +26,9 @@ from gaugeway import (
 from gaugeway.sketches import heavy_topics
 from gaugeway.sources.inputs import read_stream
 from gaugeway.sources.outputs import quarantine_table
-from gaugeway.sources.versioned import VersionedTable
 from gaugeway.streaming import alerts, gateway, hourly, ingestion, matching, metrics, sessions
+from gaugeway.streaming.forwarder import outcomes_table
+from gaugeway.streaming.state import StateTable
 from tests.support.failures import crash_after_writing, failing_writes
 from tests.support.tables import (
     append_file,
@@ -74,7 +80,7 @@ def captured(seq, seconds, body=b"", stream=1):
 
 
 def state_rows(spark, output, name):
-    return VersionedTable(spark, f"{output}/state/{name}", "sensor string").read().count()
+    return StateTable(spark, f"{output}/state/{name}", "sensor string").read().count()
 
 
 @pytest.mark.parametrize("missing", ["messages", "ingestors", "output", "checkpoint"])
@@ -150,17 +156,16 @@ def test_published_readings_reach_ingestion_once_despite_a_failed_write(spark, t
 
 
 @pytest.mark.parametrize("broken_table", ["requests", "counters"])
-def test_ingestion_gets_no_fresh_quota_from_a_restart(spark, run, tmp_path, output, broken_table):
+def test_restarts_and_late_rows_get_no_fresh_quota(spark, run, tmp_path, output, broken_table):
     start = partial(start_ingestion, ingestors=write_table(tmp_path, "ingestors", [(1, "i", 1, 2)]))
     run(start, messages=[message(1, 0)])
     with failing_writes(broken_table):
         run(start, messages=[message(2, 1, b"{"), message(3, 2), message(4, 3), message(5, 60)])
-    run(start, messages=[message(6, 4), message(7, 5000)])
-    assert values(ingestion.requests_table(spark, output).read(), "seq") == [1, 3, 5, 7]
+    run(start, messages=[message(6, 4), message(7, 2 * HOUR)])
+    run(start, messages=[message(8, 1), message(9, 61), message(10, 62)])
+    assert values(ingestion.requests_table(spark, output).read(), "seq") == [1, 3, 5, 7, 9]
     assert values(quarantine_table(spark, output).read(), "seq") == [2]
-    assert tuples(ingestion.read_counters(spark, output)) == [(1, 4, 2)]
-    remembered = values(ingestion.counters_table(spark, output).read(), "window_start")
-    assert remembered == [None, at(5000)]
+    assert tuples(ingestion.read_counters(spark, output)) == [(1, 5, 4)]
 
 
 def test_the_relay_keeps_quotas_and_evictions_across_a_failure(spark, run, tmp_path, output):
@@ -178,26 +183,92 @@ def test_the_relay_keeps_quotas_and_evictions_across_a_failure(spark, run, tmp_p
     assert tuples(read_feed(spark, output, 1, 2), "frame_no", "seq") == [(1, 2), (2, 3), (3, 5)]
 
 
-def test_the_relay_follows_live_sessions_and_sends_gone_ones_no_late_frames(
-    spark, run, tmp_path, output
-):
+def test_a_late_frame_reaches_the_sessions_of_its_time(spark, run, tmp_path, output):
     actions = [(1, 1, at(0), "register"), (2, 1, at(5000), "register")]
     run(sessions.start_subscriber_sessions, actions=actions)
     fleet = write_table(tmp_path, "ingestors", [(1, "routed", 1, None)])
+    small_hub = RelaySettings(hub_capacity=2)
+    late = [message(3, 2), message(4, 5000), message(5, 3)]
     relay = {name: f"{tmp_path}/relay-{name}" for name in ("messages", "output", "checkpoint")}
-    for batch in ([message(1, 1), message(2, 5001)], [message(3, 2), message(4, 5000)]):
+    for batch in ([message(1, 1), message(2, 5001)], late):
         append_file(relay["messages"], "broker_messages", batch)
-        start_relay(spark, **relay, ingestors=fleet, sessions=output).wait()
-    assert tuples(read_feed(spark, relay["output"], 1, 1), "frame_no", "seq") == [(1, 1)]
+        start_relay(spark, **relay, ingestors=fleet, sessions=output, settings=small_hub).wait()
+    assert tuples(read_feed(spark, relay["output"], 1, 1), "frame_no", "seq") == [(1, 1), (2, 3)]
     assert tuples(read_feed(spark, relay["output"], 1, 2), "frame_no", "seq") == [(1, 2), (2, 4)]
 
 
-def test_a_growing_connection_log_is_read_again(spark, tmp_path):
-    current = sessions.follow_sessions(spark, str(tmp_path), None, 60)
-    assert current() is current()
-    assert current().isEmpty()
-    append_file(tmp_path, "subscriber_actions", [(7, 1, at(0), "register")])
-    assert values(current(), "subscriber_id") == [7]
+def test_the_gateway_follows_a_growing_connection_log(spark, run, output):
+    run(start_gateway, requests=[request(1, 1)], actions=[(7, 1, at(0), "register")])
+    later = [(7, 1, at(59), "pong"), (8, 1, at(70), "register")]
+    run(start_gateway, requests=[request(2, 100), request(3, 125)], actions=later)
+    assert [values(read_feed(spark, output, 1, n), "seq") for n in (7, 8)] == [[1, 2], [2, 3]]
+
+
+def test_a_live_gateway_delivers_everything_while_a_log_is_idle(spark, tmp_path, output):
+    append_file(tmp_path / "requests", "gateway_requests", [request(n, n) for n in range(39)])
+    (tmp_path / "wire_requests").mkdir()
+    folders = {name: f"{tmp_path}/{name}" for name in ("requests", "wire_requests", "checkpoint")}
+    live, deadline = Pacing(interval="1 second"), time.monotonic() + 120
+    job = start_gateway(spark, **folders, actions=subscribed(tmp_path, 0), output=output, pacing=live)
+    while read_feed(spark, output, 1, 1).count() < 39 and time.monotonic() < deadline:
+        job.query.awaitTermination(1)
+    job.stop(deadline=60)
+    assert values(read_feed(spark, output, 1, 1), "seq") == list(range(39))
+    assert state_rows(spark, output, "held_rows") == 0
+
+
+def test_publisher_ingestion_and_gateway_together_equal_the_relay(spark, tmp_path):
+    def own(job):
+        return {"output": f"{tmp_path}/{job}", "checkpoint": f"{tmp_path}/{job}-checkpoint"}
+
+    queued = write_table(tmp_path, "sensor_readings", [reading(n, n, n / 2) for n in range(8)])
+    log, actions = f"{tmp_path}/log", subscribed(tmp_path, 0)
+    inputs = {"messages": log, "ingestors": write_table(tmp_path, "ingestors", [(0, "i", 1, 3)])}
+    start_publisher(spark, readings=queued, log=log, checkpoint=f"{tmp_path}/published").wait()
+    start_ingestion(spark, **inputs, **own("ingest")).wait()
+    requests = ingestion.requests_table(spark, f"{tmp_path}/ingest").path
+    start_gateway(spark, wire_requests=requests, actions=actions, **own("gateway")).wait()
+    start_relay(spark, **inputs, actions=actions, **own("relay")).wait()
+    chained, relayed = (read_feed(spark, f"{tmp_path}/{job}", 1, 1) for job in ("gateway", "relay"))
+    assert values(chained, "seq") == [0, 1, 2, 5, 6, 7]
+    assert tuples(chained, "frame_no", "frame") == tuples(relayed, "frame_no", "frame")
+
+
+def test_events_of_any_shape_share_a_feed(spark, tmp_path, output):
+    log = write_table(tmp_path, "gateway_requests", [request(1, 1), request(2, 6, value=1e999)])
+    stream = read_stream(spark, log, "gateway_requests")
+    shapes = {"map": F.create_map("sensor", "value"), "record": F.struct("sensor", "seq")}
+    events = {kind: as_events(stream, "seq", "arrived_at", event) for kind, event in shapes.items()}
+    locations = {"actions": subscribed(tmp_path, 0), "checkpoint": f"{tmp_path}/checkpoint"}
+    start_hub(spark, events, output=output, counted="map", **locations).wait()
+    first_window = ['{"s":1.0}', '{"sensor":"s","seq":1}', '{"requests":1}']
+    second_window = ["", '{"sensor":"s","seq":2}', '{"requests":1}']
+    feed = [row.frame for row in read_feed(spark, output, 1, 1).collect()]
+    assert feed == first_window + second_window
+
+
+def test_the_forwarder_sends_once_despite_failing_senders_and_a_crash(spark, run, tmp_path, output):
+    received = tmp_path / "received.txt"
+
+    @contextmanager
+    def open_sender(ingestor_id, gateway_id):
+        with open(received, "a") as file:
+            if gateway_id is None:
+                raise ConnectionError("no gateway")
+            yield lambda request: file.write(f"{request['seq']}:{1 / request['value']}\n")
+        raise ConnectionError("reset")
+
+    fleet = write_table(tmp_path, "ingestors", [(1, "i", 1, 3)])
+    start = partial(start_forwarder, open_sender=open_sender, ingestors=fleet)
+    first = [message(1, 0), message(2, 1, payload(value=0)), message(3, 1, ingestor=2)]
+    with crash_after_writing("outcomes"):
+        run(start, messages=first)
+    run(start, messages=[message(4, 2), message(5, 3)])
+    outcomes = outcomes_table(spark, output).read()
+    expected = [(1, "sent"), (2, "send_failed"), (3, "open_failed"), (4, "sent")]
+    assert tuples(outcomes, "seq", "outcome") == expected
+    assert "reset" in values(outcomes, "close_error")
+    assert sorted(received.read_text().split()) == ["1:1.0", "4:1.0"]
 
 
 def test_the_gateway_orders_logs_that_are_cut_differently(spark, run, tmp_path, output):
@@ -231,14 +302,15 @@ def test_status_counters_are_corrected_by_very_late_rows(spark, run, tmp_path, o
     ]
 
 
-def test_gateway_metrics_count_no_request_twice(spark, run, output):
+def test_gateway_metrics_count_each_request_once_however_late(spark, run, output):
     start = partial(metrics.start_gateway_metrics, window_seconds=120)
     with failing_writes("gateway_metrics"):
         run(start, requests=[request(1, 0)])
     with crash_after_writing("gateway_metrics"):
         run(start, requests=[])
+    run(start, requests=[request(3, 2 * HOUR, gateway=2)])
     run(start, requests=[request(2, 60)])
-    stored = metrics.gateway_metrics_table(spark, output).read()
+    stored = metrics.gateway_metrics_table(spark, output).read().where("gateway_id = 1")
     expected = [(at(-60), 1, 0), (at(0), 2, 1), (at(60), 1, 1)]
     assert tuples(stored, "window_start", "requests", "slow") == expected
 
@@ -280,9 +352,9 @@ def test_a_request_waits_for_the_message_stream_to_catch_up(spark, run, output):
     assert tuples(hops.read(), "request_seq", "message_seq", "hop_us") == expected
 
 
-def test_an_idle_log_is_waited_for_only_as_long_as_allowed(spark, run, output):
-    start = partial(matching.start_hop_latency, max_wait_seconds=30)
-    run(start, Pacing(more_to_come=True), messages=[], requests=[request(1, 0), request(2, 31)])
+def test_a_lagging_log_is_waited_for_only_as_long_as_allowed(spark, run, output):
+    arrivals, pacing = [request(1, 0), request(2, 31)], Pacing(more_to_come=True, max_wait_seconds=30)
+    run(matching.start_hop_latency, pacing, messages=[message(1, -9)], requests=arrivals)
     assert values(matching.hops_table(spark, output).read(), "request_seq") == [1]
 
 
