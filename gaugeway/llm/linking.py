@@ -26,6 +26,9 @@ ship_with_tasks(__name__)
 
 BLOCK_BYTES = 8 << 20
 _ANCHORS = 16
+# A number from 0 to 1 that is the same in every group. Groups with mostly the same members thus
+# choose the same anchors and roots, and their links coincide.
+_PRECEDENCE = f"shiftrightunsigned(xxhash64(id, 'precedence'), 11) / {1 << 53}"
 _LABELLED = "group long, id long, label long, root long, blocks long, payload binary"
 _LABELLED_ARROW = pa.schema(
     dict.fromkeys(["group", "id", "label", "root", "blocks"], pa.int64()) | {"payload": pa.binary()}
@@ -55,7 +58,7 @@ def spanning_links(members: DataFrame, matcher: Callable[[Sequence[bytes]], Matc
     a ``Matcher`` from the payloads of one tile.
     """
     home = "pmod(xxhash64(id), blocks)"
-    is_anchor = f"pmod(xxhash64(id, group), size) < least({_ANCHORS}, size / blocks)"
+    is_anchor = f"{_PRECEDENCE} * size < least({_ANCHORS}, size / blocks)"
     blocks = members.selectExpr(
         "*",
         f"{is_anchor} AS leads",
@@ -104,7 +107,7 @@ def _search_tiles(tiles: DataFrame, matcher: Callable[[Sequence[bytes]], Matcher
     """
     return (
         tiles.repartition("tile")
-        .sortWithinPartitions("tile", F.desc("leads"), "id")
+        .sortWithinPartitions("tile", F.desc("leads"), F.expr(_PRECEDENCE))
         .select("tile", "group", "id", "label", "blocks", "goes_on", "payload")
         .mapInArrow(partial(_search_partition, matcher=matcher), _LABELLED)
     )
