@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +22,6 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in fields}).drop(holder)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row.
-
-    A named column gives no such promise: Spark may inline it into an array function's lambda, and
-    then computes it again for every element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def bounded_sample(df: DataFrame, size: int, *by: str) -> DataFrame:
     """The ``size`` rows with the smallest hashes of ``by``: uniform, and the same on every run."""
     return df.orderBy(F.xxhash64(*by), *by).limit(size)

@@ -61,8 +61,8 @@ class Block(NamedTuple):
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks of a page in order. Tags that are unclosed or closed twice are tolerated."""
     cutter = _Cutter()
-    # A marked section is a comment in HTML, but the standard parser rejects those it does not know.
-    cutter.feed(html.replace("<![", "<! ["))
+    # The standard parser fails on unknown marked sections and on endless character numbers.
+    cutter.feed(re.sub("&#[0-9]{100,}", "&#0", html.replace("<![", "<! [")))
     cutter.close()
     cutter.end_block()
     return cutter.blocks

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeway.functions.binding import let
 from gaugeway.llm.batches import ranks_in_runs, run_starts, slices, strings
-from gaugeway.llm.columns import let, with_fields
+from gaugeway.llm.columns import with_fields
 from gaugeway.session import ship_with_tasks
 
 ship_with_tasks(__name__)

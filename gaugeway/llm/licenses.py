@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.llm.columns import let
+from gaugeway.functions.binding import let
 from gaugeway.operators.skew import lookup_join
 
 # Equivalent spellings, as they appear once blanks and hyphens are gone, and their canonical forms.
@@ -33,9 +33,12 @@ SPELLINGS = {
 }
 # A copyright line needs a sign or a year, so a wrapped "copyright notice ..." is not taken for one.
 _COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|©|[0-9<\[])|©|\(c\) *+[0-9])[^\r\n]*+"
-_LIST_NUMBER = r"[0-9]{1,2}[.)][ \t]"
+_LIST_NUMBER = r"[0-9]{1,2}[.)](?=\s)"
 _RESERVATION = r"[^\p{L}\p{N}©]*+all rights reserved"
-_IGNORED = rf"(?m)^[^\p{{L}}\p{{N}}(©\r\n]*+(?:{_COPYRIGHT_LINE}(?:{_RESERVATION})?|{_LIST_NUMBER})"
+_IGNORED = (
+    rf"(?m)^[^\p{{L}}\p{{N}}(©\r\n]*+(?:{_COPYRIGHT_LINE}(?:{_RESERVATION})?|{_LIST_NUMBER})"
+    rf"|[.:;] ++{_LIST_NUMBER}"
+)
 
 
 def canonical_digest(text: Column) -> Column:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeway.llm.columns import let, unused_name
+from gaugeway.functions.binding import let
+from gaugeway.llm.columns import unused_name
 from gaugeway.session import parallelism
 
 # The multiplier of the algorithm's 64-bit linear congruential generator.
@@ -61,16 +62,13 @@ def assign_shards(
     Null is a key like any other. Repeated rows share a shard and take consecutive slots.
     """
     order, block, start = (unused_name(rows, stem) for stem in ("order", "block", "start"))
+    # Were it nullable, the join below would hash a second time just to filter out nulls.
+    shard = F.coalesce(shard_of(F.col(key), shards), F.lit(0))
     blocks_per_shard = min(16 * parallelism(rows.sparkSession), _MAX_BLOCKS) // shards
     block_bits = blocks_per_shard.bit_length()
     mixed = F.shiftrightunsigned(F.xxhash64(F.lit("slot"), F.col(id_column).cast("string")), 1)
     placed = rows.withColumns(
-        {
-            # Were it nullable, the join below would hash a second time just to filter out nulls.
-            "shard": F.coalesce(shard_of(F.col(key), shards), F.lit(0)),
-            order: mixed,
-            block: F.shiftright(mixed, 63 - block_bits),
-        }
+        {"shard": shard, order: mixed, block: F.shiftright(mixed, 63 - block_bits)}
     )
     in_block = Window.partitionBy("shard", block).orderBy(order, id_column)
     slot = F.row_number().over(in_block).cast("long") - 1

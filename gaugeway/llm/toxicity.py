@@ -18,14 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.llm.columns import bounded_sample, let, with_fields
+from gaugeway.functions.binding import let
+from gaugeway.llm.columns import bounded_sample, with_fields
 from gaugeway.llm.optimize import minimize
 from gaugeway.session import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # A word must show this much association with the labels: a G statistic with p of about 0.01.
 _LEAST_EVIDENCE = 6.6
-_LEAST_ODDS_RATIO = 3
+_LEAST_ODDS_RATIO = 2
 _LEAST_WEIGHT = 0.05
 _TRIGGER_PRECISION = 0.95
 # The name of the feature that triggers share, which no word can have.
