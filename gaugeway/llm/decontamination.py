@@ -11,6 +11,7 @@ A word is a run of digits, letters a to z and non-ASCII characters, with A to Z
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from string import ascii_lowercase, ascii_uppercase
 
@@ -22,7 +23,7 @@ from gaugeway.llm.columns import unused_name
 from gaugeway.operators.skew import lookup_join
 from gaugeway.session import materialize
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
 
 
 def find_contamination(
@@ -221,15 +222,19 @@ def _extend_hits(texts: DataFrame, suspects: DataFrame, windows: DataFrame) -> D
 def _span_minima(words: Column, span: int) -> Column:
     """For each start of ``span`` words, the smallest hash of the k-grams within them."""
     k = span // 2 + 1
-    w = span - k + 1
+    grams = _sliding(F.transform(words, lambda word: F.xxhash64(word)), k, F.xxhash64)
+    return _sliding(grams, span - k + 1, F.least)
 
-    def minima(hashes: Column) -> Column:
-        def smallest(i: Column) -> Column:
-            return F.array_min(F.slice(hashes, i + 1, w))
 
-        return F.transform(_starts(hashes, w), smallest)
+def _sliding(array: Column, width: int, combine: Callable[..., Column]) -> Column:
+    """Combine every ``width`` consecutive elements. Picking them is much faster than slicing."""
 
-    return let(F.transform(_starts(words, k), lambda i: F.xxhash64(F.slice(words, i + 1, k))), minima)
+    def windows(items: Column) -> Column:
+        return F.transform(
+            _starts(items, width), lambda i: combine(*(F.get(items, i + n) for n in range(width)))
+        )
+
+    return let(array, windows) if width > 1 else array
 
 
 def _starts(array: Column, width: int | Column) -> Column:
