@@ -23,5 +23,14 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 
 
 def bounded_sample(df: DataFrame, size: int, *by: str) -> DataFrame:
-    """The ``size`` rows with the smallest hashes of ``by``: uniform, and the same on every run."""
-    return df.orderBy(F.xxhash64(*by), *by).limit(size)
+    """Up to ``size`` rows with the smallest hashes of ``by``: uniform, and the same on every run.
+
+    A plain top-k would send ``size`` rows from every task to a single one. So the rows are counted
+    first, and all but about twice as many as needed are ruled out by their hash.
+    """
+    draw = F.xxhash64(*by)
+    count, least = df.agg(F.count("*"), F.min(draw)).first()
+    share = (2 * size + 100) / max(count, 1)
+    if share < 1:
+        df = df.where(draw <= max(least, int(share * 2**64) - 2**63))
+    return df.orderBy(draw, *by).limit(size)
