@@ -24,6 +24,7 @@ from gaugeway.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 256
 LONGEST_GRAM = 4
 GRAM_BITS = 48
 GRAM_MULTIPLIER = 0x9E3779B97F4A7C15
@@ -48,21 +49,23 @@ class LanguageProfiles:
             row[np.searchsorted(self._grams, np.array(grams, np.uint64))] = np.arange(len(grams))
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The nearest language of each text, as ``lang_pred``, and its ``score``."""
+        """The nearest language of each text, as ``lang_pred``, with ``score`` and ``margin``."""
         owners, grams = _text_profiles(texts, self.text_size)
         own_ranks = ranks_in_runs(owners)
         columns = pc.index_in(grams, pa.array(self._grams)).fill_null(-1).to_numpy()
         worst = np.bincount(owners, minlength=len(texts)) * self.size
         nearest, least = np.full(len(texts), UNDETERMINED, object), np.full(len(texts), np.inf)
+        runner_up = worst
         for language, row in zip(self.ranked, self._ranks):
             ranks = row[columns]
             out_of_place = np.where(ranks < 0, self.size, np.abs(ranks - own_ranks))
             distance = np.bincount(owners, out_of_place, len(texts))
+            runner_up = np.minimum(runner_up, np.maximum(distance, least))
             nearer = (distance < least) & (worst > 0)
             nearest[nearer], least[nearer] = language, distance[nearer]
-        score = np.maximum(1 - least / np.maximum(worst, 1), 0)
-        fields = [pa.array(nearest, pa.string()), pa.array(score)]
-        return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
+        leads = [np.maximum(other - least, 0) / np.maximum(other, 1) for other in (worst, runner_up)]
+        fields = [pa.array(nearest, pa.string()), *leads]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "margin"])
 
 
 def fit_profiles(
@@ -75,7 +78,8 @@ def fit_profiles(
     """Rank the ``size`` most frequent n-grams of each language, over all of its whole texts.
 
     A text will be judged by its ``text_size`` most frequent n-grams. Rows without a text or a
-    language are ignored, and a repeated row counts as often as it occurs.
+    language are ignored, and a repeated row counts as often as it occurs. More than
+    ``MAX_LANGUAGES`` are refused, which bounds what is sent to every task.
     """
     if not 0 < text_size <= size:
         raise ValueError(f"text_size must be from 1 to size, got {text_size} and {size}")
@@ -90,17 +94,21 @@ def fit_profiles(
     in_slice = Window.partitionBy("language", F.col("gram") % _SALTS).orderBy("rarity", "gram")
     leaders = counts.withColumn("place", F.row_number().over(in_slice)).where(f"place <= {size}")
     best = F.slice(F.sort_array(F.collect_list(F.struct("rarity", "gram"))), 1, size)
-    ranked = leaders.groupBy("language").agg(best["gram"])
-    return LanguageProfiles(dict(ranked.collect()), size, text_size)
+    ranked = dict(leaders.groupBy("language").agg(best["gram"]).take(MAX_LANGUAGES + 1))
+    if len(ranked) > MAX_LANGUAGES:
+        raise ValueError(f"column {language} names over {MAX_LANGUAGES} languages")
+    return LanguageProfiles(ranked, size, text_size)
 
 
 def identify_language(docs: DataFrame, profiles: LanguageProfiles, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, the language at the least out-of-place distance, and its ``score``.
+    """Add ``lang_pred``, the language at the least out-of-place distance, and how sure that is.
 
-    The score is 1 less that distance as a share of the greatest possible one: 1 for the same ranks
-    and 0 for no n-gram in common. A tie goes to the language that sorts first. A text that is null
-    or has no letter is ``und`` with score 0, as is every text if no language was learned. Texts of
-    any length are read whole, and each row is judged alone, without a shuffle.
+    ``score`` is 1 less that distance as a share of the greatest possible one: 1 for the same ranks
+    and 0 for no n-gram in common. ``margin`` compares it in the same way with the distance to the
+    next language. It is 0 for a tie, which goes to the language that sorts first.
+
+    A text that is null or has no letter is ``und`` with 0 for both, as is every text if no language
+    was learned. Texts of any length are read whole, and each row is judged alone, without a shuffle.
     """
     return with_fields(docs, _prediction(profiles, text))
 
@@ -110,23 +118,25 @@ def keep_languages(
     profiles: LanguageProfiles,
     languages: Sequence[str] | None = None,
     min_score: float = 0.1,
+    min_margin: float = 0.05,
     text: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of ``languages``, by default any that was learned.
 
-    This rejects texts without letters, and those that score under ``min_score`` because they are
-    unlike every profile, such as texts in another script.
+    This rejects texts without letters, those under ``min_score`` because they are unlike every
+    profile, and those under ``min_margin``, such as an even mix of two languages.
     """
     wanted = list(profiles.ranked if languages is None else languages)
 
     def accepted(found: Column) -> Column:
-        return found.lang_pred.isin(wanted) & (found.score >= min_score)
+        is_clear = (found.score >= min_score) & (found.margin >= min_margin)
+        return found.lang_pred.isin(wanted) & is_clear
 
     return docs.where(let(_prediction(profiles, text), accepted))
 
 
 def _prediction(profiles: LanguageProfiles, text: str) -> Column:
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, margin double")
     def nearest_language(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([profiles.predict(part) for part in slices(texts, 4 << 20)])
 

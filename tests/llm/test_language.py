@@ -44,8 +44,8 @@ def plain_prediction(text, profiles):
         ranks = {gram: rank for rank, gram in enumerate(profiles.ranked[name])}
         return sum(abs(ranks[gram] - at) if gram in ranks else size for at, gram in enumerate(own))
 
-    nearest = min(profiles.ranked, key=distance)
-    return nearest, pytest.approx(1 - distance(nearest) / (size * len(own)))
+    (least, nearest), (second, _), *_ = sorted((distance(name), name) for name in profiles.ranked)
+    return nearest, pytest.approx(1 - least / (size * len(own))), pytest.approx(1 - least / second)
 
 
 @pytest.fixture(scope="module")
@@ -90,9 +90,10 @@ def test_bytes_that_are_not_utf8_are_skipped(spark, profiles):
     assert values(identify_language(docs, profiles), "lang_pred") == ["de"]
 
 
-def test_a_tie_goes_to_the_first_name(spark):
+def test_a_tie_goes_to_the_first_name_and_is_rejected(spark):
     twins = fit_profiles(labelled(spark, [(ENGLISH, "zz"), (ENGLISH, "aa")]))
     assert values(identify_language(documents(spark, [ENGLISH]), twins), "lang_pred") == ["aa"]
+    assert keep_languages(documents(spark, [ENGLISH]), twins).isEmpty()
 
 
 def test_empty_tables(spark, profiles):
@@ -110,4 +111,4 @@ def test_filtering_keeps_repeated_rows_and_clashing_columns(spark, profiles):
     assert rows(kept) == rows(docs.where("doc_id = 1 OR doc_id IS NULL"))
     assert "Exchange" not in plan(kept)
     assert values(keep_languages(docs, profiles, ["en"]), "doc_id") == [1, 1]
-    assert identify_language(docs, profiles).columns == [*docs.columns, "lang_pred"]
+    assert identify_language(docs, profiles).columns == [*docs.columns, "lang_pred", "margin"]
