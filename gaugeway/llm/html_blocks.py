@@ -38,11 +38,16 @@ ARTICLE, FURNITURE, UNMARKED = "article", "furniture", "unmarked"
 
 
 class Element(NamedTuple):
-    """An open element, with what it inherits from its ancestors."""
+    """An open element, with what it inherits from its ancestors.
+
+    Elements are numbered as they open. ``box`` is the nearest block-level one, ``outer_box`` the
+    one around that, and ``furniture_box`` the one that began a zone of furniture.
+    """
 
     tag: str = ""
     ancestors: frozenset[str] = frozenset()
     zone: str = UNMARKED
+    furniture_box: int = 0
     in_link: bool = False
     invisible: bool = False
     block_tag: str = ""
@@ -59,29 +64,44 @@ class Block(NamedTuple):
 
 
 def leaf_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order. Tags that are unclosed or closed twice are tolerated."""
-    cutter = _Cutter()
+    """The blocks of a page in order. Tags that are unclosed or closed twice are tolerated.
+
+    Some sites wrap everything in a form, or name a wrapper after the sidebar in it. So furniture
+    that holds the headline and most of the text is not believed, unless an article is marked too.
+    """
     # The standard parser fails on unknown marked sections and on endless character numbers.
-    cutter.feed(re.sub("&#[0-9]{100,}", "&#0", html.replace("<![", "<! [")))
-    cutter.close()
-    cutter.end_block()
-    return cutter.blocks
+    html = re.sub("&#[0-9]{100,}", "&#0", html.replace("<![", "<! ["))
+    blocks = _Cutter().cut(html)
+    if any(block.element.zone == ARTICLE for block in blocks):
+        return blocks
+    wrapper = next((b.element.furniture_box for b in blocks if b.element.block_tag == "h1"), 0)
+    prose = [b for b in blocks if b.element.furniture_box == wrapper and b.element.block_tag == "p"]
+    if wrapper and 2 * sum(len(b.text) for b in prose) > sum(len(b.text) for b in blocks):
+        return _Cutter(neutral_box=wrapper).cut(html)
+    return blocks
 
 
 class _Cutter(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, neutral_box: int = 0) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
+        self._neutral_box = neutral_box
+        self._blocks: list[Block] = []
         self._open, self._open_tags = [Element()], Counter()
         self._pieces: list[str] = []
         self._first, self._link_chars, self._boxes = Element(), 0, 0
 
+    def cut(self, html: str) -> list[Block]:
+        self.feed(html)
+        self.close()
+        self._end_block()
+        return self._blocks
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         inline = tag in _INLINE
         if tag == "br":
             self.handle_data(" ")
         elif not inline and tag not in _INVISIBLE and not self._open[-1].invisible:
-            self.end_block()
+            self._end_block()
             if self._open[-1].block_tag == "p":
                 self.handle_endtag("p")
         if tag in _VOID:
@@ -91,11 +111,13 @@ class _Cutter(HTMLParser):
         parent = self._open[-1]
         self._boxes += 1
         self._open_tags[tag] += 1
+        zone = parent.zone if self._boxes == self._neutral_box else _zone(tag, attrs, parent.zone)
         self._open.append(
             Element(
                 tag,
                 parent.ancestors | {tag} if tag in _TELLING else parent.ancestors,
-                _zone(tag, attrs, parent.zone),
+                zone,
+                (parent.furniture_box or self._boxes) if zone == FURNITURE else 0,
                 parent.in_link or tag == "a",
                 parent.invisible or tag in _INVISIBLE or _is_hidden(attrs),
                 *(parent[-3:] if inline else (tag, self._boxes, parent.box)),
@@ -106,7 +128,7 @@ class _Cutter(HTMLParser):
         if not self._open_tags[tag]:
             return
         if tag not in _INLINE and not self._open[-1].invisible:
-            self.end_block()
+            self._end_block()
         closed = None
         # An inline end tag that comes too late must not close the blocks opened since.
         while closed != tag and (tag not in _INLINE or self._open[-1].tag in _INLINE):
@@ -122,10 +144,10 @@ class _Cutter(HTMLParser):
         self._pieces.append(data)
         self._link_chars += len(data) * element.in_link
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if self._pieces:
             text = " ".join("".join(self._pieces).split())
-            self.blocks.append(Block(text, min(self._link_chars / len(text), 1), self._first))
+            self._blocks.append(Block(text, min(self._link_chars / len(text), 1), self._first))
             self._pieces, self._link_chars = [], 0
 
 

@@ -73,6 +73,11 @@ def test_pages_are_cut_into_blocks(html, blocks):
     assert [block.text for block in leaf_blocks(html)] == blocks
 
 
+def test_a_form_around_the_whole_page_is_not_furniture():
+    blocks = leaf_blocks(f"<form><nav>home</nav><article><h1>Title</h1><p>{prose(20)}</form>")
+    assert [block.element.zone for block in blocks] == ["furniture", "article", "article"]
+
+
 def test_viterbi_finds_the_best_of_all_labellings():
     rng = np.random.default_rng(1)
     for length in [0, *range(1, 9)] * 10:
