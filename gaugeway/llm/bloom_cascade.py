@@ -2,8 +2,8 @@
 
 The structure is that of Larisch et al., "CRLite" (2017). Level 0 holds the listed keys, level 1 the
 universe's other keys that pass level 0, level 2 the listed keys that pass level 1, and so on until
-a level has no false positive. A key is listed if it passes an odd number of levels. The size depends
-on the length of the list, and only by a logarithm on the universe.
+a level has no false positive. A key is listed if it passes an odd number of levels. The size
+depends on the length of the list, and only by a logarithm on the universe.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeway.llm.batches import raw_bytes

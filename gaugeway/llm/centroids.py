@@ -58,7 +58,7 @@ class CentroidGraph:
         self._links = [np.array(sorted(linked)) for linked in links]
 
     def assign(self, vectors: np.ndarray, replicas: int, slack: float) -> np.ndarray:
-        """Each vector's nearest lists, with -1 for those over 1 + ``slack`` times as far as the first."""
+        """Each vector's nearest lists; -1 for those over 1 + ``slack`` times the least distance."""
         assigned = [np.empty((0, min(replicas, len(self.centroids))), int)]
         for _, distances in squared_distances(vectors, self.centroids):
             nearest = _smallest(distances, replicas)

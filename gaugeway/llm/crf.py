@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field with two labels (Lafferty, McCallum and Pereira, 2001)."""
+"""A linear-chain conditional random field with two labels (Lafferty et al., 2001)."""
 
 from __future__ import annotations
 

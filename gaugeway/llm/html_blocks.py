@@ -152,7 +152,7 @@ class _Cutter(HTMLParser):
 
 
 def _zone(tag: str, attrs: list[tuple[str, str | None]], inherited: str) -> str:
-    """What the markup says an element is. Only ``main`` can lie in furniture and not be part of it."""
+    """What the markup says an element is. All in furniture, but ``main``, is furniture too."""
     words = {
         word
         for name, value in attrs

@@ -63,7 +63,7 @@ class LanguageProfiles:
             runner_up = np.minimum(runner_up, np.maximum(distance, least))
             nearer = (distance < least) & (worst > 0)
             nearest[nearer], least[nearer] = language, distance[nearer]
-        leads = [np.maximum(other - least, 0) / np.maximum(other, 1) for other in (worst, runner_up)]
+        leads = [np.maximum(far - least, 0) / np.maximum(far, 1) for far in (worst, runner_up)]
         fields = [pa.array(nearest, pa.string()), *leads]
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "margin"])
 
@@ -108,7 +108,8 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, text: str = "
     next language. It is 0 for a tie, which goes to the language that sorts first.
 
     A text that is null or has no letter is ``und`` with 0 for both, as is every text if no language
-    was learned. Texts of any length are read whole, and each row is judged alone, without a shuffle.
+    was learned. Texts of any length are read whole, and each row is judged alone, without a
+    shuffle.
     """
     return with_fields(docs, _prediction(profiles, text))
 

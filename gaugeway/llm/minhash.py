@@ -103,10 +103,10 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """One row per integer id, with its class of directly or indirectly linked documents.
 
-    The columns are the id, ``n_shingles``, ``component_id`` (the smallest id of the class), ``kept``
-    (whether that is its own) and ``n_rows``. Rows that repeat an id are taken to be copies of one
-    document, and ``n_rows`` counts them. A null text or one without words has no shingles and is
-    linked with nothing. So are rows without an id, which are reported together, as kept.
+    The columns are the id, ``n_shingles``, ``component_id`` (the smallest id of the class),
+    ``kept`` (whether that is its own) and ``n_rows``. Rows that repeat an id are taken to be copies
+    of one document, and ``n_rows`` counts them. A null text or one without words has no shingles
+    and is linked with nothing. So are rows without an id, which are reported together, as kept.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     sketch = _sketch(F.when(F.col("id").isNotNull(), F.col("text")), minhash)

@@ -37,7 +37,7 @@ _LEAST_SAMPLES_PER_LIST = 16
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The usable ``vectors`` (id, vector), their ``postings`` (list, id, vector) and list ``sizes``.
+    """Usable ``vectors`` (id, vector), their ``postings`` (list, id, vector) and list ``sizes``.
 
     ``graph`` is None if there is no usable vector.
     """

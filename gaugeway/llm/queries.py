@@ -103,7 +103,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in 13-word passages of the benchmark, and of which items."""
+    """How many of each document's words lie in 13-word passages of which benchmark items."""
     docs, benchmark = (read_corpus(spark, data_dir, table) for table in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).selectExpr(
         "doc_id",

@@ -1,8 +1,8 @@
 """Severity of abusive language, by cumulative-link ordinal regression (McCullagh, 1980).
 
 A text's score is the sum of the weights of the distinct words in it. All grades share those weights
-and differ in ordered thresholds: P(grade > j) = sigmoid(score - threshold j). Weights are sparse and
-never negative, so neither does length make a clean text toxic, nor can padding hide an insult.
+and differ in ordered thresholds: P(grade > j) = sigmoid(score - threshold j). Weights are sparse
+and never negative, so neither does length make a clean text toxic, nor can padding hide an insult.
 
 Insults mostly come in company, so a fit gives each too little weight to tell on its own. Words that
 occur in hardly any clean text therefore share one more feature: that the text has any of them.

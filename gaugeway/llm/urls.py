@@ -73,7 +73,8 @@ def _named(rules: DataFrame) -> DataFrame:
     path = F.coalesce("path", F.lit(""))
     plain = rules.select("verdict", _lower(F.col("host")).alias("host"), path.alias("path"))
     named = materialize(plain.withColumn("name", F.concat("host", "path")))
-    valid = F.col("verdict").isin(*VERDICTS) & F.expr("host RLIKE '^[^/]+$' AND path RLIKE '^(/|$)'")
+    well_formed = F.expr("host RLIKE '^[^/]+$' AND path RLIKE '^(/|$)'")
+    valid = F.col("verdict").isin(*VERDICTS) & well_formed
     if invalid := named.where(~valid.eqNullSafe(True)).first():
         raise ValueError(f"a rule needs a verdict, a host, and a path from '/' or none: {invalid}")
     return named

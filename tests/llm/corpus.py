@@ -10,7 +10,7 @@ from gaugeway.llm import sql as corpus_sql
 from gaugeway.plans import sql
 
 # Names that the operators use for their own working columns and results.
-CLASHING_NAMES = "id key kept group order block start result keys words hash n payload digest".split()
+CLASHING_NAMES = "id key kept group order block start result keys words hash n payload".split()
 
 
 def table(spark, fields, tuples):

@@ -47,7 +47,8 @@ def test_repetitive_texts_equal_a_comparison_of_all_windows(
     for doc in docs:
         at = rng.randint(0, len(doc))
         doc[at:at] = rng.choice(items)[rng.randrange(2) : rng.randint(11, 40)]
-    tables = documents(spark, list(map(" ".join, docs))), benchmark(spark, list(map(" ".join, items)))
+    texts, item_texts = ([" ".join(own) for own in side] for side in (docs, items))
+    tables = documents(spark, texts), benchmark(spark, item_texts)
     found = tuples(find_contamination(*tables, window))
     assert len(found) == len(docs)
     for doc, (_, n_words, n_hit, listed, spans, _) in zip(docs, found):

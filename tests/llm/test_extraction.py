@@ -81,7 +81,8 @@ def test_a_form_around_the_whole_page_is_not_furniture():
 def test_viterbi_finds_the_best_of_all_labellings():
     rng = np.random.default_rng(1)
     for length in [0, *range(1, 9)] * 10:
-        field = ChainModel(dict(zip("abcd", rng.normal(size=4).tolist())), rng.normal(size=(2, 2)).tolist())
+        weights = dict(zip("abcd", rng.normal(size=4).tolist()))
+        field = ChainModel(weights, rng.normal(size=(2, 2)).tolist())
         chain = [rng.choice(list("abcd"), 2) for _ in range(length)]
         best = max(product([False, True], repeat=length), key=lambda own: score(field, chain, own))
         assert field.decode(chain) == list(best)

@@ -35,7 +35,8 @@ def test_licences_are_recognized_however_they_are_laid_out(spark, full_texts):
         str.upper,
         lambda text: f"Copyright (c) 2019-2024 A. Nobody\nAll rights reserved.\n{text}",
         lambda text: f"/* Copyright 2001 X\r\n{textwrap.indent(textwrap.fill(text, 33), ' * ')} */",
-        lambda text: text.replace("icense", "icence").replace("HOLDER", "OWNER").replace('"', "”"),
+        lambda text: text.replace("icense", "icence").replace("HOLDER", "OWNER"),
+        lambda text: text.replace('"', "”").replace("https:", "http:"),
     ]
     texts = [layout(text) for text in full_texts.values() for layout in layouts]
     assert len(full_texts) >= 6

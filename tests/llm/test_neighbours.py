@@ -34,7 +34,7 @@ def brute_force(vectors, query_ids, k=10):
 def recall(found, expected):
     pairs = {(query, other): distance for query, _, other, distance in found}
     assert [row[:2] for row in found] == [row[:2] for row in expected]
-    assert all(math.isclose(pairs.get((q, n), distance), distance) for q, _, n, distance in expected)
+    assert all(math.isclose(pairs.get((q, n), exact), exact) for q, _, n, exact in expected)
     return statistics.fmean((query, other) in pairs for query, _, other, _ in expected)
 
 

@@ -74,7 +74,7 @@ def test_an_empty_table_and_missing_lengths(spark):
 
 def test_word_by_word_encoding_equals_that_of_whole_texts(spark, tokenizer):
     rng = random.Random(2)
-    parts = [" ", " ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x1f", "'s", "ab", "é", "7", "!"]
+    parts = [*"   \n\t\xa0\u2003\u3000\x1f", "'s", "ab", "é", "7", "!"]
     texts = [None, "", *("".join(rng.choices(parts, k=30)) for _ in range(500)), prose(50_000)]
     text, encode = F.col("text"), tokenizer.encoding().encode_ordinary
     columns = [tokenizer.encode(text).alias("tokens"), tokenizer.count(text).alias("count")]
@@ -102,7 +102,8 @@ def test_the_sample_documents_are_packed_whole_and_tightly(spark, sample_dir, to
     packed, encode = rows(queries.packed_sequences(spark, sample_dir)), tokenizer.encoding().encode
     assert_well_packed(packed, training_costs())
     placed = {n: sum(p["n_tokens"] for p in own) for (n,), own in grouped(packed, "doc_id").items()}
-    assert placed == {r["doc_id"]: len(encode(r["text"])) + 1 for r in load(sample_dir, "documents")}
+    docs = load(sample_dir, "documents")
+    assert placed == {row["doc_id"]: len(encode(row["text"])) + 1 for row in docs}
     capacities = [capacity for _, capacity in grouped(packed, "sequence_id", "capacity")]
     assert len(set(capacities)) >= 3
     assert sum(placed.values()) > 0.98 * sum(capacities)

@@ -38,7 +38,8 @@ def folder(tmp_path):
     docs += [(104, docs[20][1], None), (105, docs[21][1] + " kalomi", None), docs[22]]
     docs += [(106, f"{sentence(50, 106)} {sentence(20, 999)}", None)]
     docs += [(107, sentence(60_000, 107), None), (None, sentence(30, 108), None)]
-    return write_folder(tmp_path, docs, [(n, int(n < 10)) for n in range(40)], [(1, sentence(20, 999))])
+    labels = [(n, int(n < 10)) for n in range(40)]
+    return write_folder(tmp_path, docs, labels, [(1, sentence(20, 999))])
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):

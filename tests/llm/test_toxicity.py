@@ -52,7 +52,8 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds(spark):
 def test_held_out_documents_are_told_apart_and_graded(spark, large_sample_dir):
     docs, known = (queries.read_corpus(spark, large_sample_dir, t) for t in ("documents", "labels"))
     model = fit_severity(docs, known.where("doc_id % 4 > 0"), "toxic", toxic_grades=3)
-    held_out = docs.join(known.where("doc_id % 4 = 0").withColumnRenamed("toxic", "truth"), "doc_id")
+    truth = known.where("doc_id % 4 = 0").withColumnRenamed("toxic", "truth")
+    held_out = docs.join(truth, "doc_id")
     found = grouped(rows(score_toxicity(held_out, model).drop("text")), "truth")
     assert statistics.fmean(row["toxic"] for row in found[(1,)]) >= 0.85
     assert statistics.fmean(row["toxic"] for row in found[(0,)]) <= 0.01

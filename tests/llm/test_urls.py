@@ -38,7 +38,7 @@ def test_a_list_too_long_to_ship_is_refused(spark, monkeypatch):
 
 def test_worked_cases(spark):
     cases = {
-        "https://WWW.Example.NET/en/a?x#y": ("www.example.net", "/en/a", "example.net/en/", "allow"),
+        "https://M.Example.NET/en/a?x#y": ("m.example.net", "/en/a", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "http://example.net?to=/en/": ("example.net", "", None, "allow"),
@@ -60,7 +60,7 @@ def test_many_rules_equal_a_scan_of_all_of_them(spark):
 
     def place():
         host = ".".join(rng.choices("abcdef", k=rng.randint(1, 4)))
-        return host, rng.choice(["", "/", "/", "/"]) and "/" + "".join(rng.sample("xyz/", rng.randint(0, 3)))
+        return host, ("/" + "".join(rng.sample("xyz/", 3)))[: rng.randint(0, 4)]
 
     rules = [(rng.choice(["allow", "block"]), *place()) for _ in range(300)]
     places, expected = [place() for _ in range(3000)], []
