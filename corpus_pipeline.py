@@ -6,6 +6,8 @@ shared scratch folder and read again, so losing an executor never repeats an ear
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from gaugeway.llm.packing import pack_documents, training_costs
 from gaugeway.llm.queries import read_corpus, severity_model
 from gaugeway.llm.tokens import Tokenizer
 from gaugeway.llm.toxicity import drop_toxic
-from gaugeway.session import scratch_path
+from gaugeway.session import get_session, scratch_path
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the placements of the kept documents")
+    options = parser.parse_args()
+    run(get_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
