@@ -98,9 +98,9 @@ def _brackets(piece: Column) -> Column:
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     mark, nothing, has_key = piece.substr(1, 1), F.lit(""), piece.rlike(rf"\A,{BLANKS}{_KEY}")
-    comma = F.array(bracket(False, has_key, nothing, nothing), bracket(True, has_key, piece, nothing))
+    comma = [bracket(False, has_key, nothing, nothing), bracket(True, has_key, piece, nothing)]
     return (
-        F.when(mark == ",", comma)
+        F.when(mark == ",", F.array(comma))
         .when(mark.isin("{", "["), F.array(bracket(True, mark == "{", piece, mark)))
         .otherwise(F.array(bracket(False, mark == "}", piece, piece)))
     )
@@ -119,7 +119,8 @@ def _outermost(brackets: Column) -> Column:
             depth = 2 * nth - entry.at + 1 if opens else entry.at - 2 * nth
             return F.struct(depth.alias("depth"), entry.at.alias("at"), entry.own.alias("own"))
 
-        return F.sort_array(F.transform(F.filter(placed, lambda e: e.own.opens == opens), with_depth))
+        facing = F.filter(placed, lambda entry: entry.own.opens == opens)
+        return F.sort_array(F.transform(facing, with_depth))
 
     def shown(entry: Column) -> Column:
         text = F.when(entry.depth == 1, entry.own.top).when(entry.depth == 2, entry.own.below)

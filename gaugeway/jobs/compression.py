@@ -54,7 +54,8 @@ def compress_readings(
     """
     if not dead_band >= 0:
         raise ValueError(f"dead_band must not be negative, got {dead_band}")
-    dated = materialize(distinct_measurements(readings).withColumn("taken_date", utc_date("taken_at")))
+    measured = distinct_measurements(readings)
+    dated = materialize(measured.withColumn("taken_date", utc_date("taken_at")))
     busy = dated.groupBy(_SENSOR_DAY).count().where(f"count > {busy_day}")
     marked = lookup_join(dated, busy, _SENSOR_DAY, "left")
     whole_days = marked.where("count IS NULL").withColumn("part", F.lit(0))

@@ -45,12 +45,12 @@ def dead_letters_table(spark: SparkSession, output: str) -> VersionedTable:
 def send_requests(
     requests: DataFrame, open_sender: OpenSender | None, per: Sequence[str] = ()
 ) -> DataFrame:
-    """Send the rows whenever the result is computed, adding ``outcome``, ``error``, ``close_error``.
+    """Send rows as the result is computed, and add ``outcome``, ``error`` and ``close_error``.
 
     A task enters ``open_sender`` once for each value of the columns ``per``, with these as
     arguments, and calls the result with every row as a dict. The outcome is open_failed,
-    send_failed or sent. A failure to close changes no outcome, and is noted on the connection's last
-    row. None of these stops the job. A task that Spark runs again sends its rows again, so a
+    send_failed or sent. A failure to close changes no outcome, and is noted on the connection's
+    last row. None of these stops the job. A task that Spark runs again sends its rows again, so a
     receiver should be ready to see a ``seq`` twice.
     """
 

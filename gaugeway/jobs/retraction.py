@@ -58,7 +58,7 @@ def read_withdrawn(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_daily_statistics(spark: SparkSession, output: str) -> DataFrame:
-    """Per publisher and day, the ``kept`` and ``withdrawn`` readings, and the values of the former."""
+    """Per publisher and day, the readings ``kept`` and ``withdrawn``, and the values kept."""
     return _statistics_table(spark, output).read().drop("day_slot")
 
 

@@ -53,7 +53,7 @@ def merge_route_history(requests: DataFrame, output: str) -> None:
 
 
 def read_route_history(spark: SparkSession, output: str) -> DataFrame:
-    """Each version with its span and its number of ``requests``. An open one has no ``valid_to``."""
+    """Each version with its span, open while ``valid_to`` is null, and its ``requests``."""
     return _history_table(spark, output).read().drop("closed_on")
 
 

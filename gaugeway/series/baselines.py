@@ -78,8 +78,8 @@ def summarize_tails(values: DataFrame, tail: int) -> DataFrame:
 
     def if_extreme(value: str, *partition: str | Column) -> Column:
         ordered = Window.partitionBy(*partition).orderBy(value)
-        at_edge = F.lag(value, tail).over(ordered).isNull() | F.lead(value, tail).over(ordered).isNull()
-        return F.when(at_edge, F.col(value))
+        lower, higher = F.lag(value, tail).over(ordered), F.lead(value, tail).over(ordered)
+        return F.when(lower.isNull() | higher.isNull(), F.col(value))
 
     candidates = (
         salted(values, ["sensor"], by=["reading_id"])

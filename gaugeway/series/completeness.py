@@ -13,7 +13,7 @@ from gaugeway.session import materialize
 
 
 def reporting_completeness(readings: DataFrame, max_clock_error: int = 7 * DAY) -> DataFrame:
-    """Per sensor, its usual ``interval_us`` and how many of the reports due at that rate it ``missed``.
+    """Per sensor, its usual ``interval_us`` and how many reports due at that rate it ``missed``.
 
     A report is a distinct ``taken_at``, whatever its value, unless it is over ``max_clock_error``
     from its ``queued_at``. The interval is the lower median of the gaps between reports, and a gap

@@ -41,11 +41,12 @@ def detect_spikes(
 ) -> DataFrame:
     """The readings over ``sigmas`` standard deviations from their sensor's previous ``lookback``.
 
-    A sliding window would put a sensor in one task and rescan a day for every reading. Instead, time
-    is cut into periods as long as the lookback, and a history is pooled from the head of its own
-    period and the tail of the one before. The periods of a sensor that ever has over ``block_rows``
-    readings in one are cut into blocks of equal row counts, which exchange their moments. Nothing
-    is ever subtracted, so an extreme value leaves no rounding error once it is out of the history.
+    A sliding window would put a sensor in one task and rescan a day for every reading. Instead,
+    time is cut into periods as long as the lookback, and a history is pooled from the head of its
+    own period and the tail of the one before. The periods of a sensor that ever has over
+    ``block_rows`` readings in one are cut into blocks of equal row counts, which exchange their
+    moments. Nothing is ever subtracted, so an extreme value leaves no rounding error once it is out
+    of the history.
     """
     crowded = readings.groupBy("sensor", period("taken_at", lookback)).count()
     busy = crowded.where(f"count > {block_rows}").selectExpr("sensor", "true AS busy").distinct()
@@ -82,7 +83,7 @@ def detect_spikes(
 
 
 def _timeline(points: DataFrame, lookback: int) -> DataFrame:
-    """Three rows per reading: it is judged, then ``entering`` histories, and later ``leaving`` them.
+    """Three rows per reading: to be judged, ``entering`` histories, and later ``leaving`` them.
 
     At one instant, all are judged before any enters or leaves, so even an instant can be cut.
     """
@@ -97,7 +98,7 @@ def _timeline(points: DataFrame, lookback: int) -> DataFrame:
 
 
 def _other_blocks(blocked: DataFrame) -> DataFrame:
-    """Per block, the moments of what enters in ``earlier_blocks`` and leaves in ``later_blocks``."""
+    """The moments of what enters in ``earlier_blocks`` and leaves in ``later_blocks``."""
 
     def pool_others(blocks: DataFrame, own: str, direction: str) -> DataFrame:
         over = (
@@ -105,7 +106,8 @@ def _other_blocks(blocked: DataFrame) -> DataFrame:
             "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         )
         # What a block adds to the squared deviations of all that come before it.
-        gain = f"{own}.m2 + coalesce(pow({own}.mean - mean, 2) * {own}.n * try_divide(n, {own}.n + n), 0)"
+        apart = f"pow({own}.mean - mean, 2) * {own}.n * try_divide(n, {own}.n + n)"
+        gain = f"{own}.m2 + coalesce({apart}, 0)"
         others = f"""struct(n, mean, sum({gain}) {over} AS m2,
             min({own}.low) {over} AS low, max({own}.high) {over} AS high)"""
         return (

@@ -39,9 +39,8 @@ def peer_deviation(readings: DataFrame, min_hours: int = 24) -> DataFrame:
     pearson = "try_divide(covar_pop(own, peer), stddev_pop(own) * stddev_pop(peer))"
     return (
         split_join(ranked, rests, _PUBLISHER_HOUR)
-        .withColumns(
-            {"peer": F.expr(f"try_divide({others}, peers)"), "own": F.expr("if(peers > 0, own, NULL)")}
-        )
+        .withColumn("peer", F.expr(f"try_divide({others}, peers)"))
+        .withColumn("own", F.expr("if(peers > 0, own, NULL)"))
         .groupBy("publisher_id", "sensor")
         .agg(
             F.expr("count(peer) AS hours"),

@@ -50,7 +50,8 @@ def lost_readings(readings: DataFrame, summary: DataFrame) -> DataFrame:
         return F.getbit(F.ascii(F.decode(byte, "ISO-8859-1")), (place % 8).cast("int"))
 
     sample = summary.first()
-    probed = lookup_join(_located(readings, sample.shards if sample else 1), summary, ["shard"], "left")
+    located = _located(readings, sample.shards if sample else 1)
+    probed = lookup_join(located, summary, ["shard"], "left")
     return probed.where(~F.least(*map(is_set, _places())).eqNullSafe(1)).select(readings.columns)
 
 

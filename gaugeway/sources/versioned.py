@@ -189,7 +189,7 @@ class MergedTable(ParquetTable):
         return self.read().where(F.col(column).isin(touched))
 
     def replace_touched(self, df: DataFrame, emptied: Collection[str] = ()) -> None:
-        """Replace the partitions that ``df`` has rows for, and in any case those named ``emptied``."""
+        """Replace the partitions that ``df`` has rows for, and those named as ``emptied``."""
 
         def write(folder: str) -> None:
             self.writer(df)(folder)

@@ -53,7 +53,7 @@ class Hub:
         )
 
     def process(self, rows: DataFrame, batch: BatchId, order: Sequence[str] = ()) -> None:
-        """Deliver ``rows``, which are evaluated several times, in arrival or the given ``order``."""
+        """Deliver ``rows``, which are evaluated several times, by arrival or by ``order``."""
         periods = self._windows.touched(with_window(rows, self._settings))
         if not periods:
             return

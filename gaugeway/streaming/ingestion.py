@@ -22,7 +22,7 @@ from gaugeway.streaming.state import PeriodState
 
 
 def requests_table(spark: SparkSession, output: str) -> VersionedTable:
-    """The admitted requests. A gateway follows this as a protobuf log with a stream per ingestor."""
+    """The admitted requests: for a gateway, a protobuf log with a stream per ingestor."""
     return VersionedTable(spark, f"{output}/requests", f"{REQUEST_HEADER}, {READING}, body binary")
 
 

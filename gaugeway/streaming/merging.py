@@ -81,7 +81,7 @@ def _due(pending: DataFrame, timers: Collection[str], max_wait: int | None) -> t
     progress = pending.groupBy("source", "_fresh").agg(F.unix_micros(F.max("arrived_at"))).collect()
     if any(source == _END for source, _, _ in progress):
         return F.lit(True), False
-    logs = [(fresh, at) for source, fresh, at in progress if at is not None and source not in timers]
+    logs = [(fresh, at) for name, fresh, at in progress if at is not None and name not in timers]
     active = [at for fresh, at in logs if fresh]
     if not logs:
         return F.lit(False), False

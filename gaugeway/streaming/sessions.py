@@ -116,14 +116,15 @@ def start_subscriber_sessions(
         def store_ended() -> None:
             ended.replace(settled.union(ended.read_buckets(ended.touched(settled), batch)), batch)
             # Readers go by the open sessions, so these come last. One extra row keeps the time.
-            clock = spark.range(1, numPartitions=1).selectExpr(f"timestamp_micros({newest}) last_beat")
+            clock = spark.sql(f"SELECT timestamp_micros({newest}) AS last_beat")
             live.replace(current.where("NOT settled").unionByName(clock, True), batch)
 
         together(
             spark, store_ended, lambda: gone.replace(known.union(settled.select(SUBSCRIBER)), batch)
         )
 
-    stream = read_stream(spark, actions, "subscriber_actions", checkpoint, **pacing.source_options())
+    options = pacing.source_options()
+    stream = read_stream(spark, actions, "subscriber_actions", checkpoint, **options)
     return StreamJob(stream, process, checkpoint, pacing)
 
 

@@ -164,7 +164,8 @@ def run_relay(data_dir):
 def run_service_chain(data_dir):
     routed = [row for row in _ingested(data_dir) if row["outcome"] == "routed"]
     ingested = [row | {"source": "ingestion", "stream_id": row["ingestor_id"]} for row in routed]
-    served = naive.serve(ingested + _merged_requests(data_dir), load(data_dir, "subscriber_actions"))
+    requests = ingested + _merged_requests(data_dir)
+    served = naive.serve(requests, load(data_dir, "subscriber_actions"))
     return naive.feeds(served, ["frame_no", "source", "stream_id", "seq", "arrived_at"])
 
 

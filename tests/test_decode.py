@@ -144,7 +144,8 @@ def test_any_arrangement_of_brackets_is_judged_like_a_parser_does(spark):
 
     def value(depth):
         kind = rng.randrange(3) if depth else 0
-        items = [[b'"k":'] * (kind - 1) + value(depth - 1) for _ in range(kind and rng.randrange(4))]
+        count = rng.randrange(4) if kind else 0
+        items = [[b'"k":'] * (kind - 1) + value(depth - 1) for _ in range(count)]
         inside = [token for item in items for token in (b",", *item)][1:]
         return [[rng.choice([b"1", b'"],"'])], [b"[", *inside, b"]"], [b"{", *inside, b"}"]][kind]
 

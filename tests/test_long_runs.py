@@ -14,7 +14,13 @@ from gaugeway.streaming.sessions import start_subscriber_sessions
 from tests.support.tables import append_file, at, message, request, write_table
 
 BATCHES = 6
-JOBS = [start_ingestion, start_gateway, start_relay, start_status_counters, start_subscriber_sessions]
+JOBS = [
+    start_ingestion,
+    start_gateway,
+    start_relay,
+    start_status_counters,
+    start_subscriber_sessions,
+]
 
 
 @pytest.fixture
@@ -52,7 +58,8 @@ def test_the_work_per_batch_stays_flat(spark, tmp_path, work, start):
     names = {"messages", "requests", "wire_requests", "actions", "output", "checkpoint"}
     locations = {name: f"{tmp_path}/{name}" for name in names}
     locations["ingestors"] = write_table(tmp_path, "ingestors", [(1, "i", 1, None)])
-    needed = {name: locations[name] for name in locations.keys() & inspect.signature(start).parameters}
+    parameters = inspect.signature(start).parameters
+    needed = {name: path for name, path in locations.items() if name in parameters}
     costs, files = [], set()
     for number in range(BATCHES):
         add_traffic(tmp_path, number)

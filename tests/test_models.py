@@ -67,7 +67,7 @@ def test_forecasts_ignore_readings_from_after_the_cutoff(spark, awkward_dir):
 
 def test_the_oldest_of_sixty_days_shape_the_forecast(spark):
     def at_noon(old_peak):
-        levels = [old_peak if hour % 24 == 12 and hour < 31 * 24 else 0.0 for hour in range(60 * 24)]
+        levels = [old_peak * (hour % 24 == 12 and hour < 31 * 24) for hour in range(60 * 24)]
         queued = [reading(hour, hour * 3600, level) for hour, level in enumerate(levels)]
         found = forecast_readings(frame(spark, "sensor_readings", queued), at(60 * 86_400))
         return tuples(found, "hour_start", "forecast")[12][1]

@@ -178,7 +178,8 @@ def test_a_reversed_verdict_restores_its_readings(spark, output):
         apply((5, True))
     assert apply((5, True), (6, None)) == [(0, 4.0), (1, 1.0)]
     assert values(retraction.read_kept(spark, output), "reading_id") == [2, 3]
-    assert tuples(retraction.read_withdrawn(spark, output), "reading_id", "inspection_id") == [(1, 5)]
+    withdrawn = retraction.read_withdrawn(spark, output)
+    assert tuples(withdrawn, "reading_id", "inspection_id") == [(1, 5)]
     assert apply((7, False)) == apply((5, True)) == [(0, 4.0), (0, 5.0)]
 
 
@@ -350,7 +351,8 @@ def test_a_compaction_that_loses_rows_is_not_published(spark, fragmented_log, mo
 
 
 def test_wildcards_and_null_cannot_be_published_to(spark, output):
-    messages, log = frame(spark, "broker_messages", [message(1, 0)]), outputs.message_log(spark, output)
+    messages = frame(spark, "broker_messages", [message(1, 0)])
+    log = outputs.message_log(spark, output)
     with pytest.raises(ValueError, match="cannot publish"):
         outputs.publish_messages(messages, log, "sensors/#")
     for topic in ("concat(topic, '/#')", "nullif(topic, topic)", "left(topic, 0)"):

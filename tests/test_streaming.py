@@ -209,7 +209,8 @@ def test_a_live_gateway_delivers_everything_while_a_log_is_idle(spark, tmp_path,
     (tmp_path / "wire_requests").mkdir()
     folders = {name: f"{tmp_path}/{name}" for name in ("requests", "wire_requests", "checkpoint")}
     live, deadline = Pacing(interval="1 second"), time.monotonic() + 120
-    job = start_gateway(spark, **folders, actions=subscribed(tmp_path, 0), output=output, pacing=live)
+    actions = subscribed(tmp_path, 0)
+    job = start_gateway(spark, **folders, actions=actions, output=output, pacing=live)
     while read_feed(spark, output, 1, 1).count() < 39 and time.monotonic() < deadline:
         job.query.awaitTermination(1)
     job.stop(deadline=60)
@@ -353,7 +354,8 @@ def test_a_request_waits_for_the_message_stream_to_catch_up(spark, run, output):
 
 
 def test_a_lagging_log_is_waited_for_only_as_long_as_allowed(spark, run, output):
-    arrivals, pacing = [request(1, 0), request(2, 31)], Pacing(more_to_come=True, max_wait_seconds=30)
+    arrivals = [request(1, 0), request(2, 31)]
+    pacing = Pacing(more_to_come=True, max_wait_seconds=30)
     run(matching.start_hop_latency, pacing, messages=[message(1, -9)], requests=arrivals)
     assert values(matching.hops_table(spark, output).read(), "request_seq") == [1]
 

@@ -142,14 +142,15 @@ def test_peak_subscribers(query):
 
 def test_subscriber_catch_up(query):
     requests = [*(request(n, 3, sensor=None) for n in range(12)), request(12, 5)]
-    found = query("subscriber_catch_up", gateway_requests=requests, subscriber_actions=visits([5], [3]))
+    actions = visits([5], [3])
+    found = query("subscriber_catch_up", gateway_requests=requests, subscriber_actions=actions)
     assert found == [(1, 1, recency, 12 - recency, "", 2 * US) for recency in range(1, 11)]
 
 
 def test_heartbeat_timeout_sweep(query):
     requests = [request(n, second) for n, second in enumerate([0, 30, 60, 120])]
-    actions = visits([0], (0, 60))
-    assert query("heartbeat_timeout_sweep", gateway_requests=requests, subscriber_actions=actions) == [
+    tables = {"gateway_requests": requests, "subscriber_actions": visits([0], (0, 60))}
+    assert query("heartbeat_timeout_sweep", **tables) == [
         (1, 0, 2, 0, 1, 6),
         (1, 30, 2, 2, 0, 2),
         (1, 60, 2, 1, 0, 4),
@@ -226,13 +227,15 @@ def test_detect_spikes(query):
     history = [reading(n, 0, (-1.0) ** n) for n in range(12)]
     # The first has no history yet, the next two have a deviation of 1.04, and the last has lost it.
     judged = [reading(20, -DAY, 50.0), reading(21, DAY, 4.2), reading(22, DAY, 4.1)]
-    found = query("detect_spikes", sensor_readings=[*history, *judged, reading(23, DAY + 1e-6, 50.0)])
+    judged.append(reading(23, DAY + 1e-6, 50.0))
+    found = query("detect_spikes", sensor_readings=history + judged)
     z_score = pytest.approx(4.2 / math.sqrt(12 / 11))
     assert found == [(21, "s", at(DAY), 4.2, 12, pytest.approx(0), z_score)]
 
 
 def test_stuck_sensors(query):
-    runs = [([0, 1, 2, 3, 4, HOUR], 2.0), ([0, 1, 2, 3, 4, HOUR - 1], 3.0), ([0, 1, 2, 3, HOUR], 4.0)]
+    runs = [([0, 1, 2, 3, 4, HOUR], 2.0), ([0, 1, 2, 3, 4, HOUR - 1], 3.0)]
+    runs.append(([0, 1, 2, 3, HOUR], 4.0))
     queued = [
         reading(10 * day + n, day * DAY + second, value)
         for day, (seconds, value) in enumerate([*runs, runs[0]])
