@@ -7,15 +7,27 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from gaugeway.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+BATCH_BYTES = 4 << 20
 MAX_SLICE_ROWS = 4096
 
 
-def slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in batches of ``BATCH_BYTES``, unless the session has its own limit.
+
+    With Spark's default of 64 MiB, every Python worker holds on to twice as much memory.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
+def slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
     """Cut ``texts`` into runs of at most ``max_bytes``, which bounds the arrays made from them.
 
     A longer text is a run of its own. Null becomes the empty text.

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.llm.batches import slices, strings
+from gaugeway.llm.batches import limit_batches, slices, strings
 from gaugeway.llm.columns import bounded_sample
 from gaugeway.llm.crf import ChainModel, fit_chains
 from gaugeway.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, leaf_blocks
@@ -80,6 +80,7 @@ def extract_main_text(
     def extract(pages: pa.Array) -> pa.Array:
         return pa.array(map(main_text, _parsed(pages)), pa.string())
 
+    limit_batches(pages.sparkSession)
     return pages.withColumn("text", extract(html))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeway.functions.binding import let
-from gaugeway.llm.batches import ranks_in_runs, run_starts, slices, strings
+from gaugeway.llm.batches import limit_batches, ranks_in_runs, run_starts, slices, strings
 from gaugeway.llm.columns import with_fields
 from gaugeway.session import ship_with_tasks
 
@@ -83,6 +83,7 @@ def fit_profiles(
     """
     if not 0 < text_size <= size:
         raise ValueError(f"text_size must be from 1 to size, got {text_size} and {size}")
+    limit_batches(labelled.sparkSession)
     counts = (
         labelled.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
         .dropna()
@@ -111,6 +112,7 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, text: str = "
     was learned. Texts of any length are read whole, and each row is judged alone, without a
     shuffle.
     """
+    limit_batches(docs.sparkSession)
     return with_fields(docs, _prediction(profiles, text))
 
 
@@ -133,13 +135,14 @@ def keep_languages(
         is_clear = (found.score >= min_score) & (found.margin >= min_margin)
         return found.lang_pred.isin(wanted) & is_clear
 
+    limit_batches(docs.sparkSession)
     return docs.where(let(_prediction(profiles, text), accepted))
 
 
 def _prediction(profiles: LanguageProfiles, text: str) -> Column:
     @F.arrow_udf("lang_pred string, score double, margin double")
     def nearest_language(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([profiles.predict(part) for part in slices(texts, 4 << 20)])
+        return pa.concat_arrays([profiles.predict(part) for part in slices(texts)])
 
     return nearest_language(F.when(F.col(text).rlike(r"\p{L}"), F.col(text)))
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.llm.batches import offsets, raw_bytes, run_starts, slices
+from gaugeway.llm.batches import limit_batches, offsets, raw_bytes, run_starts, slices
 from gaugeway.llm.columns import unused_name
 from gaugeway.llm.linking import Matcher, shared_groups, spanning_links
 from gaugeway.operators.components import connected_components
@@ -108,6 +108,7 @@ def near_duplicate_classes(
     of one document, and ``n_rows`` counts them. A null text or one without words has no shingles
     and is linked with nothing. So are rows without an id, which are reported together, as kept.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     sketch = _sketch(F.when(F.col("id").isNotNull(), F.col("text")), minhash)
     sketches = materialize(texts.select("id", sketch.alias("sketch")).select("id", "sketch.*"))
@@ -214,7 +215,7 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
 
 
 def _word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
-    for part in slices(texts, 8 << 20):
+    for part in slices(texts):
         trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(part))
         words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
         numbered = words.flatten().dictionary_encode()

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeway.llm.batches import limit_batches
 from gaugeway.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -60,6 +61,7 @@ def pack_documents(
     costs = dict(costs)
     if not costs or min(costs) < 1:
         raise ValueError(f"costs must price some positive lengths, got {costs}")
+    limit_batches(docs.sparkSession)
     longest = max(costs)
     sized = docs.select(F.col(id_column).cast("long"), F.col(length).cast("long")).toDF("id", "n")
     pieces = (
@@ -125,6 +127,7 @@ def fill_sequences(
     and the ``ids`` and ``offsets`` of its pieces, from which a trainer builds attention masks.
     Pieces find their tokens by id, so rows that share one, null included, are taken to be copies.
     """
+    limit_batches(docs.sparkSession)
     longest = max(costs)
     cuts = f"transform(sequence(1, size(tokens), {longest}), at -> slice(tokens, at, {longest}))"
     contents = (

@@ -23,7 +23,7 @@ ship_with_tasks(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 _LONGEST_WORD = 1 << 14
-_CACHE_BYTES = 8 << 20
+_CACHE_BYTES = 4 << 20
 
 
 class Tokenizer:
@@ -49,7 +49,7 @@ class Tokenizer:
             known = _TokenCounts(self.encoding())
             for texts in batches:
                 totals = []
-                for words, bounds in map(_words, slices(texts, 8 << 20)):
+                for words, bounds in map(_words, slices(texts)):
                     counts = np.fromiter(map(known.__getitem__, raw_bytes(words.dictionary)), int)
                     totals.append(np.diff(offsets(counts.take(words.indices.to_numpy()))[bounds]))
                 yield pa.array(np.concatenate(totals) + 1)
@@ -64,7 +64,7 @@ class Tokenizer:
             encode = self.encoding().encode_ordinary
             for texts in batches:
                 encoded = []
-                for words, bounds in map(_words, slices(texts, 8 << 20)):
+                for words, bounds in map(_words, slices(texts)):
                     distinct = list(map(encode, strings(words.dictionary)))
                     by_word = pa.array(distinct, pa.list_(pa.int32())).take(words.indices)
                     starts = by_word.offsets.take(bounds)
