@@ -6,7 +6,7 @@ takes a logarithmic number of passes in practice, even on long chains, and never
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +17,10 @@ from gaugeway.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_FEW_LINKS = 1_000_000
+
+_Sizing = Callable[[DataFrame], DataFrame]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the smallest node of its component, its ``root``.
@@ -25,8 +29,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     distinct = edges.toDF("a", "b").where("a != b").distinct()
     links = materialize(distinct.mapInArrow(_local_stars, "node bigint, peer bigint"))
-    while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+    cores, is_small = edges.sparkSession.sparkContext.defaultParallelism, links.count() < _FEW_LINKS
+
+    def sized(step: DataFrame) -> DataFrame:
+        """On a small graph, starting the tasks of a pass's dozen stages is all that takes time."""
+        return step.coalesce(cores) if is_small else step
+
+    while not _all_stars(sized(links), sized):
+        links = materialize(_small_star(_large_star(sized(links), sized), sized))
     return links.withColumnRenamed("peer", "root")
 
 
@@ -53,22 +63,22 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, peer, peer, node) AS (node, peer)")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, sized: _Sizing) -> DataFrame:
     """Point each node's larger neighbours at the smallest node around it."""
     neighbours = _both_ways(links)
-    smallest = neighbours.groupBy("node").agg(F.expr("least(node, min(peer)) AS smallest"))
-    larger = split_join(neighbours.where("peer > node"), smallest, ["node"])
-    return larger.selectExpr("peer AS node", "smallest AS peer").distinct()
+    smallest = sized(neighbours.groupBy("node").agg(F.expr("least(node, min(peer)) AS smallest")))
+    larger = sized(split_join(neighbours.where("peer > node"), smallest, ["node"]))
+    return sized(larger.selectExpr("peer AS node", "smallest AS peer").distinct())
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, sized: _Sizing) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of those."""
-    smallest = links.groupBy("node").agg(F.expr("min(peer) AS smallest"))
+    smallest = sized(links.groupBy("node").agg(F.expr("min(peer) AS smallest")))
     moved = ["if(peer = smallest, node, peer) AS node", "smallest AS peer"]
-    return split_join(links, smallest, ["node"]).selectExpr(*moved).distinct()
+    return sized(sized(split_join(links, smallest, ["node"])).selectExpr(*moved).distinct())
 
 
-def _all_stars(links: DataFrame) -> bool:
+def _all_stars(links: DataFrame, sized: _Sizing) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     unsettled = F.expr("min(peer) < node AND count(*) > 1 AS unsettled")
-    return _both_ways(links).groupBy("node").agg(unsettled).where("unsettled").isEmpty()
+    return sized(_both_ways(links).groupBy("node").agg(unsettled)).where("unsettled").isEmpty()
