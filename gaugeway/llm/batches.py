@@ -18,7 +18,7 @@ MAX_SLICE_ROWS = 4096
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have texts sent to Python in batches of ``BATCH_BYTES``, unless the session has its own limit.
+    """Send texts to Python in batches of ``BATCH_BYTES``, unless the session has its own limit.
 
     With Spark's default of 64 MiB, every Python worker holds on to twice as much memory.
     """
