@@ -6,15 +6,15 @@ on gateway and quota window, which also spreads a hot gateway over as many keys
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import END_OF_TIME, MINUTE, period, period_start
 from gaugeway.operators.ordered import running
 from gaugeway.operators.quota import GATEWAY_WINDOW, arrival_order, with_window
 from gaugeway.operators.sessions import SUBSCRIBER
-from gaugeway.operators.skew import even_blocks, lookup_join, split_join
-from gaugeway.session import materialize
+from gaugeway.operators.skew import even_blocks, lookup_join, rare_join, split_join
+from gaugeway.session import materialize, together
 from gaugeway.settings import DEFAULTS, RelaySettings
 
 _WINDOWS_PER_CHUNK = 4096
@@ -165,19 +165,21 @@ def count_receivers(passed: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
-def locate(requests: DataFrame, moments: DataFrame) -> DataFrame:
+def locate(requests: DataFrame, moments: DataFrame, block: Column | None = None) -> DataFrame:
     """Interleave requests with other ``moments`` of a gateway, and add ``position`` to both.
 
     Moments have an ``arrived_at`` but no ``seq``. A request's position is its number in the
     gateway's arrival order; a moment's is the number of requests strictly before it. The requests
-    between two moments can thus be counted by a subtraction.
+    between two moments can thus be counted by a subtraction. A request with a ``count`` column
+    stands for that many. ``block`` is as in ``running``.
     """
+    weight = "count" if "count" in requests.columns else "int(seq IS NOT NULL)"
     return running(
         requests.unionByName(moments, allowMissingColumns=True),
         ["gateway_id"],
         arrival_order(requests),
-        even_blocks(requests, arrival_order(requests)),
-        sums={"position": F.expr("int(seq IS NOT NULL)")},
+        even_blocks(requests, arrival_order(requests)) if block is None else block,
+        sums={"position": F.expr(weight)},
     )
 
 
@@ -196,8 +198,7 @@ def evict_slow_subscribers(
     are unbounded here, so everything is worked out from positions in the gateway's arrival order.
     """
     capacity = settings.subscriber_capacity
-    edges = session_edges(sessions.select(*SUBSCRIBER, "start_at", "end_at"))
-    located = materialize(locate(requests.select("gateway_id", *arrival_order(requests)), edges))
+    located = _locate_where_needed(requests, sessions, settings)
     arrivals = located.where("seq IS NOT NULL")
     ranges = (
         located.where("seq IS NULL")
@@ -222,7 +223,9 @@ def evict_slow_subscribers(
         .groupBy(SUBSCRIBER)
         .agg(F.expr("min(position) AS position"))
     )
-    evictions = lookup_join(arrivals.drop("subscriber_id"), overflows, ["gateway_id", "position"])
+    evictions = rare_join(
+        arrivals.drop("subscriber_id"), overflows, ["gateway_id", "position"], "inner"
+    )
     return ranges.join(evictions, SUBSCRIBER, "left").selectExpr(
         *SUBSCRIBER,
         "last_offer + 1 - first_offer AS offered",
@@ -231,3 +234,27 @@ def evict_slow_subscribers(
         "seq AS evicted_seq",
         "arrived_at AS evicted_at",
     )
+
+
+def _locate_where_needed(
+    requests: DataFrame, sessions: DataFrame, settings: RelaySettings
+) -> DataFrame:
+    """``locate`` the sessions' edges, and the requests of windows that hold one or can overflow.
+
+    Any other window is only counted, and takes part as a single row.
+    """
+    order = arrival_order(requests)
+    windowed = with_window(requests.select("gateway_id", *order), settings)
+    edges, counts, block = together(
+        requests.sparkSession,
+        lambda: materialize(session_edges(sessions.select(*SUBSCRIBER, "start_at", "end_at"))),
+        lambda: materialize(windowed.groupBy(GATEWAY_WINDOW).count()),
+        lambda: even_blocks(requests, order),
+    )
+    crowded = counts.where(f"count > {settings.subscriber_capacity}").select(GATEWAY_WINDOW)
+    telling = crowded.union(with_window(edges, settings).select(GATEWAY_WINDOW)).distinct()
+    singly = lookup_join(windowed, telling, GATEWAY_WINDOW, "semi").withColumn("count", F.lit(1))
+    counted = counts.join(telling, GATEWAY_WINDOW, "anti").selectExpr(
+        "*", "window_start AS arrived_at", "0L AS seq"
+    )
+    return materialize(locate(singly.unionByName(counted, True), edges, block))

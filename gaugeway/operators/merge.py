@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeway.operators.decode import READING_FIELDS
 from gaugeway.operators.encode import decode_protobuf, flatten_requests
-from gaugeway.operators.skew import lookup_join, split_join
+from gaugeway.operators.skew import rare_join, split_join
 from gaugeway.session import materialize
 
 STREAM = ["gateway_id", "stream_id"]
@@ -47,7 +47,7 @@ def before_breaks(
     decoded: DataFrame, breaks: DataFrame, stream: Sequence[str] = STREAM
 ) -> DataFrame:
     """The requests that each stream delivered before it broke."""
-    return lookup_join(decoded, breaks, stream, "left").where(_BEFORE_BREAK).select(decoded.columns)
+    return rare_join(decoded, breaks, stream, "left").where(_BEFORE_BREAK).select(decoded.columns)
 
 
 def merged_requests(recorded: DataFrame, captured: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import period_start
-from gaugeway.operators.skew import lookup_join, salted, split_join
+from gaugeway.operators.skew import rare_join, salted, split_join
 from gaugeway.settings import DEFAULTS, RelaySettings
 
 INGESTOR_WINDOW = ["ingestor_id", "window_start"]
@@ -131,7 +131,7 @@ def _rank_overload(
         loads = loads.join(used.select(*window, "used"), window, "left")
         room -= F.expr("coalesce(used, 0)")
     overloaded = loads.where(F.col("count") > room).select(*window, room.alias("_room"))
-    marked = lookup_join(rows, overloaded, window, "left")
+    marked = rare_join(rows, overloaded, window, "left")
     crowded = marked.where("_room IS NOT NULL")
     ranked = take_slots(crowded, window, order or arrival_order(rows), F.col("_room"))
     return marked.where("_room IS NULL").select(rows.columns), ranked.select(*rows.columns, "slot")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gaugeway.session import materialize, parallelism
 
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_EXCEPTIONS = 10_000
 MAX_SLICES = 4096
 _SAMPLES_PER_BLOCK = 8
 
@@ -79,6 +80,15 @@ def lookup_join(
     return split_join(rows, stored, keys, how)
 
 
+def rare_join(rows: DataFrame, exceptions: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A ``lookup_join`` with a few ``exceptions`` of fixed width, which are not stored first."""
+    found = exceptions.limit(MAX_EXCEPTIONS + 1).toArrow()
+    if len(found) > MAX_EXCEPTIONS:
+        return lookup_join(rows, exceptions, keys, how)
+    known = rows.sparkSession.createDataFrame(found) if len(found) else exceptions.limit(0)
+    return rows.join(F.broadcast(known), list(keys), how)
+
+
 def _slices(df: DataFrame) -> int:
     """Several per task, because slices are themselves hashed to tasks and some collide."""
     return min(8 * parallelism(df.sparkSession), MAX_SLICES)

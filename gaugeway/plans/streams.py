@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeway.functions.numbers import lower_hex
 from gaugeway.operators.decode import READING_FIELDS
-from gaugeway.operators.merge import STREAM
 from gaugeway.operators.sessions import SUBSCRIBER
 from gaugeway.plans.folder import DataFolder
 from gaugeway.session import scratch_path
@@ -38,7 +37,8 @@ def run_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     start = partial(ingestion.start_ingestion, ingestors=data.path("ingestors"))
     output = replay(start, {"messages": data.table("broker_messages")}, "arrived_at", slices=2)
     requests = ingestion.requests_table(spark, output).read()
-    return requests.withColumn("body_hex", lower_hex("body")).drop("body", *STREAM)
+    body = lower_hex("body").alias("body_hex")
+    return requests.select("seq", "ingestor_id", "arrived_at", *READING_FIELDS, body)
 
 
 def run_gateway(spark: SparkSession, data_dir: str) -> DataFrame:

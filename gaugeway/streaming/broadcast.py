@@ -19,7 +19,7 @@ from gaugeway.sources.versioned import BatchId
 from gaugeway.streaming.hub import Hub
 from gaugeway.streaming.merging import start_merged
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
-from gaugeway.streaming.sessions import follow_sessions
+from gaugeway.streaming.sessions import Sessions
 
 METRICS = "metrics"
 _EVENT = ["gateway_id", "seq", "arrived_at", "frame"]
@@ -50,9 +50,7 @@ def start_hub(
     had such events brings a further one, of the kind metrics, with their number as ``requests``.
     """
     require_locations(events=",".join(events), output=output, checkpoint=checkpoint)
-    subscribers = follow_sessions(
-        spark, actions, sessions, output, checkpoint, settings.heartbeat_seconds, pacing
-    )
+    subscribers = Sessions(spark, actions, sessions, output, checkpoint, settings, pacing)
     hub = Hub(subscribers, feeds_table(spark, output), output, settings, pacing)
     streams = {kind: rows.select(_EVENT) for kind, rows in events.items()}
     timers = [METRICS] if counted else []
@@ -67,7 +65,9 @@ def start_hub(
         distinct = due.groupBy("source", *_EVENT).count().withColumn("frame", frame).drop("count")
         hub.process(materialize(distinct), batch, order=["arrived_at", "source", "seq"])
 
-    return start_merged(streams, process, output, checkpoint, pacing, timers)
+    return start_merged(
+        streams, process, output, checkpoint, pacing, timers, subscribers.catching_up
+    )
 
 
 def start_broadcast(

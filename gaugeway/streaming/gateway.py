@@ -18,7 +18,7 @@ from gaugeway.sources.versioned import BatchId, VersionedTable
 from gaugeway.streaming.hub import Hub
 from gaugeway.streaming.merging import start_merged
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
-from gaugeway.streaming.sessions import follow_sessions
+from gaugeway.streaming.sessions import Sessions
 from gaugeway.streaming.state import BucketedState, id_bucket
 
 Logs = str | Mapping[str, str] | None
@@ -77,9 +77,7 @@ def start_gateway(
 
     streams = {name: follow(path, "gateway_requests") for name, path in recorded.items()}
     streams |= {name: follow(path, "wire_requests") for name, path in captured.items()}
-    subscribers = follow_sessions(
-        spark, actions, sessions, output, checkpoint, settings.heartbeat_seconds, pacing
-    )
+    subscribers = Sessions(spark, actions, sessions, output, checkpoint, settings, pacing)
     hub = Hub(subscribers, gateway_feeds_table(spark, output), output, settings, pacing)
     ended = ended_streams_table(spark, output)
 
@@ -97,7 +95,7 @@ def start_gateway(
 
         together(spark, record_breaks, lambda: hub.process(accepted.drop("error"), batch))
 
-    return start_merged(streams, process, output, checkpoint, pacing)
+    return start_merged(streams, process, output, checkpoint, pacing, (), subscribers.catching_up)
 
 
 def _named(logs: Logs, lone_name: str) -> dict[str, str]:

@@ -84,7 +84,7 @@ class Hub:
         until = f"timestamp_micros({(periods[-1] + 1) * length + self._settings.window})"
         ready = self._totals.read_before(batch)
         sessions = materialize(
-            self._sessions(periods[0] * length)
+            self._sessions.since(periods[0] * length)
             .join(ready.selectExpr(*SUBSCRIBER, "true AS is_ready"), SUBSCRIBER, "left")
             .where(f"is_ready OR start_at < {until}")
         )

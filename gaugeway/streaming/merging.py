@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections import deque
 from collections.abc import Callable, Collection, Mapping
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ def start_merged(
     checkpoint: str,
     pacing: Pacing,
     timers: Collection[str] = (),
+    beside: Callable[[], AbstractContextManager] = nullcontext,
 ) -> StreamJob:
     """Hand ``process`` the rows of all ``streams``, tagged with their ``source``, as they fall due.
 
@@ -73,7 +75,7 @@ def start_merged(
         mark(_END)
     finale = (lambda: mark(_END)) if ends and pacing.source_options() else None
     marked = merged.unionByName(spark.readStream.text(marks).toDF("source"), True)
-    return StreamJob(marked, release, checkpoint, pacing, finale=finale)
+    return StreamJob(marked, release, checkpoint, pacing, finale, beside)
 
 
 def _due(pending: DataFrame, timers: Collection[str], max_wait: int | None) -> tuple[Column, bool]:

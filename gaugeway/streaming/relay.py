@@ -13,7 +13,7 @@ from gaugeway.sources.versioned import BatchId
 from gaugeway.streaming.hub import Hub
 from gaugeway.streaming.ingestion import Intake
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
-from gaugeway.streaming.sessions import follow_sessions
+from gaugeway.streaming.sessions import Sessions
 
 
 def start_relay(
@@ -35,9 +35,7 @@ def start_relay(
     log at ``actions``, or from the output of the sessions job at ``sessions``.
     """
     require_locations(messages=messages, ingestors=ingestors, output=output, checkpoint=checkpoint)
-    subscribers = follow_sessions(
-        spark, actions, sessions, output, checkpoint, settings.heartbeat_seconds, pacing
-    )
+    subscribers = Sessions(spark, actions, sessions, output, checkpoint, settings, pacing)
     hub = Hub(subscribers, feeds_table(spark, output, READING), output, settings, pacing)
 
     def forward(admitted: DataFrame, batch: BatchId) -> None:
@@ -46,4 +44,4 @@ def start_relay(
 
     intake = Intake(read_checked(spark, ingestors, "ingestors"), forward, output, settings, pacing)
     stream = read_stream(spark, messages, "broker_messages", checkpoint, **pacing.source_options())
-    return StreamJob(stream, intake.process, checkpoint, pacing)
+    return StreamJob(stream, intake.process, checkpoint, pacing, beside=subscribers.catching_up)

@@ -34,10 +34,10 @@ def replay(
     spark = leading.sparkSession
     root = scratch_path(spark, "replay")
     storage = FileSystem(spark, root)
-    slices = max(slices, leading.count() // ROWS_PER_SLICE + 1)
-    shares = [number / slices for number in range(1, slices + 1)]
-    quantiles = F.percentile_approx(F.col(orders[first]).cast("long"), shares, 300 * slices)
-    ends = (leading.agg(quantiles).first()[0] or [])[:-1]
+    count, ends = _cuts(leading, orders[first], slices)
+    if count > slices * ROWS_PER_SLICE:
+        slices = count // ROWS_PER_SLICE + 1
+        _, ends = _cuts(leading, orders[first], slices)
 
     def write_slices(name: str) -> None:
         number = " + ".join(["0", *(f"int(bigint({orders[name]}) > {end})" for end in ends)])
@@ -56,3 +56,11 @@ def replay(
         pacing = Pacing(bytes_per_batch=0, more_to_come=more, state_minutes=_DAY_MINUTES)
         start(spark, **locations, pacing=pacing).wait()
     return locations["output"]
+
+
+def _cuts(rows: DataFrame, order: str, slices: int) -> tuple[int, list[int]]:
+    """The number of rows, and the values of ``order`` at which all but the last slice end."""
+    shares = [number / slices for number in range(1, slices + 1)]
+    quantiles = F.percentile_approx(F.col(order).cast("long"), shares, 300 * slices)
+    count, ends = rows.agg(F.count("*"), quantiles).first()
+    return count, (ends or [])[:-1]

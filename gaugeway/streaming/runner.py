@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -61,6 +62,7 @@ class StreamJob:
     """A running query that hands each micro-batch and its ``BatchId`` to ``process``.
 
     ``finale`` may add input once the backlog is done, and ``wait`` then works that off as well.
+    Each batch runs within the context that ``beside`` gives.
     """
 
     def __init__(
@@ -70,9 +72,11 @@ class StreamJob:
         checkpoint: str,
         pacing: Pacing = BACKLOG,
         finale: Callable[[], None] | None = None,
+        beside: Callable[[], AbstractContextManager] = nullcontext,
     ) -> None:
         self._process = process
         self._finale = finale
+        self._beside = beside
         self.last_batch: BatchId | None = None
         self._in_flight = threading.Lock()
         self._stopping = threading.Event()
@@ -90,12 +94,12 @@ class StreamJob:
         if self._finale and not self._stopping.is_set():
             self._finale()
             self._finale = None
-            self.run_again()
+            self.start_again()
+            self.query.awaitTermination()
 
-    def run_again(self) -> None:
+    def start_again(self) -> None:
         """Let a job that has ended work off what has arrived since."""
         self.query = self._writer.start()
-        self.query.awaitTermination()
 
     def stop(self, deadline: float = DRAIN_SECONDS) -> None:
         """End intake and let the batch in flight finish.
@@ -118,5 +122,6 @@ class StreamJob:
             if self._stopping.is_set():
                 raise IntakeClosed
             stream = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self._process(rows, BatchId(stream, number))
+            with self._beside():
+                self._process(rows, BatchId(stream, number))
             self.last_batch = BatchId(stream, number)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugeway.functions.timestamps import SECOND, shifted
 from gaugeway.operators.sessions import SUBSCRIBER, resolve_sessions, signs_of_life, unregisters
 from gaugeway.session import materialize, together
-from gaugeway.settings import DEFAULTS
+from gaugeway.settings import DEFAULTS, RelaySettings
 from gaugeway.sources.inputs import read_checked, read_stream, require_locations
 from gaugeway.sources.versioned import BatchId
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
@@ -26,59 +28,74 @@ from gaugeway.streaming.state import (
 _SUBSCRIBER = "gateway_id bigint, subscriber_id bigint"
 _SESSION = f"{_SUBSCRIBER}, start_at timestamp, end_at timestamp, state string, last_beat timestamp"
 
-Sessions = Callable[[int], DataFrame]
-"""Gives at least the sessions that had not ended by an instant, in epoch microseconds."""
-
 
 def read_sessions(spark: SparkSession, output: str) -> DataFrame:
     """Every session so far. Its ``state`` is open, or the reason for which it ended."""
     return _stored_sessions(spark, output).drop("last_beat")
 
 
-def follow_sessions(
-    spark: SparkSession,
-    actions: str | None,
-    sessions: str | None,
-    output: str,
-    checkpoint: str,
-    heartbeat_seconds: int,
-    pacing: Pacing,
-) -> Sessions:
+class Sessions:
     """The sessions for the job at ``output`` and ``checkpoint``, from one of two locations.
 
     ``sessions`` is the output of a running ``start_subscriber_sessions``. Given the connection log
-    at ``actions`` instead, that job is run over the log's new files before each use.
+    at ``actions`` instead, that job is run over the log's new files beside each batch.
     """
-    if bool(actions) == bool(sessions):
-        raise ValueError("exactly one of the locations actions and sessions is needed")
-    if sessions:
-        if not _open_table(spark, sessions).exists():
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        actions: str | None,
+        sessions: str | None,
+        output: str,
+        checkpoint: str,
+        settings: RelaySettings,
+        pacing: Pacing,
+    ) -> None:
+        if bool(actions) == bool(sessions):
+            raise ValueError("exactly one of the locations actions and sessions is needed")
+        if actions:
+            read_checked(spark, actions, "subscriber_actions")
+        elif not _open_table(spark, sessions).exists():
             raise FileNotFoundError(f"no sessions have been written under {sessions}")
-        return lambda since: _stored_sessions(spark, sessions, since)
-
-    job: StreamJob | None = None
-
-    def caught_up(since: int) -> DataFrame:
-        nonlocal job
-        if job is None:
-            job = start_subscriber_sessions(
-                spark,
-                actions=actions,
-                output=f"{output}/state",
-                checkpoint=f"{checkpoint}/sessions",
-                heartbeat_seconds=heartbeat_seconds,
-                pacing=replace(pacing, interval=None),
-            )
-            job.wait()
-        elif pacing.interval:
-            job.run_again()
-        # Traffic may have got further than the log, and silence ends a session all the same.
-        deadline = shifted("last_beat", heartbeat_seconds * SECOND) if heartbeat_seconds else None
-        stored = _stored_sessions(spark, f"{output}/state", since, job.last_batch)
-        return stored.withColumn("end_at", F.coalesce("end_at", F.lit(deadline)))
+        self._spark = spark
+        self._location = sessions or f"{output}/state"
+        self._timeout = settings.heartbeat_seconds * SECOND if actions else 0
+        self._is_live = bool(pacing.interval)
+        self._job: StreamJob | None = None
+        self._start = actions and partial(
+            start_subscriber_sessions,
+            spark,
+            actions=actions,
+            output=self._location,
+            checkpoint=f"{checkpoint}/sessions",
+            heartbeat_seconds=settings.heartbeat_seconds,
+            pacing=replace(pacing, interval=None),
+        )
 
-    read_checked(spark, actions, "subscriber_actions")
-    return caught_up
+    @contextmanager
+    def catching_up(self) -> Iterator[None]:
+        """Take in the connection log's new files while the enclosed batch runs."""
+        if self._start and not self._job:
+            self._job = self._start()
+        elif self._job and self._is_live:
+            self._job.start_again()
+        try:
+            yield
+        finally:
+            if self._job:
+                self._job.wait()
+
+    def since(self, instant: int) -> DataFrame:
+        """At least the sessions that had not ended by an ``instant``, in epoch microseconds."""
+        if self._job:
+            self._job.wait()
+        last_batch = self._job and self._job.last_batch
+        stored = _stored_sessions(self._spark, self._location, instant, last_batch)
+        if not self._timeout:
+            return stored
+        # Traffic may have got further than the log, and silence ends a session all the same.
+        deadline = shifted("last_beat", self._timeout)
+        return stored.withColumn("end_at", F.coalesce("end_at", deadline))
 
 
 def start_subscriber_sessions(
