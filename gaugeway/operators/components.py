@@ -59,16 +59,14 @@ def _root(parents: dict[int, int], node: int) -> int:
     return node
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, node, peer, peer, node) AS (node, peer)")
-
-
 def _large_star(links: DataFrame, sized: _Sizing) -> DataFrame:
-    """Point each node's larger neighbours at the smallest node around it."""
-    neighbours = _both_ways(links)
-    smallest = sized(neighbours.groupBy("node").agg(F.expr("least(node, min(peer)) AS smallest")))
-    larger = sized(split_join(neighbours.where("peer > node"), smallest, ["node"]))
-    return sized(larger.selectExpr("peer AS node", "smallest AS peer").distinct())
+    """Point each node's larger neighbours at the smallest node around it.
+
+    Every link leads from a ``node`` to a smaller ``peer``, so none has to be turned around.
+    """
+    smallest = sized(links.groupBy("node").agg(F.min("peer"))).toDF("peer", "smallest")
+    larger = sized(split_join(links, smallest, ["peer"], "left"))
+    return sized(larger.selectExpr("node", "coalesce(smallest, peer) AS peer").distinct())
 
 
 def _small_star(links: DataFrame, sized: _Sizing) -> DataFrame:
@@ -81,4 +79,5 @@ def _small_star(links: DataFrame, sized: _Sizing) -> DataFrame:
 def _all_stars(links: DataFrame, sized: _Sizing) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     unsettled = F.expr("min(peer) < node AND count(*) > 1 AS unsettled")
-    return sized(_both_ways(links).groupBy("node").agg(unsettled)).where("unsettled").isEmpty()
+    both_ways = links.selectExpr("stack(2, node, peer, peer, node) AS (node, peer)")
+    return sized(both_ways.groupBy("node").agg(unsettled)).where("unsettled").isEmpty()
