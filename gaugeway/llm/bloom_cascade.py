@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -113,11 +113,8 @@ def _encode(keys: DataFrame, count: int, error_rate: float, seed: int) -> BloomF
         raise ValueError(f"{count} keys need a filter of over {MAX_LEVEL_BYTES} bytes")
     probes = math.ceil(-math.log2(error_rate))
 
-    def blank() -> BloomFilter:
-        return BloomFilter(np.zeros(n_words, np.uint64), probes, seed)
-
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = blank()
+        own = BloomFilter(np.zeros(n_words, np.uint64), probes, seed)
         for batch in batches:
             np.bitwise_or.at(own.words, *own.places(raw_bytes(batch["key"])))
         used = np.flatnonzero(own.words)
@@ -133,4 +130,4 @@ def _encode(keys: DataFrame, count: int, error_rate: float, seed: int) -> BloomF
     )
     words = np.zeros(n_words, np.int64)
     words[merged["word"].to_numpy()] = merged["bits"].to_numpy()
-    return replace(blank(), words=words.view(np.uint64))
+    return BloomFilter(words.view(np.uint64), probes, seed)
