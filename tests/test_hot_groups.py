@@ -13,7 +13,7 @@ from gaugeway.operators.components import connected_components
 from gaugeway.operators.ordered import neighbours, running, runs
 from gaugeway.operators.quantiles import exact_median, exact_percentiles
 from gaugeway.operators.quota import take_slots
-from gaugeway.operators.skew import even_blocks, lookup_join, split_join
+from gaugeway.operators.skew import even_blocks, lookup_join, rare_join, split_join
 from gaugeway.plans.folder import DataFolder
 from gaugeway.reports.latency import clock_offsets
 from gaugeway.series.baselines import clipped_baselines, summarize_tails
@@ -114,14 +114,16 @@ def test_a_join_between_aggregations_splits_its_hot_key(events, configure, capsy
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("join", [lookup_join, rare_join])
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(100_000, True), (100, False)])
 def test_a_lookup_is_broadcast_only_within_its_limit(
-    events, configure, monkeypatch, capsys, limit, is_broadcast
+    events, configure, monkeypatch, capsys, join, limit, is_broadcast
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr("gaugeway.operators.skew.MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr("gaugeway.operators.skew.MAX_EXCEPTIONS", limit)
     sizes = events.groupBy("key").count()
-    joined = lookup_join(events, sizes, ["key"])
+    joined = join(events, sizes, ["key"], "inner")
     joined.explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
     assert tuples(joined) == tuples(events.join(sizes, "key"))
