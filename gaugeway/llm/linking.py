@@ -4,7 +4,8 @@ A group is cut into blocks that fit a task, and each block is searched breadth-f
 that are already connected are never compared. A few anchors join every block of a large group.
 Through them, the bulk of a family of copies gets one label after a single linear pass. Only the
 members left outside that bulk are then compared with the other blocks, one tile per pair of blocks.
-No link is lost, and the work grows with a group's size times the number of those outsiders.
+No link is lost, and the work grows with a group's size times the number of those outsiders. A group
+with many of them is a crowd, which the caller may link in another way.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeway.operators.skew import split_join
+from gaugeway.operators.skew import lookup_join, split_join
 from gaugeway.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 BLOCK_BYTES = 8 << 20
 _ANCHORS = 16
+_MAX_OUTER_BLOCKS = 8
 # A number from 0 to 1 that is the same in every group. Groups with mostly the same members thus
 # choose the same anchors and roots, and their links coincide.
 _PRECEDENCE = f"shiftrightunsigned(xxhash64(id, 'precedence'), 11) / {1 << 53}"
@@ -51,44 +53,65 @@ def shared_groups(members: DataFrame, block_size: int) -> DataFrame:
     return split_join(members.select("group", "id"), plans.where("size > 1"), ["group"])
 
 
-def spanning_links(members: DataFrame, matcher: Callable[[Sequence[bytes]], Matcher]) -> DataFrame:
-    """Pairs of ids that connect exactly what all similar pairs within the groups would connect.
+def in_blocks(members: DataFrame, anchors: int) -> DataFrame:
+    """Give the members of ``shared_groups`` the ``tile`` of the block where they are ``at_home``.
 
-    ``members`` is the result of ``shared_groups`` with a binary ``payload``, and ``matcher`` makes
-    a ``Matcher`` from the payloads of one tile.
+    About ``anchors`` of a group, which ``leads`` marks, are repeated for all its other blocks.
     """
     home = "pmod(xxhash64(id), blocks)"
-    is_anchor = f"{_PRECEDENCE} * size < least({_ANCHORS}, size / blocks)"
-    blocks = members.selectExpr(
+    is_anchor = f"{_PRECEDENCE} * size < least({anchors}, size / blocks)"
+    return members.selectExpr(
         "*",
         f"{is_anchor} AS leads",
         f"explode(if({is_anchor}, sequence(0, blocks - 1), array({home}))) AS block",
-    ).selectExpr(
-        "*",
-        "xxhash64(group, block) AS tile",
-        "id AS label",
-        f"blocks > 1 AND block = {home} AS goes_on",
+    ).selectExpr("*", "xxhash64(group, block) AS tile", f"block = {home} AS at_home")
+
+
+def spanning_links(
+    members: DataFrame,
+    matcher: Callable[[Sequence[bytes]], Matcher],
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Pairs of ids that connect exactly what all similar pairs within the groups would connect.
+
+    ``members`` is the result of ``shared_groups`` with a binary ``payload``, and ``matcher`` makes
+    a ``Matcher`` from the payloads of one tile. If given, ``link_crowds`` finds the links across
+    the blocks of crowds. It gets their members with the ``label`` of each and that of the ``bulk``.
+    """
+    blocks = in_blocks(members, _ANCHORS).selectExpr(
+        "*", "id AS label", "blocks > 1 AND at_home AS goes_on"
     )
     within = materialize(_search_tiles(blocks, matcher))
     split = within.where("payload IS NOT NULL").drop("label").withColumnRenamed("root", "label")
-    across = _search_tiles(_outsider_tiles(split), matcher)
-    return within.unionByName(across).where("label != root").select("label", "root")
+    bulks = materialize(_bulks(split))
+    unsettled = lookup_join(split, bulks, ["group"])
+    is_crowd = F.lit(link_crowds is not None) & (F.col("outer_blocks") > _MAX_OUTER_BLOCKS)
+    across = _search_tiles(_outsider_tiles(unsettled.where(~is_crowd)), matcher)
+    links = within.unionByName(across).where("label != root").select("label", "root")
+    if bulks.where(is_crowd).isEmpty():
+        return links
+    return links.union(link_crowds(unsettled.where(is_crowd)))
+
+
+def _bulks(members: DataFrame) -> DataFrame:
+    """The groups with outsiders: their ``size``, ``bulk``, and the blocks that outsiders fill."""
+    labels = members.groupBy("group", "blocks", "label").count()
+    bulks = labels.groupBy("group").agg(
+        F.expr("sum(count) AS size"),
+        F.expr("max(struct(count, label)).label AS bulk"),
+        F.expr("ceil((1 - max(count) / sum(count)) * max(blocks)) AS outer_blocks"),
+    )
+    return bulks.where("outer_blocks > 0")
 
 
 def _outsider_tiles(members: DataFrame) -> DataFrame:
     """Bring each block of a group's outsiders together with each other block of the group."""
-    labels = members.groupBy("group", "label").count()
-    bulks = labels.groupBy("group").agg(
-        F.expr("max(struct(count, label)).label AS bulk"),
-        F.expr("1 - max(count) / sum(count) AS outside"),
-    )
     # Outsiders fill the first blocks, and the bulk those after them.
-    outer = "ceil(outside * blocks)"
-    own = f"if(label = bulk, {outer} + pmod(xxhash64(id), blocks), pmod(xxhash64(id), {outer}))"
-    others = f"sequence(0, {outer} - 1 + if(label = bulk, 0, blocks))"
+    in_bulk, outside = "pmod(xxhash64(id), blocks)", "pmod(xxhash64(id), outer_blocks)"
+    own = f"if(label = bulk, outer_blocks + {in_bulk}, {outside})"
+    others = "sequence(0, outer_blocks - 1 + if(label = bulk, 0, blocks))"
     return (
-        split_join(members, bulks.where("outside > 0"), ["group"])
-        .selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
+        members.selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
         .where("own != other")
         .selectExpr(
             "*",
@@ -124,7 +147,7 @@ def _search_partition(
 
     found, seen_bytes = [], 0
     for _, tile in groupby((row for batch in batches for row in as_rows(batch)), itemgetter(0)):
-        _, groups, ids, labels, blocks, goes_on, payloads = zip(*tile)
+        _, groups, ids, labels, blocks, goes_on, payloads = zip(*dict.fromkeys(tile))
         roots = _roots(labels, matcher(payloads))
         for i, root in enumerate(roots):
             if goes_on[i] or root != labels[i]:

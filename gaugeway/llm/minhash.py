@@ -7,6 +7,9 @@
    than once per band or pair, and only for documents that have a likely partner.
 5. Alternating large-star and small-star steps turn the links into components.
 
+A passage that very many documents share crowds buckets with documents that are not alike. Such a
+bucket becomes a neighbourhood unsearched, and a prefix filter then splits that without losing links.
+
 A word is a run of characters other than ASCII white space, with A to Z lower-cased. Shingles are
 known by 64-bit hashes.
 """
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 from gaugeway.llm.batches import limit_batches, offsets, raw_bytes, run_starts, slices
 from gaugeway.llm.columns import unused_name
 from gaugeway.llm.linking import Matcher, shared_groups, spanning_links
+from gaugeway.llm.prefixes import prefix_components
 from gaugeway.operators.components import connected_components
 from gaugeway.operators.skew import lookup_join, split_join
 from gaugeway.session import materialize, ship_with_tasks
@@ -36,6 +40,8 @@ ship_with_tasks(__name__)
 
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 _SHINGLES_AT_ONCE = 512
+# What is still a crowd after being split this often is searched tile by tile.
+_CROWD_SPLITS = 3
 
 
 @dataclass(frozen=True)
@@ -72,6 +78,10 @@ class MinHash:
     def hashes(self) -> int:
         return self.bands * self.band_rows
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     def signature_matcher(self, payloads: Sequence[bytes]) -> Matcher:
         """Pass signatures whose agreement is within five standard deviations of the threshold."""
         signatures = np.frombuffer(b"".join(payloads), "<u2").reshape(len(payloads), -1)
@@ -81,7 +91,7 @@ class MinHash:
 
     def set_matcher(self, payloads: Sequence[bytes]) -> Matcher:
         """Pass sets whose similarity reaches the threshold, in integer arithmetic."""
-        least = Fraction(self.threshold).limit_denominator(1_000_000)
+        least = self.exact_threshold
         sizes = np.array([len(payload) // 8 for payload in payloads])
         numbered = pa.array(np.frombuffer(b"".join(payloads), "<u8")).dictionary_encode()
         sets = np.split(numbered.indices.to_numpy(), offsets(sizes)[1:-1])
@@ -117,9 +127,8 @@ def near_duplicate_classes(
         sketches.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*")
     )
 
-    neighbours = _neighbourhoods(distinct, minhash)
-    sets = lookup_join(texts, neighbours, ["id"]).withColumn("payload", _set_bytes(minhash))
-    roots = connected_components(spanning_links(sets.drop("text"), minhash.set_matcher))
+    sets = _as_sets(lookup_join(texts, _neighbourhoods(distinct, minhash), ["id"]), minhash)
+    roots = connected_components(_confirmed_links(sets, minhash, _CROWD_SPLITS))
 
     classes = distinct.join(roots, F.col("id") == F.col("node"), "left").select(
         "digest", F.coalesce("root", "id").alias("root")
@@ -161,9 +170,28 @@ def _neighbourhoods(distinct: DataFrame, minhash: MinHash) -> DataFrame:
     )
     signatures = distinct.selectExpr("id", "signature AS payload")
     candidates = shared_groups(buckets, minhash.block_size).join(signatures, "id")
-    roots = connected_components(spanning_links(candidates, minhash.signature_matcher))
-    members = roots.selectExpr("root AS group", "explode(array(node, root)) AS id").distinct()
+    links = spanning_links(
+        candidates, minhash.signature_matcher, lambda crowds: crowds.select("label", "bulk")
+    )
     sizes = distinct.selectExpr("id", "8 * n_shingles AS bytes")
+    return _as_groups(connected_components(links), sizes, minhash)
+
+
+def _confirmed_links(sets: DataFrame, minhash: MinHash, splits: int) -> DataFrame:
+    """The links within groups of ``sets``, splitting crowds up to ``splits`` times over."""
+
+    def link_crowds(crowds: DataFrame) -> DataFrame:
+        roots = prefix_components(crowds, minhash.exact_threshold)
+        parts = _as_groups(roots, crowds.selectExpr("id", "length(payload) AS bytes"), minhash)
+        regrouped = lookup_join(crowds.select("id", "payload"), parts, ["id"])
+        return _confirmed_links(regrouped, minhash, splits - 1)
+
+    return spanning_links(sets, minhash.set_matcher, link_crowds if splits else None)
+
+
+def _as_groups(roots: DataFrame, sizes: DataFrame, minhash: MinHash) -> DataFrame:
+    """Connected components as ``shared_groups``, given the ``bytes`` of each ``id``."""
+    members = roots.selectExpr("root AS group", "explode(array(node, root)) AS id").distinct()
     return shared_groups(members.join(sizes, "id"), minhash.block_size)
 
 
@@ -191,13 +219,24 @@ def _sketch(text: Column, minhash: MinHash) -> Column:
     return sketch(text)
 
 
-def _set_bytes(minhash: MinHash) -> Column:
-    @F.arrow_udf("binary")
-    def shingle_set(texts: pa.Array) -> pa.Array:
-        sets = _shingle_sets(texts, minhash.shingle_words)
-        return pa.array([found.astype("<u8").tobytes() for found in sets], pa.binary())
+def _as_sets(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """Replace ``text`` by its set as ``payload``. A task passes on no empty set, and none twice."""
+
+    def distinct_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            sets, payloads = _shingle_sets(batch["text"], minhash.shingle_words), []
+            for member, found in zip(batch["id"].to_pylist(), sets):
+                key = member, xxhash.xxh3_64_intdigest(found)
+                is_new = len(found) and key not in seen
+                payloads.append(found.astype("<u8").tobytes() if is_new else None)
+                seen.add(key)
+            payload = pa.array(payloads, pa.binary())
+            yield batch.drop_columns("text").append_column("payload", payload).drop_null()
 
-    return shingle_set("text")
+    return members.select("group", "id", "size", "blocks", "text").mapInArrow(
+        distinct_sets, "group long, id long, size long, blocks long, payload binary"
+    )
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeway.llm.batches import limit_batches
+from gaugeway.operators.skew import split_join
 from gaugeway.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -55,8 +56,8 @@ def pack_documents(
 
     Pieces are hashed into pools of about ``pool_size``, which are packed independently. Ties go to
     the smaller id and the earlier sequence, so partitioning does not change the result. Repeated
-    rows and rows without an id are packed like any other. A length that is null or not positive
-    gives no piece.
+    rows and rows without an id are packed like any other, and spread over the pools however many
+    there are. A length that is null or not positive gives no piece.
     """
     costs = dict(costs)
     if not costs or min(costs) < 1:
@@ -65,7 +66,7 @@ def pack_documents(
     longest = max(costs)
     sized = docs.select(F.col(id_column).cast("long"), F.col(length).cast("long")).toDF("id", "n")
     pieces = (
-        materialize(sized)
+        _numbered_copies(sized, pool_size)
         .where("n > 0")
         .selectExpr("*", f"posexplode(sequence(0, n - 1, {longest})) AS (piece, token_start)")
         .withColumn("n_tokens", F.expr(f"int(least(n - token_start, {longest}))"))
@@ -83,7 +84,7 @@ def pack_documents(
         )
 
     return (
-        pieces.withColumn("pool", F.pmod(F.xxhash64("id", "n", "piece"), F.lit(pools)))
+        pieces.withColumn("pool", F.pmod(F.xxhash64("id", "n", "copy", "piece"), F.lit(pools)))
         .groupBy("pool")
         .applyInArrow(pack_pool, _PLACEMENT)
         .withColumnRenamed("id", id_column)
@@ -139,10 +140,10 @@ def fill_sequences(
     parts = F.sort_array(F.collect_list(F.struct("offset", "key.id", "tokens")))
     filled = F.flatten("parts.tokens")
     rest = F.array_repeat(F.lit(padding), F.col("capacity") - F.size(filled))
+    key = F.struct(F.col(id_column).alias("id")).alias("key")
+    places = placements.select(key, "piece", "sequence_id", "capacity", "offset")
     return (
-        placements.withColumn("key", F.struct(F.col(id_column).alias("id")))
-        .select("key", "piece", "sequence_id", "capacity", "offset")
-        .join(contents, ["key", "piece"])
+        split_join(places, contents, ["key", "piece"])
         .groupBy("sequence_id", "capacity")
         .agg(parts.alias("parts"))
         .select(
@@ -152,3 +153,15 @@ def fill_sequences(
             F.col("parts.offset").alias("offsets"),
         )
     )
+
+
+def _numbered_copies(rows: DataFrame, run: int) -> DataFrame:
+    """Tell equal ``rows`` apart by a ``copy`` number, which is counted out in runs of ``run``."""
+    counted = materialize(rows.groupBy(*rows.columns).count())
+    further = (
+        counted.where("count > 1")
+        .selectExpr("*", f"explode(sequence(1, count - 1, {run})) AS first")
+        .repartition(*rows.columns, "first")
+        .selectExpr(*rows.columns, f"explode(sequence(first, least(first + {run}, count) - 1))")
+    )
+    return counted.selectExpr(*rows.columns, "0L AS copy").union(further)

@@ -1,12 +1,15 @@
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from gaugeway.llm import linking, queries
 from gaugeway.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_classes
+from gaugeway.llm.prefixes import prefix_components
 from tests.llm.corpus import documents, prose, sql_result, table, with_clashing_columns, words
 from tests.support.tables import assert_same_rows, rows, tuples, values
 
@@ -89,3 +92,43 @@ def test_a_hot_group_of_similar_members_takes_linear_work_in_small_tiles(spark):
     links = linking.spanning_links(members.selectExpr("*", "X'00' AS payload"), all_alike)
     assert Counter(values(links.distinct(), "root")).most_common(1)[0][1] == size - 1
     assert sizes.value < 1.5 * size
+
+
+def test_an_id_with_many_rows_and_a_blank_one_is_one_document(spark):
+    texts = [*[prose(50)] * 300, None, "", prose(50) + " more", None]
+    found = near_duplicate_classes(documents(spark, texts, [*[1] * 302, 2, 2]))
+    assert tuples(found) == [(1, 46, 1, True, 302), (2, 47, 1, False, 2)]
+
+
+def test_a_crowd_around_one_passage_is_split_and_loses_no_link(spark, monkeypatch):
+    rng, passage, parts = random.Random(5), words(80), []
+    pages = [passage + words(rng.randrange(12, 30), seed) for seed in range(1, 301)]
+    pages += [edited(rng.choice(pages), rng.choice([1, 2, 3]), rng) for _ in range(60)]
+    texts = [" ".join(page) for page in pages]
+
+    def recorded(crowds, threshold):
+        parts.append(prefix_components(crowds, threshold))
+        return parts[-1]
+
+    monkeypatch.setattr("gaugeway.llm.minhash.prefix_components", recorded)
+    found = tuples(near_duplicate_classes(documents(spark, texts), MinHash(block_size=8)))
+    assert found == plain_classes(texts, 5)
+    assert 300 < sum(row[3] for row in found) < 350
+    assert len(parts) == 1
+    assert max(Counter(values(parts[0], "root")).values()) < 8
+
+
+def test_prefixes_keep_all_similar_sets_together(spark):
+    rng = random.Random(6)
+    sets = []
+    for _ in range(150):
+        pool = [rng.getrandbits(64) for _ in range(rng.randrange(1, 12))] + [1, 2, 3]
+        sets += [set(rng.sample(pool, len(pool) - rng.randrange(3))) for _ in range(2)]
+    fields = dict.fromkeys(["group", "id", "size", "blocks"], pa.int64()) | {"payload": pa.binary()}
+    payloads = [np.array(sorted(own), "<u8").tobytes() for own in sets]
+    crowd = table(spark, fields, [(7, n, len(sets), 20, own) for n, own in enumerate(payloads)])
+    roots = dict(tuples(prefix_components(crowd, Fraction(4, 5))))
+    pairs = combinations(range(len(sets)), 2)
+    similar = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert len(similar) > 50
+    assert all(roots.get(a, a) == roots.get(b, b) for a, b in similar)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -66,6 +67,14 @@ def test_ties_are_broken_alike_under_any_partitioning(spark):
     assert one == other
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_equal_rows_are_spread_over_the_pools(spark, doc_id):
+    packed = rows(pack_documents(lengths(spark, [(doc_id, 5)] * 1001), COSTS, pool_size=50))
+    assert len(packed) == 1001
+    assert_well_packed(packed, COSTS)
+    assert max(Counter(piece["sequence_id"] >> 32 for piece in packed).values()) < 100
+
+
 def test_an_empty_table_and_missing_lengths(spark):
     assert pack_documents(lengths(spark, []), COSTS).isEmpty()
     with pytest.raises(ValueError, match="costs"):
