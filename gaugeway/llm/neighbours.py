@@ -6,6 +6,9 @@ the lists that are within some ratio of the distance to the nearest one.
 
 For the search, lists are laid end to end and cut into cells of equal size. So small lists share a
 cell, to which a query is sent only once, and a crowded list is spread over many cells.
+
+Equal vectors share one posting, and equal queries one search. Their ids are filled in at the end,
+so a vector that very many rows hold is never compared with itself over and over.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ from pyspark.sql import functions as F
 from gaugeway.llm.batches import offsets, ranks_in_runs, run_starts
 from gaugeway.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
 from gaugeway.llm.columns import bounded_sample
-from gaugeway.session import ship_with_tasks
+from gaugeway.operators.skew import lookup_join, split_join
+from gaugeway.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -37,12 +41,14 @@ _LEAST_SAMPLES_PER_LIST = 16
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Usable ``vectors`` (id, vector), their ``postings`` (list, id, vector) and list ``sizes``.
+    """Distinct ``vectors`` (id, hash, vector), their ``postings`` to lists, and list ``sizes``.
 
+    A vector goes by its smallest id, and ``copies`` (id, hash, copy) has all its other ids.
     ``graph`` is None if there is no usable vector.
     """
 
     vectors: DataFrame
+    copies: DataFrame
     postings: DataFrame
     sizes: np.ndarray
     graph: CentroidGraph | None
@@ -70,11 +76,11 @@ def build_index(
     """
     usable = _usable(rows, id_column, vector)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    vectors = usable.where(F.size("vector") == dimension)
-    if not count:
+    dimension, _ = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+    vectors, copies = _distinct_and_copies(usable.where(F.size("vector") == dimension))
+    if not (count := vectors.count()):
         nothing = vectors.selectExpr("0 AS list", "*")
-        return VectorIndex(vectors, nothing, np.zeros(0, int), None, replicas, slack)
+        return VectorIndex(vectors, copies, nothing, np.zeros(0, int), None, replicas, slack)
 
     sampled = bounded_sample(vectors, min(max_sample, _MAX_SAMPLE_VALUES // dimension), "id")
     sample = _matrix(sampled.toArrow()["vector"].combine_chunks())
@@ -89,7 +95,7 @@ def build_index(
     postings = vectors.select(F.explode_outer(nearest_lists("vector")).alias("list"), "*")
     counted = dict(postings.groupBy("list").count().collect())
     sizes = np.array([counted.get(number, 0) for number in range(n_lists)])
-    return VectorIndex(vectors, postings, sizes, graph, replicas, slack)
+    return VectorIndex(vectors, copies, postings, sizes, graph, replicas, slack)
 
 
 def tune_ratio(index: VectorIndex, k: int = 10, recall: float = 0.98, trials: int = 200) -> float:
@@ -109,13 +115,14 @@ def tune_ratio(index: VectorIndex, k: int = 10, recall: float = 0.98, trials: in
         ratios = np.sqrt(to_lists / np.maximum(to_lists.min(axis=1, keepdims=True), 1e-30))
         for batch in batches:
             own_ids, vectors = batch["id"].to_numpy(), _matrix(batch["vector"])
-            asked, found, distances = _nearest(ids, queries, own_ids, vectors, k)
+            asked, found, distances = _nearest(queries, own_ids, vectors, k + 1)
             lists = graph.assign(vectors[found], replicas, slack)
             needed = np.where(lists >= 0, ratios[asked[:, None], lists], np.inf).min(axis=1)
             columns = [ids[asked], own_ids[found], distances, needed]
             yield pa.record_batch(columns, ["query_id", "id", "distance", "ratio"])
 
-    truth = _ranked(index.vectors.mapInArrow(true_neighbours, f"{_FOUND}, ratio double"), k)
+    nearest = index.vectors.mapInArrow(true_neighbours, f"{_FOUND}, ratio double")
+    truth = _ranked(nearest.where("id != query_id"), k)
     needed = [row.ratio for row in truth.select("ratio").collect()]
     return max(float(np.quantile(needed or [1.0], recall, method="higher")), 1.0) * (1 + 1e-9)
 
@@ -160,17 +167,20 @@ def search(
     posted = index.postings.join(F.broadcast(spark.createDataFrame(layout)), "list").selectExpr(
         f"(start + pmod(xxhash64(id), size)) div {cell_size} AS cell",
         "array(list) AS lists",
-        "id",
-        "vector",
+        *index.vectors.columns,
         "false AS asks",
     )
-    asking = (
-        _usable(queries, id_column, vector)
-        .where(F.size("vector") == index.graph.centroids.shape[1])
-        .select(F.inline_outer(cells_to_search("vector")), "*", F.lit(True).alias("asks"))
+    dimension = graph.centroids.shape[1]
+    asked, repeats = _distinct_and_copies(
+        _usable(queries, id_column, vector).where(F.size("vector") == dimension)
     )
+    asking = asked.select(F.inline_outer(cells_to_search("vector")), "*", F.lit(True).alias("asks"))
     cells = posted.union(asking).repartition("cell").sortWithinPartitions("cell", "asks")
-    return _ranked(cells.mapInArrow(partial(_search_cells, k=k), _FOUND), k)
+    # One more than k are looked for, since a query's own id may be among them.
+    schema = f"{_FOUND}, query_hash long, hash long"
+    found = cells.mapInArrow(partial(_search_cells, k=k + 1), schema)
+    answers = _with_all_ids(found, index.copies, repeats, k + 1)
+    return _ranked(answers.where("id != query_id").select("query_id", "id", "distance"), k)
 
 
 def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
@@ -181,11 +191,40 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     )
 
 
-def _ranked(found: DataFrame, k: int) -> DataFrame:
+def _distinct_and_copies(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each vector once, under its smallest id, and its other ids. Vectors go by 128-bit digests."""
+    keyed = vectors.selectExpr("*", "xxhash64(vector) AS hash", "xxhash64(0, vector) AS rehash")
+    digest = ["hash", "rehash"]
+    held = keyed.groupBy(*digest).agg(F.expr("min(id) AS first"), F.expr("count(*) AS n"))
+    marked = lookup_join(keyed, held.where("n > 1").drop("n"), digest, "left")
+    shared = marked.where("id = first").dropDuplicates(digest)
+    return (
+        marked.where("first IS NULL").unionByName(shared).select("id", "hash", "vector"),
+        marked.where("id != first").selectExpr("first AS id", "hash", "id AS copy"),
+    )
+
+
+def _with_all_ids(found: DataFrame, copies: DataFrame, repeats: DataFrame, k: int) -> DataFrame:
+    """Each query's first ``k`` hits, counting ``copies`` of vectors and ``repeats`` of queries."""
+
+    def with_copies(hits: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
+        best = materialize(_ranked(hits, k, "query_hash").drop("rank"))
+        again = split_join(others.toDF(*key, "copy"), best, key)
+        return best.unionByName(again.drop(key[0]).withColumnRenamed("copy", key[0]))
+
+    # Ties go to the smaller id, so no later copy of a vector can be among the first k.
+    place = F.dense_rank().over(Window.partitionBy("id", "hash").orderBy("copy"))
+    leading = copies.withColumn("place", place).where(f"place < {k}").drop("place").distinct()
+    hits = with_copies(found, leading, ["id", "hash"])
+    return with_copies(hits, repeats.distinct(), ["query_id", "query_hash"])
+
+
+def _ranked(found: DataFrame, k: int, *also_by: str) -> DataFrame:
     """The first ``k`` per query. Spark limits a dense rank in every task, before the shuffle."""
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("distance", "id"))
+    query = ["query_id", *also_by]
+    rank = F.dense_rank().over(Window.partitionBy(*query).orderBy("distance", "id"))
     best = found.select("query_id", rank.alias("rank"), *found.columns[1:]).where(f"rank <= {k}")
-    return best.dropDuplicates(["query_id", "rank"])
+    return best.dropDuplicates([*query, "rank"])
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -210,50 +249,54 @@ def _search_cells(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Reco
 
 def _search_cell(postings: pa.RecordBatch, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
     ids, vectors = postings["id"].to_numpy(), _matrix(postings["vector"])
-    query_ids, query_vectors = queries["id"].to_numpy(), _matrix(queries["vector"])
+    query_vectors = _matrix(queries["vector"])
     posted_to, selected = (part["lists"].flatten().to_numpy() for part in (postings, queries))
     selectors = queries["lists"].value_parent_indices().to_numpy()
     hits = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
     for number in np.intersect1d(posted_to, selected):
         asking, posted = selectors[selected == number], np.flatnonzero(posted_to == number)
-        asked, found, distances = _nearest(
-            query_ids[asking], query_vectors[asking], ids[posted], vectors[posted], k
-        )
-        hits.append((query_ids[asking[asked]], ids[posted[found]], distances))
-    columns = list(map(np.concatenate, zip(*hits)))
-    best = _first_per_query(*columns, k)
-    return pa.record_batch([column[best] for column in columns], ["query_id", "id", "distance"])
+        asked, found, distances = _nearest(query_vectors[asking], ids[posted], vectors[posted], k)
+        hits.append((asking[asked], posted[found], distances))
+    asked, found, distances = map(np.concatenate, zip(*hits))
+    best = _first_per_query(asked, ids[found], distances, k)
+    return pa.record_batch(
+        {
+            "query_id": queries["id"].take(asked[best]),
+            "id": ids[found[best]],
+            "distance": distances[best],
+            "query_hash": queries["hash"].take(asked[best]),
+            "hash": postings["hash"].take(found[best]),
+        }
+    )
 
 
 def _nearest(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The positions of each query and of its ``k`` nearest ``vectors``, and their distances.
 
     A matrix product shortlists everything within its rounding error of the k-th distance, and the
     shortlist is then measured exactly.
     """
-    distinct = np.unique(ids, return_index=True)[1]
-    ids, vectors = ids[distinct], vectors[distinct]
     error = 1e-12 * (np.square(queries).sum(axis=1).max() + np.square(vectors).sum(axis=1).max())
-    last, results = min(k, len(ids) - 1), []
+    last, results = min(k, len(ids)) - 1, []
     for first, rough in squared_distances(queries, vectors):
         asked, found = np.nonzero(rough <= np.partition(rough, last)[:, [last]] + error)
-        others = query_ids[first + asked] != ids[found]
-        asked, found = first + asked[others], found[others]
+        asked = first + asked
         exact, step = np.empty(len(asked)), max(_VALUES_AT_ONCE // vectors.shape[1], 1)
         for at in range(0, len(asked), step):
             gaps = queries[asked[at : at + step]] - vectors[found[at : at + step]]
             exact[at : at + step] = np.sqrt(np.square(gaps).sum(axis=1))
         best = _first_per_query(asked, ids[found], exact, k)
-        results.append((asked[best], distinct[found[best]], exact[best]))
+        results.append((asked[best], found[best], exact[best]))
     return tuple(map(np.concatenate, zip(*results)))
 
 
 def _first_per_query(
     queries: np.ndarray, ids: np.ndarray, distances: np.ndarray, k: int
 ) -> np.ndarray:
-    """The positions of each query's ``k`` best hits, counting an id that was hit twice once."""
+    """The positions of each query's ``k`` best hits, counting a repeated hit once."""
     order = np.lexsort((ids, distances, queries))
-    order = order[np.union1d(run_starts(queries[order]), run_starts(ids[order]))]
+    changes = [run_starts(column[order]) for column in (queries, ids, distances)]
+    order = order[np.unique(np.concatenate(changes))]
     return order[ranks_in_runs(queries[order]) < k]

@@ -67,12 +67,24 @@ def test_the_graph_walk_selects_the_lists_within_the_ratio():
         assert len(graph.search(query, 1.0, sizes, 70)) == 70
 
 
-def test_a_hot_vector_is_spread_over_cells_and_ties_go_to_smaller_ids(spark):
+def test_a_hot_vector_is_posted_once_and_ties_go_to_smaller_ids(spark):
     vectors = clustered(1500).round()
-    vectors[::3] = 1
+    vectors[::3], vectors[1:20:6] = 1, 1.5
     rows = embeddings(spark, enumerate(vectors))
-    found = tuples(search(build_index(rows), rows.where("vec_id < 30"), 1e9, cell_size=64))
-    assert found == brute_force(vectors, range(30))
+    index = build_index(rows, replicas=1)
+    assert index.sizes.sum() == len(np.unique(vectors, axis=0))
+    assert index.sizes.sum() + index.copies.count() == len(vectors)
+    found = tuples(search(index, rows.where("vec_id < 90"), 1e9, cell_size=64))
+    assert found == brute_force(vectors, range(90))
+
+
+def test_copies_follow_their_own_vector_where_an_id_has_two(spark):
+    index = build_index(embeddings(spark, [(1, [1.0]), (1, [9.0]), (2, [9.0]), (3, [2.0])]))
+    found = search(index, embeddings(spark, [(3, [2.0]), (4, [2.0])]), 1e9, k=3)
+    assert tuples(found) == [
+        *[(3, 1, 1, 1.0), (3, 2, 1, 7.0), (3, 3, 2, 7.0)],
+        *[(4, 1, 3, 0.0), (4, 2, 1, 1.0), (4, 3, 1, 7.0)],
+    ]
 
 
 def test_odd_vectors_take_no_part(spark):
