@@ -8,7 +8,7 @@
 5. Alternating large-star and small-star steps turn the links into components.
 
 A passage that very many documents share crowds buckets with documents that are not alike. Such a
-bucket becomes a neighbourhood unsearched, and a prefix filter then splits that without losing links.
+bucket becomes a neighbourhood unsearched, which a prefix filter then splits without losing links.
 
 A word is a run of characters other than ASCII white space, with A to Z lower-cased. Shingles are
 known by 64-bit hashes.

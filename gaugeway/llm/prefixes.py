@@ -37,9 +37,11 @@ def prefix_components(crowds: DataFrame, threshold: Fraction) -> DataFrame:
     def prefixes_of(block: pa.Table) -> pa.Table:
         return _prefixes(block, threshold)
 
-    blocks = in_blocks(crowds, _ANCHORS).select("tile", "group", "id", "leads", "at_home", "payload")
     prefixes = materialize(
-        blocks.groupBy("tile").applyInArrow(prefixes_of, "token long, id long, indexed boolean")
+        in_blocks(crowds, _ANCHORS)
+        .select("tile", "group", "id", "leads", "at_home", "payload")
+        .groupBy("tile")
+        .applyInArrow(prefixes_of, "token long, id long, indexed boolean")
     )
     firsts = prefixes.where("indexed").groupBy("token").agg(F.min("id").alias("first"))
     return connected_components(split_join(prefixes, firsts, ["token"]).select("id", "first"))
