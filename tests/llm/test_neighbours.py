@@ -8,6 +8,7 @@ import pytest
 from gaugeway.llm import queries
 from gaugeway.llm.centroids import CentroidGraph
 from gaugeway.llm.neighbours import build_index, search, tune_ratio
+from gaugeway.session import materialize
 from tests.llm.corpus import table, with_clashing_columns
 from tests.support.tables import load, tuples
 
@@ -46,7 +47,7 @@ def test_the_sample_neighbours_reach_the_recall(spark, large_sample_dir):
 
 def test_clustered_vectors_need_few_of_their_balanced_lists(spark):
     vectors = clustered(20_000)
-    rows = embeddings(spark, enumerate(vectors))
+    rows = materialize(embeddings(spark, enumerate(vectors)))
     index = build_index(rows, max_sample=8000)
     ratio = tune_ratio(index)
     found = tuples(search(index, rows.where("vec_id % 100 = 0"), ratio))
