@@ -60,9 +60,18 @@ def split_join(
     the next step does not rely on their partitioning. An aggregation by the same keys on either end
     spoils that. Joining on one further, derived column gives the join shuffles of its own.
     """
-    route = F.expr(f"hash(string({keys[0]})) AS _route")
-    joined = rows.select("*", route).join(per_key.select("*", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    name = "_route"
+    while name in map(str.lower, rows.columns):
+        name = f"_{name}"
+    route = F.expr(f"hash(string({keys[0]})) AS {name}")
+    joined = rows.select("*", route).join(per_key.select("*", route), [*keys, name], how)
+    return joined.drop(name)
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a materialized result measures no more than ``MAX_BROADCAST_BYTES``."""
+    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return size <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(
@@ -74,8 +83,7 @@ def lookup_join(
     computed and measured first, and broadcast only if it is within ``MAX_BROADCAST_BYTES``.
     """
     stored = materialize(per_key)
-    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
     return split_join(rows, stored, keys, how)
 
