@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeway.functions.binding import let
-from gaugeway.llm.columns import unused_name
-from gaugeway.operators.skew import lookup_join
+from gaugeway.llm.lookups import with_partners, without_keys
 from gaugeway.session import materialize
 
 _WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
@@ -60,11 +59,8 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, that ``find_contamination`` does not call contaminated."""
-    key = unused_name(docs, "key")
     found = _measure(docs, benchmark, window, min_share, id_column, text)
-    contaminated = found.where("contaminated").select(F.col("key").alias(key))
-    keyed = docs.withColumn(key, _key(id_column, text))
-    return lookup_join(keyed, contaminated, [key], "left_anti").drop(key)
+    return without_keys(docs, _key(id_column, text), found.where("contaminated").select("key"))
 
 
 def split_words(text: Column) -> Column:
@@ -179,8 +175,7 @@ def _fingerprint_hits(texts: DataFrame, windows: DataFrame, window: int) -> Data
     hit = F.when(F.col("lengths").isNotNull(), F.struct("first", "last", "lengths"))
     # One row of each document stays in any case, to carry its number of words.
     return (
-        lookup_join(fingerprints, wanted, ["hash"], "left")
-        .where("lengths IS NOT NULL OR coalesce(nth, 0) = 0")
+        with_partners(fingerprints, wanted, "hash", also=F.expr("coalesce(nth, 0) = 0"))
         .groupBy("key", "n_words")
         .agg(F.collect_set(hit).alias("hits"))
     )
@@ -205,7 +200,7 @@ def _extend_hits(texts: DataFrame, suspects: DataFrame, windows: DataFrame) -> D
     def union(column: str | Column) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(column))))
 
-    candidates = lookup_join(texts, suspects, ["key"]).select(
+    candidates = with_partners(texts, suspects, "key").select(
         "key", F.inline_outer(let(split_words(F.col("text")), phrases))
     )
     known = windows.groupBy("phrase", "length").agg(
@@ -213,7 +208,7 @@ def _extend_hits(texts: DataFrame, suspects: DataFrame, windows: DataFrame) -> D
     )
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     return (
-        lookup_join(candidates, known, ["phrase"])
+        with_partners(candidates, known, "phrase")
         .groupBy("key")
         .agg(union(covered).alias("positions"), union("items").alias("items"))
     )
