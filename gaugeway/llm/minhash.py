@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from gaugeway.llm.batches import limit_batches, offsets, raw_bytes, run_starts, slices
 from gaugeway.llm.columns import unused_name
 from gaugeway.llm.linking import Matcher, shared_groups, spanning_links
+from gaugeway.llm.lookups import with_partners, without_keys
 from gaugeway.llm.prefixes import prefix_components
 from gaugeway.operators.components import connected_components
 from gaugeway.operators.skew import lookup_join, split_join
@@ -127,7 +128,7 @@ def near_duplicate_classes(
         sketches.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*")
     )
 
-    sets = _as_sets(lookup_join(texts, _neighbourhoods(distinct, minhash), ["id"]), minhash)
+    sets = _as_sets(with_partners(texts, _neighbourhoods(distinct, minhash), "id"), minhash)
     roots = connected_components(_confirmed_links(sets, minhash, _CROWD_SPLITS))
 
     classes = distinct.join(roots, F.col("id") == F.col("node"), "left").select(
@@ -150,13 +151,15 @@ def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row, unchanged, of each class of ``near_duplicate_classes``; rows without an id stay."""
-    key, kept = unused_name(docs, "key"), unused_name(docs, "kept")
+    key, own_id = unused_name(docs, "key"), F.col(id_column).cast("long")
     classes = near_duplicate_classes(docs.select(id_column, text).toDF("id", "text"), minhash, "id")
-    exceptions = classes.where("NOT kept OR n_rows > 1").select("id", "kept").toDF(key, kept)
-    keyed = docs.withColumn(key, F.col(id_column).cast("long"))
-    judged = lookup_join(keyed, exceptions, [key], "left")
-    repeated = judged.where(F.col(kept)).dropDuplicates([key])
-    return judged.where(F.col(kept).isNull()).union(repeated).drop(key, kept)
+    exceptions = materialize(classes.where("NOT kept OR n_rows > 1").select("id", "kept").dropna())
+    single = without_keys(docs, own_id, exceptions.select("id"))
+    repeated_ids = exceptions.where("kept").select("id").toDF(key)
+    if repeated_ids.isEmpty():
+        return single
+    repeated = with_partners(docs.withColumn(key, own_id), repeated_ids, key)
+    return single.union(repeated.dropDuplicates([key]).drop(key))
 
 
 def _neighbourhoods(distinct: DataFrame, minhash: MinHash) -> DataFrame:

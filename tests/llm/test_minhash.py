@@ -65,7 +65,9 @@ def test_odd_texts_and_the_exact_threshold(spark):
     assert [row[2] for row in found[11:]] == [11, 11, 13, 14, 14, 16, 16, 18]
 
 
-def test_one_row_of_each_class_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+def test_one_row_of_each_class_stays_with_all_its_columns(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("gaugeway.operators.skew.MAX_BROADCAST_BYTES", broadcast_limit)
     texts = [prose(50), prose(50) + " more", "x", "x", "y", "y", None, None]
     docs = with_clashing_columns(documents(spark, texts, [5, 2, 7, 7, None, None, 8, 9]))
     kept = drop_near_duplicates(docs)
