@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from gaugeway.functions.binding import let
 from gaugeway.llm.columns import unused_name
-from gaugeway.session import parallelism
+from gaugeway.llm.lookups import with_partners, without_keys
+from gaugeway.session import materialize, parallelism
 
 # The multiplier of the algorithm's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757
@@ -19,6 +20,7 @@ _LOW_BITS = (1 << 32) - 1
 # A key jumps about ln(shards) times. The chance of this many jumps is below 1e-50.
 _MAX_JUMPS = 128
 _MAX_BLOCKS = 1 << 18
+HOT_ID_ROWS = 10_000
 
 
 def jump_hash(key: Column, shards: int) -> Column:
@@ -57,9 +59,10 @@ def assign_shards(
 
     Slots run from 0 without gaps, in the order of a hash of ``id_column``, which mixes a shard for
     training. They are counted in blocks of that hash, so neither a shard nor a hot key passes
-    through one task. ``rows`` is read twice, the first time for those two columns only.
+    through one task. Before ``rows`` is read whole, those two columns are read twice.
 
-    Null is a key like any other. Repeated rows share a shard and take consecutive slots.
+    Null is a key and an id like any other. Repeated rows share a shard and take consecutive slots.
+    Ids with over ``HOT_ID_ROWS`` rows take the last slots, in any order, counted by many tasks.
     """
     order, block, start = (unused_name(rows, stem) for stem in ("order", "block", "start"))
     # Were it nullable, the join below would hash a second time just to filter out nulls.
@@ -73,7 +76,8 @@ def assign_shards(
     in_block = Window.partitionBy("shard", block).orderBy(order, id_column)
     slot = F.row_number().over(in_block).cast("long") - 1
     if block_bits:
-        # There are at most 2 * _MAX_BLOCKS blocks, however many rows there are.
+        placed = _spread_hot_ids(placed, order, block, 1 << block_bits)
+        # There are at most 4 * _MAX_BLOCKS blocks, however many rows there are.
         running = F.sum("count").over(Window.partitionBy("shard").orderBy(block))
         sizes = placed.groupBy("shard", block).count()
         starts = sizes.select("shard", block, (running - F.col("count")).alias(start))
@@ -87,6 +91,20 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _spread_hot_ids(placed: DataFrame, order: str, block: str, blocks: int) -> DataFrame:
+    """Deal the rows of ids that very many share to as many further blocks as there are ``blocks``.
+
+    No hash tells equal rows apart, so they are dealt by position, and stored to keep that fixed.
+    """
+    counts = placed.select(order).groupBy(order).count()
+    hot = materialize(counts.where(F.col("count") > HOT_ID_ROWS).select(order))
+    if hot.isEmpty():
+        return placed
+    further = blocks + F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks))
+    dealt = materialize(with_partners(placed, hot, order).withColumn(block, further))
+    return without_keys(placed, F.col(order), hot).unionByName(dealt)
+
+
 def _next_seed(seed: Column) -> Column:
     """``seed * _MULTIPLIER + 1`` modulo 2**64, from 32-bit halves whose products never overflow."""
     # The multiplier's lower half is taken as a negative number, which makes it small enough.

@@ -60,6 +60,18 @@ def test_a_hot_key_stays_in_one_shard_but_not_in_one_task(spark, configure):
     assert_gapless(found)
 
 
+@pytest.mark.parametrize("hot_id", ["NULL", "-1"])
+def test_equal_rows_of_a_hot_id_get_their_slots_in_many_tasks(spark, configure, hot_id):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = spark.range(36_000).selectExpr(f"if(id % 3 = 0, {hot_id}, id) AS doc_id")
+    sharded = assign_shards(with_clashing_columns(docs, "count"), 4)
+    found = rows(sharded.selectExpr("doc_id", "shard", "slot", "spark_partition_id() AS task"))
+    hot = [row for row in found if row["doc_id"] in (None, -1)]
+    assert (len(found), len(hot), len(grouped(hot, "shard"))) == (36_000, 12_000, 1)
+    assert max(map(len, grouped(hot, "task").values())) < len(hot) / 3
+    assert_gapless(found)
+
+
 def test_null_and_repeated_keys_and_clashing_columns(spark):
     docs = documents(spark, [None, "", "a", "a", "x" * 2_000_000], [None, None, 7, 7, 8])
     found = rows(assign_shards(with_clashing_columns(docs, "shard", "slot"), 3))
