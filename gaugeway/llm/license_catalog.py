@@ -60,3 +60,16 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         .select("license", F.concat_ws(" ", "lead", "text").alias("text"))
     )
     return table(texts).union(notices)
+
+
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalog from a folder with a file for each licence, as the SPDX list is published.
+
+    A licence is named after its file, less any ``.txt``. Unite it with ``known_licenses`` to keep
+    the one-line notices.
+    """
+    # The name comes URL-encoded, but a plus sign in it, as in GPL-2.0+, stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.text(folder, wholetext=True).select(
+        F.regexp_replace(name, r"\.txt$", "").alias("license"), F.col("value").alias("text")
+    )

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from gaugeway.llm import queries
-from gaugeway.llm.license_catalog import known_licenses
+from gaugeway.llm.license_catalog import known_licenses, read_licenses
 from gaugeway.llm.licenses import scan_licenses
 from tests.llm.corpus import documents, plan, prose, table, with_clashing_columns
 from tests.support.tables import load, tuples
@@ -43,6 +43,16 @@ def test_licences_are_recognized_however_they_are_laid_out(spark, full_texts):
     assert scanned(spark, texts, "license") == [(name,) for name in full_texts for _ in layouts]
 
 
+def test_a_folder_of_licence_files_extends_the_catalog(spark, full_texts, tmp_path):
+    # These licences are made up for the test.
+    (tmp_path / "Tea-1.0+.txt").write_text("Copyright <year> <owner>\n\n1. Use it.\n2. Bring tea.")
+    (tmp_path / "Own terms").write_text("Ask first.")
+    known = known_licenses(spark).union(read_licenses(spark, str(tmp_path)))
+    docs = documents(spark, ["© 2024 Nobody\nUse it; bring tea!", "ASK FIRST", full_texts["MIT"]])
+    found = tuples(scan_licenses(docs, known), "doc_id", "license")
+    assert found == [(0, "Tea-1.0+"), (1, "Own terms"), (2, "MIT")]
+
+
 def test_other_wording_is_no_match(spark, full_texts):
     mit = full_texts["MIT"]
     texts = [mit.replace("is hereby", "is not hereby"), f"{mit} No resale.", mit[: len(mit) // 2]]
