@@ -18,20 +18,33 @@ SECONDS_TAG = 0x08
 NANOS_TAG = 0x10
 
 _EVERY_BYTE = f"X'{bytes(range(256)).hex()}'"
+# The greatest number whose varint has five bytes.
+_MAX_SHORT = (1 << 35) - 1
 
 
 def _byte(number: str) -> str:
     return f"substring({_EVERY_BYTE}, int({number}) + 1, 1)"
 
 
-def _varint(number: str, bits: int) -> str:
-    """Seven bits per byte, lowest first, with the top bit set on all bytes but the last."""
-    parts = []
-    for shift in range(0, bits, 7):
-        rest = f"shiftrightunsigned({number}, {shift})"
-        byte = _byte(f"({rest} & 127) + if(shiftrightunsigned({rest}, 7) = 0, 0, 128)")
-        parts.append(f"if({rest} = 0, X'', {byte})" if shift else byte)
-    return f"concat({', '.join(parts)})"
+def _short_varint(number: str) -> str:
+    """The varint of a number from 0 to ``_MAX_SHORT``, put together in one bigint."""
+    groups = [f"shiftleft(shiftright({number}, {7 * i}) & 127L, {32 - 8 * i})" for i in range(5)]
+    unused = " ".join(f"WHEN {number} < {128 << 7 * i} THEN {32 - 8 * i}" for i in range(4))
+    used = f"shiftright({' | '.join(groups)} | {0x8080808080}, CASE {unused} ELSE 0 END)"
+    return f"unhex(hex({used} ^ 128))"
+
+
+def _varint(number: str) -> str:
+    """Seven bits per byte, lowest first, with the top bit set on all bytes but the last.
+
+    Long numbers take a loop. With their ten bytes spelled out, Spark generates a method so large
+    that the JVM never compiles it, and the whole stage is interpreted.
+    """
+    rests = f"transform(sequence(0, 63, 7), _shift -> shiftrightunsigned({number}, _shift))"
+    byte = _byte("(_rest & 127) + if(shiftrightunsigned(_rest, 7) = 0, 0, 128)")
+    append = f"(_bytes, _rest) -> if(_rest = 0, _bytes, concat(_bytes, {byte}))"
+    looped = f"aggregate({rests}, X'', {append})"
+    return f"if({number} < 0 OR {number} > {_MAX_SHORT}, {looped}, {_short_varint(number)})"
 
 
 def _field(tag: int, content: str, omitted_if: str = "false") -> str:
@@ -57,14 +70,14 @@ def double_bits(value: str) -> Column:
 
 def time_message(seconds: str, nanos: str) -> Column:
     """The nested time message for the named columns."""
-    seconds_field = _field(SECONDS_TAG, _varint(seconds, 64), f"{seconds} = 0")
-    nanos_field = _field(NANOS_TAG, _varint(f"bigint({nanos})", 64), f"{nanos} = 0")
+    seconds_field = _field(SECONDS_TAG, _varint(seconds), f"{seconds} = 0")
+    nanos_field = _field(NANOS_TAG, _varint(f"bigint({nanos})"), f"{nanos} = 0")
     return F.expr(f"concat({seconds_field}, {nanos_field})")
 
 
 def request_message(sensor: str, value_bits: str, time: str) -> Column:
     """The request for columns holding a name, ``double_bits`` and a ``time_message`` or null."""
-    name = f"{_varint(f'octet_length({sensor})', 31)}, binary({sensor})"
+    name = f"{_short_varint(f'octet_length({sensor})')}, binary({sensor})"
     double = ", ".join(_byte(f"shiftright({value_bits}, {8 * i}) & 255") for i in range(8))
     fields = (
         _field(SENSOR_TAG, name, f"{sensor} = ''"),
@@ -76,4 +89,4 @@ def request_message(sensor: str, value_bits: str, time: str) -> Column:
 
 def length_prefixed(body: str) -> Column:
     """The binary column ``body`` preceded by its length as a varint."""
-    return F.expr(f"concat({_varint(f'length({body})', 31)}, {body})")
+    return F.expr(f"concat({_short_varint(f'length({body})')}, {body})")

@@ -18,6 +18,7 @@ from gaugeway.session import materialize, together
 from gaugeway.settings import DEFAULTS, RelaySettings
 
 _WINDOWS_PER_CHUNK = 4096
+_SLOTS_PER_BLOCK = 16
 
 
 def route_to_gateways(readings: DataFrame, ingestors: DataFrame) -> DataFrame:
@@ -133,18 +134,26 @@ def _resume(listeners: DataFrame, totals: DataFrame, windows: DataFrame) -> Data
 
 
 def deliver(passed: DataFrame, plan: DataFrame) -> DataFrame:
-    """One row per request and receiving ``subscriber_id``, with its ``frame_no`` in that feed."""
-    slots = (
-        plan.where("delivered > 0")
-        .selectExpr("*", "explode(sequence(1, int(delivered))) AS _n")
-        .selectExpr(
-            *SUBSCRIBER,
-            "window_start",
-            "first_slot + _n - 1 AS slot",
-            "frames_before + _n AS frame_no",
-        )
+    """One row per request and receiving ``subscriber_id``, with its ``frame_no`` in that feed.
+
+    Sessions meet requests in blocks of slots. So the pairs are made only after the shuffle, and a
+    busy window is still spread over several tasks.
+    """
+    spans = plan.where("delivered > 0").selectExpr(
+        *SUBSCRIBER,
+        "window_start",
+        "first_slot AS _first",
+        "first_slot + delivered - 1 AS _last",
+        "frames_before - first_slot + 1 AS _offset",
+    )
+    blocks = F.expr(f"sequence(_first div {_SLOTS_PER_BLOCK}, _last div {_SLOTS_PER_BLOCK})")
+    return (
+        passed.withColumn("_block", F.expr(f"slot div {_SLOTS_PER_BLOCK}"))
+        .join(spans.withColumn("_block", F.explode(blocks)), [*GATEWAY_WINDOW, "_block"])
+        .where("slot BETWEEN _first AND _last")
+        .withColumn("frame_no", F.expr("_offset + slot"))
+        .drop("slot", "_block", "_first", "_last", "_offset")
     )
-    return passed.join(slots, [*GATEWAY_WINDOW, "slot"]).drop("slot")
 
 
 def count_receivers(passed: DataFrame, plan: DataFrame) -> DataFrame:

@@ -85,8 +85,8 @@ def start_gateway(
         is_wire = F.col("source").isin(*captured)
         wire = due.where(is_wire)
         known = ended.read_buckets(ended.touched(wire), batch)
-        breaks = stream_breaks(wire, known, _LOGGED_STREAM)
-        accepted = due.where(~is_wire).unionByName(before_breaks(wire, breaks, _LOGGED_STREAM))
+        breaks = stream_breaks(wire, known.where(is_wire), _LOGGED_STREAM)
+        accepted = before_breaks(due, breaks, _LOGGED_STREAM)
 
         def record_breaks() -> None:
             if buckets := ended.touched(wire.where("error IS NOT NULL")):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from gaugeway.operators.sessions import SUBSCRIBER
 from gaugeway.session import materialize, together
 from gaugeway.settings import RelaySettings
 from gaugeway.sources.outputs import write_feeds
+from gaugeway.sources.scratch import columnar
 from gaugeway.sources.versioned import BatchId, VersionedTable
 from gaugeway.streaming.runner import Pacing
 from gaugeway.streaming.sessions import Sessions
@@ -59,24 +61,29 @@ class Hub:
             return
         stored = self._windows.read_buckets(periods, batch)
         used = stored.where("subscriber_id IS NULL").withColumnRenamed("delivered", "used")
-        passed, (sessions, totals) = together(
-            self._spark,
-            lambda: materialize(shed_hub_load(rows, self._settings, used, order).where("passed")),
-            lambda: self._audience(periods, batch),
-        )
-        plan = materialize(plan_deliveries(passed, sessions, self._settings, (totals, stored)))
-        frames = passed if "frame" in passed.columns else encode_frames(passed)
-        usage = passed.selectExpr(*GATEWAY_WINDOW, "1L AS delivered")
-        windows = _added([stored, plan, usage], [*SUBSCRIBER, "window_start"])
-        ended = F.unix_micros("end_at") < periods[-1] * self._windows.length
-        alive = sessions.where(~ended.eqNullSafe(True)).select(SUBSCRIBER)
-        live_totals = alive.join(_added([totals, plan], SUBSCRIBER), SUBSCRIBER, "left")
-        together(
-            self._spark,
-            lambda: write_feeds(deliver(frames, plan), self._feeds, batch),
-            lambda: self._windows.replace(windows, batch),
-            lambda: self._totals.replace(live_totals, batch),
-        )
+
+        def shed() -> DataFrame:
+            return shed_hub_load(rows, self._settings, used, order).where("passed")
+
+        with ExitStack() as scratch:
+            passed, (sessions, totals) = together(
+                self._spark,
+                lambda: scratch.enter_context(columnar(shed())),
+                lambda: self._audience(periods, batch),
+            )
+            plan = materialize(plan_deliveries(passed, sessions, self._settings, (totals, stored)))
+            frames = passed if "frame" in passed.columns else encode_frames(passed)
+            usage = passed.selectExpr(*GATEWAY_WINDOW, "1L AS delivered")
+            windows = _added([stored, plan, usage], [*SUBSCRIBER, "window_start"])
+            ended = F.unix_micros("end_at") < periods[-1] * self._windows.length
+            alive = sessions.where(~ended.eqNullSafe(True)).select(SUBSCRIBER)
+            live_totals = alive.join(_added([totals, plan], SUBSCRIBER), SUBSCRIBER, "left")
+            together(
+                self._spark,
+                lambda: write_feeds(deliver(frames, plan), self._feeds, batch),
+                lambda: self._windows.replace(windows, batch),
+                lambda: self._totals.replace(live_totals, batch),
+            )
 
     def _audience(self, periods: list[int], batch: BatchId) -> tuple[DataFrame, DataFrame]:
         """The sessions that the ``periods`` concern, and what each has received so far."""

@@ -11,11 +11,12 @@ from gaugeway.operators.decode import receive, split_invalid
 from gaugeway.operators.delivery import route_to_gateways
 from gaugeway.operators.encode import encode_protobuf
 from gaugeway.operators.quota import INGESTOR_WINDOW, shed_load, with_capacity, with_window
-from gaugeway.session import materialize, spread, together
+from gaugeway.session import spread, together
 from gaugeway.settings import DEFAULTS, RelaySettings
 from gaugeway.sources.inputs import read_checked, read_stream, require_locations
 from gaugeway.sources.outputs import quarantine_table
 from gaugeway.sources.schemas import READING, REQUEST_HEADER
+from gaugeway.sources.scratch import columnar
 from gaugeway.sources.versioned import BatchId, VersionedTable
 from gaugeway.streaming.runner import BACKLOG, Pacing, StreamJob
 from gaugeway.streaming.state import PeriodState
@@ -61,7 +62,10 @@ class Intake:
         self._counters = counters_table(self._spark, output, pacing)
 
     def process(self, messages: DataFrame, batch: BatchId) -> None:
-        received = materialize(receive(spread(messages, "seq"), self._settings))
+        with columnar(receive(spread(messages, "seq"), self._settings)) as received:
+            self._admit(received, batch)
+
+    def _admit(self, received: DataFrame, batch: BatchId) -> None:
         valid, rejected = split_invalid(received)
         arrivals = with_window(valid, self._settings).select(INGESTOR_WINDOW)
         counted = self._counters.read_buckets(self._counters.touched(arrivals), batch)

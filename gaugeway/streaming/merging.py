@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import SECOND
 from gaugeway.operators.merge import merge_streams
-from gaugeway.session import materialize, together
+from gaugeway.session import together
 from gaugeway.sources.filesystem import FileSystem
+from gaugeway.sources.scratch import columnar
 from gaugeway.sources.versioned import BatchId
 from gaugeway.streaming.runner import Pacing, StreamJob
 from gaugeway.streaming.state import StateTable
@@ -57,14 +58,14 @@ def start_merged(
 
     def release(rows: DataFrame, batch: BatchId) -> None:
         earlier = held.read_before(batch).withColumn("_fresh", F.lit(False))
-        pending = materialize(rows.withColumn("_fresh", F.lit(True)).union(earlier))
-        is_due, any_active = _due(pending, timers, pacing.max_wait_seconds)
-        events = pending.where(~F.col("source").isin(_END, _NUDGE)).drop("_fresh")
-        together(
-            spark,
-            lambda: process(events.where(is_due), batch),
-            lambda: held.replace(events.where(~is_due), batch),
-        )
+        with columnar(rows.withColumn("_fresh", F.lit(True)).union(earlier)) as pending:
+            is_due, any_active = _due(pending, timers, pacing.max_wait_seconds)
+            events = pending.where(~F.col("source").isin(_END, _NUDGE)).drop("_fresh")
+            together(
+                spark,
+                lambda: process(events.where(is_due), batch),
+                lambda: held.replace(events.where(~is_due), batch),
+            )
         if pacing.interval and any_active:
             mark(_NUDGE)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeway.session import scratch_path, spread, together
 from gaugeway.sources.filesystem import FileSystem
+from gaugeway.sources.scratch import splittable
 from gaugeway.streaming.runner import Pacing, StreamJob
 
 ROWS_PER_SLICE = 500_000_000
@@ -42,7 +43,7 @@ def replay(
     def write_slices(name: str) -> None:
         number = " + ".join(["0", *(f"int(bigint({orders[name]}) > {end})" for end in ends)])
         sliced = spread(inputs[name], orders[name]).withColumn("slice", F.expr(number))
-        sliced.write.partitionBy("slice").parquet(f"{root}/sliced/{name}")
+        splittable(sliced).partitionBy("slice").parquet(f"{root}/sliced/{name}")
         storage.make_folder(f"{root}/{name}")
 
     together(spark, *(partial(write_slices, name) for name in inputs))

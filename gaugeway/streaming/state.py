@@ -116,7 +116,8 @@ class BucketedState(StateTable):
         return [int(name.removeprefix("bucket=")) for name in self._fs.glob(self.path, "bucket=*")]
 
     def touched(self, rows: DataFrame) -> list[int]:
-        return rows.agg(F.sort_array(F.collect_set(self._bucket))).first()[0]
+        found = rows.select(self._bucket).distinct().collect()
+        return sorted(bucket for (bucket,) in found if bucket is not None)
 
     def read_buckets(self, buckets: Iterable[int], before: BatchId) -> DataFrame:
         return self.read_folders([f for n in buckets for f in self._latest(f"bucket={n}/", before)])

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import struct
 
 import numpy as np
@@ -68,6 +69,19 @@ def test_protobuf_bytes_equal_those_of_the_protobuf_runtime(spark, random_fields
     assert [body for _, body in found] == [naive.encode_body(*request) for request in fields]
 
 
+def test_varints_of_every_length_equal_those_of_the_protobuf_runtime(spark):
+    edges = [sign * (1 << bit) + step for bit in range(63) for sign in (1, -1) for step in (-1, 0)]
+    fields = [("s", 1.0, edge, edge if abs(edge) < 2**31 else 0) for edge in edges]
+    found = tuples(encode_protobuf(requests(spark, fields)), "seq", "body")
+    assert [body for _, body in found] == [naive.encode_body(*request) for request in fields]
+
+
+def test_protobuf_encoding_generates_no_method_too_large_for_the_jvm_to_compile(spark, capsys):
+    encode_protobuf(requests(spark, [("s", 1.0, 1, 1)])).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 @pytest.mark.parametrize(
     ("encode", "column", "decode"),
     [
