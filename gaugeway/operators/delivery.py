@@ -72,6 +72,7 @@ def plan_deliveries(
     sessions: DataFrame,
     settings: RelaySettings = DEFAULTS,
     history: tuple[DataFrame, DataFrame] | None = None,
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Decide, per session and window, which of the requests that the hub ``passed`` it receives.
 
@@ -81,12 +82,12 @@ def plan_deliveries(
     of a window's arrival times.
 
     A stream passes the ``delivered`` and ``evicted`` of earlier batches as ``history``: once per
-    session, and once per session and window.
+    session, and once per session and window. A smaller table that has at least the gateways and
+    windows of ``passed`` saves a pass over it, if given as ``traffic``.
     """
     windows = passed.groupBy(GATEWAY_WINDOW).agg(F.expr("collect_list(arrived_at) AS _times"))
-    listeners = session_windows(
-        sessions.select(*SUBSCRIBER, "start_at", "end_at"), passed, settings.window
-    )
+    spans = sessions.select(*SUBSCRIBER, "start_at", "end_at")
+    listeners = session_windows(spans, passed if traffic is None else traffic, settings.window)
     if history is None:
         listeners = listeners.selectExpr("*", "0L AS _received", "0L AS _used")
     else:

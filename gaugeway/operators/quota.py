@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import period_start
-from gaugeway.operators.skew import rare_join, salted, split_join
+from gaugeway.operators.skew import rare_join, salted, salted_rows, split_join
 from gaugeway.settings import DEFAULTS, RelaySettings
 
 INGESTOR_WINDOW = ["ingestor_id", "window_start"]
@@ -101,6 +101,9 @@ def shed_hub_load(
     settings: RelaySettings = DEFAULTS,
     used: DataFrame | None = None,
     order: Sequence[str] = (),
+    *,
+    counts: DataFrame | None = None,
+    uses_slots: bool = False,
 ) -> DataFrame:
     """Apply each gateway's quota to its requests, adding ``window_start`` and ``passed``.
 
@@ -108,13 +111,23 @@ def shed_hub_load(
     that an ordinary window, which the quota bounds, is ranked once, and not at all if ``slot`` goes
     unused. ``requests`` is evaluated three times. A stream passes the slots that earlier batches
     took as ``used``, per gateway and window.
+
+    A caller that has each window's ``count`` saves one evaluation by passing these as ``counts``.
+    One that ``uses_slots`` usually saves another, since a window that is too small to gain from
+    salting is then cut off in the ranking of the ordinary ones.
     """
-    windowed = with_window(requests, settings)
-    counts = windowed.groupBy(GATEWAY_WINDOW).count()
-    loads = counts.withColumn("capacity", F.lit(settings.hub_capacity))
-    ordinary, ranked = _rank_overload(windowed, loads, GATEWAY_WINDOW, used, order)
+    windowed, capacity = with_window(requests, settings), settings.hub_capacity
+    if counts is None:
+        counts = windowed.groupBy(GATEWAY_WINDOW).count()
+    loads = counts.withColumn("capacity", F.lit(capacity))
+    # So many rows of a window would meet in one task even after a ranking in salted slices.
+    spared = salted_rows(requests, capacity) if uses_slots else 0
+    ordinary, ranked = _rank_overload(windowed, loads, GATEWAY_WINDOW, used, order, spared)
     in_window = Window.partitionBy(GATEWAY_WINDOW).orderBy(*order or arrival_order(requests))
     numbered = ordinary.withColumns({"slot": F.row_number().over(in_window), "passed": F.lit(True)})
+    if uses_slots:
+        fits = F.expr(f"slot <= {capacity} OR gateway_id IS NULL OR window_start IS NULL")
+        numbered = numbered.withColumns({"slot": F.when(fits, F.col("slot")), "passed": fits})
     return numbered.unionByName(ranked.selectExpr("*", "slot IS NOT NULL AS passed"))
 
 
@@ -124,12 +137,18 @@ def _rank_overload(
     window: list[str],
     used: DataFrame | None,
     order: Sequence[str] = (),
+    spared: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows of windows whose ``count`` fits their free ``capacity``, and the others in slots."""
+    """The rows of windows whose ``count`` fits their free ``capacity``, and the others in slots.
+
+    A window with no slot used and at most ``spared`` rows goes with the first, fitting or not.
+    """
     room = F.col("capacity")
     if used is not None:
         loads = loads.join(used.select(*window, "used"), window, "left")
         room -= F.expr("coalesce(used, 0)")
+    if spared:
+        loads = loads.where((room < F.col("capacity")) | (F.col("count") > spared))
     overloaded = loads.where(F.col("count") > room).select(*window, room.alias("_room"))
     marked = rare_join(rows, overloaded, window, "left")
     crowded = marked.where("_room IS NOT NULL")

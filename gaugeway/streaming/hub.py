@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeway.operators.delivery import deliver, plan_deliveries
@@ -56,14 +56,16 @@ class Hub:
 
     def process(self, rows: DataFrame, batch: BatchId, order: Sequence[str] = ()) -> None:
         """Deliver ``rows``, which are evaluated several times, by arrival or by ``order``."""
-        periods = self._windows.touched(with_window(rows, self._settings))
+        counts = materialize(with_window(rows, self._settings).groupBy(GATEWAY_WINDOW).count())
+        periods = self._windows.touched(counts)
         if not periods:
             return
         stored = self._windows.read_buckets(periods, batch)
         used = stored.where("subscriber_id IS NULL").withColumnRenamed("delivered", "used")
 
         def shed() -> DataFrame:
-            return shed_hub_load(rows, self._settings, used, order).where("passed")
+            slots = shed_hub_load(rows, self._settings, used, order, counts=counts, uses_slots=True)
+            return slots.where("passed")
 
         with ExitStack() as scratch:
             passed, (sessions, totals) = together(
@@ -71,10 +73,10 @@ class Hub:
                 lambda: scratch.enter_context(columnar(shed())),
                 lambda: self._audience(periods, batch),
             )
-            plan = materialize(plan_deliveries(passed, sessions, self._settings, (totals, stored)))
+            history = totals, stored
+            plan = materialize(plan_deliveries(passed, sessions, self._settings, history, counts))
             frames = passed if "frame" in passed.columns else encode_frames(passed)
-            usage = passed.selectExpr(*GATEWAY_WINDOW, "1L AS delivered")
-            windows = _added([stored, plan, usage], [*SUBSCRIBER, "window_start"])
+            windows = self._recounted(stored, plan, counts)
             ended = F.unix_micros("end_at") < periods[-1] * self._windows.length
             alive = sessions.where(~ended.eqNullSafe(True)).select(SUBSCRIBER)
             live_totals = alive.join(_added([totals, plan], SUBSCRIBER), SUBSCRIBER, "left")
@@ -85,6 +87,14 @@ class Hub:
                 lambda: self._totals.replace(live_totals, batch),
             )
 
+    def _recounted(self, stored: DataFrame, plan: DataFrame, counts: DataFrame) -> DataFrame:
+        """The windows' new tallies. A gateway passes what its quota has room for."""
+        arrived = F.expr("coalesce(sum(count), 0) AS arrived")
+        windows = _added([stored, plan, counts], [*SUBSCRIBER, "window_start"], arrived)
+        so_far = "coalesce(delivered, 0)"
+        room = f"greatest({self._settings.hub_capacity} - {so_far}, 0)"
+        return windows.withColumn("delivered", F.expr(f"{so_far} + least(arrived, {room})"))
+
     def _audience(self, periods: list[int], batch: BatchId) -> tuple[DataFrame, DataFrame]:
         """The sessions that the ``periods`` concern, and what each has received so far."""
         length = self._windows.length
@@ -105,10 +115,10 @@ class Hub:
         return sessions, _added([ready, recounted], SUBSCRIBER)
 
 
-def _added(tallies: list[DataFrame], keys: list[str]) -> DataFrame:
+def _added(tallies: list[DataFrame], keys: list[str], *further: Column) -> DataFrame:
     rows, *others = tallies
     for other in others:
         rows = rows.unionByName(other, allowMissingColumns=True)
     return rows.groupBy(keys).agg(
-        F.expr("sum(delivered) AS delivered"), F.expr("bool_or(evicted) AS evicted")
+        F.expr("sum(delivered) AS delivered"), F.expr("bool_or(evicted) AS evicted"), *further
     )

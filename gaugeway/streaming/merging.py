@@ -6,8 +6,9 @@ import uuid
 from collections import deque
 from collections.abc import Callable, Collection, Mapping
 from contextlib import AbstractContextManager, nullcontext
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import SECOND
@@ -58,14 +59,19 @@ def start_merged(
 
     def release(rows: DataFrame, batch: BatchId) -> None:
         earlier = held.read_before(batch).withColumn("_fresh", F.lit(False))
-        with columnar(rows.withColumn("_fresh", F.lit(True)).union(earlier)) as pending:
-            is_due, any_active = _due(pending, timers, pacing.max_wait_seconds)
-            events = pending.where(~F.col("source").isin(_END, _NUDGE)).drop("_fresh")
-            together(
-                spark,
-                lambda: process(events.where(is_due), batch),
-                lambda: held.replace(events.where(~is_due), batch),
+        arrivals = rows.withColumn("_fresh", F.lit(True)).union(earlier)
+        # A filter on a plain number reaches the files, and skips all but the newest of their pages.
+        arrivals = arrivals.withColumn("arrived_at", F.unix_micros("arrived_at"))
+        progress = Observation()
+        observed = arrivals.observe(progress, *_progress(streams, timers))
+        with columnar(observed.drop("_fresh")) as pending:
+            is_due, any_active = _due(progress.get, pacing.max_wait_seconds)
+            events = pending.where(~F.col("source").isin(_END, _NUDGE))
+            due, waiting = (
+                events.where(part).withColumn("arrived_at", F.timestamp_micros("arrived_at"))
+                for part in (is_due, ~is_due)
             )
+            together(spark, lambda: process(due, batch), lambda: held.replace(waiting, batch))
         if pacing.interval and any_active:
             mark(_NUDGE)
 
@@ -79,17 +85,29 @@ def start_merged(
     return StreamJob(marked, release, checkpoint, pacing, finale, beside)
 
 
-def _due(pending: DataFrame, timers: Collection[str], max_wait: int | None) -> tuple[Column, bool]:
+def _progress(sources: Collection[str], timers: Collection[str]) -> list[Column]:
+    """Aggregates that tell whether the logs have ``ended``, and how far they have got.
+
+    ``newest`` is the latest arrival of all, and ``reached`` each log's latest among the new rows.
+    """
+    source, at = F.col("source"), F.col("arrived_at")
+    logs = [name for name in sources if name not in timers]
+    reached = [F.max(F.when(F.col("_fresh") & (source == name), at)) for name in logs]
+    return [
+        F.bool_or(source == _END).alias("ended"),
+        F.max(F.when(~source.isin(*timers), at)).alias("newest"),
+        F.array(*reached).alias("reached"),
+    ]
+
+
+def _due(progress: Mapping[str, Any], max_wait: int | None) -> tuple[Column, bool]:
     """Which rows no active log can precede any more, and whether any log is active."""
-    progress = pending.groupBy("source", "_fresh").agg(F.unix_micros(F.max("arrived_at"))).collect()
-    if any(source == _END for source, _, _ in progress):
+    if progress["ended"]:
         return F.lit(True), False
-    logs = [(fresh, at) for name, fresh, at in progress if at is not None and name not in timers]
-    active = [at for fresh, at in logs if fresh]
-    if not logs:
+    if (newest := progress["newest"]) is None:
         return F.lit(False), False
-    newest = max(at for _, at in logs)
+    active = [at for at in progress["reached"] if at is not None]
     frontier = min(active, default=newest + 1)
     if max_wait is not None:
         frontier = max(frontier, newest - max_wait * SECOND)
-    return F.unix_micros("arrived_at") < frontier, bool(active)
+    return F.col("arrived_at") < frontier, bool(active)
