@@ -81,15 +81,18 @@ def shed_load(
     ingestors: DataFrame,
     settings: RelaySettings = DEFAULTS,
     used: DataFrame | None = None,
+    loads: DataFrame | None = None,
 ) -> DataFrame:
     """Apply each ingestor's quota to valid readings, adding ``window_start`` and ``admitted``.
 
     Only the rows of overloaded windows are shuffled and ranked. To find those, ``readings`` is
     evaluated three times, so materialize it first if it is costly. A stream passes the slots that
-    earlier batches took as ``used``, per ingestor and window.
+    earlier batches took as ``used``, per ingestor and window. A caller that has each window's
+    ``count`` and ``capacity`` saves one evaluation by passing these as ``loads``.
     """
     windowed = with_window(readings, settings)
-    loads = with_capacity(windowed.groupBy(INGESTOR_WINDOW).count(), ingestors, settings)
+    if loads is None:
+        loads = with_capacity(windowed.groupBy(INGESTOR_WINDOW).count(), ingestors, settings)
     ordinary, ranked = _rank_overload(windowed, loads, INGESTOR_WINDOW, used)
     return ordinary.withColumn("admitted", F.lit(True)).unionByName(
         ranked.selectExpr("* EXCEPT (slot)", "slot IS NOT NULL AS admitted")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.operators.decode import receive, split_invalid
 from gaugeway.operators.delivery import route_to_gateways
 from gaugeway.operators.encode import encode_protobuf
 from gaugeway.operators.quota import INGESTOR_WINDOW, shed_load, with_capacity, with_window
-from gaugeway.session import spread, together
+from gaugeway.session import materialize, spread, together
 from gaugeway.settings import DEFAULTS, RelaySettings
 from gaugeway.sources.inputs import read_checked, read_stream, require_locations
 from gaugeway.sources.outputs import quarantine_table
@@ -62,17 +62,22 @@ class Intake:
         self._counters = counters_table(self._spark, output, pacing)
 
     def process(self, messages: DataFrame, batch: BatchId) -> None:
-        with columnar(receive(spread(messages, "seq"), self._settings)) as received:
-            self._admit(received, batch)
+        decoded = with_window(receive(spread(messages, "seq"), self._settings), self._settings)
+        seen = Observation()
+        watched = self._counters.watch(decoded, F.isnull("error"), seen)
+        with columnar(watched.drop("window_start")) as received:
+            self._admit(received, self._counters.touched(seen), batch)
 
-    def _admit(self, received: DataFrame, batch: BatchId) -> None:
+    def _admit(self, received: DataFrame, buckets: list[int], batch: BatchId) -> None:
         valid, rejected = split_invalid(received)
         arrivals = with_window(valid, self._settings).select(INGESTOR_WINDOW)
-        counted = self._counters.read_buckets(self._counters.touched(arrivals), batch)
+        counted = self._counters.read_buckets(buckets, batch)
+        windows = materialize(self._recounted(counted, arrivals))
 
         def forward() -> None:
             used = counted.withColumnRenamed("processed", "used")
-            shed = shed_load(valid.drop("topic"), self._ingestors, self._settings, used)
+            loads = windows.where("count > 0").select(*INGESTOR_WINDOW, "count", "capacity")
+            shed = shed_load(valid.drop("topic"), self._ingestors, self._settings, used, loads)
             admitted = shed.where("admitted").drop("admitted", "window_start")
             self._forward(route_to_gateways(admitted, self._ingestors), batch)
 
@@ -80,22 +85,25 @@ class Intake:
             self._spark,
             forward,
             lambda: self._quarantine.append(rejected, batch),
-            lambda: self._counters.replace(self._recounted(counted, arrivals), batch),
+            lambda: self._counters.replace(windows, batch),
         )
 
     def _recounted(self, counted: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """The windows' new counters, with their ``capacity`` and the ``count`` of arrivals."""
         windows = (
             counted.unionByName(arrivals, allowMissingColumns=True)
             .groupBy(INGESTOR_WINDOW)
             .agg(
                 F.expr("coalesce(sum(processed), 0) AS used"),
                 F.expr("sum(coalesce(processed + dropped, 1)) AS readings"),
-                F.expr("count_if(processed IS NULL) AS added"),
+                F.expr("count_if(processed IS NULL) AS count"),
             )
         )
-        processed = F.expr("used + least(added, greatest(capacity - used, 0))")
-        return with_capacity(windows, self._ingestors, self._settings).withColumns(
-            {"processed": processed, "dropped": F.col("readings") - processed}
+        processed = F.expr("used + least(count, greatest(capacity - used, 0))")
+        return (
+            with_capacity(windows, self._ingestors, self._settings)
+            .withColumns({"processed": processed, "dropped": F.col("readings") - processed})
+            .drop("used", "readings")
         )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeway.functions.timestamps import MINUTE, period
@@ -115,7 +115,14 @@ class BucketedState(StateTable):
     def buckets(self) -> list[int]:
         return [int(name.removeprefix("bucket=")) for name in self._fs.glob(self.path, "bucket=*")]
 
-    def touched(self, rows: DataFrame) -> list[int]:
+    def watch(self, rows: DataFrame, relevant: Column, seen: Observation) -> DataFrame:
+        """``rows``, which note the buckets of the ``relevant`` ones in ``seen`` when computed."""
+        return rows.observe(seen, F.collect_set(F.when(relevant, self._bucket)).alias("buckets"))
+
+    def touched(self, rows: DataFrame | Observation) -> list[int]:
+        """The buckets that ``rows`` fall into. What ``watch`` has seen needs no further pass."""
+        if isinstance(rows, Observation):
+            return sorted(rows.get["buckets"])
         found = rows.select(self._bucket).distinct().collect()
         return sorted(bucket for (bucket,) in found if bucket is not None)
 

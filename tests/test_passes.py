@@ -1,15 +1,19 @@
 """Streaming jobs go over a batch only a few times, and the shortcuts change no result."""
 
+from contextlib import nullcontext
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeway import Pacing, RelaySettings, read_feed, start_gateway
+from gaugeway import Pacing, RelaySettings, read_feed, start_forwarder, start_gateway
 from gaugeway.operators.quota import GATEWAY_WINDOW, shed_hub_load, with_window
+from gaugeway.sources.outputs import quarantine_table
+from gaugeway.streaming.forwarder import outcomes_table
+from gaugeway.streaming.ingestion import read_counters
 from gaugeway.streaming.state import PeriodState
 from tests.support.reads import rows_read
-from tests.support.tables import append_file, at, request, tuples, values, write_table
+from tests.support.tables import append_file, at, message, request, tuples, values, write_table
 
 ROWS = 2000
 
@@ -69,3 +73,39 @@ def test_hub_slots_are_the_same_with_the_shortcuts(spark, rows):
     plain = shed_hub_load(requests, settings, used)
     as_text = F.to_json(F.struct(*plain.columns)).alias("row")
     assert tuples(quick.select(as_text)) == tuples(plain.select(as_text))
+
+
+@pytest.fixture
+def forwarder(spark, tmp_path, locations):
+    """Add messages to the log, and forward two per window of ingestor 1 and one of any other."""
+    fleet = write_table(tmp_path, "ingestors", [(1, "i", 1, 2)])
+
+    def run(messages):
+        append_file(tmp_path / "messages", "broker_messages", messages)
+        inputs = {"messages": f"{tmp_path}/messages", "ingestors": fleet, **locations}
+        settings = RelaySettings(queue_capacity=1)
+        job = start_forwarder(spark, lambda *_: nullcontext(len), **inputs, settings=settings)
+        job.wait()
+
+    return run
+
+
+def test_the_forwarder_reads_an_overloaded_batch_few_times(spark, forwarder, locations):
+    # The broken payload is made up for the test.
+    messages = [*(message(n, n // 4 * 5) for n in range(ROWS)), message(ROWS, 0, b"{")]
+    read = rows_read(spark, partial(forwarder, messages))
+    outcomes = outcomes_table(spark, locations["output"]).read()
+    assert tuples(outcomes, "seq", "outcome") == [(n, "sent") for n in range(ROWS) if n % 4 < 2]
+    # The log, then the batch to count, quarantine, send the ordinary and rank the overloaded.
+    assert ROWS <= read < 5.5 * ROWS
+
+
+def test_the_forwarder_counts_odd_rows_and_empty_batches(spark, forwarder, locations):
+    nameless = [message(3, 1, ingestor=None), message(4, 1, ingestor=None)]
+    forwarder([message(1, 0), message(1, 0), message(2, 1), *nameless, message(5, 9000, None)])
+    forwarder([])
+    forwarder([message(6, 2), message(7, 5)])
+    output = locations["output"]
+    assert values(outcomes_table(spark, output).read(), "seq") == [1, 1, 3, 4, 7]
+    assert values(quarantine_table(spark, output).read(), "seq") == [5]
+    assert tuples(read_counters(spark, output)) == [(None, 1, 1), (1, 3, 2)]
