@@ -23,16 +23,23 @@ def running(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     inclusive: bool = True,
+    split: Column | None = None,
 ) -> DataFrame:
     """Add the named running ``sums`` and ``maxima`` over each key's rows, skipping nulls.
 
     They cover the rows up to the current one, or only those before it unless ``inclusive``. The
     maximum of a struct that starts with the order columns is the latest such struct, which gives
     as-of lookups. ``df`` is evaluated twice, so materialize it first if it is costly.
+
+    ``split`` is a condition on the keys. Keys that do not meet it stay whole and need no summaries,
+    and if it is the constant false, ``df`` is evaluated only once.
     """
     sums, maxima = dict(sums or {}), dict(maxima or {})
     functions = dict.fromkeys(sums, "sum") | dict.fromkeys(maxima, "max")
+    if split is not None:
+        block = F.when(split, block).otherwise(0)
     rows = df.withColumns({"_block": block, **sums, **maxima})
+    in_pieces = rows if split is None else rows.where(split)
 
     def frame(partition: Sequence[str], by: Sequence[str], last: str) -> str:
         return (
@@ -43,7 +50,7 @@ def running(
     block_keys = [*keys, "_block"]
     earlier_blocks = frame(keys, ["_block"], "1 PRECEDING")
     in_block = frame(block_keys, order, "CURRENT ROW" if inclusive else "1 PRECEDING")
-    carried = rows.groupBy(block_keys).agg(
+    carried = in_pieces.groupBy(block_keys).agg(
         *(F.expr(f"{f}({f}({n})) {earlier_blocks} AS _carried_{n}") for n, f in functions.items())
     )
     carried_names = [f"_carried_{name}" for name in functions]

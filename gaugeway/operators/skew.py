@@ -17,6 +17,7 @@ MAX_BROADCAST_BYTES = 32 << 20
 MAX_EXCEPTIONS = 10_000
 MAX_SLICES = 4096
 _SAMPLES_PER_BLOCK = 8
+_LANES_PER_BLOCK = 8
 
 
 def salted(df: DataFrame, group: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -56,6 +57,22 @@ def even_blocks(df: DataFrame, order: Sequence[str]) -> Column:
     return F.expr(f"coalesce({search}, 0)")
 
 
+def key_lane(df: DataFrame, keys: Sequence[str]) -> Column:
+    """Deal the keys to a bounded number of lanes, which are cheap to count however many keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_LANES_PER_BLOCK * _slices(df))).alias("lane")
+
+
+def is_crowded(lane: Column, counts: DataFrame) -> Column:
+    """Whether a row's ``key_lane`` outgrows one of ``even_blocks``, given each lane's ``count``.
+
+    Where it does not, neither does the row's key, which therefore need not be split.
+    """
+    sizes = dict(counts.select("lane", "count").collect())
+    per_block = sum(sizes.values()) / _slices(counts)
+    crowded = [number for number, size in sizes.items() if size > per_block]
+    return lane.isin(crowded) if crowded else F.lit(False)
+
+
 def split_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

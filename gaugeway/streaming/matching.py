@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeway.functions.numbers import unsigned_zero
@@ -10,7 +10,7 @@ from gaugeway.functions.timestamps import SECOND, elapsed, period
 from gaugeway.operators.decode import READING_FIELDS, valid_readings
 from gaugeway.operators.encode import flatten_requests
 from gaugeway.operators.ordered import running
-from gaugeway.operators.skew import even_blocks
+from gaugeway.operators.skew import even_blocks, is_crowded, key_lane
 from gaugeway.session import materialize, spread, together
 from gaugeway.settings import DEFAULTS, RelaySettings
 from gaugeway.sources.inputs import read_stream, require_locations
@@ -24,6 +24,7 @@ _HOP_EVENT = (
     "source string, seq bigint, arrived_at timestamp, gateway_id bigint, ingestor_id bigint, "
     f"{READING}"
 )
+_CONTENT = ["sensor", "seconds", "nanos", "value", "ingestor_id"]
 
 
 def unique_readings_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -111,28 +112,33 @@ def start_hop_latency(
 
     def process(events: DataFrame, batch: BatchId) -> None:
         ready = events.to(recent.schema).union(recent.read_before(batch))
+        lane = key_lane(ready, _CONTENT)
+        summary = F.expr("count(*) AS count"), F.expr("max(arrived_at) AS arrived_at")
+        lanes = materialize(ready.groupBy(lane).agg(*summary))
+        candidates = ready.where("source = 'message'")
         together(
             spark,
-            lambda: hops.append(_match_hops(ready, max_hop), batch),
-            lambda: recent.replace(
-                _last_moments(ready, "arrived_at", max_hop).where("source = 'message'"), batch
-            ),
+            lambda: hops.append(_match_hops(ready, max_hop, is_crowded(lane, lanes)), batch),
+            lambda: recent.replace(_last_moments(candidates, "arrived_at", max_hop, lanes), batch),
         )
 
     return start_merged(streams, process, output, checkpoint, pacing)
 
 
-def _match_hops(events: DataFrame, max_hop: int) -> DataFrame:
-    """Look up each request's message. At one instant, messages come before requests."""
+def _match_hops(events: DataFrame, max_hop: int, crowded: Column) -> DataFrame:
+    """Look up each request's message. At one instant, messages come before requests.
+
+    Most contents occur a few times. Only the ``crowded`` ones are cut into blocks.
+    """
     is_message, order = F.col("source") == "message", ["arrived_at", "turn"]
-    content = ["sensor", "seconds", "nanos", "value", "ingestor_id"]
     # Any order will do among the messages, or among the requests, of one instant.
     turn = F.hash("seq") + F.when(is_message, 0).otherwise(1 << 32)
     timeline = events.withColumns({"value": unsigned_zero("value"), "turn": turn})
     latest = {"message": F.when(is_message, F.struct("arrived_at", "seq"))}
     hop = elapsed("message.arrived_at", "arrived_at")
+    block = even_blocks(timeline.where(crowded), order)
     return (
-        running(timeline, content, order, even_blocks(timeline, order), maxima=latest)
+        running(timeline, _CONTENT, order, block, maxima=latest, split=crowded)
         .where(~is_message)
         .withColumn("message", F.when(hop <= max_hop, F.col("message")))
         .select(
@@ -144,6 +150,9 @@ def _match_hops(events: DataFrame, max_hop: int) -> DataFrame:
     )
 
 
-def _last_moments(df: DataFrame, time: str, duration: int) -> DataFrame:
-    """The rows within ``duration`` of the newest one; all others can be forgotten."""
-    return df.where(F.unix_micros(time) + duration >= F.lit(newest_micros(df, time)))
+def _last_moments(
+    df: DataFrame, time: str, duration: int, clock: DataFrame | None = None
+) -> DataFrame:
+    """The rows within ``duration`` of the newest, here or in ``clock``; others can be forgotten."""
+    newest = newest_micros(df if clock is None else clock, time)
+    return df.where(F.unix_micros(time) + duration >= F.lit(newest))
